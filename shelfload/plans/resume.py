@@ -1,0 +1,122 @@
+"""A bulk load that commits ranges of batches one after another, and can be cut off at any point.
+
+Each commit's rows go to a partition named after its first batch, and one ledger row then records the
+range as done. An attempt starts after the last recorded range and first drops whatever lies beyond it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfload.functions.instants import utc_now
+from shelfload.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_settings
+from shelfload.operators.normalize import check_lines
+from shelfload.plans.load import LoadCounts, accepted_rows, rejected_rows, without_accepted_text
+from shelfload.sinks.target import OVERWRITE
+from shelfload.spec import LOAD_DAY, LONG, TRACED_PRODUCTS, Field
+from shelfload.storage import cached
+from shelfload.workspace import Workspace
+
+RESUMABLE_PRODUCTS = replace(
+    TRACED_PRODUCTS.with_fields(Field("batch_id", LONG), Field("attempt", "int"), Field("first_batch", LONG)),
+    partition_by=(LOAD_DAY, "first_batch"),
+)
+
+_LEDGER = (
+    "first_batch bigint, last_batch bigint, first_seq bigint, last_seq bigint, attempt int,"
+    " records_read bigint, records_written bigint, records_rejected bigint"
+)
+_ATTEMPTS = "attempt int, batch_size bigint, started_at timestamp"
+
+
+@dataclass(frozen=True)
+class BatchRange:
+    """Consecutive batches that are committed together. Both ends are included."""
+
+    first_batch: int
+    last_batch: int
+    first_seq: int
+    last_seq: int
+    records_read: int
+
+
+class ResumableLoad:
+    """One attempt at loading `lines`. It knows only the source and what earlier attempts stored."""
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        workspace: Workspace,
+        batch_size: int = DEFAULT_BATCH_SIZE,
+        loaded_at: datetime | None = None,
+        table_name: str = "products",
+    ) -> None:
+        check_batch_settings(batch_size)
+        self.table = workspace.table(table_name, RESUMABLE_PRODUCTS)
+        self.quarantine = workspace.quarantine(f"{table_name}/quarantine")
+        self.ledger = workspace.folder(f"{table_name}/ledger", _LEDGER)
+        self.attempts = workspace.folder(f"{table_name}/attempts", _ATTEMPTS)
+        self._batch_size = batch_size
+        self._loaded_at = loaded_at or utc_now()
+        self._attempt: int | None = None
+
+        last_batch, last_seq = self.ledger.read().agg(F.max("last_batch"), F.max("last_seq")).first()
+        self._first_batch = 0 if last_batch is None else last_batch + 1
+        self._lines = lines if last_seq is None else lines.where(F.col("seq") > last_seq)
+
+    def run(self, batches_per_commit: int = 100_000) -> list[LoadCounts]:
+        """Load all that is left. Once the load is complete, this changes nothing."""
+        if batches_per_commit < 1:
+            raise ValueError(f"batches_per_commit must be at least 1, not {batches_per_commit}")
+        return [self.commit(batches) for batches in self._ranges(f"batch_id div {batches_per_commit}")]
+
+    def ranges_cut_at(self, batch_ids: Iterable[int]) -> list[BatchRange]:
+        """The batches that are left, with a new range starting at each of `batch_ids`."""
+        return self._ranges(" + ".join(["0", *(f"int(batch_id >= {batch_id})" for batch_id in batch_ids)]))
+
+    def commit(self, batches: BatchRange) -> LoadCounts:
+        """Write the next range and record it as done."""
+        counts = self.write(batches)
+        self.ledger.record(**{**asdict(batches), **asdict(counts)}, attempt=self._attempt)
+        return counts
+
+    def write(self, batches: BatchRange) -> LoadCounts:
+        """The first half of `commit`. If the range is not then recorded, the next attempt discards it."""
+        self._attempt = self._attempt or self._begin()
+        lines = self._lines.where(F.col("seq").between(batches.first_seq, batches.last_seq)).select("seq", "raw")
+        tagged = self._batched(lines, batches.first_batch).withColumns(
+            {"attempt": F.lit(self._attempt), "first_batch": F.lit(batches.first_batch).cast(LONG)}
+        )
+        checked = check_lines(tagged, keep=("seq", "batch_id", "attempt", "first_batch"))
+        with cached(without_accepted_text(checked)) as parsed:
+            written = self.table.append(accepted_rows(parsed, self.table.spec, self._loaded_at))
+            rejected = self.quarantine.part(f"from_batch_{batches.first_batch}").write(rejected_rows(parsed), OVERWRITE)
+        return LoadCounts(batches.records_read, written, rejected)
+
+    def _batched(self, lines: DataFrame, first_batch: int) -> DataFrame:
+        return assign_batches(lines, self._batch_size).withColumn("batch_id", F.col("batch_id") + first_batch)
+
+    def _ranges(self, range_no: str) -> list[BatchRange]:
+        """One small row per commit comes back; only `seq` is read to find them."""
+        batched = self._batched(self._lines.select("seq"), self._first_batch)
+        ends = batched.groupBy(F.expr(range_no).alias("range_no")).agg(
+            F.min("batch_id"), F.max("batch_id"), F.min("seq"), F.max("seq"), F.count("*")
+        )
+        return [BatchRange(*row[1:]) for row in sorted(ends.collect())]
+
+    def _begin(self) -> int:
+        """Register this attempt, and drop the rows of a write that the ledger does not know."""
+        previous, batch_size = self.attempts.read().agg(F.max("attempt"), F.max("batch_size")).first()
+        if batch_size not in (None, self._batch_size):
+            raise ValueError(f"the load was started with batch size {batch_size}, not {self._batch_size}")
+        attempt = (previous or 0) + 1
+        self.attempts.record(attempt=attempt, batch_size=self._batch_size, started_at=utc_now())
+        self.table.drop_partitions(
+            (day, first) for day, first in self.table.partitions() if int(first) >= self._first_batch
+        )
+        return attempt
