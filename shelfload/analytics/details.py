@@ -69,9 +69,9 @@ def typed_attributes(catalog: DataFrame, names: Mapping[str, Sequence[str]] | No
     best = ", ".join(f"{_best_entry(names[name], value)} AS {name}" for name, value in conversions.items())
     found = compute_once(products, "found", f"struct({best})")
     used = ", ".join(f"found.{name}.path" for name in conversions)
-    unused = f"filter(entries, entry -> entry.path IN ({used}) IS NOT TRUE)"
+    unused = f"filter(entries, entry -> array_position(array({used}), entry.path) = 0)"
     state = f"CASE WHEN details IS NULL THEN 'absent' WHEN {DOCUMENT} IS NULL THEN 'unreadable' ELSE 'parsed' END"
-    return found.selectExpr(
+    return found.withColumn("unused", F.expr(unused)).selectExpr(
         PRODUCT_CODE,
         "main_cat",
         f"{state} AS details_state",
@@ -80,7 +80,7 @@ def typed_attributes(catalog: DataFrame, names: Mapping[str, Sequence[str]] | No
         *(f"get(found.size.value, {i}) AS {side}_cm" for i, side in enumerate(("length", "width", "height"))),
         "found.pack_size.value AS pack_size",
         "found.discontinued.value AS discontinued",
-        f"to_json(map_from_entries(transform({unused}, entry -> (entry.path, entry.text)))) AS other_attributes",
+        "to_json(map_from_arrays(unused.path, unused.text)) AS other_attributes",
     )
 
 

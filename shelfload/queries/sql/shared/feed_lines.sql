@@ -1,10 +1,11 @@
 -- Every feed line with its reason for rejection, if any, and its least undeclared key.
 SELECT product_feed.*,
-       CASE WHEN raw NOT IN (SELECT text FROM strict_objects) THEN 'not_an_object'
+       CASE WHEN text IS NULL THEN 'not_an_object'
             WHEN bad_rating THEN 'bad_average_rating'
             WHEN bad_count THEN 'bad_rating_number' END AS reason,
        CASE WHEN reason IS NULL THEN stray END AS undeclared_key
 FROM product_feed
+LEFT JOIN strict_objects ON text = raw
 LEFT JOIN (
     SELECT seq,
            bool_or(field = 'average_rating' AND NOT is_empty AND as_double IS NULL) AS bad_rating,

@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfload.session import session_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -71,8 +73,9 @@ def materialize_measuring(frame: DataFrame, measure: Column | None = None) -> tu
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` while it feeds several outputs. Lost blocks are recomputed from its lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+    # The cache's dictionary encoding gains little on free text, and trying it slows a load by a fifth.
+    with session_defaults(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield frame.persist()
+        finally:
+            frame.unpersist()
