@@ -3,3 +3,24 @@
 Each takes a session and that folder, and returns a DataFrame. Those that write do so in a fresh
 workspace under `spark.checkpoint.dir`, and never change their input.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfload.queries import batches, catalog, cleaning, enrichment, feed, loads, runs, streams, tables
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs() -> dict[str, Job]:
+    """All ready-made jobs by name: the public functions of this package's topic modules."""
+    return {
+        name: member
+        for module in (loads, batches, cleaning, tables, streams, runs, feed, catalog, enrichment)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -43,7 +43,13 @@ def drain(
             # Returning would commit this piece unhandled, and stop() would race with the previous commit.
             paused = True
             raise PlannedStop(f"stopping after {handled} pieces, as asked")
-        handle(piece, piece_id)
+        try:
+            handle(piece, piece_id)
+        except Exception:
+            raise
+        except BaseException as interruption:
+            # Py4J reports only ordinary exceptions back. After SystemExit and the like the stream would wait for ever.
+            raise RuntimeError(f"piece {piece_id} was interrupted by {interruption!r}") from interruption
         handled += 1
 
     writer = stream.writeStream.foreachBatch(handle_within_limit).outputMode(mode).trigger(availableNow=True)

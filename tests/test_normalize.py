@@ -55,7 +55,7 @@ VALUES = [
 REJECTS = {
     "not_an_object": [
         *["", "null", "[1]", '[{"a":1}]', "{bad", "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\t"}'],
-        *['{"a":1,"a":1}', '{"a":[{"b":1,"b":2}]}', "{} x", "{}{}", "{},{}", "{}]", "{},0]", " {}"],
+        *['{"a":1,"a":1}', '{"a":[{"b":1,"b":2}]}', "{} x", "{}{}", "{},{}", "{}]", "{},0]", "\xa0{}", "\ufeff{}"],
     ],
     "bad_average_rating": [
         f'{{"average_rating": {value}, "rating_number": "x"}}'
@@ -79,7 +79,7 @@ def test_each_rule(spark):
 
 def test_invalid_lines_get_their_first_reason(spark):
     expected = [(line, reason) for reason, lines in REJECTS.items() for line in lines]
-    rejected = rejected_lines(feed(spark, [line for line, _ in expected] + ["{}", ' {"a": 1}\t']))
+    rejected = rejected_lines(feed(spark, [line for line, _ in expected] + ["{}", " {}", ' {"a": 1}\t']))
     assert_same_rows(rejected.select("raw", "reason"), expected)
 
 
