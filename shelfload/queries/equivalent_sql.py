@@ -7,17 +7,23 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _SQL_FOLDER = Path(__file__).parent / "sql"
 
 
 def equivalent_sql() -> dict[str, str]:
-    """Each job's name with a self-contained statement."""
-    views = _statements(_SQL_FOLDER / "shared")
-    return {job: _with_views(statement, views) for job, statement in _statements(_SQL_FOLDER).items()}
+    """Each job that has a statement, with that statement."""
+    return {job: sql_for(job) for job in _statements(_SQL_FOLDER)}
 
 
+def sql_for(job: str) -> str:
+    """A job's statement, made self-contained by the shared views that it uses."""
+    return _with_views(_statements(_SQL_FOLDER)[job], _statements(_SQL_FOLDER / "shared"))
+
+
+@cache
 def _statements(folder: Path) -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
 
