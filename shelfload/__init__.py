@@ -2,8 +2,9 @@
 
 from shelfload.operators.normalize import check_lines, clean_lines, rejected_lines, stamp
 from shelfload.operators.typed import check_records, clean_records
-from shelfload.plans.batched import BatchPolicy, RunRecords, load_in_batches
+from shelfload.plans.batched import RunRecords, load_in_batches
 from shelfload.plans.load import LoadCounts, ReconciliationError, load_lines, load_records
+from shelfload.plans.policy import BatchPolicy
 from shelfload.plans.run import RunReport, run_ingest
 from shelfload.session import build_session
 from shelfload.sinks.connector import Connector, WarehouseTable

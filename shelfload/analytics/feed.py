@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfload.functions.documents import json_kind, member, members
+from shelfload.functions.documents import has_fraction, json_kind, members
 from shelfload.functions.instants import utc_day
-from shelfload.functions.sql import quote_name, quote_text
 from shelfload.operators.latest import latest_fetched, latest_stored
 from shelfload.operators.lookup import look_up
 from shelfload.operators.normalize import (
     DOCUMENT,
     NOT_AN_OBJECT,
     clean_lines,
+    compute_once,
     json_objects,
     validate_lines,
 )
 from shelfload.operators.running import running_sums
 from shelfload.sources.tables import SOURCE_KEYS
-from shelfload.spec import DOUBLE, LONG, PRODUCT_CODE, PRODUCTS, STAMPS, TEXT, TEXT_LIST, Field, TableSpec
+from shelfload.spec import DOUBLE, LONG, PRODUCT_CODE, PRODUCTS, STAMPS, TEXT, TEXT_LIST, TableSpec
 from shelfload.storage import materialize
 
 WATCHED_FIELDS = ("price", "rating_number", "store", "title")
@@ -75,30 +75,18 @@ def key_drift(lines: DataFrame) -> DataFrame:
 
 def cleaning_losses(lines: DataFrame, spec: TableSpec = PRODUCTS) -> DataFrame:
     """What cleaning discards or alters in the lines that it accepts, one row per line and key."""
-    texts = ", ".join(quote_text(column.name) for column in spec.record_fields if column.data_type == TEXT)
-    rules = " ".join(
-        f"WHEN {quote_text(column.name)} THEN {_loss(column)}" for column in spec.fields if column.data_type != TEXT
-    )
-    keys = f"array_except(json_object_keys(raw), array({texts}))"
-    losses = f"transform({keys}, key -> struct(key AS field, CASE key {rules} ELSE 'key_dropped' END AS loss))"
     valid = validate_lines(lines, spec).where("reason IS NULL")
-    found = valid.selectExpr("seq", "config_name", f"inline(filter({losses}, entry -> entry.loss IS NOT NULL))")
-    return found.select("seq", "field", "config_name", "loss")
-
-
-def _loss(column: Field) -> str:
-    if column.name in STAMPS:
-        return "'stamp_replaced'"
-    value = member(DOCUMENT, column.name)
-    if column.data_type == TEXT_LIST:
-        return f"IF({json_kind(value)} IN ('array', 'null'), NULL, 'list_discarded')"
-    boolean = f"WHEN {json_kind(value)} = 'boolean' THEN 'boolean_as_number'"
-    if column.data_type == DOUBLE:
-        return f"CASE {boolean} END"
-    # A decimal's type shows its scale without trailing zeros, even where a double would lose the fraction.
-    as_double = member(DOCUMENT, column.name, DOUBLE)
-    fraction = f"schema_of_variant({value}) RLIKE '^DECIMAL.*,[1-9]' OR {as_double} != {quote_name(column.name)}"
-    return f"CASE {boolean} WHEN {fraction} THEN 'fraction_cut' END"
+    values = valid.selectExpr("seq", "config_name", f"explode({members(DOCUMENT)}) AS (field, value)")
+    field, kind = F.col("field"), F.col("kind")
+    kinds = compute_once(values.where(~field.isin(spec.names_of(TEXT))), "kind", json_kind("value"))
+    loss = (
+        F.when(~field.isin(spec.names), "key_dropped")
+        .when(field.isin(*STAMPS), "stamp_replaced")
+        .when(field.isin(spec.names_of(TEXT_LIST)) & ~kind.isin("array", "null"), "list_discarded")
+        .when(field.isin(spec.names_of(DOUBLE, LONG)) & (kind == "boolean"), "boolean_as_number")
+        .when(field.isin(spec.names_of(LONG)) & (kind == "number") & F.expr(has_fraction("value")), "fraction_cut")
+    )
+    return kinds.select("seq", "field", "config_name", loss.alias("loss")).where("loss IS NOT NULL")
 
 
 def bad_stretches(lines: DataFrame, min_lines: int = 10) -> DataFrame:

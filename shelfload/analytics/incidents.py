@@ -11,6 +11,7 @@ from shelfload.functions.text import error_signature
 from shelfload.operators.lookup import look_up
 from shelfload.operators.median import middle_values
 from shelfload.operators.running import running_sums
+from shelfload.storage import materialize
 
 
 def outages(log: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def audit_log(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def stalled_batches(log: DataFrame, factor: float = 5) -> DataFrame:
     """Batches that took more than `factor` times their run's (lower) median duration."""
-    durations = batch_durations(log, "status")
+    durations = materialize(batch_durations(log, "status"))
     medians = middle_values(durations, ["run_id"], "duration_us").where("low_middle > 0")
     compared = look_up(durations, medians.select("run_id", "low_middle"), ["run_id"], "inner")
     return compared.where(F.col("duration_us") > F.col("low_middle") * factor).selectExpr(

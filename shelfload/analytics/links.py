@@ -49,7 +49,7 @@ def links_between_categories(catalog: DataFrame) -> DataFrame:
 
 def product_groups(catalog: DataFrame) -> DataFrame:
     """Each product or linked code with the least code and the size of the group that links join it to."""
-    components = graph.connected_components(materialize(listed_links(catalog).distinct()))
+    components = graph.connected_components(listed_links(catalog).distinct())
     alone = _product_nodes(catalog).distinct().join(components, "node", "left_anti")
     groups = graph.component_summary(components).select("node", "least_node", "size")
     return groups.union(alone.selectExpr("node", "node", "1L")).toDF("product_code", "group_code", "group_size")
@@ -57,8 +57,8 @@ def product_groups(catalog: DataFrame) -> DataFrame:
 
 def product_centrality(catalog: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank score and the link counts of each product or linked code."""
-    links = materialize(listed_links(catalog).distinct())
-    return graph.page_rank(_product_nodes(catalog), links, iterations).withColumnRenamed("node", "product_code")
+    scores = graph.page_rank(_product_nodes(catalog), listed_links(catalog).distinct(), iterations)
+    return scores.withColumnRenamed("node", "product_code")
 
 
 def suggest_categories(catalog: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def suggest_categories(catalog: DataFrame) -> DataFrame:
     products = materialize(
         catalog.where(is_filled(PRODUCT_CODE)).groupBy(PRODUCT_CODE).agg(last_label).toDF("node", "label")
     )
-    nearest = graph.nearest_labels(listed_links(catalog).distinct(), products.where("label IS NOT NULL"))
+    nearest = graph.nearest_labels(listed_links(catalog), products.where("label IS NOT NULL"))
     unlabelled = products.where("label IS NULL").select("node")
     return unlabelled.join(nearest, "node", "left").selectExpr(
         f"node AS {PRODUCT_CODE}", "hops", "label AS suggested_cat"

@@ -99,10 +99,14 @@ def progress_reports(log: DataFrame, runs: DataFrame, every: int = 10) -> DataFr
 def batch_durations(log: DataFrame, *columns: str) -> DataFrame:
     """The batches whose predecessor is logged too, with the time between the two in `duration_us`.
 
-    A join on the full key finds the predecessor; `lag` would send a whole run to one task.
+    Each line is also filed under the next batch, as its start, so that one aggregation by batch drops the
+    repeats and pairs the times. `lag` would send a whole run to one task.
     """
-    batches = logged_batches(log, "logged_at", *columns)
-    previous = batches.selectExpr("run_id", "try_add(batch_no, 1) AS batch_no", "logged_at AS previous_at")
-    return batches.join(previous, ["run_id", "batch_no"]).selectExpr(
-        "run_id", "batch_no", *columns, "unix_micros(logged_at) - unix_micros(previous_at) AS duration_us"
+    ends = log.select("run_id", "batch_no", *columns, F.unix_micros("logged_at").alias("end_us"))
+    starts = log.selectExpr("run_id", "try_add(batch_no, 1) AS batch_no", "unix_micros(logged_at) AS start_us")
+    return (
+        ends.unionByName(starts, allowMissingColumns=True)
+        .groupBy("run_id", "batch_no")
+        .agg(*(F.max(name).alias(name) for name in columns), F.expr("max(end_us) - max(start_us) AS duration_us"))
+        .where("duration_us IS NOT NULL")
     )

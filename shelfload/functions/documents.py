@@ -51,6 +51,11 @@ def json_kind(value: str) -> str:
     END"""
 
 
+def has_fraction(number: str) -> str:
+    """Whether a numeric VARIANT is not whole. A decimal's type tells, even where a double would lose the fraction."""
+    return f"(schema_of_variant({number}) RLIKE '^DECIMAL.*,[1-9]' OR try_cast({number} AS DOUBLE) % 1 != 0)"
+
+
 def has_surrogate_escape(json_text: str) -> str:
     return rf"contains({json_text}, r'\uD')"
 

@@ -14,7 +14,7 @@ from shelfload.models.folds import TEST, TRAIN, fold
 from shelfload.operators.latest import latest_stored
 from shelfload.operators.median import middle_values
 from shelfload.spec import PRODUCT_CODE
-from shelfload.storage import materialize_measuring
+from shelfload.storage import Scratch
 
 # exp() stays positive and finite within these bounds.
 _LOG_LIMIT = 700
@@ -66,7 +66,8 @@ def train_and_estimate(catalog: DataFrame, model_path: str) -> DataFrame:
         "* EXCEPT (price, amount)", "IF(amount > 0 AND amount < double('Infinity'), amount, NULL) AS known_price"
     )
     in_train = F.col("fold") == TRAIN
-    products, examples = materialize_measuring(known.withColumn("fold", fold(F.isnotnull("known_price"))), F.count_if(in_train))
+    folded = known.withColumn("fold", fold(F.isnotnull("known_price")))
+    products, examples = Scratch(catalog.sparkSession).store_measuring(folded, F.count_if(in_train))
     if examples:
         model = PriceModel.fit(products.where(in_train))
         model.save(model_path)

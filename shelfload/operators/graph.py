@@ -1,20 +1,20 @@
 """Iterative graph algorithms over a frame of links (`source`, `target`).
 
 Every iteration is stored in the shared folder, so plans stay short and a lost executor costs one
-iteration at most. Neighbours are only ever reduced by partial aggregates, never listed, and both
-sides of each join are shuffled, so adaptive execution can split the partition of a hub.
+iteration at most. Neighbours are only ever reduced by partial aggregates, never listed, and a hub's
+links are spread over many tasks, either by adaptive execution or by a key of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.lookup import look_up
-from shelfload.operators.typed import union_by_name
-from shelfload.storage import materialize, materialize_measuring
+from shelfload.storage import Scratch, cached, materialize
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -28,21 +28,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour with the least hash, until no links are left. The graph shrinks by a constant factor each
     time, so even long chains take logarithmically many iterations.
     """
-    merges = []
-    for level in count():
-        choice = f"least(min(struct(xxhash64(target, {level}) AS rank, target AS node)),"
-        choice += f" struct(xxhash64(source, {level}) AS rank, source AS node)).node"
-        merge = materialize(both_ways(links).groupBy("source").agg(F.expr(choice)).toDF("node", "component"))
-        merge = _follow(merge, merge)
-        merges.append(merge)
-        links, remaining = materialize_measuring(_contract(links, merge))
-        if not remaining:
-            break
-
-    components = merges.pop()
-    while merges:
-        components = _follow(merges.pop(), components)
-    return materialize(components)
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links)
+        merges = []
+        for level in count():
+            choices = scratch.store(_least_neighbours(links, seed=level))
+            merges.append(_follow(choices, choices))
+            links, remaining = scratch.store_measuring(_contract(links, merges[-1]))
+            if not remaining:
+                break
+
+        components = merges.pop()
+        while merges:
+            components = _follow(merges.pop(), components)
+        return materialize(components)
+
+
+def component_summary(members: DataFrame) -> DataFrame:
+    """Add to each (`node`, `component`) the `least_node` and the `size` of its component."""
+    summary = members.groupBy("component").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
+    return look_up(members, summary, ["component"])
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `component` that it joins: of itself and its neighbours, the one with the least hash."""
+    own, other = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in ("source", "target"))
+    return both_ways(links).groupBy("source").agg(F.expr(f"least({own}, min({other})).node")).toDF("node", "component")
 
 
 def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -56,51 +67,113 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     return ends.where("a != b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target").distinct()
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_part: int = 10_000
+) -> DataFrame:
     """`node`, `in_links`, `out_links` and `score` for the given nodes and for all ends of distinct links.
 
     Nodes without outgoing links share their score among all, so scores add up to 1. A score is kept as
     a base, which is the same for all nodes, plus what flows in over links; only the inflow is stored.
+    The links are shuffled once, in parts of about `links_per_part` per source, and each iteration sends
+    the inflows to them.
     """
+    spark = links.sparkSession
+    with Scratch(spark) as scratch:
+        links = scratch.store(links)
+        degrees, size = scratch.store_measuring(_degrees(nodes, links))
+        weighted = scratch.store(_weighted_parts(links, degrees, damping, links_per_part))
+
+        base = 1 / max(size, 1)
+        inflow = degrees.selectExpr("node", "0 AS parts", "0D AS inflow").where("false")
+        with cached(weighted.repartition("source", "part").sortWithinPartitions("source", "part")) as placed:
+            for _ in range(iterations):
+                inflow, total = scratch.store_measuring(_pass_on(placed, inflow, base), F.sum("inflow"))
+                base = (1 - (total or 0.0)) / max(size, 1)
+
+        score = (base + F.zeroifnull("inflow")).alias("score")
+        return materialize(degrees.join(inflow, "node", "left").select("node", "in_links", "out_links", score))
+
+
+def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ends = links.selectExpr("stack(2, source, 0L, 1L, target, 1L, 0L) AS (node, in_links, out_links)")
     counted = ends.union(nodes.selectExpr("node", "0L", "0L")).groupBy("node").sum("in_links", "out_links")
-    degrees, size = materialize_measuring(counted.toDF("node", "in_links", "out_links"))
-    weighted = materialize(links.join(degrees.selectExpr("node AS source", "out_links"), "source"))
-
-    base = 1 / max(size, 1)
-    inflow = degrees.selectExpr("node", "0D AS inflow").where("false")
-    for _ in range(iterations):
-        share = F.expr(f"sum(({base!r}D + coalesce(inflow, 0D)) / out_links) * {damping!r}D")
-        passed = weighted.join(inflow.toDF("source", "inflow"), "source", "left").groupBy("target").agg(share)
-        inflow, total = materialize_measuring(passed.toDF("node", "inflow"), F.sum("inflow"))
-        base = (1 - (total or 0.0)) / max(size, 1)
-    return degrees.join(inflow, "node", "left").selectExpr(
-        "node", "in_links", "out_links", f"{base!r}D + coalesce(inflow, 0D) AS score"
+    return counted.toDF("node", "in_links", "out_links")
+
+
+def _weighted_parts(links: DataFrame, degrees: DataFrame, damping: float, links_per_part: int) -> DataFrame:
+    """Each link with its `weight`, its `part` of the source's links, and the number of `parts` of its target."""
+    sizes = degrees.selectExpr("node", "out_links", f"int(out_links div {links_per_part}) + 1 AS parts")
+    sources = sizes.toDF("source", "out_links", "source_parts")
+    targets = sizes.selectExpr("node AS target", "parts")
+    return (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .select(
+            "source",
+            F.expr("pmod(hash(target), source_parts) AS part"),
+            "target",
+            "parts",
+            (damping / F.col("out_links")).alias("weight"),
+        )
     )
 
 
+def _pass_on(placed: DataFrame, inflow: DataFrame, base: float) -> DataFrame:
+    """What flows into each node when all nodes pass their score on."""
+    sent = inflow.selectExpr("node AS source", "explode(sequence(0, parts - 1)) AS part", "inflow")
+    received = F.expr(f"{base!r}D * sum(weight) + sum(weight * coalesce(inflow, 0D))")
+    flows = placed.join(sent, ["source", "part"], "left").groupBy("target", "parts").agg(received)
+    return flows.toDF("node", "parts", "inflow")
+
+
 def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
     """For each unlabelled node that can reach one of `labelled` (`node`, `label`): `hops` and `label`.
 
-    Direction is ignored, and of equally near labels the least wins. The search spreads from all
-    labelled nodes at once, one hop per iteration, over the links that lead to an unlabelled node.
+    Direction is ignored, and of equally near labels the least wins. Labels first cross to their direct
+    neighbours, and then spread among the unlabelled nodes until no node hears of a better one. Each
+    iteration also adds shortcuts of twice the length along chains, so a chain takes logarithmically many.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        inward = both_ways(links).join(labelled.selectExpr("node AS target"), "target", "left_anti").distinct()
+        arcs = scratch.store(inward.join(labelled.selectExpr("node AS source", "label"), "source", "left"))
+        routes = arcs.where("label IS NULL").selectExpr("source", "target", "1 AS length")
+        shortcuts = _chain_shortcuts(routes, scratch)
+
+        offers = arcs.where("label IS NOT NULL").selectExpr("target AS node", "1 AS hops", "label", "true AS is_new")
+        while True:
+            best = offers.groupBy("node").agg(F.expr("min(struct(hops, label, is_new)) AS offer"))
+            best, improved = scratch.store_measuring(best.select("node", "offer.*"), F.count_if("is_new"))
+            if not improved:
+                return materialize(best.drop("is_new"))
+            if (longer := next(shortcuts, None)) is not None:
+                routes = routes.union(longer)
+            heard = routes.join(best.withColumnRenamed("node", "source"), "source")
+            offers = best.withColumn("is_new", F.lit(False)).union(
+                heard.selectExpr("target", "hops + length", "label", "true")
+            )
+
+
+def _chain_shortcuts(steps: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """The walks of length 2, then 4, 8 and so on that pass only through nodes with exactly two neighbours.
+
+    Such a walk is fixed by its first step, so there are never more of one length than there are `steps`.
+    `onward` is the node that it would go to next, if it can go on.
     """
-    arcs = materialize(both_ways(links).join(labelled.selectExpr("node AS target"), "target", "left_anti"))
-    rings = []
-    frontier = labelled
-    for hops in count(1):
-        offers = arcs.join(frontier.selectExpr("node AS source", "label"), "source")
-        reached = offers.groupBy(F.col("target").alias("node")).agg(F.min("label").alias("label"))
-        if rings:
-            # Without direction, a neighbour of the last ring lies in it, in the one before or in the next.
-            reached = reached.join(union_by_name(rings[-2:]), "node", "left_anti")
-        frontier, found = materialize_measuring(reached.withColumn("hops", F.lit(hops)))
-        rings.append(frontier)
+    neighbours = steps.groupBy(F.col("source").alias("target")).agg(
+        F.count("*").alias("degree"), F.min("target").alias("one"), F.max("target").alias("other")
+    )
+    walks, size = scratch.store_measuring(
+        look_up(steps, neighbours.where("degree = 2"), ["target"]).selectExpr(
+            "source", "target AS first_step", "target", "IF(one = source, other, one) AS onward", "length"
+        )
+    )
+    # In a ring, walks never end, but none that is longer than the whole graph is a shortest way.
+    for _ in range(size.bit_length() - 1):
+        second = walks.toDF("target", "onward", "far_target", "far_onward", "far_length")
+        doubled = walks.join(second, ["target", "onward"]).selectExpr(
+            "source", "first_step", "far_target AS target", "far_onward AS onward", "length + far_length AS length"
+        )
+        walks, found = scratch.store_measuring(doubled)
         if not found:
-            return union_by_name(rings)
-
-
-def component_summary(members: DataFrame) -> DataFrame:
-    """Add to each (`node`, `component`) the `least_node` and the `size` of its component."""
-    summary = members.groupBy("component").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
-    return look_up(members, summary, ["component"])
+            return
+        yield walks.select("source", "target", "length")

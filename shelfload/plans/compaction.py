@@ -11,7 +11,7 @@ from shelfload.operators.lookup import look_up
 from shelfload.plans.load import ReconciliationError
 from shelfload.sinks.layout import split_into_ranges
 from shelfload.sinks.table import Table
-from shelfload.storage import materialize
+from shelfload.storage import Scratch
 
 DEFAULT_ROWS_PER_FILE = 100_000
 
@@ -34,17 +34,19 @@ def compact(table: Table, rows_per_file: int = DEFAULT_ROWS_PER_FILE, partitions
         stored = stored.where(partitions)
 
     ordered = split_into_ranges(stored, keys).sortWithinPartitions(*keys)
-    copy = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    expected = _rows_per_partition(stored, by)
-    if _rows_per_partition(copy, by) != expected:
-        raise ReconciliationError(f"the sorted copy of {table.name} differs from it; the table was left alone")
-
-    # The writer starts a new file every `rows_per_file` rows, so a task may be given several whole files.
-    numbered = look_up(copy, _first_places(copy, by), [*by, "_range"])
-    files = numbered.repartition(*by, F.expr(f"(_id + _shift) div {rows_per_file}"))
-    written = table.replace_files(files.drop("_range", "_id", "_shift"), rows_per_file)
-    if written != sum(expected.values()):
-        raise ReconciliationError(f"wrote {written} of the {sum(expected.values())} rows of {table.name}")
+    placed = ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    with Scratch(table.spark) as scratch:
+        copy = scratch.store(placed)
+        expected = _rows_per_partition(stored, by)
+        if _rows_per_partition(copy, by) != expected:
+            raise ReconciliationError(f"the sorted copy of {table.name} differs from it; the table was left alone")
+
+        # The writer starts a new file every `rows_per_file` rows, so a task may be given several whole files.
+        numbered = look_up(copy, scratch.store(_first_places(copy, by)), [*by, "_range"])
+        files = numbered.repartition(*by, F.expr(f"(_id + _shift) div {rows_per_file}"))
+        written = table.replace_files(files.drop("_range", "_id", "_shift"), rows_per_file)
+        if written != sum(expected.values()):
+            raise ReconciliationError(f"wrote {written} of the {sum(expected.values())} rows of {table.name}")
     return written
 
 
@@ -56,4 +58,4 @@ def _first_places(copy: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per partition and sorted range, what to add to a row's `_id` to get its place in the partition."""
     ranges = copy.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
     so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("_range"))
-    return materialize(ranges.select(*by, "_range", (so_far - F.expr("size + first_id")).alias("_shift")))
+    return ranges.select(*by, "_range", (so_far - F.expr("size + first_id")).alias("_shift"))

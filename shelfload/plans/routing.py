@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from shelfload.functions.instants import utc_now
 from shelfload.operators.lookup import look_up
 from shelfload.operators.normalize import check_lines
 from shelfload.plans.load import accepted_rows, rejected_rows, without_accepted_text
+from shelfload.session import run_together
 from shelfload.sinks.folder import literal_rows
-from shelfload.spec import PRODUCTS
-from shelfload.storage import new_folder
+from shelfload.storage import Scratch, materialize
 from shelfload.workspace import Workspace
 
 HELD_SCHEMA = "seq bigint, config_name string, raw string"
 
-_CONCURRENT_TARGETS = 8
-
 
 def load_routed(
     lines: DataFrame, routes: DataFrame, workspace: Workspace, loaded_at: datetime | None = None
@@ -31,35 +28,28 @@ def load_routed(
     Missing targets are created. Invalid lines go to the workspace's quarantine, and the lines of an
     unlisted configuration, unchecked, to its `held` folder. Returns one row of counts per configuration.
     """
+    spark = lines.sparkSession
     loaded_at = loaded_at or utc_now()
-    held = workspace.folder("held", HELD_SCHEMA)
     listed = lines.join(routes.select("config_name", "target_table"), "config_name")
-    staged = _stage_by_target(check_lines(listed, keep=("seq", "config_name", "target_table")))
-    held.write(lines.join(routes, "config_name", "left_anti"))
-    workspace.quarantine().write(rejected_rows(staged))
-
-    def load_target(name: str) -> dict:
-        table = workspace.table(name)
-        table.append(accepted_rows(staged.where(F.col("route") == F.xxhash64(F.lit(name))), PRODUCTS, loaded_at))
-        return {"target_table": name, "target_rows": table.read().count()}
-
-    names = [row.target_table for row in routes.select("target_table").distinct().collect()]
-    with ThreadPoolExecutor(_CONCURRENT_TARGETS) as pool:
-        loads = [pool.submit(inheritable_thread_target(lines.sparkSession)(load_target), name) for name in names]
-        sizes = [load.result() for load in loads]
-    return _reconcile(lines, routes, staged, sizes)
+    checked = without_accepted_text(check_lines(listed, keep=("seq", "config_name", "target_table")))
+    with Scratch(spark) as scratch:
+        # The feed is parsed once, into one folder per target, so that each target's load reads only its own.
+        staged = scratch.store(checked.withColumn("route", F.xxhash64("target_table")), partition_by=["route"])
+        names = [row.target_table for row in routes.select("target_table").distinct().collect()]
+        sizes = run_together(spark, [partial(_load_target, staged, workspace, name, loaded_at) for name in names])
+        workspace.quarantine().write(rejected_rows(staged))
+        workspace.folder("held", HELD_SCHEMA).write(lines.join(routes, "config_name", "left_anti"))
+        return materialize(_reconcile(lines, routes, staged, sizes))
 
 
-def _stage_by_target(checked: DataFrame) -> DataFrame:
-    """Store the parsed lines in one folder per target, so that each target's load reads only its own."""
-    spark = checked.sparkSession
-    path = new_folder(spark, "routed")
-    routed = without_accepted_text(checked).withColumn("route", F.xxhash64("target_table"))
-    routed.write.partitionBy("route").parquet(path)
-    return spark.read.schema(routed.schema).parquet(path)
+def _load_target(staged: DataFrame, workspace: Workspace, name: str, loaded_at: datetime) -> dict[str, object]:
+    own = staged.where((F.col("route") == F.xxhash64(F.lit(name))) & (F.col("target_table") == name))
+    table = workspace.table(name)
+    table.append(accepted_rows(own, table.spec, loaded_at))
+    return {"target_table": name, "target_rows": table.read().count()}
 
 
-def _reconcile(lines: DataFrame, routes: DataFrame, staged: DataFrame, sizes: list[dict]) -> DataFrame:
+def _reconcile(lines: DataFrame, routes: DataFrame, staged: DataFrame, sizes: list[dict[str, object]]) -> DataFrame:
     read = lines.groupBy("config_name").agg(F.expr("count(*) AS records_read"))
     checked = staged.groupBy("config_name").agg(
         F.expr("count_if(reason IS NULL) AS records_written"), F.expr("count(reason) AS records_rejected")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from shelfload.analytics.runs import batch_totals
 from shelfload.functions.instants import as_utc, utc_now
 from shelfload.operators.batching import DEFAULT_BATCH_SIZE
-from shelfload.plans.batched import BatchPolicy, RunRecords, load_in_batches
+from shelfload.plans.batched import RunRecords, load_in_batches
+from shelfload.plans.policy import BatchPolicy
 from shelfload.sinks.target import DeclaredTarget
 from shelfload.workspace import Workspace
 

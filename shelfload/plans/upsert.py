@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shelfload.plans.load import rejected_rows, without_accepted_text
 from shelfload.sinks.table import Table
 from shelfload.sinks.target import Target
 from shelfload.spec import LOAD_DAY, PRODUCT_CODE, PRODUCTS
-from shelfload.storage import cached, materialize
+from shelfload.storage import Scratch, cached, materialize
 
 NO_PRODUCT_CODE = "no_product_code"
 
@@ -29,14 +29,19 @@ def upsert_lines(lines: DataFrame, table: Table, quarantine: Target, loaded_at:
     loaded_at = as_utc(loaded_at or utc_now())
     checked = check_lines(lines, keep=("seq", "fetched_at"))
     checked = reject_where(checked, f"coalesce({PRODUCT_CODE}, '') = ''", NO_PRODUCT_CODE)
-    with cached(without_accepted_text(checked)) as parsed:
-        newest = latest_fetched(parsed.where("reason IS NULL").drop("raw", "reason"))
-        incoming = materialize(stamp(newest, loaded_at).select(*PRODUCTS.names))
-        quarantine.write(rejected_rows(parsed))
+    with Scratch(table.spark) as scratch:
+        with cached(without_accepted_text(checked)) as parsed:
+            newest = latest_fetched(parsed.where("reason IS NULL").drop("raw", "reason"))
+            incoming = scratch.store(stamp(newest, loaded_at).select(*PRODUCTS.names))
+            quarantine.write(rejected_rows(parsed))
+        return _merge(incoming, table, loaded_at.date())
 
+
+def _merge(incoming: DataFrame, table: Table, load_day: date) -> DataFrame:
     stored = table.read()
-    matches = materialize(incoming.select(PRODUCT_CODE).join(stored.select(PRODUCT_CODE, LOAD_DAY), PRODUCT_CODE, "left"))
-    days = {loaded_at.date(), *matches.agg(F.collect_set(LOAD_DAY)).first()[0]}
+    stored_days = stored.select(PRODUCT_CODE, LOAD_DAY)
+    matches = materialize(incoming.select(PRODUCT_CODE).join(stored_days, PRODUCT_CODE, "left"))
+    days = {load_day, *matches.agg(F.collect_set(LOAD_DAY)).first()[0]}
     staying = stored.where(F.col(LOAD_DAY).isin(days)).join(matches.select(PRODUCT_CODE), PRODUCT_CODE, "left_anti")
     table.replace_partitions(staying.unionByName(incoming), also=[(str(day),) for day in days])
     return matches.selectExpr(PRODUCT_CODE, f"IF({LOAD_DAY} IS NULL, 'inserted', 'updated') AS merge_action")

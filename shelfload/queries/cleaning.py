@@ -55,5 +55,4 @@ def stamp_ingestion(spark: SparkSession, data_dir: str, loaded_at: datetime = RU
 
 
 def _fields_of_type(spark: SparkSession, data_dir: str, data_type: str) -> DataFrame:
-    names = [column.name for column in PRODUCTS.record_fields if column.data_type == data_type]
-    return clean_lines(read_feed(spark, data_dir), fields=names)
+    return clean_lines(read_feed(spark, data_dir), fields=PRODUCTS.names_of(data_type))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,10 +16,15 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, fi
 def replay(table: DataFrame, folder: str, pieces: int = 3) -> DataFrame:
     """A stored table as a stream of at least that many pieces, rows permitting, by way of a new folder.
 
-    This is how history gets into a streaming job. The rows are unchanged and arrive in no particular order.
+    This is how history gets into a streaming job. The rows are copied unchanged, without a shuffle, into
+    enough files for each piece to keep every core busy. They arrive in no particular order.
     """
+    if pieces < 2:
+        raise ValueError(f"a replay needs at least 2 pieces, not {pieces}")
     spark = table.sparkSession
-    tasks = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    table.repartition(pieces * -(-tasks // pieces)).write.parquet(folder)
+    rows_per_file = max(1, table.count() // (pieces * spark.sparkContext.defaultParallelism))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table.schema, max(1, files // pieces))
+    # An even share, unless rounding it up would leave no file for the last piece.
+    files_per_piece = min(ceil(files / pieces), (files - 1) // (pieces - 1))
+    return read_arrivals(spark, folder, table.schema, max(1, files_per_piece))

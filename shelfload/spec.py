@@ -58,6 +58,10 @@ class TableSpec:
         """The columns that come from the source, that is, all but the stamps."""
         return [column for column in self.fields if column.name not in STAMPS]
 
+    def names_of(self, *data_types: str) -> list[str]:
+        """The columns that have one of those types."""
+        return [column.name for column in self.fields if column.data_type in data_types]
+
     def with_fields(self, *extra: Field) -> TableSpec:
         """The same table with more columns, which go before the stamps."""
         stamps = [column for column in self.fields if column.name in STAMPS]

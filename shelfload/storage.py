@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,29 +52,52 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write `frame` to the shared folder and read it back.
+class Scratch:
+    """A new folder on shared storage for the intermediate results of one job.
 
-    Besides cutting the lineage, this tells the planner the true size of the result, so that later
-    joins broadcast it only if it really is small.
+    Besides cutting the lineage, storing a result tells the planner its true size, so that later joins
+    broadcast it only if it really is small. A `with` block removes the folder when it ends well; after
+    a failure the files stay, for whoever has to look into it.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
 
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._root = new_folder(spark, "scratch")
+        self._steps = count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if failure is None:
+            files, location = _locate(self._spark, self._root)
+            files.delete(location, True)
 
-def materialize_measuring(frame: DataFrame, measure: Column | None = None) -> tuple[DataFrame, float]:
-    """`materialize`, also returning an aggregate (by default the row count) taken during the write."""
-    observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    stored = materialize(frame.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    def store(self, frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Write `frame` and read it back."""
+        path = f"{self._root}/step_{next(self._steps)}"
+        frame.write.parquet(path, partitionBy=partition_by)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def store_measuring(self, frame: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """`store`, also returning an aggregate (by default the row count) taken during the write."""
+        observation = Observation()
+        measure = F.count("*") if measure is None else measure
+        stored = self.store(frame.observe(observation, measure.alias("value")))
+        return stored, observation.get["value"]
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """`Scratch.store` for a result that the caller will read later, and whose files therefore stay."""
+    return Scratch(frame.sparkSession).store(frame)
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` while it feeds several outputs. Lost blocks are recomputed from its lineage."""
+    """Keep `frame` while it feeds several outputs. Lost blocks are recomputed from its lineage.
+
+    The first action should read it only once: scans that start together would each compute it.
+    """
     # The cache's dictionary encoding gains little on free text, and trying it slows a load by a fifth.
     with session_defaults(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
         try:

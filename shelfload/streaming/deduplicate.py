@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row with each value of `keys`. The state holds only keys.
 
-    Spark's streaming deduplication has no map-side step, so a flood of copies would all reach one task.
-    A first pass, keyed by the input partition too, thins them to one per partition.
+    Spark's streaming deduplication has no step before its shuffle, so a flood of copies would all reach
+    one task. They are therefore first thinned where they are read, to one per Arrow batch.
     """
-    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*keys, "_origin"])
-    return thinned.drop("_origin").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(len(batch))))
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

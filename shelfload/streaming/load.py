@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfload.functions.instants import from_micros, utc_now
 from shelfload.operators.batching import EMPTY, OK, WRITE_FAILED
 from shelfload.operators.normalize import check_lines
-from shelfload.plans.load import LoadCounts, accepted_rows, rejected_rows
+from shelfload.plans.load import LoadCounts, accepted_rows, rejected_rows, without_accepted_text
 from shelfload.sinks.once import AppendOnce
 from shelfload.sinks.target import OVERWRITE, ReadableTarget, try_write
 from shelfload.storage import cached
@@ -82,7 +82,7 @@ class IncrementalLoad:
     def _deliver(self, lines: DataFrame, piece_id: int, entry_no: int, loaded_at: datetime, again: bool) -> bool:
         target = AppendOnce(self.target, loaded_at) if again else self.target
         part = f"piece_{piece_id}"
-        with cached(check_lines(lines)) as parsed:
+        with cached(without_accepted_text(check_lines(lines))) as parsed:
             # Parsed in full first, so that an unreadable source stops the stream and is not taken for an outage.
             read, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
             outcome = try_write(target, accepted_rows(parsed, target.spec, loaded_at))
@@ -91,7 +91,7 @@ class IncrementalLoad:
                 counts = asdict(LoadCounts(read, outcome.rows_written, rejected))
                 status = OK if outcome.rows_written else EMPTY
             else:
-                self.saved_pieces.part(part).write(parsed, OVERWRITE)
+                self.saved_pieces.part(part).write(lines, OVERWRITE)
                 counts = {"records_read": read, "records_written": 0, "records_rejected": rejected}
                 status = WRITE_FAILED
         self._note(piece_id, entry_no, loaded_at, status=status, error=outcome.error, **counts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfload import PRODUCTS, Field, ReconciliationError, Table, TableSpec, Workspace, try_write
 from shelfload.plans import compaction
 from shelfload.sinks.layout import stored_runs
+from shelfload.storage import Scratch
 from shelfload.workspace import catalog_name
 from tests.compare import assert_same_rows, rows
 from tests.inputs import NOON, catalog, day, files_of
@@ -140,7 +141,7 @@ def test_compaction_keeps_the_old_files_if_its_copy_is_short(spark, workspace, m
     table = workspace.table("products")
     table.append(catalog(spark, mixed_products(9)))
     before = files_of(workspace, "store")
-    monkeypatch.setattr(compaction, "materialize", lambda frame: frame.where("store IS NULL"))
+    monkeypatch.setattr(Scratch, "store", lambda _, frame: frame.where("store IS NULL"))
     with pytest.raises(ReconciliationError):
         compaction.compact(table)
     assert files_of(workspace, "store") == before
