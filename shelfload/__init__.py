@@ -10,7 +10,7 @@ from shelfload.session import build_session
 from shelfload.sinks.connector import Connector, WarehouseTable
 from shelfload.sinks.table import Table
 from shelfload.sinks.target import WriteOutcome, try_write
-from shelfload.sources.json_lines import scan_split
+from shelfload.sources.json_lines import scan_sources, scan_split
 from shelfload.spec import PRODUCTS, Field, TableSpec
 from shelfload.workspace import Workspace
 
@@ -38,6 +38,7 @@ __all__ = [
     "load_records",
     "rejected_lines",
     "run_ingest",
+    "scan_sources",
     "scan_split",
     "stamp",
     "try_write",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfload.functions.documents import has_fraction, json_kind, members
+from shelfload.functions.documents import has_fraction, is_string, json_kind, member, members
 from shelfload.functions.instants import utc_day
+from shelfload.functions.sql import quote_text
 from shelfload.operators.latest import latest_fetched, latest_stored
 from shelfload.operators.lookup import look_up
 from shelfload.operators.normalize import (
@@ -89,6 +90,37 @@ def cleaning_losses(lines: DataFrame, spec: TableSpec = PRODUCTS) -> DataFrame:
     return kinds.select("seq", "field", "config_name", loss.alias("loss")).where("loss IS NOT NULL")
 
 
+def rejects_by_cause(lines: DataFrame, spec: TableSpec = PRODUCTS) -> DataFrame:
+    """The rejected lines grouped by what is wrong with them, to show which fix at the source would save most.
+
+    For a line that is no object, `cause` is its outward shape. For a bad number it is the value's JSON
+    type, and a text's `pattern` is that text with each run of digits as '#'.
+    """
+    values = " ".join(
+        f"WHEN {quote_text(f'bad_{name}')} THEN {member(DOCUMENT, name)}" for name in spec.names_of(DOUBLE, LONG)
+    )
+    rejected = validate_lines(lines, spec).where("reason IS NOT NULL")
+    bare = F.btrim("raw", F.lit(" \t"))
+    cause = (
+        F.when(F.col("reason") != NOT_AN_OBJECT, F.expr(json_kind("value")))
+        .when(bare == "", "blank")
+        .when(bare.startswith("<"), "markup")
+        .when(~bare.startswith("{"), "no_opening_brace")
+        .when(~bare.endswith("}"), "no_closing_brace")
+        .otherwise("malformed_inside")
+    )
+    pattern = F.when(F.expr(is_string("value")), F.regexp_replace(F.col("value").cast("string"), "[0-9]+", "#"))
+    return (
+        rejected.withColumn("value", F.expr(f"CASE reason {values} END"))
+        .groupBy("reason", cause.alias("cause"), pattern.alias("pattern"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("config_name").alias("config_count"),
+            F.min("seq").alias("first_seq"),
+        )
+    )
+
+
 def bad_stretches(lines: DataFrame, min_lines: int = 10) -> DataFrame:
     """Unbroken series of at least `min_lines` invalid lines in a source, to be fetched again."""
     verdicts = materialize(validate_lines(lines).select(*SOURCE_KEYS, "seq", "reason"))
@@ -114,7 +146,12 @@ def compare_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     new = latest_fetched(clean).select(PRODUCT_CODE, "seq", F.struct(*WATCHED_FIELDS).alias("new"))
     old = latest_stored(catalog, *WATCHED_FIELDS).select(PRODUCT_CODE, F.struct(*WATCHED_FIELDS).alias("old"))
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in WATCHED_FIELDS)
-    kind = "CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'missing' WHEN old = new THEN 'same' ELSE 'changed' END"
+    kind = """CASE
+        WHEN old IS NULL THEN 'new'
+        WHEN new IS NULL THEN 'missing'
+        WHEN old = new THEN 'same'
+        ELSE 'changed'
+    END"""
     return old.join(new, PRODUCT_CODE, "full").selectExpr(
         PRODUCT_CODE,
         f"{kind} AS change_kind",

@@ -53,10 +53,14 @@ def rating_count_quantiles(
         F.count("*").alias("value_count"),
         F.percentile_approx(F.expr("double(rating_number)"), [pct / 100 for pct in percents], accuracy).alias("near"),
     )
-    estimates = sketched.select("main_cat", "value_count", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "near")))
+    per_percent = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "near"))
+    estimates = sketched.select("main_cat", "value_count", per_percent)
     # The sketch holds doubles. For the rare counts that those blur, a stored value is put back.
-    blurred = values.where(f"rating_number NOT BETWEEN -{_EXACT_IN_A_DOUBLE} AND {_EXACT_IN_A_DOUBLE}")
-    stored = blurred.groupBy("main_cat", F.expr("double(rating_number) AS near")).agg(F.min("rating_number").alias("exact"))
+    stored = (
+        values.where(f"rating_number NOT BETWEEN -{_EXACT_IN_A_DOUBLE} AND {_EXACT_IN_A_DOUBLE}")
+        .groupBy("main_cat", F.expr("double(rating_number) AS near"))
+        .agg(F.min("rating_number").alias("exact"))
+    )
     return look_up(estimates, stored, ["main_cat", "near"]).selectExpr(
         "main_cat", "pct", "value_count", "coalesce(exact, bigint(near)) AS estimate"
     )
@@ -70,4 +74,5 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str] = PRODUCTS.cluster_by, per_m
     """
     total = rows.count()
     counts = rows.groupBy(*keys).agg(F.count("*").alias("row_estimate"))
-    return counts.where(f"1000 * row_estimate >= {per_mille * total}").withColumn("table_rows", F.lit(total).cast("long"))
+    heavy = counts.where(1000 * F.col("row_estimate") >= per_mille * total)
+    return heavy.withColumn("table_rows", F.lit(total).cast("bigint"))

@@ -1,24 +1,36 @@
-"""Command line for loading one source of a JSON Lines dataset."""
+"""Load product feeds into typed tables, and report on the feeds, the loads and the catalog."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
 from shelfload.operators.batching import DEFAULT_BATCH_SIZE
 from shelfload.plans.run import DEFAULT_DATASET, DEFAULT_TABLE, RunReport, qualified_name, run_ingest
+from shelfload.queries import jobs
 from shelfload.session import build_session
 from shelfload.sinks.connector import WarehouseTable
-from shelfload.sources.json_lines import scan_split
+from shelfload.sources.json_lines import scan_sources
+from shelfload.storage import Scratch
 
 
 def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="shelfload", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_load_options(commands.add_parser("load", help="load one source of a JSON Lines dataset"))
+    _add_job_options(commands.add_parser("run", help="run a ready-made job over a folder of the standard tables"))
+    commands.add_parser("jobs", help="list the ready-made jobs")
+    return parser.parse_args(argv)
+
+
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_argument_group("source")
     source.add_argument("--source", required=True, help="root folder of the dataset")
     source.add_argument("--config", required=True, help="configuration to load")
@@ -36,24 +48,60 @@ def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     batches = parser.add_argument_group("batches")
     batches.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="lines each (default: %(default)s)")
     batches.add_argument("--max-batches", type=int, help="stop after this many have succeeded")
-    return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> RunReport:
+def _add_job_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `shelfload jobs`")
+    parser.add_argument("--data", required=True, help="folder of the tables that the job reads")
+    parser.add_argument("--output", help="new folder for the result as Parquet; without it, its first rows are shown")
+
+
+def load(spark: SparkSession, options: argparse.Namespace) -> RunReport:
+    """The `load` command. A line's number in its source is its `seq` in the run's records."""
     ids = (options.project_id, options.dataset_id, options.table_id)
     target = None
     if options.connector:
         target = WarehouseTable(spark, options.connector, qualified_name(*ids), options=dict(options.option))
-    lines = scan_split(spark, options.source, options.split, options.config).selectExpr("line_no AS seq", "raw")
-    return run_ingest(lines, *ids, options.batch_size, options.max_batches, target=target)
+    with Scratch(spark) as scratch:
+        source = scan_sources(spark, options.source, options.split, options.config, scratch=scratch)
+        lines = source.selectExpr("line_no AS seq", "raw")
+        return run_ingest(lines, *ids, options.batch_size, options.max_batches, config=options.config, target=target)
+
+
+def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """The `run` command."""
+    result = jobs()[options.job](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def describe_jobs() -> str:
+    """The `jobs` command: each job's name and summary, under the summary of its topic."""
+    lines = []
+    for topic, named in groupby(jobs().items(), key=lambda entry: inspect.getmodule(entry[1])):
+        lines += [_summary(topic), *(f"  {name:31}{_summary(job)}" for name, job in named), ""]
+    return "\n".join(lines)
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Print the run's report as JSON. The exit status is 1 if any batch failed."""
+    """Run a command. `load` prints its report as JSON, and exits with status 1 if any batch failed."""
     options = parse_options(argv)
+    if options.command == "jobs":
+        print(describe_jobs())
+        return 0
+
     logging.basicConfig()
     logging.getLogger("shelfload").setLevel(logging.INFO)
     with build_session() as spark:
-        report = run(spark, options)
+        if options.command == "run":
+            run_job(spark, options)
+            return 0
+        report = load(spark, options)
     print(json.dumps({**asdict(report), "success_pct": report.success_pct}))
     return 1 if report.failed_batches else 0

@@ -16,49 +16,58 @@ from shelfload.functions.text import distinct_words, is_filled
 from shelfload.models.folds import TEST, TRAIN, fold
 from shelfload.operators.latest import latest_stored
 from shelfload.operators.lookup import look_up
+from shelfload.sinks.folder import Folder
 from shelfload.spec import PRODUCT_CODE
 from shelfload.storage import materialize
 
-_SCHEMA = "word string, category string, weight double"
-# No title has the empty word. It stands for all of them, and votes just enough to decide when no other word does.
-_ANY_TITLE = ""
-_FALLBACK_WEIGHT = 1e-9
+_VOTES = "word string, category string, weight bigint"
+_FALLBACK = "category string"
+# Weights are whole numbers, so that a near tie does not depend on the order in which they are summed.
+_FULL_WEIGHT = 10**12
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    weights: DataFrame
+    """`votes` has a row per word and category. `fallback`, the commonest category, is for titles without any."""
+
+    votes: DataFrame
+    fallback: str | None
 
     @classmethod
     def fit(cls, labelled: DataFrame, min_share: float = 0.1) -> CategoryModel:
-        """Learn from `title` and `main_cat`. A share below `min_share` is taken as no evidence."""
+        """Learn from `title` and `main_cat`.
+
+        A share below `min_share` is taken as no evidence, so a word has at most 1 / `min_share` votes.
+        """
         counts = _words(labelled, "main_cat AS category").groupBy("word", "category").count()
         totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
         # Counting one unseen product keeps a word that was seen once from being taken as certain.
-        shares = look_up(counts, totals, ["word"]).selectExpr("word", "category", "count / (total + 1) AS share")
-        fallback = F.col("word") == _ANY_TITLE
-        weight = F.col("share") * F.when(fallback, _FALLBACK_WEIGHT).otherwise(F.col("share"))
-        return cls(shares.where(fallback | (F.col("share") >= min_share)).select("word", "category", weight.alias("weight")))
+        share = F.col("count") / (F.col("total") + 1)
+        weight = (share * share * _FULL_WEIGHT).cast("bigint").alias("weight")
+        votes = look_up(counts, totals, ["word"]).where(share >= min_share).select("word", "category", weight)
+        commonest = labelled.groupBy("main_cat").count().orderBy(F.desc("count"), "main_cat").first()
+        return cls(votes, commonest.main_cat if commonest else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryModel:
-        return cls(spark.read.schema(_SCHEMA).parquet(path))
+        fallback = spark.read.schema(_FALLBACK).parquet(f"{path}/fallback").first().category
+        return cls(spark.read.schema(_VOTES).parquet(f"{path}/votes"), fallback)
 
     def save(self, path: str) -> None:
-        self.weights.write.parquet(path)
+        self.votes.write.parquet(f"{path}/votes")
+        Folder(self.votes.sparkSession, f"{path}/fallback", _FALLBACK).record(category=self.fallback)
 
     def predict(self, products: DataFrame, key: str = PRODUCT_CODE) -> DataFrame:
         """Add `predicted_cat` to rows with a `title` and a unique `key`; null only for an untrained model."""
-        votes = _words(products, key).join(self.weights, "word")
-        # Summed as integers, so that a near tie does not depend on the order of the rows.
-        scores = votes.groupBy(key, "category").agg(F.expr("sum(bigint(weight * 1e13)) AS score"))
+        cast = _words(products, key).join(self.votes, "word")
+        scores = cast.groupBy(key, "category").agg(F.sum("weight").alias("score"))
         best = scores.groupBy(key).agg(F.expr("min_by(category, struct(-score, category)) AS predicted_cat"))
-        return products.join(best, key, "left")
+        predicted = products.join(best, key, "left")
+        return predicted.withColumn("predicted_cat", F.coalesce("predicted_cat", F.lit(self.fallback)))
 
 
 def _words(products: DataFrame, carried: str) -> DataFrame:
-    words = F.array_append(distinct_words("title"), _ANY_TITLE)
-    return products.select(F.expr(carried), F.explode(words).alias("word"))
+    return products.select(F.expr(carried), F.explode(distinct_words("title")).alias("word"))
 
 
 def train_and_predict(catalog: DataFrame, model_path: str) -> DataFrame:

@@ -18,6 +18,8 @@ from shelfload.storage import Scratch
 
 # exp() stays positive and finite within these bounds.
 _LOG_LIMIT = 700
+# Products have a column called `features` of their own.
+_FEATURES = "_term_vector"
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,17 @@ class PriceModel:
     regression: LinearRegressionModel
 
     @classmethod
-    def fit(cls, priced: DataFrame, features: int = 2**17, shrinkage: float = 3.0) -> PriceModel:
+    def fit(cls, priced: DataFrame, features: int = 2**17, shrinkage: float = 3.0, steps: int = 15) -> PriceModel:
         """Learn from products with a positive `known_price`.
 
-        `shrinkage` is the number of products at which a term's effect is half believed.
+        `shrinkage` is the number of products at which a term's effect is half believed. Each of the
+        optimizer's `steps` is a pass over the products; on the sample catalogs, more do not lower the error.
         """
-        examples = _with_features(priced, features).select("features", F.ln("known_price").alias("label"))
-        learner = LinearRegression(regParam=shrinkage / priced.count(), standardization=False, solver="l-bfgs", tol=1e-3)
+        examples = _with_features(priced, features).select(_FEATURES, F.ln("known_price").alias("label"))
+        penalty = shrinkage / priced.count()
+        learner = LinearRegression(
+            featuresCol=_FEATURES, regParam=penalty, standardization=False, solver="l-bfgs", maxIter=steps
+        )
         return cls(learner.fit(examples))
 
     @classmethod
@@ -52,8 +58,8 @@ class PriceModel:
 
 def _with_features(products: DataFrame, features: int) -> DataFrame:
     context = F.expr("array_compact(array('category=' || main_cat, 'store=' || store))")
-    terms = products.withColumn("terms", F.concat(distinct_words("title"), context))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True).transform(terms)
+    terms = products.withColumn("_terms", F.concat(distinct_words("title"), context))
+    return HashingTF(inputCol="_terms", outputCol=_FEATURES, numFeatures=features, binary=True).transform(terms)
 
 
 def train_and_estimate(catalog: DataFrame, model_path: str) -> DataFrame:

@@ -72,7 +72,8 @@ def limit_batches(
     """
     success = f"int(status = '{OK}')"
     counted = running_sums(ledger, per, order, {"_successes": success}, dense=True)
-    return counted.where(f"coalesce({max_batches}, 0) <= 0 OR _successes - {success} < {max_batches}").drop("_successes")
+    attempted = f"coalesce({max_batches}, 0) <= 0 OR _successes - {success} < {max_batches}"
+    return counted.where(attempted).drop("_successes")
 
 
 def mark_write_failed(ledger: DataFrame, error: str) -> DataFrame:

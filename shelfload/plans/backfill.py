@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfload.functions.instants import utc_day
 from shelfload.operators.normalize import check_lines, reject_where
-from shelfload.plans.load import LoadCounts, accepted_rows, rejected_rows, without_accepted_text
+from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
 from shelfload.sinks.table import Table
 from shelfload.sinks.target import Target
-from shelfload.storage import cached
 
 NO_FETCH_TIME = "no_fetch_time"
 
@@ -24,7 +23,7 @@ def backfill_days(lines: DataFrame, table: Table, quarantine: Target) -> tuple[l
     days and the counts.
     """
     checked = reject_where(check_lines(lines, keep=("seq", "fetched_at")), "fetched_at IS NULL", NO_FETCH_TIME)
-    with cached(without_accepted_text(checked)) as parsed:
+    with parsed_once(checked) as parsed:
         accepted_day = F.when(F.isnull("reason"), utc_day("fetched_at"))
         read, days = parsed.agg(F.count("*"), F.collect_set(accepted_day)).first()
         written = table.replace_partitions(accepted_rows(parsed, table.spec, F.col("fetched_at")))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -71,7 +73,7 @@ def load_checked(
     read aborts the load with nothing stored.
     """
     check_mode(mode)
-    with cached(without_accepted_text(checked)) as parsed:
+    with parsed_once(checked) as parsed:
         read = parsed.count()
         written = target.write(accepted_rows(parsed, target.spec, loaded_at), mode)
         rejected = quarantine.write(rejected_rows(parsed))
@@ -80,8 +82,13 @@ def load_checked(
     return counts
 
 
+def parsed_once(checked: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep checked input for the length of a block, so that all of a load's outputs share one parse."""
+    return cached(without_accepted_text(checked))
+
+
 def without_accepted_text(checked: DataFrame) -> DataFrame:
-    """Keep `raw` only where the quarantine needs it, which halves what has to be cached."""
+    """Keep `raw` only where the quarantine needs it, which halves what has to be held."""
     return checked.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)"))
 
 
@@ -91,5 +98,6 @@ def accepted_rows(checked: DataFrame, spec: TableSpec, loaded_at: datetime | Col
     return rows.drop(*(name for name in rows.columns if name not in spec.names))
 
 
-def rejected_rows(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").select("seq", "raw", "reason")
+def rejected_rows(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The invalid rows, with the `keep` columns and those of a quarantine."""
+    return checked.where("reason IS NOT NULL").select(*keep, "seq", "raw", "reason")

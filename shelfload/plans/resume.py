@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from shelfload.functions.instants import utc_now
 from shelfload.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_settings
 from shelfload.operators.normalize import check_lines
-from shelfload.plans.load import LoadCounts, accepted_rows, rejected_rows, without_accepted_text
+from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
 from shelfload.sinks.target import OVERWRITE
 from shelfload.spec import LOAD_DAY, LONG, TRACED_PRODUCTS, Field
-from shelfload.storage import cached
+from shelfload.storage import materialize
 from shelfload.workspace import Workspace
 
 RESUMABLE_PRODUCTS = replace(
@@ -33,6 +35,9 @@ _LEDGER = (
 )
 _ATTEMPTS = "attempt int, batch_size bigint, started_at timestamp"
 
+_MOST_COMMITS = 20
+_LEAST_LINES_PER_COMMIT = 10_000_000
+
 
 @dataclass(frozen=True)
 class BatchRange:
@@ -69,8 +74,15 @@ class ResumableLoad:
         self._first_batch = 0 if last_batch is None else last_batch + 1
         self._lines = lines if last_seq is None else lines.where(F.col("seq") > last_seq)
 
-    def run(self, batches_per_commit: int = 100_000) -> list[LoadCounts]:
-        """Load all that is left. Once the load is complete, this changes nothing."""
+    def run(self, batches_per_commit: int | None = None) -> list[LoadCounts]:
+        """Load all that is left. Once the load is complete, this changes nothing.
+
+        Every commit is a few Spark jobs and a scan of its range of the source. So by default commits grow
+        with the input instead of multiplying: a stop costs about a twentieth of a large load.
+        """
+        if batches_per_commit is None:
+            lines_per_commit = max(_LEAST_LINES_PER_COMMIT, self._lines.count() / _MOST_COMMITS)
+            batches_per_commit = ceil(lines_per_commit / self._batch_size)
         if batches_per_commit < 1:
             raise ValueError(f"batches_per_commit must be at least 1, not {batches_per_commit}")
         return [self.commit(batches) for batches in self._ranges(f"batch_id div {batches_per_commit}")]
@@ -88,23 +100,26 @@ class ResumableLoad:
     def write(self, batches: BatchRange) -> LoadCounts:
         """The first half of `commit`. If the range is not then recorded, the next attempt discards it."""
         self._attempt = self._attempt or self._begin()
-        lines = self._lines.where(F.col("seq").between(batches.first_seq, batches.last_seq)).select("seq", "raw")
-        tagged = self._batched(lines, batches.first_batch).withColumns(
+        in_range = F.col("seq").between(batches.first_seq, batches.last_seq)
+        lines = self._lines.select("seq", "raw").join(self._members, "seq").where(in_range)
+        tagged = lines.withColumns(
             {"attempt": F.lit(self._attempt), "first_batch": F.lit(batches.first_batch).cast(LONG)}
         )
         checked = check_lines(tagged, keep=("seq", "batch_id", "attempt", "first_batch"))
-        with cached(without_accepted_text(checked)) as parsed:
+        with parsed_once(checked) as parsed:
             written = self.table.append(accepted_rows(parsed, self.table.spec, self._loaded_at))
             rejected = self.quarantine.part(f"from_batch_{batches.first_batch}").write(rejected_rows(parsed), OVERWRITE)
         return LoadCounts(batches.records_read, written, rejected)
 
-    def _batched(self, lines: DataFrame, first_batch: int) -> DataFrame:
-        return assign_batches(lines, self._batch_size).withColumn("batch_id", F.col("batch_id") + first_batch)
+    @cached_property
+    def _members(self) -> DataFrame:
+        """The `batch_id` of each `seq` that is left. It is worked out once per attempt, from that column alone."""
+        numbered = assign_batches(self._lines.select("seq"), self._batch_size)
+        return materialize(numbered.select("seq", (F.col("batch_id") + self._first_batch).alias("batch_id")))
 
     def _ranges(self, range_no: str) -> list[BatchRange]:
-        """One small row per commit comes back; only `seq` is read to find them."""
-        batched = self._batched(self._lines.select("seq"), self._first_batch)
-        ends = batched.groupBy(F.expr(range_no).alias("range_no")).agg(
+        """One small row per commit comes back."""
+        ends = self._members.groupBy(F.expr(range_no).alias("range_no")).agg(
             F.min("batch_id"), F.max("batch_id"), F.min("seq"), F.max("seq"), F.count("*")
         )
         return [BatchRange(*row[1:]) for row in sorted(ends.collect())]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +15,7 @@ from shelfload.functions.instants import as_utc, utc_now
 from shelfload.operators.batching import DEFAULT_BATCH_SIZE
 from shelfload.plans.batched import RunRecords, load_in_batches
 from shelfload.plans.policy import BatchPolicy
+from shelfload.plans.run_log import RunLog
 from shelfload.sinks.target import DeclaredTarget
 from shelfload.workspace import Workspace
 
@@ -62,6 +62,7 @@ def run_ingest(
     batch_size: int = DEFAULT_BATCH_SIZE,
     max_batches: int | None = None,
     *,
+    config: str | None = None,
     workspace: Workspace | None = None,
     target: DeclaredTarget | None = None,
     loaded_at: datetime | None = None,
@@ -69,20 +70,25 @@ def run_ingest(
 ) -> RunReport:
     """Append JSON lines (`seq`, `raw`) to the product table, which is created if needed.
 
-    The table and the run's ledger, quarantine and failure samples go to the dataset's workspace;
-    `target` sends the rows elsewhere, such as to a remote warehouse. Failed batches only show in the
-    report, even if all fail. A source that cannot be read raises.
+    The table, the log of all runs, and this run's ledger, quarantine and failure samples go to the dataset's
+    workspace; `config` names the source in the log. `target` sends the rows elsewhere, such as to a remote
+    warehouse. Failed batches only show in the report, even if all fail. A source that cannot be read raises.
     """
     name = qualified_name(project_id, dataset_id, table_id)
     policy = BatchPolicy(batch_size, max_batches)
     started = clock()
     loaded_at = as_utc(loaded_at or utc_now())
     workspace = workspace or Workspace.for_dataset(lines.sparkSession, project_id, dataset_id)
-    records = RunRecords.under(workspace, f"runs/{loaded_at:%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:8]}")
+    log = RunLog(workspace, loaded_at)
+    log.start(config, name, policy)
+    logger.info("Run %d started: %s into %s", log.run_id, policy, name)
 
+    records = RunRecords.under(workspace, f"runs/{log.run_id}")
     ledger = load_in_batches(lines, target or workspace.table(table_id), records, policy, loaded_at)
-    totals = ledger.agg(*batch_totals()).first().asDict()
     elapsed = float(clock() - started)
+    log.finish(ledger, elapsed)
+
+    totals = ledger.agg(*batch_totals()).first().asDict()
     rate = totals["total_records"] / elapsed if elapsed > 0 else 0.0
     report = RunReport(name, **totals, execution_time=elapsed, avg_rate=rate)
     logger.info("Run finished: %s; ledger in %s", report, records.ledger.path)

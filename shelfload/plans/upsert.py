@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shelfload.functions.instants import as_utc, utc_now
 from shelfload.operators.latest import latest_fetched
 from shelfload.operators.normalize import check_lines, reject_where, stamp
-from shelfload.plans.load import rejected_rows, without_accepted_text
+from shelfload.plans.load import parsed_once, rejected_rows
 from shelfload.sinks.table import Table
 from shelfload.sinks.target import Target
 from shelfload.spec import LOAD_DAY, PRODUCT_CODE, PRODUCTS
-from shelfload.storage import Scratch, cached, materialize
+from shelfload.storage import Scratch, materialize
 
 NO_PRODUCT_CODE = "no_product_code"
 
@@ -30,7 +30,7 @@ def upsert_lines(lines: DataFrame, table: Table, quarantine: Target, loaded_at:
     checked = check_lines(lines, keep=("seq", "fetched_at"))
     checked = reject_where(checked, f"coalesce({PRODUCT_CODE}, '') = ''", NO_PRODUCT_CODE)
     with Scratch(table.spark) as scratch:
-        with cached(without_accepted_text(checked)) as parsed:
+        with parsed_once(checked) as parsed:
             newest = latest_fetched(parsed.where("reason IS NULL").drop("raw", "reason"))
             incoming = scratch.store(stamp(newest, loaded_at).select(*PRODUCTS.names))
             quarantine.write(rejected_rows(parsed))

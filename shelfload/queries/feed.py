@@ -28,6 +28,11 @@ def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.cleaning_losses(read_feed(spark, data_dir))
 
 
+def reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of broken lines and bad numbers behind the rejects, to know what to ask the source to fix."""
+    return feed.rejects_by_cause(read_feed(spark, data_dir))
+
+
 def corrupt_stretches(spark: SparkSession, data_dir: str, min_lines: int = 10) -> DataFrame:
     """Long stretches of invalid lines in each source, so that those ranges can be fetched again."""
     return feed.bad_stretches(read_feed(spark, data_dir), min_lines)

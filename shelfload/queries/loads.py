@@ -12,6 +12,7 @@ from shelfload.operators.typed import spec_for_records
 from shelfload.plans.backfill import backfill_days
 from shelfload.plans.combining import load_combined
 from shelfload.plans.load import load_lines, load_records
+from shelfload.plans.refresh import refresh_table
 from shelfload.plans.routing import load_routed
 from shelfload.plans.upsert import upsert_lines
 from shelfload.plans.widening import load_widening
@@ -48,7 +49,9 @@ def ingest_full_refresh(spark: SparkSession, data_dir: str, loaded_at: datetime
     """Replace every row of the existing catalog with the feed, keeping the table's definition."""
     workspace = Workspace.fresh(spark, "refresh")
     table = stored_catalog(workspace, data_dir)
-    load_lines(read_feed(spark, data_dir), table, workspace.quarantine(), loaded_at, mode="overwrite")
+    outcome = refresh_table(read_feed(spark, data_dir), table, workspace.quarantine(), loaded_at)
+    if not outcome.succeeded:
+        raise RuntimeError(f"the refresh failed, and {table.name} keeps its earlier rows: {outcome.error}")
     return load_counts(table.read(), [LOAD_DAY, "main_cat", "store"]).drop("last_loaded_at")
 
 

@@ -52,11 +52,19 @@ class WarehouseTable:
 
     def write(self, rows: DataFrame, mode: str = APPEND) -> int:
         check_mode(mode)
-        options = {"table": self.table, **_DIRECT_WRITE, "writeDisposition": _WRITE_DISPOSITIONS[mode], **self.options}
-        return Connector(self.format_name, options).write(self._conform(rows), mode)
+        request = {**_DIRECT_WRITE, "writeDisposition": _WRITE_DISPOSITIONS[mode], **self._layout()}
+        return self._connector(request).write(self._conform(rows), mode)
 
     def read(self) -> DataFrame:
-        return Connector(self.format_name, {"table": self.table, **self.options}).read(self.spark)
+        return self._connector({}).read(self.spark)
+
+    def _connector(self, request: Mapping[str, str]) -> Connector:
+        return Connector(self.format_name, {"table": self.table, **request, **self.options})
+
+    def _layout(self) -> dict[str, str]:
+        """The declared partitioning and clustering, for a table that the write has to create."""
+        keys = {"partitionField": self.spec.partition_by[:1], "clusteredFields": self.spec.cluster_by}
+        return {option: ",".join(columns) for option, columns in keys.items() if columns}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in order, so that a table made by the first write has the declared schema."""

@@ -37,8 +37,8 @@ class Folder:
 
     def last_complete_part(self, prefix: str) -> int | None:
         """The greatest n for which the part `<prefix><n>` has been written in full."""
-        numbers = [int(name.removeprefix(prefix)) for name in list_names(self.spark, self.path) if name.startswith(prefix)]
-        complete = (n for n in sorted(numbers, reverse=True) if path_exists(self.spark, f"{self.path}/{prefix}{n}/_SUCCESS"))
+        numbers = sorted(int(name.removeprefix(prefix)) for name in list_names(self.spark, self.path, prefix))
+        complete = (n for n in reversed(numbers) if path_exists(self.spark, f"{self.path}/{prefix}{n}/_SUCCESS"))
         return next(complete, None)
 
     def empty(self) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfload.sinks.folder import literal_rows
 from shelfload.sinks.layout import split_into_ranges
 from shelfload.sinks.target import APPEND, check_mode
 from shelfload.spec import Field, TableSpec
-from shelfload.storage import path_exists
+from shelfload.storage import Scratch, path_exists
 
 # Spark's DDL refuses CLUSTER BY next to PARTITIONED BY, so the keys live in a table property.
 _CLUSTER_PROPERTY = "shelfload.cluster_by"
@@ -132,8 +132,14 @@ class Table:
         return self._insert("INTO", self._in_ranges(rows))[0]
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace all rows and keep the definition. Old partitions go only once the new ones are stored."""
-        return self.replace_partitions(rows, also=self.partitions())
+        """Replace all rows and keep the definition. The old rows go only once the new ones are stored."""
+        if self.spec.partition_by:
+            return self.replace_partitions(rows, also=self.partitions())
+        if not self.read().inputFiles():
+            return self.append(rows)
+        # Spark clears a table without partitions before it computes the new rows, so they are stored first.
+        with Scratch(self.spark) as scratch:
+            return self._insert("OVERWRITE", self._in_ranges(scratch.store(rows)))[0]
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[Partition] = ()) -> int:
         """Replace the partitions that `rows` fall in, and empty any other that `also` names.
@@ -141,6 +147,8 @@ class Table:
         New files are staged and swapped in at the end, so `rows` may come from this table, and a
         write that fails leaves the table as it was.
         """
+        if not self.spec.partition_by:
+            raise ValueError(f"{self.name} has no partitions")
         count, written = self._insert("OVERWRITE", self._in_ranges(rows))
         self.drop_partitions(set(also) - written)
         return count
@@ -162,10 +170,9 @@ class Table:
             return
         if _describe(self.spark, self.name)["type"] != "MANAGED":
             # Dropping would only unlist these partitions, and a later append would bring their rows back.
-            keys = ", ".join(map(quote_name, self.spec.partition_by))
-            nothing = f"SELECT * EXCEPT ({keys}) FROM {self.name} WHERE false"
+            nulls = ", ".join("NULL" for name in self.spec.names if name not in self.spec.partition_by)
             for clause in clauses:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {nothing}")
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
 
     def _partition_clause(self, partition: Partition) -> str:

@@ -40,10 +40,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names directly inside a folder that start with `prefix`; none if it does not exist."""
     files, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    names = [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    return [name for name in names if name.startswith(prefix)]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row with each value of `keys`. The state holds only keys.
+    """The first row with each value of `keys`. The state holds only keys."""
+    return thin_copies(stream, keys).dropDuplicates(list(keys))
 
-    Spark's streaming deduplication has no step before its shuffle, so a flood of copies would all reach
-    one task. They are therefore first thinned where they are read, to one per Arrow batch.
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per value of `keys` in each Arrow batch, without a shuffle and without state.
+
+    Spark's streaming deduplication has no step before its shuffle, so without this a flood of copies
+    would all reach one task.
     """
     keys = list(keys)
 
@@ -23,4 +28,4 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = placed.group_by(keys, use_threads=False).aggregate([("_place", "min")])
             yield batch.take(firsts["_place_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return rows.mapInArrow(thin, rows.schema)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from shelfload.functions.instants import from_micros, utc_now
 from shelfload.operators.batching import EMPTY, OK, WRITE_FAILED
 from shelfload.operators.normalize import check_lines
-from shelfload.plans.load import LoadCounts, accepted_rows, rejected_rows, without_accepted_text
+from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
 from shelfload.sinks.once import AppendOnce
-from shelfload.sinks.target import OVERWRITE, ReadableTarget, try_write
-from shelfload.storage import cached
+from shelfload.sinks.target import OVERWRITE, DeclaredTarget, ReadableTarget, try_write
 from shelfload.streaming.runner import drain
 from shelfload.workspace import Workspace
 
@@ -54,11 +53,12 @@ class IncrementalLoad:
             if last is None or piece_id > last.piece_id:
                 loaded_at = self._clock()
                 self._note(piece_id, 0, loaded_at, status=STARTED)
-                self._deliver(piece, piece_id, 1, loaded_at, again=False)
+                self._take(piece, piece_id, self.target, loaded_at)
             elif piece_id < last.piece_id:
                 raise RuntimeError(f"the checkpoint {self._checkpoint} is older than the load's journal")
             elif last.status == STARTED:
-                self._deliver(piece, piece_id, 1, from_micros(last.loaded_us), again=True)
+                loaded_at = from_micros(last.loaded_us)
+                self._take(piece, piece_id, AppendOnce(self.target, loaded_at), loaded_at)
 
         return drain(lines.select("seq", "raw"), handle, self._checkpoint, max_pieces)
 
@@ -68,7 +68,9 @@ class IncrementalLoad:
         for entry in self._latest_entries().where(F.col("status") == WRITE_FAILED).orderBy("piece_id").collect():
             lines = self.saved_pieces.part(f"piece_{entry.piece_id}").read()
             loaded_at = from_micros(entry.loaded_us)
-            delivered += self._deliver(lines, entry.piece_id, entry.entry_no + 1, loaded_at, again=True)
+            result = self._deliver(lines, entry.piece_id, AppendOnce(self.target, loaded_at), loaded_at)
+            self._note(entry.piece_id, entry.entry_no + 1, loaded_at, **result)
+            delivered += result["status"] != WRITE_FAILED
         return delivered
 
     def journal(self) -> DataFrame:
@@ -79,23 +81,25 @@ class IncrementalLoad:
         latest = F.expr("max(struct(entry_no, status, unix_micros(loaded_at) AS loaded_us)) AS entry")
         return self.journal().groupBy("piece_id").agg(latest).select("piece_id", "entry.*")
 
-    def _deliver(self, lines: DataFrame, piece_id: int, entry_no: int, loaded_at: datetime, again: bool) -> bool:
-        target = AppendOnce(self.target, loaded_at) if again else self.target
-        part = f"piece_{piece_id}"
-        with cached(without_accepted_text(check_lines(lines))) as parsed:
+    def _take(self, piece: DataFrame, piece_id: int, target: DeclaredTarget, loaded_at: datetime) -> None:
+        """Deliver a piece of the stream, or else save it, before the journal lets the stream move past it."""
+        result = self._deliver(piece, piece_id, target, loaded_at)
+        if result["status"] == WRITE_FAILED:
+            self.saved_pieces.part(f"piece_{piece_id}").write(piece, OVERWRITE)
+        self._note(piece_id, 1, loaded_at, **result)
+
+    def _deliver(self, lines: DataFrame, piece_id: int, target: DeclaredTarget, loaded_at: datetime) -> dict:
+        """Offer the lines to the target, and return the status, counts and error for the journal."""
+        with parsed_once(check_lines(lines)) as parsed:
             # Parsed in full first, so that an unreadable source stops the stream and is not taken for an outage.
             read, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
             outcome = try_write(target, accepted_rows(parsed, target.spec, loaded_at))
-            if outcome.succeeded:
-                self.quarantine.part(part).write(rejected_rows(parsed), OVERWRITE)
-                counts = asdict(LoadCounts(read, outcome.rows_written, rejected))
-                status = OK if outcome.rows_written else EMPTY
-            else:
-                self.saved_pieces.part(part).write(lines, OVERWRITE)
+            if not outcome.succeeded:
                 counts = {"records_read": read, "records_written": 0, "records_rejected": rejected}
-                status = WRITE_FAILED
-        self._note(piece_id, entry_no, loaded_at, status=status, error=outcome.error, **counts)
-        return outcome.succeeded
+                return {"status": WRITE_FAILED, "error": outcome.error, **counts}
+            self.quarantine.part(f"piece_{piece_id}").write(rejected_rows(parsed), OVERWRITE)
+        counts = asdict(LoadCounts(read, outcome.rows_written, rejected))
+        return {"status": OK if outcome.rows_written else EMPTY, **counts}
 
     def _note(self, piece_id: int, entry_no: int, loaded_at: datetime, **facts: object) -> None:
         self._journal.record(piece_id=piece_id, entry_no=entry_no, loaded_at=loaded_at, logged_at=utc_now(), **facts)

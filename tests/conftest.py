@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "shelfload-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second try for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             # The tests' jobs are too short to gain from the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -40,7 +40,11 @@ def titled(count, start=0):
 def catalog(spark, products):
     """Catalog rows from partial records; `at` is the load time."""
     stamped = [
-        {**product, "ingestion_timestamp": product.get("at", NOON), "ingestion_date": str(product.get("at", NOON).date())}
+        {
+            **product,
+            "ingestion_timestamp": product.get("at", NOON),
+            "ingestion_date": str(product.get("at", NOON).date()),
+        }
         for product in products
     ]
     return literal_rows(spark, PRODUCTS.schema, stamped)

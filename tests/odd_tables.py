@@ -21,12 +21,47 @@ STORES = [None, "", " ", "Acme", "ACME", " acme\t", "Märkte Süd", "MÄRKTE  S
 TITLES = [None, "", "  ", "Saw", 'A "long"\tsaw\n', "鋸", "true", "{}"]
 PRICES = [None, "", "0", "12.5", " $1,299.00 ", "$7", "1,29", "3.456", "$1 - $2", "9,99 €", "5\n"]
 LISTS = [None, [], [None], [""], ["a"], ["a", None], ["a", "b"], ["a > b"], ["b", "", "a", "c"]]
-DETAILS = [None, "", "{}", "[]", '{"a":1} x', '{"a":1,"a":2}', '{"a":"x","B":null}', '{"a":"y","b":{"a":"x"}}', '{"a":1}']
+DETAILS = [
+    None,
+    "",
+    "{}",
+    "[]",
+    '{"a":1} x',
+    '{"a":1,"a":2}',
+    '{"a":"x","B":null}',
+    '{"a":"y","b":{"a":"x"}}',
+    '{"a":1}',
+]
 RATING_TEXTS = [None, "", " 4.5 ", "+4.", ".5", "45e-1", "-NaN", "INFINITY", "4.5d", "4,5", "0x1p3"]
 COUNT_TEXTS = [None, "", "\t150\n", "+7", "-0", "150.0", "1_000", "１２", str(2**63), str(-(2**40))]
 BROKEN_LINES = ["", " ", "null", "7", "[{}]", "{", "{'a':1}", '{"a":NaN}', "{} {}", "{},{}", '{"a":{"b":1,"b":1}}']
-STRAY_KEYS = ["Price", "PRICE", "ship.weight", "seller note", "", "it's `odd` \"here\"", "${x}", "ingestion_date", "größe"]
-JSON_VALUES = [None, True, False, 0, 10.0, 12.5, "", "x", "true", "[]", [], {}, [1, None], {"z": "\U0001f381", "a": None}]
+STRAY_KEYS = [
+    "Price",
+    "PRICE",
+    "ship.weight",
+    "seller note",
+    "",
+    "it's `odd` \"here\"",
+    "${x}",
+    "ingestion_date",
+    "größe",
+]
+JSON_VALUES = [
+    None,
+    True,
+    False,
+    0,
+    10.0,
+    12.5,
+    "",
+    "x",
+    "true",
+    "[]",
+    [],
+    {},
+    [1, None],
+    {"z": "\U0001f381", "a": None},
+]
 CONFIGS = ["tools", "Tools", "a/b c=d%", "001", ""]
 
 
@@ -42,7 +77,13 @@ def write_odd_tables(folder, like, seed=7):
         "batch_log": _log(pick),
         "source_configs": [
             {"config_name": config, "target_table": target}
-            for config, target in [("tools", "shed"), ("Tools", "Shed"), ("001", "shed"), ("", "a.b-c"), ("idle", "none")]
+            for config, target in [
+                ("tools", "shed"),
+                ("Tools", "Shed"),
+                ("001", "shed"),
+                ("", "a.b-c"),
+                ("idle", "none"),
+            ]
         ],
     }
     for name, records in tables.items():
@@ -120,7 +161,11 @@ def _catalog(pick):
     catalog = []
     for _ in range(250):
         moment = _moment(pick)
-        row = {**_product(pick), "ingestion_timestamp": moment, "ingestion_date": pick([moment.date()] * 9 + [START.date()])}
+        row = {
+            **_product(pick),
+            "ingestion_timestamp": moment,
+            "ingestion_date": pick([moment.date()] * 9 + [START.date()]),
+        }
         later = {**row, "ingestion_timestamp": moment + timedelta(seconds=pick([1, 4000]))}
         catalog += pick([[row], [row, row], [row, later], [row, {**row, "features": pick(LISTS)}]])
     return catalog

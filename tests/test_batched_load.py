@@ -6,14 +6,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfload import BatchPolicy, LoadCounts, ReconciliationError, RunRecords, RunReport, load_in_batches, load_lines, run_ingest
+from shelfload.plans.batched import RunRecords, load_in_batches
+from shelfload.plans.load import LoadCounts, ReconciliationError, load_lines
+from shelfload.plans.policy import BatchPolicy
 from shelfload.plans.retry import replay_dead_letters
+from shelfload.plans.run import RunReport, run_ingest
 from shelfload.spec import TRACED_PRODUCTS
 from tests.compare import assert_same_rows, rows
 from tests.inputs import BROKEN, NOON, FailingTarget, feed, titled
 
 # In batches of two: ok, empty, refused by a strict target, ok with one reject, ok and short.
-MIXED = [*titled(2), BROKEN, "null", {"title": "a"}, {"warranty": None}, {"title": "b"}, {"x": 1, "rating_number": "?"}, {}]
+MIXED = [
+    *titled(2),
+    BROKEN,
+    "null",
+    {"title": "a"},
+    {"warranty": None},
+    {"title": "b"},
+    {"x": 1, "rating_number": "?"},
+    {},
+]
 
 
 def test_a_load_splits_its_input_between_table_and_quarantine(spark, workspace):
@@ -103,6 +115,22 @@ def test_nothing_after_a_runs_stop_is_written(spark, workspace):
     assert records.quarantine.read().count() == 500
 
 
+def test_a_limited_run_never_parses_what_lies_far_beyond_its_stop(spark, workspace):
+    lines = spark.range(5000).selectExpr("id AS seq", "IF(id < 100, '{}', raise_error('read too far')) AS raw")
+    report = run_ingest(lines, "shop", batch_size=2, max_batches=2, workspace=workspace)
+    assert (report.total_batches, report.records_written) == (2, 4)
+
+
+def test_runs_may_number_their_lines_alike(spark, workspace):
+    table, records = workspace.table("products"), RunRecords.under(workspace, "run", ["config_name"])
+    refused = feed(spark, [{"warranty": 1}, BROKEN], config_name=[None, None])
+    policy = BatchPolicy(2, per=["config_name"], strict=True)
+    load_in_batches(refused.union(feed(spark, titled(2))), table, records, policy)
+    assert rows(table.read(), "title") == [("Product 0",), ("Product 1",)]
+    assert rows(records.samples.read(), "config_name", "seq") == [(None, 0), (None, 1)]
+    assert rows(records.quarantine.read(), "config_name", "seq") == [(None, 1)]
+
+
 def test_dead_letters_are_replayed_once_without_the_source(spark, workspace):
     table, records = workspace.table("products", TRACED_PRODUCTS), RunRecords.under(workspace, "run")
     load_in_batches(feed(spark, MIXED), table, records, BatchPolicy(2, strict=True, keep_failed=True))

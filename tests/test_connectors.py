@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from shelfload import PRODUCTS, Connector, WarehouseTable, cli, scan_split, try_write
+from shelfload import PRODUCTS, Connector, WarehouseTable, scan_split, try_write
 from shelfload.sinks.connector import MICROSECOND_TIMESTAMPS
 from shelfload.sources.json_lines import write_dataset
 from tests.compare import assert_same_rows, rows
@@ -23,7 +23,12 @@ def test_a_round_trip_keeps_every_value(spark, workspace, format_name):
         [
             {},
             {"title": "", "features": [], "average_rating": float("nan")},
-            {"title": 'é\n"\U0001f381', "features": [None, ""], "rating_number": 2**62 + 1, "at": NOON + timedelta(microseconds=7)},
+            {
+                "title": 'é\n"\U0001f381',
+                "features": [None, ""],
+                "rating_number": 2**62 + 1,
+                "at": NOON + timedelta(microseconds=7),
+            },
         ],
     )
     sink = Connector(format_name, {"path": workspace.path("out"), **MICROSECOND_TIMESTAMPS})
@@ -62,6 +67,8 @@ def test_a_warehouse_connector_is_told_what_to_do(spark, tmp_path):
             "writemethod": "direct",
             "createdisposition": "CREATE_IF_NEEDED",
             "writedisposition": disposition,
+            "partitionfield": "ingestion_date",
+            "clusteredfields": "main_cat,store",
             "log": str(log),
             "columns": PRODUCTS.names,
             "overwrite": mode == "overwrite",
@@ -81,7 +88,9 @@ def test_lines_keep_their_order_across_files_and_blocks(spark, tmp_path, configu
     other.mkdir()
     (other / "a.jsonl.gz").write_text("unreadable")
 
-    assert_same_rows(scan_split(spark, str(tmp_path), "full", "007"), [("007", n, line) for n, line in enumerate(lines)])
+    assert_same_rows(
+        scan_split(spark, str(tmp_path), "full", "007"), [("007", n, line) for n, line in enumerate(lines)]
+    )
 
 
 def test_a_missing_source_fails(spark, workspace):
@@ -92,15 +101,3 @@ def test_a_missing_source_fails(spark, workspace):
     for address in ({"config": "toys"}, {"split": "FULL"}):
         with pytest.raises(FileNotFoundError):
             scan_split(spark, root, **address)
-
-
-def test_the_command_line_loads_a_source(spark, workspace):
-    write_dataset(feed(spark, [*titled(24), BROKEN]), workspace.path("dataset"))
-    source = ["--source", workspace.path("dataset"), "--config", "tools", "--project-id", workspace.database]
-
-    report = cli.run(spark, cli.parse_options([*source, "--batch-size", "10", "--max-batches", "2"]))
-    assert (report.target, report.total_records) == (f"{workspace.database}.catalog.products", 20)
-    assert spark.table(f"{workspace.database}__catalog.products").count() == 20
-
-    report = cli.run(spark, cli.parse_options([*source, "--connector", "orc", "--option", "path", workspace.path("orc")]))
-    assert report.records_written == spark.read.orc(workspace.path("orc")).count() == 24

@@ -11,7 +11,10 @@ from tests.inputs import catalog
 
 # Details, and the columns that they fill.
 CASES = [
-    ({"Brand": " Acme ", "Material ": "Oak", "Item model number": 7}, {"brand": "Acme", "material": "oak", "model": "7"}),
+    (
+        {"Brand": " Acme ", "Material ": "Oak", "Item model number": 7},
+        {"brand": "Acme", "material": "oak", "model": "7"},
+    ),
     ({"specs": {"weight": "26kg", "more": {"Colour": "Teal"}}}, {"weight_g": 26000, "color": "teal"}),
     ({"weight": "2 Ounces"}, {"weight_g": 56.69904625}),
     ({"Item Weight": "1,200.5 g"}, {"weight_g": 1200.5}),
@@ -19,7 +22,10 @@ CASES = [
     ({"max. size (cm)": [45, 28.5]}, {"length_cm": 45, "width_cm": 28.5}),
     ({"Product Dimensions": "10 x 2 X .5 inches"}, {"length_cm": 25.4, "width_cm": 5.08, "height_cm": 1.27}),
     ({"Unit Count": "12.0 Count", "Is Discontinued By Manufacturer": "No"}, {"pack_size": 12, "discontinued": False}),
-    ({"pack_size": 6, "discontinued": True, "Pans style": "Rustic"}, {"pack_size": 6, "discontinued": True, "style": "rustic"}),
+    (
+        {"pack_size": 6, "discontinued": True, "Pans style": "Rustic"},
+        {"pack_size": 6, "discontinued": True, "style": "rustic"},
+    ),
     ({"Manufacturer": "Works", "brand": "Acme"}, {"brand": "Acme", "other_attributes": '{"/Manufacturer":"Works"}'}),
     ({"maker": "Works", "brand": None}, {"brand": "Works"}),
     ({"weight": "heavy", "net weight": "1 kg"}, {"weight_g": 1000, "other_attributes": '{"/weight":"heavy"}'}),
@@ -40,7 +46,11 @@ def test_synonyms_merge_units_convert_and_the_rest_is_kept(spark):
 def test_products_without_readable_details_keep_their_row(spark):
     texts = [None, "", '{"brand": "cut', '["loose"]', '{"a":1,"a":2}', "{}"]
     typed = typed_attributes(catalog(spark, [{"parent_asin": str(n), "details": text} for n, text in enumerate(texts)]))
-    assert [state for _, state in rows(typed, "parent_asin", "details_state")] == ["absent", *["unreadable"] * 4, "parsed"]
+    assert [state for _, state in rows(typed, "parent_asin", "details_state")] == [
+        "absent",
+        *["unreadable"] * 4,
+        "parsed",
+    ]
 
 
 def test_callers_can_bring_their_own_names(spark):

@@ -1,12 +1,15 @@
 """The graph jobs against brute force, on the sample catalog and on a graph of awkward shapes."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
 from shelfload.analytics.links import product_centrality, product_groups, suggest_categories
+from shelfload.operators import graph
 from shelfload.sources.tables import read_catalog
+from shelfload.storage import Scratch
 from tests.compare import assert_same_rows
 from tests.inputs import catalog, day
 
@@ -15,7 +18,10 @@ def awkward_products():
     chain = [f"chain{n:02}" for n in range(14)]
     return [
         *({"parent_asin": a, "bought_together": [b]} for a, b in pairwise(chain)),
-        *({"parent_asin": f"long{n:03}", "main_cat": "Toys", "bought_together": [f"long{n + 1:03}"]} for n in range(300)),
+        *(
+            {"parent_asin": f"long{n:03}", "main_cat": "Toys", "bought_together": [f"long{n + 1:03}"]}
+            for n in range(300)
+        ),
         *({"parent_asin": f"fan{n}", "main_cat": ["", "b", "a"][n % 3], "bought_together": ["hub"]} for n in range(40)),
         {"parent_asin": chain[0], "main_cat": "Old"},
         {"parent_asin": chain[0], "main_cat": "New", "at": day(1)},
@@ -28,11 +34,23 @@ def awkward_products():
     ]
 
 
-@pytest.fixture(params=["sample", "awkward", "unlinked"])
+def tangled_products():
+    """Unlabelled chains of many lengths, which join a few junctions and can lead back to where they began."""
+    pick = random.Random(3)
+    junctions = [f"junction{n}" for n in range(9)]
+    products = [{"parent_asin": code, "main_cat": label} for code, label in zip(junctions, "cba")]
+    for n in range(16):
+        chain = [pick.choice(junctions), *(f"{n}-{step}" for step in range(n * 3)), pick.choice(junctions)]
+        products += [{"parent_asin": a, "bought_together": [b]} for a, b in pairwise(chain)]
+    return products + [{"parent_asin": f"ring{n}", "bought_together": [f"ring{(n + 1) % 4}"]} for n in range(4)]
+
+
+@pytest.fixture(params=["sample", "awkward", "tangled", "unlinked"])
 def products(request, spark, data_root):
     if request.param == "sample":
         return read_catalog(spark, str(data_root / "sf0.01"))
-    return catalog(spark, awkward_products() if request.param == "awkward" else [{"parent_asin": "A"}, {}])
+    made_up = {"awkward": awkward_products(), "tangled": tangled_products(), "unlinked": [{"parent_asin": "A"}, {}]}
+    return catalog(spark, made_up[request.param])
 
 
 def read_graph(products):
@@ -69,12 +87,16 @@ def test_centrality(products):
         for source, target in links:
             received[target] += scores[source] / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    assert_same_rows(product_centrality(products), [(node, incoming[node], outgoing[node], scores[node]) for node in nodes])
+    assert_same_rows(
+        product_centrality(products), [(node, incoming[node], outgoing[node], scores[node]) for node in nodes]
+    )
 
 
 def test_suggested_categories(products):
     loads, _, neighbours = read_graph(products)
-    labelled = sorted((row["ingestion_timestamp"], row["main_cat"], row["parent_asin"]) for row in loads if row["main_cat"])
+    labelled = sorted(
+        (row["ingestion_timestamp"], row["main_cat"], row["parent_asin"]) for row in loads if row["main_cat"]
+    )
     labels = {code: label for _, label, code in labelled}
 
     def nearest(code):
@@ -85,3 +107,18 @@ def test_suggested_categories(products):
 
     expected = [(code, *nearest(code)) for code in {row["parent_asin"] for row in loads} - labels.keys()]
     assert_same_rows(suggest_categories(products), expected)
+
+
+def test_a_label_crosses_a_long_chain_in_few_steps(spark, monkeypatch):
+    steps, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, frame: steps.append(frame) or store(scratch, frame))
+    chain = spark.range(1000).selectExpr("id AS source", "id + 1 AS target")
+    nearest = graph.nearest_labels(chain, spark.sql("SELECT 0L AS node, 'Toys' AS label"))
+    assert_same_rows(nearest, [(n, n, "Toys") for n in range(1, 1001)])
+    assert len(steps) < 30
+
+
+def test_splitting_a_hubs_links_into_parts_leaves_the_scores_alone(spark):
+    links = graph.both_ways(spark.range(1, 40).selectExpr("IF(id < 30, 0, id - 1) AS source", "id AS target"))
+    nodes = spark.range(45).toDF("node")
+    assert_same_rows(graph.page_rank(nodes, links, 3, links_per_part=2), graph.page_rank(nodes, links, 3))

@@ -20,7 +20,11 @@ VALUES = [
     ("features", '""', []),
     ("images", '"a.jpg"', []),
     ("images", '{"k": [1]}', []),
-    ("images", '["a", 1, null, true, 10.0, [], {"z": 1, "a": null}]', ["a", "1", None, "true", "10.0", "[]", '{"z":1,"a":null}']),
+    (
+        "images",
+        '["a", 1, null, true, 10.0, [], {"z": 1, "a": null}]',
+        ["a", "1", None, "true", "10.0", "[]", '{"z":1,"a":null}'],
+    ),
     ("images", r'["\\uD83C", {"k": "🎁"}]', ["\\uD83C", '{"k":"\U0001f381"}']),
     ("details", "{ }", None),
     ("details", '"{}"', "{}"),
@@ -63,7 +67,18 @@ REJECTS = {
     ],
     "bad_rating_number": [
         f'{{"rating_number": {value}}}'
-        for value in ['""', '"4.7"', '"150.0"', '"1e3"', '"１２"', '"true"', "[null]", 2**63, "9.223372036854775808e18", "1e999"]
+        for value in [
+            '""',
+            '"4.7"',
+            '"150.0"',
+            '"1e3"',
+            '"１２"',
+            '"true"',
+            "[null]",
+            2**63,
+            "9.223372036854775808e18",
+            "1e999",
+        ]
     ],
 }
 
@@ -96,7 +111,9 @@ def test_stamps_come_from_one_utc_instant_and_replace_a_records_own(spark):
 
 
 def test_another_table_brings_its_own_rules(spark):
-    spec = TableSpec((Field("ship.weight", "double"), Field("seller's tags", "array<string>"), Field("price", "bigint")))
+    spec = TableSpec(
+        (Field("ship.weight", "double"), Field("seller's tags", "array<string>"), Field("price", "bigint"))
+    )
     lines = feed(spark, [{"ship.weight": "2", "seller's tags": "x", "average_rating": "?"}, {"price": "1.5"}])
     assert rows(clean_lines(lines, spec)) == [(0, 2.0, [], None)]
     assert rows(rejected_lines(lines, spec), "reason") == [("bad_price",)]
@@ -112,10 +129,14 @@ def test_random_lines_agree_with_a_brute_force_reading(spark):
     # Left out: the control characters whose escapes Python and Spark write in different letter case.
     text = text.filter(lambda value: not re.search("[\x0b\x0e\x0f\x1a-\x1f]", value))
     scalars = st.none() | st.booleans() | st.integers() | st.floats(0.001, 9999999) | text
-    values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(text, inner, max_size=3), max_leaves=4)
+    values = st.recursive(
+        scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(text, inner, max_size=3), max_leaves=4
+    )
     lines = []
 
-    @settings(max_examples=1500, derandomize=True, database=None, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(
+        max_examples=1500, derandomize=True, database=None, deadline=None, suppress_health_check=list(HealthCheck)
+    )
     @given(st.dictionaries(st.sampled_from(PRODUCTS.names), values, max_size=6), st.booleans(), st.integers(0, 200))
     def gather(record, escaped, cut):
         line = json.dumps(record, ensure_ascii=escaped)

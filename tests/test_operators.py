@@ -18,8 +18,12 @@ from tests.compare import assert_same_rows, rows
 def test_running_sums_across_gaps_signs_and_null_groups(spark, partitions, dense):
     pick = random.Random(1)
     near_edges = {base + step for base in (0, 2**14, 2**38, -(2**38)) for step in range(-3, 3)}
-    places = sorted({-(2**63), 2**63 - 1, *near_edges, *(pick.getrandbits(pick.choice([15, 40, 62])) for _ in range(400))})
-    data = [{"key": pick.choice(["a", "a", "b", None]), "place": n, "amount": pick.choice([None, -2, 5])} for n in places]
+    places = sorted(
+        {-(2**63), 2**63 - 1, *near_edges, *(pick.getrandbits(pick.choice([15, 40, 62])) for _ in range(400))}
+    )
+    data = [
+        {"key": pick.choice(["a", "a", "b", None]), "place": n, "amount": pick.choice([None, -2, 5])} for n in places
+    ]
 
     totals, expected = Counter(), []
     for row in data:
@@ -48,7 +52,9 @@ def test_middle_values_are_exact_for_large_small_and_tied_groups(spark):
     groups = defaultdict(list)
     for row in values.where("value IS NOT NULL").toArrow().to_pylist():
         groups[row["key"]].append(row["value"])
-    expected = [(key, sorted(group)[(len(group) - 1) // 2], sorted(group)[len(group) // 2]) for key, group in groups.items()]
+    expected = [
+        (key, sorted(group)[(len(group) - 1) // 2], sorted(group)[len(group) // 2]) for key, group in groups.items()
+    ]
     assert_same_rows(middle_values(values, ["key"], "value"), expected)
 
 

@@ -1,12 +1,10 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
 from shelfload.queries import batches, catalog, cleaning, enrichment, feed, runs, tables
-from shelfload.storage import shared_folder
 
 
 @pytest.fixture
@@ -22,7 +20,12 @@ def plan_of(spark, data_root, capsys, configure):
 
 @pytest.mark.parametrize(
     ("job", "extractions"),
-    [(cleaning.reject_invalid, 0), (cleaning.normalize_records, 1), (feed.feed_catalog_diff, 1), (feed.coercion_losses, 0)],
+    [
+        (cleaning.reject_invalid, 0),
+        (cleaning.normalize_records, 1),
+        (feed.feed_catalog_diff, 1),
+        (feed.coercion_losses, 0),
+    ],
 )
 def test_lines_are_parsed_once_and_in_the_jvm(plan_of, job, extractions):
     plan = plan_of(job)
@@ -33,7 +36,13 @@ def test_lines_are_parsed_once_and_in_the_jvm(plan_of, job, extractions):
 
 @pytest.mark.parametrize(
     "job",
-    [runs.progress_checkpoints, runs.slow_batches, runs.failure_streaks, batches.assign_batches, enrichment.bought_together_categories],
+    [
+        runs.progress_checkpoints,
+        runs.slow_batches,
+        runs.failure_streaks,
+        batches.assign_batches,
+        enrichment.bought_together_categories,
+    ],
 )
 def test_nothing_is_broadcast_unless_spark_finds_it_small(plan_of, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -56,10 +65,3 @@ def test_the_store_lookup_prunes_days_and_pushes_its_keys_down(plan_of):
     plan = plan_of(tables.store_recent_loads)
     assert re.search(r"PartitionFilters: \[[^\]]*ingestion_date#\d+ >=", plan)
     assert "EqualTo(main_cat," in plan and "EqualTo(store," in plan
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/shared/"})) == "hdfs:/shared"

@@ -6,12 +6,14 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfload.sources.arrivals import read_arrivals
+from shelfload.sources.arrivals import read_arrivals, replay
 from shelfload.sources.tables import BATCH_LOG_SCHEMA, FEED_SCHEMA
 from shelfload.spec import TRACED_PRODUCTS
+from shelfload.streaming.deduplicate import thin_copies
 from shelfload.streaming.feed import forward_new_deliveries, hourly_health, newest_products
 from shelfload.streaming.live_table import LiveTable
 from shelfload.streaming.load import IncrementalLoad
+from shelfload.streaming.runner import drain
 from shelfload.streaming.runs import ActivitySpells, run_statuses
 from tests.compare import rows
 from tests.inputs import BROKEN, NOON, FailingTarget, batch_log, day, feed, titled
@@ -45,12 +47,30 @@ def assert_loaded_once(load):
     assert sorted(rows(load.quarantine.read(), "seq")) == [(2,), (12,), (22,)]
 
 
+@pytest.mark.parametrize("size", [1, 3, 4, 500])
+def test_a_replay_delivers_every_row_in_at_least_three_pieces_if_it_can(spark, workspace, size):
+    pieces = []
+    stream = replay(spark.range(size, numPartitions=1), workspace.path("arrivals"))
+    drain(stream, lambda piece, _: pieces.append(rows(piece)), workspace.path("checkpoint"))
+    assert len(pieces) >= min(size, 3)
+    assert sorted(row for piece in pieces for row in piece) == [(n,) for n in range(size)]
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    lines = spark.range(9000, numPartitions=3).selectExpr("IF(id % 1000 = 0, id, NULL) AS key", "id")
+    thinned = thin_copies(lines, ["key"])
+    assert rows(thinned.where("key IS NULL"), "id") == [(1,), (3001,), (6001,)]
+    assert thinned.where("key = id").count() == 9
+
+
 def test_a_load_stops_at_its_limit_and_restarts(workspace, three_pieces):
     load = IncrementalLoad(workspace, workspace.table("products", TRACED_PRODUCTS), clock=map(day, count()).__next__)
     assert load.run(three_pieces, max_pieces=1) == 1 and load.target.read().count() == 2
     assert (load.run(three_pieces), load.run(three_pieces)) == (2, 0)
     assert_loaded_once(load)
-    finished = rows(load.journal().where("status = 'ok'"), "piece_id", "loaded_at", "records_written", "records_rejected")
+    finished = rows(
+        load.journal().where("status = 'ok'"), "piece_id", "loaded_at", "records_written", "records_rejected"
+    )
     assert finished == [(n, day(n), 2, 1) for n in range(3)]
 
 
@@ -98,7 +118,10 @@ def test_an_older_line_that_arrives_later_does_not_win(spark, workspace):
 
 
 def test_a_very_late_line_counts_in_its_own_hour(spark, workspace):
-    pieces = [feed(spark, [line], fetched_at=[at]) for line, at in [("{}", NOON), ("{}", day(400)), (BROKEN, NOON + timedelta(minutes=59))]]
+    pieces = [
+        feed(spark, [line], fetched_at=[at])
+        for line, at in [("{}", NOON), ("{}", day(400)), (BROKEN, NOON + timedelta(minutes=59))]
+    ]
     health = hourly_health(Arrivals(workspace, FEED_SCHEMA, *pieces).stream, workspace)
     health.refresh()
     assert rows(health.read(), "hour_start", "line_count", "reject_share") == [(NOON, 2, 0.5), (day(400), 1, 0.0)]

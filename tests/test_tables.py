@@ -83,7 +83,11 @@ def test_a_failed_overwrite_leaves_the_earlier_rows(spark, workspace):
     table.append(catalog(spark, mixed_products(9)))
     before = files_of(workspace, "store")
     # The count overflows only when it is cast to the table's type, inside the tasks that write.
-    outcome = try_write(table, catalog(spark, [{"average_rating": 1e30}]).withColumn("rating_number", F.col("average_rating")), "overwrite")
+    outcome = try_write(
+        table,
+        catalog(spark, [{"average_rating": 1e30}]).withColumn("rating_number", F.col("average_rating")),
+        "overwrite",
+    )
     assert "OVERFLOW" in outcome.error
     assert files_of(workspace, "store") == before and table.read().count() == 9
 
@@ -111,7 +115,10 @@ def test_files_are_clustered_and_identical_rows_do_not_all_go_to_one_task(spark,
 
 def test_scattered_keys_are_reported_as_not_contiguous(spark, workspace):
     catalog(spark, [{"store": store} for store in "abba"]).write.parquet(workspace.path("plain"))
-    assert rows(stored_runs(spark.read.parquet(workspace.path("plain")), ["store"])) == [("a", 2, False), ("b", 2, True)]
+    assert rows(stored_runs(spark.read.parquet(workspace.path("plain")), ["store"])) == [
+        ("a", 2, False),
+        ("b", 2, True),
+    ]
 
 
 def test_compaction_gives_each_day_the_fewest_files(spark, workspace, configure):
@@ -153,7 +160,9 @@ def test_names_that_a_catalog_would_confuse_stay_apart():
     assert all(name.replace("_", "").isalnum() and name.isascii() for name in names)
 
 
-@pytest.mark.parametrize("settings", [{"fields": (Field("a"), Field("A"))}, {"fields": (Field("a"),), "cluster_by": ("b",)}])
+@pytest.mark.parametrize(
+    "settings", [{"fields": (Field("a"), Field("A"))}, {"fields": (Field("a"),), "cluster_by": ("b",)}]
+)
 def test_an_inconsistent_declaration_is_refused(settings):
     with pytest.raises(ValueError):
         TableSpec(**settings)

@@ -1,17 +1,18 @@
-"""Loads that change an existing table: resuming, merging, backfilling, widening and routing."""
+"""Loads that change an existing table: resuming, refreshing, merging, backfilling, widening and routing."""
 
 from dataclasses import replace
 
 import pytest
 
-from shelfload import PRODUCTS, Field
+from shelfload import PRODUCTS, Field, WriteOutcome
 from shelfload.plans.backfill import backfill_days
+from shelfload.plans.refresh import refresh_table
 from shelfload.plans.resume import ResumableLoad
 from shelfload.plans.routing import HELD_SCHEMA, load_routed
 from shelfload.plans.upsert import upsert_lines
 from shelfload.plans.widening import load_widening
 from tests.compare import assert_same_rows, rows
-from tests.inputs import BROKEN, NOON, catalog, day, feed, files_of, titled
+from tests.inputs import BROKEN, NOON, FailingTarget, catalog, day, feed, files_of, titled
 
 
 def test_a_load_resumes_on_a_later_day_without_losing_or_doubling_rows(spark, workspace):
@@ -37,16 +38,36 @@ def test_a_load_resumes_on_a_later_day_without_losing_or_doubling_rows(spark, wo
     assert files_of(workspace, "seq") == finished and second.attempts.read().count() == 2
 
 
+def test_a_refresh_reports_whether_it_replaced_the_rows(spark, workspace):
+    table, quarantine = workspace.table("products"), workspace.quarantine()
+    table.append(catalog(spark, [{"title": "old"}]))
+    lines = feed(spark, [{"title": "new"}, BROKEN])
+
+    assert not refresh_table(lines, FailingTarget(table, failing_writes=[1]), quarantine).succeeded
+    assert rows(table.read(), "title") == [("old",)] and not quarantine.exists()
+    assert refresh_table(lines, table, quarantine, day(3)) == WriteOutcome(rows_written=1)
+    assert rows(table.read(), "title") == [("new",)] and rows(quarantine.read(), "seq") == [(1,)]
+
+
 def test_a_merge_rewrites_only_the_days_that_it_touches_and_can_be_repeated(spark, workspace):
     table = workspace.table("products")
     table.append(catalog(spark, [{"parent_asin": "A", "price": "1"}, {"parent_asin": "B", "price": "2", "at": day(1)}]))
     untouched = {path: stored for path, stored in files_of(workspace, "parent_asin").items() if stored == [("B",)]}
-    records = [{"parent_asin": "A", "title": "new"}, {"parent_asin": "A", "title": "undated"}, {"parent_asin": "C"}, {}, BROKEN]
+    records = [
+        {"parent_asin": "A", "title": "new"},
+        {"parent_asin": "A", "title": "undated"},
+        {"parent_asin": "C"},
+        {},
+        BROKEN,
+    ]
     lines = feed(spark, records, fetched_at=[NOON, None, None, None, None])
 
     actions = upsert_lines(lines, table, workspace.quarantine(), day(5))
     assert rows(actions) == [("A", "updated"), ("C", "inserted")]
-    assert rows(workspace.quarantine().read(), "raw", "reason") == [(BROKEN, "not_an_object"), ("{}", "no_product_code")]
+    assert rows(workspace.quarantine().read(), "raw", "reason") == [
+        (BROKEN, "not_an_object"),
+        ("{}", "no_product_code"),
+    ]
     expected = [("A", "new", None, day(5)), ("B", None, "2", day(1)), ("C", None, None, day(5))]
     assert rows(table.read(), "parent_asin", "title", "price", "ingestion_timestamp") == expected
 
@@ -56,7 +77,9 @@ def test_a_merge_rewrites_only_the_days_that_it_touches_and_can_be_repeated(spar
 
 
 def test_a_failed_merge_leaves_the_earlier_rows(spark, workspace):
-    narrow = tuple(Field("rating_number", "int") if column.name == "rating_number" else column for column in PRODUCTS.fields)
+    narrow = tuple(
+        Field("rating_number", "int") if column.name == "rating_number" else column for column in PRODUCTS.fields
+    )
     table = workspace.table("products", replace(PRODUCTS, fields=narrow))
     table.append(catalog(spark, [{"parent_asin": "A", "rating_number": 1}]))
     with pytest.raises(Exception, match="OVERFLOW"):
@@ -72,14 +95,25 @@ def test_a_backfill_replaces_only_its_own_days(spark, workspace):
     for attempt in ("first", "second"):
         days, _ = backfill_days(lines, table, workspace.quarantine(attempt))
         assert days == [day(1).date(), day(2).date()]
-        assert rows(table.read(), "title", "ingestion_timestamp") == [("fresh", day(1)), ("kept", NOON), ("new day", day(2))]
-        assert rows(workspace.quarantine(attempt).read(), "seq", "reason") == [(2, "no_fetch_time"), (3, "not_an_object")]
+        assert rows(table.read(), "title", "ingestion_timestamp") == [
+            ("fresh", day(1)),
+            ("kept", NOON),
+            ("new day", day(2)),
+        ]
+        assert rows(workspace.quarantine(attempt).read(), "seq", "reason") == [
+            (2, "no_fetch_time"),
+            (3, "not_an_object"),
+        ]
     assert untouched.items() <= files_of(workspace, "title").items()
 
 
 def test_a_table_widens_from_load_to_load_and_keeps_keys_beyond_its_limit(spark, workspace):
     load_widening(feed(spark, [{"Price": True, "ship.weight": None}]), workspace, max_columns=3)
-    later = [{"Price": 1.50, "common": {"b": 1, "a": 2}}, {"common": "", "rare": "x"}, {"unseen": 1, "rating_number": "?"}]
+    later = [
+        {"Price": 1.50, "common": {"b": 1, "a": 2}},
+        {"common": "", "rare": "x"},
+        {"unseen": 1, "rating_number": "?"},
+    ]
     wide = load_widening(feed(spark, later), workspace, max_columns=3)
     assert set(wide.columns) == {"Price", "ship.weight", "common"}
     assert rows(wide.table.read(), wide.columns["Price"]) == [("1.5",), ("True",), (None,)]
