@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges = []
         for level in count():
             choices = scratch.store(_least_neighbours(links, seed=level))
-            merges.append(_follow(choices, choices))
+            merges.append(scratch.store(_follow(choices, choices)))
             links, remaining = scratch.store_measuring(_contract(links, merges[-1]))
             if not remaining:
                 break
@@ -77,21 +77,22 @@ def page_rank(
     The links are shuffled once, in parts of about `links_per_part` per source, and each iteration sends
     the inflows to them.
     """
-    spark = links.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(links.sparkSession) as scratch:
         links = scratch.store(links)
-        degrees, size = scratch.store_measuring(_degrees(nodes, links))
-        weighted = scratch.store(_weighted_parts(links, degrees, damping, links_per_part))
+        # Once stored, these ids are fixed. They are cheaper to shuffle and compare than the nodes' names.
+        numbered = _degrees(nodes, links).withColumn("id", F.monotonically_increasing_id())
+        vertices, size = scratch.store_measuring(numbered)
+        weighted = scratch.store(_weighted_parts(links, vertices, damping, links_per_part))
 
         base = 1 / max(size, 1)
-        inflow = degrees.selectExpr("node", "0 AS parts", "0D AS inflow").where("false")
+        inflow = vertices.selectExpr("id", "0 AS parts", "0D AS inflow").where("false")
         with cached(weighted.repartition("source", "part").sortWithinPartitions("source", "part")) as placed:
             for _ in range(iterations):
                 inflow, total = scratch.store_measuring(_pass_on(placed, inflow, base), F.sum("inflow"))
                 base = (1 - (total or 0.0)) / max(size, 1)
 
         score = (base + F.zeroifnull("inflow")).alias("score")
-        return materialize(degrees.join(inflow, "node", "left").select("node", "in_links", "out_links", score))
+        return materialize(vertices.join(inflow, "id", "left").select("node", "in_links", "out_links", score))
 
 
 def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -100,30 +101,30 @@ def _degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return counted.toDF("node", "in_links", "out_links")
 
 
-def _weighted_parts(links: DataFrame, degrees: DataFrame, damping: float, links_per_part: int) -> DataFrame:
-    """Each link with its `weight`, its `part` of the source's links, and the number of `parts` of its target."""
-    sizes = degrees.selectExpr("node", "out_links", f"int(out_links div {links_per_part}) + 1 AS parts")
-    sources = sizes.toDF("source", "out_links", "source_parts")
-    targets = sizes.selectExpr("node AS target", "parts")
+def _weighted_parts(links: DataFrame, vertices: DataFrame, damping: float, links_per_part: int) -> DataFrame:
+    """Each link between ids, with its `weight`, its `part` of the source's links, and its target's `parts`."""
+    sized = vertices.withColumn("parts", F.expr(f"int(out_links div {links_per_part}) + 1"))
+    sources = sized.selectExpr("node AS source", "id AS source_id", "parts AS source_parts", "out_links")
+    targets = sized.selectExpr("node AS target", "id AS target_id", "parts")
     return (
         links.join(sources, "source")
         .join(targets, "target")
-        .select(
-            "source",
-            F.expr("pmod(hash(target), source_parts) AS part"),
-            "target",
+        .selectExpr(
+            "source_id AS source",
+            "pmod(hash(target_id), source_parts) AS part",
+            "target_id AS target",
             "parts",
-            (damping / F.col("out_links")).alias("weight"),
+            f"{damping!r}D / out_links AS weight",
         )
     )
 
 
 def _pass_on(placed: DataFrame, inflow: DataFrame, base: float) -> DataFrame:
-    """What flows into each node when all nodes pass their score on."""
-    sent = inflow.selectExpr("node AS source", "explode(sequence(0, parts - 1)) AS part", "inflow")
+    """What flows into each node when all nodes pass their score on. The join uses the order that `placed` has."""
+    sent = inflow.selectExpr("id AS source", "explode(sequence(0, parts - 1)) AS part", "inflow")
     received = F.expr(f"{base!r}D * sum(weight) + sum(weight * coalesce(inflow, 0D))")
-    flows = placed.join(sent, ["source", "part"], "left").groupBy("target", "parts").agg(received)
-    return flows.toDF("node", "parts", "inflow")
+    flows = placed.join(sent.hint("merge"), ["source", "part"], "left").groupBy("target", "parts").agg(received)
+    return flows.toDF("id", "parts", "inflow")
 
 
 def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def _accumulate(rows: DataFrame, by: list[str], order: str, names: list[str], bi
         f"{_block(by, '_block_no')} AS _block", *(f"{name} - _own_{name} AS _before_{name}" for name in names)
     )
     summed = {name: F.expr(f"_before_{name} + {_running_sum(name, ['_block'], order)}") for name in names}
-    return blocks.join(offsets, "_block").withColumns(summed).drop(*offsets.columns)
+    return blocks.join(offsets, "_block", "left").withColumns(summed).drop(*offsets.columns)
 
 
 def _block(by: list[str], number: str) -> str:

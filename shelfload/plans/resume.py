@@ -37,6 +37,7 @@ _ATTEMPTS = "attempt int, batch_size bigint, started_at timestamp"
 
 _MOST_COMMITS = 20
 _LEAST_LINES_PER_COMMIT = 10_000_000
+_LINES_PER_SPLIT = 500_000
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,7 @@ class ResumableLoad:
     def write(self, batches: BatchRange) -> LoadCounts:
         """The first half of `commit`. If the range is not then recorded, the next attempt discards it."""
         self._attempt = self._attempt or self._begin()
-        in_range = F.col("seq").between(batches.first_seq, batches.last_seq)
-        lines = self._lines.select("seq", "raw").join(self._members, "seq").where(in_range)
-        tagged = lines.withColumns(
+        tagged = self._lines_of(batches).withColumns(
             {"attempt": F.lit(self._attempt), "first_batch": F.lit(batches.first_batch).cast(LONG)}
         )
         checked = check_lines(tagged, keep=("seq", "batch_id", "attempt", "first_batch"))
@@ -117,6 +116,13 @@ class ResumableLoad:
         numbered = assign_batches(self._lines.select("seq"), self._batch_size)
         return materialize(numbered.select("seq", (F.col("batch_id") + self._first_batch).alias("batch_id")))
 
+    def _lines_of(self, batches: BatchRange) -> DataFrame:
+        """A range's lines with their `batch_id`. A short range lies in few splits, and is shared out for parsing."""
+        in_range = F.col("seq").between(batches.first_seq, batches.last_seq)
+        lines = self._lines.select("seq", "raw").join(self._members, "seq").where(in_range)
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        return lines.repartition(cores, "seq") if batches.records_read < cores * _LINES_PER_SPLIT else lines
+
     def _ranges(self, range_no: str) -> list[BatchRange]:
         """One small row per commit comes back."""
         ends = self._members.groupBy(F.expr(range_no).alias("range_no")).agg(
