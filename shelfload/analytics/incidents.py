@@ -17,7 +17,7 @@ from shelfload.storage import materialize
 def outages(log: DataFrame) -> DataFrame:
     """Stretches of failed batches with consecutive numbers, and whether the run succeeded again later."""
     failures = logged_batches(log.where(FAILED), "records_read", "logged_at")
-    ranked = running_sums(failures, ["run_id"], "batch_no", {"failure_no": "1"}, dense=True)
+    ranked = running_sums(failures, ["run_id"], "batch_no", {"failure_no": "1"})
     # Both numbers rise by one along a stretch, so their difference identifies it.
     stretches = ranked.groupBy("run_id", F.expr("batch_no - failure_no AS stretch")).agg(
         F.min("batch_no").alias("first_batch_no"),

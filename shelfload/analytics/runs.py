@@ -77,7 +77,7 @@ def cumulative_records(log: DataFrame) -> DataFrame:
     """After each successful batch: how many have succeeded in its run, and their records in total."""
     successes = logged_batches(log.where(SUCCEEDED), "records_read")
     sums = {"success_no": "1", "total_so_far": "records_read"}
-    counted = running_sums(successes, ["run_id"], "batch_no", sums, dense=True)
+    counted = running_sums(successes, ["run_id"], "batch_no", sums)
     return counted.select("run_id", "batch_no", "success_no", "records_read", "total_so_far")
 
 
@@ -90,7 +90,7 @@ def progress_reports(log: DataFrame, runs: DataFrame, every: int = 10) -> DataFr
         raise ValueError(f"every must be at least 1, not {every}")
     sums = {"ok_batches": f"int({SUCCEEDED})", "failed_batches": f"int({FAILED})", "total_records": RECORDS_LOADED}
     batches = logged_batches(log, "status", "records_read", "elapsed_s")
-    counted = running_sums(batches, ["run_id"], "batch_no", sums, dense=True)
+    counted = running_sums(batches, ["run_id"], "batch_no", sums)
     due = counted.where(f"pmod(ok_batches, {every}) = 0").join(runs.select("run_id", "batch_size"), "run_id")
     rate = f"CASE WHEN {_FINITE_ELAPSED} > 0 THEN total_records / elapsed_s WHEN {_FINITE_ELAPSED} <= 0 THEN 0D END"
     return due.where("records_read >= batch_size").selectExpr("run_id", "batch_no", *sums, f"{rate} AS rate")

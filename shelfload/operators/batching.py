@@ -71,7 +71,7 @@ def limit_batches(
     the name of a column, for runs with limits of their own.
     """
     success = f"int(status = '{OK}')"
-    counted = running_sums(ledger, per, order, {"_successes": success}, dense=True)
+    counted = running_sums(ledger, per, order, {"_successes": success})
     attempted = f"coalesce({max_batches}, 0) <= 0 OR _successes - {success} < {max_batches}"
     return counted.where(attempted).drop("_successes")
 

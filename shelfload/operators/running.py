@@ -1,7 +1,7 @@
 """Running sums and row numbers that never put a whole group into one task.
 
 A window over a group sends all of its rows to one task. Here the order column, an integer that is
-unique within the group, is cut into blocks by its high bits. The window runs inside each block, and
+unique within the group, is cut into blocks of a fixed width. The window runs inside each block, and
 the totals of the blocks before it, found in the same way one level up, are added on. Uniqueness
 bounds every window, whatever the skew or the gaps, and nothing depends on sampling or on how the
 input is partitioned.
@@ -10,52 +10,56 @@ input is partitioned.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A window holds at most 2**14 input rows, then at most 2**24 block totals, then at most 2**26 totals of those.
-_LEVEL_BITS = (14, 24)
+_ROWS_PER_BLOCK = 2**14
+_TOTALS_PER_BLOCK = 2**17
 
 
-def running_sums(
-    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], dense: bool = False
-) -> DataFrame:
+def running_sums(rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str]) -> DataFrame:
     """Add, for each name in `sums`, the sum of its SQL expression over the group's rows up to this one.
 
-    `order` must be a non-null integer that is unique within each group; `by` may hold nulls. Pass
-    `dense` if it counts up with few gaps: its blocks are then so few that a level can be left out.
-    `rows` is read twice, so it should be a scan, cached, or otherwise cheap.
+    `order` must be a non-null integer that is unique within each group; `by` may hold nulls. `rows` is
+    read more than once, first of all for the range of `order`, so it should be a scan or otherwise cheap.
     """
+    least, greatest = rows.agg(F.min(order), F.max(order)).first()
+    widths = [_ROWS_PER_BLOCK]
+    while prod(widths) <= max(abs(least or 0), abs(greatest or 0)):
+        widths.append(_TOTALS_PER_BLOCK)
     amounts = rows.withColumns({name: F.expr(f"coalesce(bigint({amount}), 0)") for name, amount in sums.items()})
-    return _accumulate(amounts, list(by), order, list(sums), _LEVEL_BITS[:1] if dense else _LEVEL_BITS)
+    return _accumulate(amounts, by, order, list(sums), widths)
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
     """Add each row's place in its group, counting from 0 without gaps."""
-    return running_sums(rows, by, order, {name: "1"}).withColumn(name, F.expr(f"{name} - 1"))
+    return running_sums(rows, by, order, {name: "1"}).withColumn(name, F.col(name) - 1)
 
 
-def _accumulate(rows: DataFrame, by: list[str], order: str, names: list[str], bits: Sequence[int]) -> DataFrame:
-    """Replace each column in `names` by its running sum."""
-    if not bits:
-        return rows.withColumns({name: F.expr(_running_sum(name, by, order)) for name in names})
-
+def _accumulate(rows: DataFrame, by: Sequence[str], order: str, names: list[str], widths: list[int]) -> DataFrame:
+    """Replace each column in `names` by its running sum. At the last of the `widths`, a group is one block."""
     # One struct is the key of both the join and the window: they share a shuffle, and nulls match.
-    blocks = rows.selectExpr("*", f"{_block(by, f'shiftright(bigint({order}), {bits[0]})')} AS _block")
-    totals = blocks.select("_block.*", *names).groupBy(*by, "_block_no").sum(*names).toDF(*by, "_block_no", *names)
-    totals = totals.selectExpr("*", *(f"{name} AS _own_{name}" for name in names))
-    offsets = _accumulate(totals, by, "_block_no", names, bits[1:]).selectExpr(
-        f"{_block(by, '_block_no')} AS _block", *(f"{name} - _own_{name} AS _before_{name}" for name in names)
-    )
-    summed = {name: F.expr(f"_before_{name} + {_running_sum(name, ['_block'], order)}") for name in names}
+    blocks = rows.withColumn("_block", _block_key(by, f"{order} div {widths[0]}"))
+    in_block = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if len(widths) == 1:
+        return blocks.withColumns({name: F.sum(name).over(in_block) for name in names}).drop("_block")
+
+    offsets = _offsets(blocks, by, names, widths[1:])
+    summed = {name: F.col(f"_before_{name}") + F.sum(name).over(in_block) for name in names}
     return blocks.join(offsets, "_block", "left").withColumns(summed).drop(*offsets.columns)
 
 
-def _block(by: list[str], number: str) -> str:
-    return f"struct({', '.join([*by, f'{number} AS _block_no'])})"
+def _offsets(blocks: DataFrame, by: Sequence[str], names: list[str], widths: list[int]) -> DataFrame:
+    """Per block, each sum over the earlier blocks of its group, as `_before_<name>`."""
+    grouped = blocks.select("_block.*", *names).groupBy(*by, "_block_no")
+    totals = grouped.agg(*(F.sum(name).alias(prefix + name) for name in names for prefix in ("", "_own_")))
+    return _accumulate(totals, by, "_block_no", names, widths).select(
+        _block_key(by, "_block_no").alias("_block"),
+        *(F.expr(f"{name} - _own_{name} AS _before_{name}") for name in names),
+    )
 
 
-def _running_sum(name: str, by: list[str], order: str) -> str:
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    return f"sum({name}) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+def _block_key(by: Sequence[str], number: str) -> Column:
+    return F.struct(*by, F.expr(number).alias("_block_no"))

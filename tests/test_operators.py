@@ -14,23 +14,21 @@ from shelfload.sinks.folder import literal_rows
 from tests.compare import assert_same_rows, rows
 
 
-@pytest.mark.parametrize(("partitions", "dense"), [(1, False), (7, False), (3, True)])
-def test_running_sums_across_gaps_signs_and_null_groups(spark, partitions, dense):
+@pytest.mark.parametrize(("partitions", "bits"), [(1, 64), (7, 64), (3, 40), (3, 20), (2, 14)])
+def test_running_sums_across_gaps_signs_and_null_groups(spark, partitions, bits):
     pick = random.Random(1)
-    near_edges = {base + step for base in (0, 2**14, 2**38, -(2**38)) for step in range(-3, 3)}
-    places = sorted(
-        {-(2**63), 2**63 - 1, *near_edges, *(pick.getrandbits(pick.choice([15, 40, 62])) for _ in range(400))}
-    )
-    data = [
-        {"key": pick.choice(["a", "a", "b", None]), "place": n, "amount": pick.choice([None, -2, 5])} for n in places
-    ]
+    near_edges = {sign * edge + step for edge in (0, 2**14, 2**31, 2**48) for sign in (1, -1) for step in range(-3, 3)}
+    scattered = {pick.getrandbits(pick.choice([15, 40, 62])) for _ in range(400)}
+    places = sorted(n for n in {-(2**63), 2**63 - 1, *near_edges, *scattered} if abs(n) < 2**bits)
+    keys, amounts = ["a", "a", "b", None], [None, -2, 5]
+    data = [{"key": pick.choice(keys), "place": n, "amount": pick.choice(amounts)} for n in places]
 
     totals, expected = Counter(), []
     for row in data:
         totals[row["key"]] += row["amount"] or 0
         expected.append((*row.values(), totals[row["key"]]))
     frame = literal_rows(spark, "key string, place bigint, amount int", data).repartition(partitions)
-    assert_same_rows(running_sums(frame, ["key"], "place", {"total": "amount"}, dense), expected)
+    assert_same_rows(running_sums(frame, ["key"], "place", {"total": "amount"}), expected)
 
 
 def test_the_last_batch_may_be_short(spark):

@@ -53,6 +53,10 @@ def test_numbering_reads_only_the_order_column(plan_of):
     assert set(re.findall(r"ReadSchema: (\S+)", plan_of(batches.assign_batches))) == {"struct<seq:bigint>"}
 
 
+def test_numbering_sends_nothing_through_a_single_partition(plan_of):
+    assert "SinglePartition" not in plan_of(batches.assign_batches)
+
+
 def test_a_log_report_filters_at_the_scan(plan_of):
     assert "EqualTo(status,ok)" in plan_of(runs.running_totals)
 

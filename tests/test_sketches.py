@@ -15,9 +15,8 @@ from tests.inputs import NOON, catalog, day
 def test_distinct_counts_are_within_five_percent(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     groups = defaultdict(list)
-    for load_day, main_cat, *values in rows(
-        read_catalog(spark, data_dir).select("ingestion_date", "main_cat", "parent_asin", "store")
-    ):
+    loads = read_catalog(spark, data_dir).select("ingestion_date", "main_cat", "parent_asin", "store")
+    for load_day, main_cat, *values in rows(loads):
         for key in [("day", load_day, None), ("category", None, main_cat), ("all", None, None)]:
             groups[key].append(values)
 
@@ -44,9 +43,8 @@ def test_appended_summaries_count_a_product_once_and_empty_codes_never(spark):
 def test_quantiles_are_stored_values_of_nearly_the_right_rank(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     groups = defaultdict(list)
-    for main_cat, value in rows(
-        read_catalog(spark, data_dir).select("main_cat", "rating_number").dropna(subset="rating_number")
-    ):
+    counted = read_catalog(spark, data_dir).select("main_cat", "rating_number").dropna(subset="rating_number")
+    for main_cat, value in rows(counted):
         groups[main_cat].append(value)
 
     estimates = rows(approx_rating_count_quantiles(spark, data_dir))
