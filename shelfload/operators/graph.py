@@ -86,7 +86,8 @@ def page_rank(
 
         base = 1 / max(size, 1)
         inflow = vertices.selectExpr("id", "0 AS parts", "0D AS inflow").where("false")
-        with cached(weighted.repartition("source", "part").sortWithinPartitions("source", "part")) as placed:
+        by_source = weighted.repartition(max(weighted.rdd.getNumPartitions(), 2), "source", "part")
+        with cached(by_source.sortWithinPartitions("source", "part")) as placed:
             for _ in range(iterations):
                 inflow, total = scratch.store_measuring(_pass_on(placed, inflow, base), F.sum("inflow"))
                 base = (1 - (total or 0.0)) / max(size, 1)
@@ -135,7 +136,7 @@ def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
     iteration also adds shortcuts of twice the length along chains, so a chain takes logarithmically many.
     """
     with Scratch(links.sparkSession) as scratch:
-        inward = both_ways(links).join(labelled.selectExpr("node AS target"), "target", "left_anti").distinct()
+        inward = both_ways(links).distinct().join(labelled.selectExpr("node AS target"), "target", "left_anti")
         arcs = scratch.store(inward.join(labelled.selectExpr("node AS source", "label"), "source", "left"))
         routes = arcs.where("label IS NULL").selectExpr("source", "target", "1 AS length")
         shortcuts = _chain_shortcuts(routes, scratch)

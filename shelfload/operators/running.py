@@ -10,13 +10,11 @@ input is partitioned.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_PER_BLOCK = 2**14
-_TOTALS_PER_BLOCK = 2**17
+_BLOCK_WIDTH = 2**14
 
 
 def running_sums(rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str]) -> DataFrame:
@@ -26,11 +24,8 @@ def running_sums(rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[s
     read more than once, first of all for the range of `order`, so it should be a scan or otherwise cheap.
     """
     least, greatest = rows.agg(F.min(order), F.max(order)).first()
-    widths = [_ROWS_PER_BLOCK]
-    while prod(widths) <= max(abs(least or 0), abs(greatest or 0)):
-        widths.append(_TOTALS_PER_BLOCK)
     amounts = rows.withColumns({name: F.expr(f"coalesce(bigint({amount}), 0)") for name, amount in sums.items()})
-    return _accumulate(amounts, by, order, list(sums), widths)
+    return _accumulate(amounts, by, order, list(sums), reach=max(abs(least or 0), abs(greatest or 0)))
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
@@ -38,24 +33,24 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: str, name: str) -> Da
     return running_sums(rows, by, order, {name: "1"}).withColumn(name, F.col(name) - 1)
 
 
-def _accumulate(rows: DataFrame, by: Sequence[str], order: str, names: list[str], widths: list[int]) -> DataFrame:
-    """Replace each column in `names` by its running sum. At the last of the `widths`, a group is one block."""
+def _accumulate(rows: DataFrame, by: Sequence[str], order: str, names: list[str], reach: int) -> DataFrame:
+    """Replace each column in `names` by its running sum. No value of `order` is further from 0 than `reach`."""
     # One struct is the key of both the join and the window: they share a shuffle, and nulls match.
-    blocks = rows.withColumn("_block", _block_key(by, f"{order} div {widths[0]}"))
+    blocks = rows.withColumn("_block", _block_key(by, f"{order} div {_BLOCK_WIDTH}"))
     in_block = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if len(widths) == 1:
+    if reach < _BLOCK_WIDTH:
         return blocks.withColumns({name: F.sum(name).over(in_block) for name in names}).drop("_block")
 
-    offsets = _offsets(blocks, by, names, widths[1:])
+    offsets = _offsets(blocks, by, names, reach // _BLOCK_WIDTH)
     summed = {name: F.col(f"_before_{name}") + F.sum(name).over(in_block) for name in names}
     return blocks.join(offsets, "_block", "left").withColumns(summed).drop(*offsets.columns)
 
 
-def _offsets(blocks: DataFrame, by: Sequence[str], names: list[str], widths: list[int]) -> DataFrame:
+def _offsets(blocks: DataFrame, by: Sequence[str], names: list[str], reach: int) -> DataFrame:
     """Per block, each sum over the earlier blocks of its group, as `_before_<name>`."""
     grouped = blocks.select("_block.*", *names).groupBy(*by, "_block_no")
     totals = grouped.agg(*(F.sum(name).alias(prefix + name) for name in names for prefix in ("", "_own_")))
-    return _accumulate(totals, by, "_block_no", names, widths).select(
+    return _accumulate(totals, by, "_block_no", names, reach).select(
         _block_key(by, "_block_no").alias("_block"),
         *(F.expr(f"{name} - _own_{name} AS _before_{name}") for name in names),
     )

@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfload.session import session_defaults
+from shelfload.session import is_local, session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfload-"))
         folder = context.getCheckpointDir()

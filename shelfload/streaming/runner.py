@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfload.session import session_defaults
+from shelfload.session import is_local, session_defaults
 
 PieceHandler = Callable[[DataFrame, int], None]
 
@@ -20,6 +20,8 @@ _STATE_DEFAULTS = {
     # Counting the state's rows, for a metric, would cost a lookup on every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State cannot be repartitioned later, and a cluster may not have all of its executors yet when a stream first starts.
+_LEAST_CLUSTER_PARTITIONS = 200
 
 
 class PlannedStop(Exception):
@@ -55,7 +57,7 @@ def drain(
         handled += 1
 
     writer = stream.writeStream.foreachBatch(handle_within_limit).outputMode(mode).trigger(availableNow=True)
-    with session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with session_defaults(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
@@ -65,3 +67,10 @@ def drain(
     finally:
         query.stop()
     return handled
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state's settings, with one partition per core: each is opened and committed for every piece."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+    return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}

@@ -98,6 +98,14 @@ def test_a_fault_fails_its_batch_and_five_lines_are_sampled(spark, workspace):
     assert rows(records.samples.read(), "seq") == [(n,) for n in range(5)] and table.read().count() == 1
 
 
+def test_the_records_of_an_earlier_run_are_not_replaced(spark, workspace):
+    table, records = workspace.table("products"), RunRecords.under(workspace, "run")
+    records.ledger.record(batch_id=0, status="ok")
+    with pytest.raises(FileExistsError):
+        load_in_batches(feed(spark, MIXED), table, records, BatchPolicy(2))
+    assert records.ledger.read().count() == 1 and table.read().isEmpty()
+
+
 def test_a_run_goes_on_if_samples_cannot_be_saved(spark, workspace):
     records = RunRecords.under(workspace, "run")
     records = replace(records, samples=replace(records.samples, file_format="no_such_format"))

@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows, rows
 @pytest.mark.parametrize(("partitions", "bits"), [(1, 64), (7, 64), (3, 40), (3, 20), (2, 14)])
 def test_running_sums_across_gaps_signs_and_null_groups(spark, partitions, bits):
     pick = random.Random(1)
-    near_edges = {sign * edge + step for edge in (0, 2**14, 2**31, 2**48) for sign in (1, -1) for step in range(-3, 3)}
+    near_edges = {sign * edge + step for edge in (0, 2**14, 2**28, 2**42) for sign in (1, -1) for step in range(-3, 3)}
     scattered = {pick.getrandbits(pick.choice([15, 40, 62])) for _ in range(400)}
     places = sorted(n for n in {-(2**63), 2**63 - 1, *near_edges, *scattered} if abs(n) < 2**bits)
     keys, amounts = ["a", "a", "b", None], [None, -2, 5]
