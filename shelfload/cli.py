@@ -48,6 +48,7 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     batches = parser.add_argument_group("batches")
     batches.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="lines each (default: %(default)s)")
     batches.add_argument("--max-batches", type=int, help="stop after this many have succeeded")
+    batches.add_argument("--batches-per-write", type=int, help="commit this many at a time (default: all at once)")
 
 
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
@@ -64,8 +65,15 @@ def load(spark: SparkSession, options: argparse.Namespace) -> RunReport:
         target = WarehouseTable(spark, options.connector, qualified_name(*ids), options=dict(options.option))
     with Scratch(spark) as scratch:
         source = scan_sources(spark, options.source, options.split, options.config, scratch=scratch)
-        lines = source.selectExpr("line_no AS seq", "raw")
-        return run_ingest(lines, *ids, options.batch_size, options.max_batches, config=options.config, target=target)
+        return run_ingest(
+            source.selectExpr("line_no AS seq", "raw"),
+            *ids,
+            options.batch_size,
+            options.max_batches,
+            batches_per_write=options.batches_per_write,
+            config=options.config,
+            target=target,
+        )
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:

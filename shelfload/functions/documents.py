@@ -18,10 +18,7 @@ def parse_document(text: str) -> str:
 
 def holds_one_object(document: str, text: str) -> str:
     """Whether the text behind `document` is one JSON object and nothing else."""
-    return (
-        f"try_variant_get({document}, '$[1]', 'bigint') = xxhash64({text})"
-        f" AND try_variant_get({document}, '$[0]', 'struct<>') IS NOT NULL"
-    )
+    return rf"try_variant_get({document}, '$[1]', 'bigint') = xxhash64({text}) AND {text} RLIKE r'\A\s*\{{'"
 
 
 def member(document: str, key: str, as_type: str = "variant") -> str:
@@ -57,6 +54,7 @@ def has_fraction(number: str) -> str:
 
 
 def has_surrogate_escape(json_text: str) -> str:
+    """A cheap test for whether `unescape_surrogates` could change anything."""
     return rf"contains({json_text}, r'\uD')"
 
 

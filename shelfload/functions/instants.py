@@ -28,6 +28,7 @@ def from_micros(micros: int) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """`moment` as a timestamp literal."""
     return F.expr(f"timestamp_micros({(as_utc(moment) - _EPOCH) // timedelta(microseconds=1)})")
 
 
@@ -37,8 +38,10 @@ def period_number(timestamp: str, micros: int) -> Column:
 
 
 def utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp column."""
     return F.date_from_unix_date(period_number(timestamp, MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(timestamp: str) -> Column:
+    """The first instant of a timestamp column's UTC hour."""
     return F.timestamp_micros(period_number(timestamp, MICROS_PER_HOUR) * MICROS_PER_HOUR)

@@ -10,6 +10,7 @@ _LONG_LIMIT = f"{2**63}D"
 
 
 def text_to_double(text: str) -> str:
+    """An ASCII decimal, an infinity or a NaN, with white space around it allowed."""
     return f"""CASE
         WHEN {text} RLIKE r'{_DECIMAL}' OR {text} RLIKE r'{_INFINITY}' THEN try_cast({text} AS DOUBLE)
         WHEN {text} RLIKE r'{_NOT_A_NUMBER}' THEN double('NaN')
@@ -17,6 +18,7 @@ def text_to_double(text: str) -> str:
 
 
 def text_to_long(text: str) -> str:
+    """ASCII digits with an optional sign, if they fit in 64 bits."""
     return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT) END"
 
 
@@ -33,7 +35,7 @@ def exact_sum(number: str) -> str:
 def percentage(part: str, whole: str) -> str:
     """100 * part / whole to one decimal, halves away from zero; null if `whole` is 0.
 
-    It is worked out in integers, so a quotient that lies on a half is never misjudged.
+    It is worked out in integers, so a quotient that lies on a half always goes the right way.
     """
     tenths = f"(2000 * abs({part}) + ({whole})) div nullif(2 * ({whole}), 0)"
     return f"IF(({part}) < 0, -1, 1) * ({tenths}) / 10D"

@@ -18,6 +18,7 @@ def has_value(column: str, source_type: T.DataType) -> str:
 
 
 def clean_text(column: str, source_type: T.DataType) -> str:
+    """Nested values become JSON and empty collections null; booleans are capitalized."""
     if isinstance(source_type, _NESTED):
         return f"CASE WHEN {has_value(column, source_type)} THEN {_json_text(column)} END"
     if isinstance(source_type, T.BooleanType):
@@ -26,6 +27,7 @@ def clean_text(column: str, source_type: T.DataType) -> str:
 
 
 def clean_list(column: str, source_type: T.DataType) -> str:
+    """A list keeps its elements as text. A null, or a column that is no list, gives []."""
     if not isinstance(source_type, T.ArrayType):
         return "CAST(array() AS ARRAY<STRING>)"
     if isinstance(source_type.elementType, _NESTED):
@@ -34,6 +36,7 @@ def clean_list(column: str, source_type: T.DataType) -> str:
 
 
 def clean_double(column: str, source_type: T.DataType) -> str:
+    """Numbers, numeric strings and booleans convert; everything else gives null."""
     if isinstance(source_type, T.StringType):
         return text_to_double(column)
     if isinstance(source_type, (T.NumericType, T.BooleanType)):
@@ -42,6 +45,7 @@ def clean_double(column: str, source_type: T.DataType) -> str:
 
 
 def clean_long(column: str, source_type: T.DataType) -> str:
+    """Like `clean_double`, but numbers are truncated toward zero and strings must be integers."""
     if isinstance(source_type, T.StringType):
         return text_to_long(column)
     if isinstance(source_type, (T.DoubleType, T.FloatType)):

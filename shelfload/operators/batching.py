@@ -76,13 +76,8 @@ def limit_batches(
     return counted.where(attempted).drop("_successes")
 
 
-def mark_write_failed(ledger: DataFrame, error: str) -> DataFrame:
-    """The ledger after the write that carried its good batches has failed."""
-    good = F.col("status") == OK
-    return ledger.withColumns(
-        {
-            "records_written": F.lit(0).cast("bigint"),
-            "status": F.when(good, WRITE_FAILED).otherwise(F.col("status")),
-            "error": F.when(good, error).otherwise(F.col("error")),
-        }
-    )
+def mark_write_failed(ledger: DataFrame, error: Column) -> DataFrame:
+    """The ledger after its writes. `error` is the message of a batch's write, or null if that succeeded."""
+    lost = (F.col("status") == OK) & error.isNotNull()
+    failure = {"records_written": F.lit(0), "status": F.lit(WRITE_FAILED), "error": error}
+    return ledger.withColumns({name: F.when(lost, value).otherwise(F.col(name)) for name, value in failure.items()})

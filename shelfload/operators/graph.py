@@ -18,6 +18,7 @@ from shelfload.storage import Scratch, cached, materialize
 
 
 def both_ways(links: DataFrame) -> DataFrame:
+    """Each link and its reverse."""
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for level in count():
             choices = scratch.store(_least_neighbours(links, seed=level))
             merges.append(scratch.store(_follow(choices, choices)))
-            links, remaining = scratch.store_measuring(_contract(links, merges[-1]))
+            links, remaining = scratch.store_measuring(_remaining_links(links, merges[-1]))
             if not remaining:
                 break
 
@@ -62,7 +63,7 @@ def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.join(onward, "component", "left").selectExpr("node", "coalesce(onward, component) AS component")
 
 
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
+def _remaining_links(links: DataFrame, merge: DataFrame) -> DataFrame:
     ends = links.join(merge.toDF("source", "a"), "source").join(merge.toDF("target", "b"), "target")
     return ends.where("a != b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target").distinct()
 

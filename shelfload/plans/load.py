@@ -26,6 +26,8 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """What became of a load's input. Counts that do not add up cannot be constructed."""
+
     records_read: int
     records_written: int
     records_rejected: int

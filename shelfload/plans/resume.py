@@ -106,7 +106,7 @@ class ResumableLoad:
         )
         checked = check_lines(tagged, keep=("seq", "batch_id", "attempt", "first_batch"))
         with parsed_once(checked) as parsed:
-            written = self.table.append(accepted_rows(parsed, self.table.spec, self._loaded_at))
+            written = self.table.replace_partitions(accepted_rows(parsed, self.table.spec, self._loaded_at))
             rejected = self.quarantine.part(f"from_batch_{batches.first_batch}").write(rejected_rows(parsed), OVERWRITE)
         return LoadCounts(batches.records_read, written, rejected)
 

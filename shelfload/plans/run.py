@@ -44,6 +44,7 @@ class RunReport:
 
     @property
     def success_pct(self) -> float | None:
+        """The share of attempted batches that succeeded; None if there were none."""
         attempted = self.total_batches + self.failed_batches
         return 100 * self.total_batches / attempted if attempted else None
 
@@ -62,6 +63,7 @@ def run_ingest(
     batch_size: int = DEFAULT_BATCH_SIZE,
     max_batches: int | None = None,
     *,
+    batches_per_write: int | None = None,
     config: str | None = None,
     workspace: Workspace | None = None,
     target: DeclaredTarget | None = None,
@@ -70,12 +72,14 @@ def run_ingest(
 ) -> RunReport:
     """Append JSON lines (`seq`, `raw`) to the product table, which is created if needed.
 
+    `BatchPolicy` explains the three batch settings.
+
     The table, the log of all runs, and this run's ledger, quarantine and failure samples go to the dataset's
     workspace; `config` names the source in the log. `target` sends the rows elsewhere, such as to a remote
     warehouse. Failed batches only show in the report, even if all fail. A source that cannot be read raises.
     """
     name = qualified_name(project_id, dataset_id, table_id)
-    policy = BatchPolicy(batch_size, max_batches)
+    policy = BatchPolicy(batch_size, max_batches, batches_per_write=batches_per_write)
     started = clock()
     loaded_at = as_utc(loaded_at or utc_now())
     workspace = workspace or Workspace.for_dataset(lines.sparkSession, project_id, dataset_id)

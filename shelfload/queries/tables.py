@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from shelfload.plans.compaction import DEFAULT_ROWS_PER_FILE, compact
 from shelfload.queries.common import RUN_INSTANT, stored_catalog
 from shelfload.sinks.connector import MICROSECOND_TIMESTAMPS, Connector, WarehouseTable
 from shelfload.sinks.layout import stored_files, stored_runs
-from shelfload.sinks.target import OVERWRITE, try_write
+from shelfload.sinks.target import APPEND, OVERWRITE, try_write
 from shelfload.sources.json_lines import scan_split, write_dataset
 from shelfload.sources.tables import read_catalog, read_feed, scan_feed
 from shelfload.spec import LOAD_DAY, LOADED_AT, PRODUCT_CODE, PRODUCT_FIELDS, PRODUCTS, STAMPS
@@ -97,7 +97,11 @@ def write_create_if_needed(spark: SparkSession, data_dir: str, loaded_at: dateti
 
 
 def write_connector(
-    spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "no_such_format", "orc", "json")
+    spark: SparkSession,
+    data_dir: str,
+    formats: Sequence[str] = ("parquet", "no_such_format", "orc", "json"),
+    options: Mapping[str, str] = MICROSECOND_TIMESTAMPS,
+    mode: str = APPEND,
 ) -> DataFrame:
     """Write the catalog once per format, and describe what reads back. One failure does not stop the others."""
     workspace = Workspace.fresh(spark, "connectors")
@@ -110,8 +114,8 @@ def write_connector(
     }
     reports = []
     for position, name in enumerate(formats):
-        sink = Connector(name, {"path": workspace.path(f"target_{position}"), **MICROSECOND_TIMESTAMPS})
-        outcome = try_write(sink, catalog)
+        sink = Connector(name, {**options, "path": workspace.path(f"target_{position}")})
+        outcome = try_write(sink, catalog, mode)
         stored = sink.read(spark, PRODUCTS.schema) if outcome.succeeded else catalog.where("false")
         reports.append(
             stored.select(

@@ -23,6 +23,8 @@ def literal_rows(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, o
 
 @dataclass(frozen=True)
 class Folder:
+    """Files of one schema under a path. It needs no catalog, and is created by its first write."""
+
     spark: SparkSession
     path: str
     schema: str

@@ -158,6 +158,7 @@ class Table:
         return self._insert("OVERWRITE", arranged, maxRecordsPerFile=str(rows_per_file))[0]
 
     def partitions(self) -> set[Partition]:
+        """The partitions that the catalog lists."""
         if not self.spec.partition_by:
             return set()
         paths = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
@@ -165,6 +166,7 @@ class Table:
         return {tuple(None if value == _NULL_PARTITION else value for value in values) for values in levels}
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Remove those partitions with their rows."""
         clauses = [self._partition_clause(partition) for partition in partitions]
         if not clauses:
             return

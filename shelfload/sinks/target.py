@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 
 class Target(Protocol):
+    """Anything that takes rows: a table, a folder or a connector."""
+
     def write(self, rows: DataFrame, mode: str = APPEND) -> int:
         """Store `rows` and return how many there were, or raise."""
 
@@ -38,6 +40,8 @@ class ReadableTarget(DeclaredTarget, Protocol):
 
 @dataclass(frozen=True)
 class WriteOutcome:
+    """How a write ended: the rows that it stored, or the message of its failure."""
+
     rows_written: int = 0
     error: str | None = None
 

@@ -69,7 +69,9 @@ def test_a_source_error_reaches_the_caller_with_nothing_written(spark, workspace
     assert workspace.table("products").read().isEmpty()
 
 
-@pytest.mark.parametrize("settings", [{"batch_size": 0}, {"max_batches": -1}, {"project_id": ""}])
+@pytest.mark.parametrize(
+    "settings", [{"batch_size": 0}, {"max_batches": -1}, {"batches_per_write": 0}, {"project_id": ""}]
+)
 def test_senseless_settings_are_refused(spark, settings):
     with pytest.raises(ValueError):
         run_ingest(feed(spark, []), **{"project_id": "shop", **settings})
@@ -90,6 +92,23 @@ def test_bad_batches_fail_alone(spark, workspace):
     assert rows(records.samples.read(), "batch_id", "sample_no", "seq") == [(1, 1, 2), (1, 2, 3), (2, 1, 4), (2, 2, 5)]
 
 
+def test_a_failed_write_costs_only_its_own_batches(spark, workspace):
+    table, records = workspace.table("products", TRACED_PRODUCTS), RunRecords.under(workspace, "run")
+    lines = feed(spark, [*titled(4), BROKEN, BROKEN, *titled(3)])
+    policy = BatchPolicy(2, batches_per_write=2, keep_failed=True)
+    ledger = load_in_batches(lines, FailingTarget(table, failing_writes=[2]), records, policy)
+    assert rows(ledger, "batch_id", "status", "records_written", "error") == [
+        (0, "ok", 2, None),
+        (1, "ok", 2, None),
+        (2, "empty", 0, "The batch has no valid line"),
+        (3, "write_failed", 0, "OSError: connection reset"),
+        (4, "ok", 1, None),
+    ]
+    assert rows(table.read(), "seq") == [(0,), (1,), (2,), (3,), (8,)]
+    assert rows(records.dead_letters.read(), "seq") == [(4,), (5,), (6,), (7,)]
+    assert table.read().select("ingestion_timestamp").distinct().count() == 1
+
+
 def test_a_fault_fails_its_batch_and_five_lines_are_sampled(spark, workspace):
     table, records = workspace.table("products"), RunRecords.under(workspace, "run")
     policy = BatchPolicy(8, fault="IF(rating_number < 0, 'negative count', NULL)")

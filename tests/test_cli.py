@@ -1,5 +1,7 @@
 """The command line, from files to a table and on to the reports on its own runs."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfload import Workspace, cli
@@ -37,6 +39,11 @@ def test_every_job_is_listed_with_its_summary(capsys):
     assert list(listed) == list(jobs()) and all(summary.endswith(".") for summary in listed.values())
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in guide] == []
+
+
 @pytest.mark.parametrize(
     "argv", [[], ["run", "no_such_job", "--data", "x"], ["load", "--source", "x", "--config", "y"]]
 )

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfload.operators.batching import assign_batches, limit_batches
 from shelfload.operators.lookup import look_up

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfload import PRODUCTS, Field, ReconciliationError, Table, TableSpec, Workspace, try_write
+from shelfload import PRODUCTS, Field, ReconciliationError, Table, TableSpec, Workspace, load_lines, try_write
 from shelfload.plans import compaction
 from shelfload.sinks.layout import stored_runs
 from shelfload.storage import Scratch
 from shelfload.workspace import catalog_name
 from tests.compare import assert_same_rows, rows
-from tests.inputs import NOON, catalog, day, files_of
+from tests.inputs import NOON, catalog, day, feed, files_of
 
 
 def mixed_products(count, days=3):
@@ -50,6 +50,15 @@ def test_omitted_stamps_are_filled_and_the_rows_still_clustered(spark, workspace
     assert_clustered(files_of(workspace, "main_cat", "store"))
 
 
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_load_with_one_stamp_for_all_rows_is_clustered(spark, workspace, mode):
+    lines = feed(spark, [{**product, "at": None} for product in mixed_products(60)])
+    load_lines(lines, workspace.table("products"), workspace.quarantine(), NOON, mode)
+    files = files_of(workspace, "main_cat", "store")
+    assert sum(map(len, files.values())) == 60
+    assert_clustered(files)
+
+
 def test_append_is_the_default_matches_by_name_and_keeps_repeats(spark, workspace):
     table = workspace.table("products")
     products = catalog(spark, [{"title": "Saw", "store": "Acme"}])
