@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions import measures
 from shelfload.functions.documents import is_string, members
 from shelfload.functions.sql import quote_text
 from shelfload.operators.latest import latest_stored
-from shelfload.operators.normalize import DOCUMENT, compute_once, json_objects, with_document
+from shelfload.operators.normalize import DOCUMENT, json_objects, with_document
 from shelfload.spec import PRODUCT_CODE
 
 # The names under which sellers give each attribute, preferred ones first. They are patterns for a key that
@@ -28,6 +29,7 @@ ATTRIBUTE_NAMES = {
     "discontinued": ("(is )?discontinued( by manufacturer)?",),
 }
 
+_PRODUCT = [PRODUCT_CODE, "main_cat", "details_state"]
 _NESTING_LEVELS = 2
 
 
@@ -52,63 +54,82 @@ def typed_attributes(catalog: DataFrame, names: Mapping[str, Sequence[str]] | No
     loses to a synonym stays in `other_attributes` under its path. `details_state` is 'parsed', 'absent'
     or 'unreadable'.
     """
-    names = {**ATTRIBUTE_NAMES, **(names or {})}
-    text = "nullif(regexp_replace(entry.text, r'^\\s+|\\s+$', ''), '')"
-    conversions = {
+    products = with_document(latest_stored(catalog, "main_cat", "details"), "details")
+    state = F.when(F.isnull("details"), "absent").when(F.isnull(DOCUMENT), "unreadable").otherwise("parsed")
+    entries = _entries(products.withColumn("details_state", state))
+    matched = entries.withColumn("match", _match({**ATTRIBUTE_NAMES, **(names or {})}))
+
+    # A product's entries are still in the task that chose its row, so grouping them needs no further shuffle.
+    conversions = _conversions()
+    found = matched.groupBy(*_PRODUCT).agg(
+        *(_best_entry(attribute, value).alias(attribute) for attribute, value in conversions.items()),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("text"), F.struct("path", "text")))).alias("entries"),
+    )
+    used = F.array(*(f"{attribute}.path" for attribute in conversions))
+    unused = F.filter("entries", lambda entry: F.array_position(used, entry.path) == 0)
+    return found.withColumn("unused", unused).select(
+        *_PRODUCT,
+        *(F.col(f"{name}.value").alias(name) for name in ("brand", "model", "material", "color", "style")),
+        F.col("weight.value").alias("weight_g"),
+        *(F.get("size.value", i).alias(f"{side}_cm") for i, side in enumerate(("length", "width", "height"))),
+        *(F.col(f"{name}.value").alias(name) for name in ("pack_size", "discontinued")),
+        F.when(F.col("details_state") == "parsed", F.to_json(F.map_from_entries("unused"))).alias("other_attributes"),
+    )
+
+
+def _entries(products: DataFrame) -> DataFrame:
+    """One row per leaf of a product's document, or one of nulls: its JSON Pointer, plain name, unit and text."""
+    leaves = products.selectExpr(*_PRODUCT, f"explode_outer({members(DOCUMENT)}) AS (key, value)")
+    leaves = leaves.withColumn("path", _pointer_step("key"))
+    for _ in range(_NESTING_LEVELS):
+        children = F.explode_outer(F.try_variant_get("value", "$", "map<string,variant>"))
+        leaves = leaves.select("*", children.alias("child_key", "child_value")).select(
+            *_PRODUCT,
+            F.coalesce("child_key", "key").alias("key"),
+            F.coalesce("child_value", "value").alias("value"),
+            F.concat_ws("", "path", _pointer_step("child_key")).alias("path"),
+        )
+    return leaves.select(
+        *_PRODUCT,
+        "path",
+        F.trim(F.regexp_replace(F.lower("key"), r"(\([^)]*\)|[^\p{L}\p{N}])++", " ")).alias("name"),
+        F.regexp_extract(F.lower("key"), r"\(\s*([a-z]+)", 1).alias("unit"),
+        F.col("value").cast("string").alias("text"),
+    )
+
+
+def _pointer_step(key: str) -> Column:
+    return F.expr(f"'/' || replace(replace({key}, '~', '~0'), '/', '~1')")
+
+
+def _match(names: Mapping[str, Sequence[str]]) -> Column:
+    """The `attribute` that an entry's name stands for, and the `rank` of that name among its synonyms."""
+    cases = " ".join(
+        f"WHEN name RLIKE {quote_text(f'^({pattern})$')} THEN ({quote_text(attribute)} AS attribute, {rank} AS rank)"
+        for attribute, patterns in names.items()
+        for rank, pattern in enumerate(patterns)
+    )
+    return F.expr(f"CASE {cases} END")
+
+
+def _conversions() -> dict[str, Column]:
+    """For each attribute, its value from an entry's text; null if that does not convert."""
+    text = F.nullif(F.btrim("text", F.lit(string.whitespace)), F.lit(""))
+    lower = F.lower(text)
+    return {
         "brand": text,
         "model": text,
-        "material": f"lower({text})",
-        "color": f"lower({text})",
-        "style": f"lower({text})",
-        "weight": measures.grams("entry.text", "entry.unit"),
-        "size": measures.centimetres("entry.text", "entry.unit"),
-        "pack_size": measures.item_count("entry.text"),
-        "discontinued": "try_cast(entry.text AS BOOLEAN)",
+        "material": lower,
+        "color": lower,
+        "style": lower,
+        "weight": measures.grams(F.lower("text"), F.col("unit")),
+        "size": measures.centimetres(F.lower("text"), F.col("unit")),
+        "pack_size": measures.item_count(lower),
+        "discontinued": text.try_cast("boolean"),
     }
-    products = _with_entries(with_document(latest_stored(catalog, "main_cat", "details"), "details"))
-    best = ", ".join(f"{_best_entry(names[name], value)} AS {name}" for name, value in conversions.items())
-    found = compute_once(products, "found", f"struct({best})")
-    used = ", ".join(f"found.{name}.path" for name in conversions)
-    unused = f"filter(entries, entry -> array_position(array({used}), entry.path) = 0)"
-    state = f"CASE WHEN details IS NULL THEN 'absent' WHEN {DOCUMENT} IS NULL THEN 'unreadable' ELSE 'parsed' END"
-    return found.withColumn("unused", F.expr(unused)).selectExpr(
-        PRODUCT_CODE,
-        "main_cat",
-        f"{state} AS details_state",
-        *(f"found.{name}.value AS {name}" for name in ("brand", "model", "material", "color", "style")),
-        "found.weight.value AS weight_g",
-        *(f"get(found.size.value, {i}) AS {side}_cm" for i, side in enumerate(("length", "width", "height"))),
-        "found.pack_size.value AS pack_size",
-        "found.discontinued.value AS discontinued",
-        "to_json(map_from_arrays(unused.path, unused.text)) AS other_attributes",
-    )
 
 
-def _with_entries(products: DataFrame) -> DataFrame:
-    """Add `entries`: each non-null leaf of the document with its JSON Pointer, plain name, unit and text."""
-    leaves = _children("''", members(DOCUMENT))
-    for _ in range(_NESTING_LEVELS):
-        nested = _children("leaf.path", "try_variant_get(leaf.value, '$', 'map<string,variant>')")
-        leaves = f"flatten(transform({leaves}, leaf -> coalesce({nested}, array(leaf))))"
-    entry = r"""struct(
-        leaf.path AS path,
-        trim(regexp_replace(lower(leaf.key), r'(\([^)]*\)|[^\p{L}\p{N}])++', ' ')) AS name,
-        regexp_extract(lower(leaf.key), r'\(\s*([a-z]+)', 1) AS unit,
-        CAST(leaf.value AS STRING) AS text
-    )"""
-    filled = f"filter({leaves}, leaf -> NOT is_variant_null(leaf.value))"
-    return compute_once(products, "entries", f"transform({filled}, leaf -> {entry})")
-
-
-def _children(path: str, values: str) -> str:
-    step = "replace(replace(child.key, '~', '~0'), '/', '~1')"
-    child = f"struct({path} || '/' || {step} AS path, child.key AS key, child.value AS value)"
-    return f"transform(map_entries({values}), child -> {child})"
-
-
-def _best_entry(patterns: Sequence[str], value: str) -> str:
-    """Among the entries that match and convert, the one under the most preferred name."""
-    matches = f"filter(entries, entry -> entry.name RLIKE {quote_text('^(' + '|'.join(patterns) + ')$')})"
-    rank = " ".join(f"WHEN entry.name RLIKE {quote_text(f'^({name})$')} THEN {i}" for i, name in enumerate(patterns))
-    converted = f"transform({matches}, entry -> struct(CASE {rank} END AS rank, entry.path AS path, {value} AS value))"
-    return f"array_min(filter({converted}, candidate -> candidate.value IS NOT NULL))"
+def _best_entry(attribute: str, value: Column) -> Column:
+    """An aggregate: among the attribute's entries that convert, the one under the most preferred name."""
+    usable = (F.col("match.attribute") == attribute) & value.isNotNull()
+    return F.min(F.when(usable, F.struct("match.rank", "path", value.alias("value"))))

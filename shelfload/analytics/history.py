@@ -1,8 +1,8 @@
 """Each product's versions over time, with validity periods.
 
 One window over a product's observations would put a constantly reloaded product into one task. So
-changes are found within each product's hours, and only one summary row per hour is put in order per
-product, to settle what depends on the neighbouring hours.
+changes are found within each product's minutes, and only one summary row per minute is put in order per
+product, to settle what depends on the neighbouring minutes.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfload.functions.instants import MICROS_PER_HOUR, period_number
+from shelfload.functions.instants import MICROS_PER_MINUTE, period_number
 from shelfload.functions.text import is_filled
 from shelfload.spec import LOADED_AT, PRODUCT_CODE
 
-_HOUR = [PRODUCT_CODE, "hour"]
+_MINUTE = [PRODUCT_CODE, "minute"]
 
 
 def version_history(catalog: DataFrame, tracked: Sequence[str] = ("price", "store")) -> DataFrame:
@@ -26,18 +26,18 @@ def version_history(catalog: DataFrame, tracked: Sequence[str] = ("price", "stor
     values is a new version. `valid_to` is null for the current one.
     """
     observations = _observations(catalog, tracked)
-    edges = _hour_edges(observations)
+    edges = _minute_edges(observations)
     starts = (
         observations.where("place = 1 OR changed")
-        .join(edges, _HOUR)
+        .join(edges, _MINUTE)
         .where("changed OR opens_version")
         .withColumn("start", F.expr("struct(observations_before + place AS place, at)"))
     )
-    in_hour = Window.partitionBy(*_HOUR).orderBy("at")
+    in_minute = Window.partitionBy(*_MINUTE).orderBy("at")
     versions = starts.withColumns(
         {
-            "version_no": F.col("versions_before") + F.row_number().over(in_hour),
-            "next_start": F.coalesce(F.lead("start").over(in_hour), "later_start"),
+            "version_no": F.col("versions_before") + F.row_number().over(in_minute),
+            "next_start": F.coalesce(F.lead("start").over(in_minute), "later_start"),
         }
     )
     return versions.selectExpr(
@@ -51,21 +51,21 @@ def version_history(catalog: DataFrame, tracked: Sequence[str] = ("price", "stor
 
 
 def _observations(catalog: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Each observation with its `place` in its hour, and whether it `changed` within that hour."""
+    """Each observation with its `place` in its minute, and whether it `changed` within that minute."""
     values = (
         catalog.where(is_filled(PRODUCT_CODE))
         .groupBy(PRODUCT_CODE, F.col(LOADED_AT).alias("at"))
         .agg(F.max(F.struct(*tracked)).alias("value"))
-        .withColumn("hour", period_number("at", MICROS_PER_HOUR))
+        .withColumn("minute", period_number("at", MICROS_PER_MINUTE))
     )
-    in_hour = Window.partitionBy(*_HOUR).orderBy("at")
-    changed = F.coalesce(F.col("value") != F.lag("value").over(in_hour), F.lit(False))
-    return values.withColumns({"place": F.row_number().over(in_hour), "changed": changed})
+    in_minute = Window.partitionBy(*_MINUTE).orderBy("at")
+    changed = F.coalesce(F.col("value") != F.lag("value").over(in_minute), F.lit(False))
+    return values.withColumns({"place": F.row_number().over(in_minute), "changed": changed})
 
 
-def _hour_edges(observations: DataFrame) -> DataFrame:
-    """Per product and hour, what its observations need to know of the earlier and the later hours."""
-    hours = observations.groupBy(*_HOUR).agg(
+def _minute_edges(observations: DataFrame) -> DataFrame:
+    """Per product and minute, what its observations need to know of the earlier and the later minutes."""
+    minutes = observations.groupBy(*_MINUTE).agg(
         F.expr("count(*) AS size"),
         F.expr("count_if(changed) AS changes"),
         F.expr("min(at) AS first_at"),
@@ -75,9 +75,9 @@ def _hour_edges(observations: DataFrame) -> DataFrame:
         F.expr("min(at) FILTER (WHERE changed) AS change_at"),
     )
     product = Window.partitionBy(PRODUCT_CODE)
-    forward = product.orderBy("hour")
-    later = product.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    linked = hours.withColumns(
+    forward = product.orderBy("minute")
+    later = product.orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    linked = minutes.withColumns(
         {
             "opens_version": ~F.col("first_value").eqNullSafe(F.lag("last_value").over(forward)),
             "observations_before": F.sum("size").over(forward) - F.col("size"),
@@ -92,7 +92,7 @@ def _hour_edges(observations: DataFrame) -> DataFrame:
         END"""
     )
     return linked.select(
-        *_HOUR,
+        *_MINUTE,
         "opens_version",
         "observations_before",
         "observations_in_all",

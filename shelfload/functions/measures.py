@@ -1,7 +1,10 @@
-"""SQL expressions that read weights, sizes and counts from text. What is unclear gives null."""
+"""Expressions that read weights, sizes and counts from lower-case text. What is unclear gives null."""
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Spellings of each unit, with its size in grams or in centimetres.
 GRAMS_PER_UNIT = {
     "mg|milligrams?": 0.001,
@@ -19,31 +22,30 @@ CENTIMETRES_PER_UNIT = {
 }
 
 _NUMBER = r"(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)"
+# In these two, group 1 is the amount and group 2 the unit.
 _WEIGHT = rf"^\s*([0-9]{{1,3}}(?:,[0-9]{{3}})++(?:\.[0-9]+)?|{_NUMBER})\s*([a-z]*)\.?\s*$"
-# Up to three sides: '10 x 4.5 x 2 inches', or a JSON list of numbers.
 _SIDES = rf"^\s*({_NUMBER}(?:\s*[x×]\s*{_NUMBER}){{0,2}}|\[{_NUMBER}(?:,\s*{_NUMBER}){{0,2}}\])\s*([a-z]*)\.?\s*$"
 _COUNT = r"^\s*(?:pack of\s+)?([0-9]+)(?:\.0+)?[\s-]*(?:counts?|ct|packs?|pcs|pieces?|items?)?\s*$"
 
 
-def _factor(text: str, pattern: str, default_unit: str, units: Mapping[str, float]) -> str:
-    unit = f"coalesce(nullif(regexp_extract(lower({text}), r'{pattern}', 2), ''), {default_unit})"
-    cases = " ".join(f"WHEN unit RLIKE '^({spellings})$' THEN {size}D" for spellings, size in units.items())
-    return f"transform(array({unit}), unit -> CASE {cases} END)[0]"
+def grams(text: Column, default_unit: Column) -> Column:
+    """The weight in `text`, such as '3 lb' or '26kg'. A bare number is in `default_unit`."""
+    number = F.translate(F.regexp_extract(text, _WEIGHT, 1), ",", "").try_cast("double")
+    return number * _unit_size(F.regexp_extract(text, _WEIGHT, 2), default_unit, GRAMS_PER_UNIT)
 
 
-def grams(text: str, default_unit: str) -> str:
-    """The weight in `text`, such as '3 lb' or '26kg'. A bare number is in `default_unit`."""
-    number = f"try_cast(replace(regexp_extract(lower({text}), r'{_WEIGHT}', 1), ',', '') AS DOUBLE)"
-    return f"{number} * {_factor(text, _WEIGHT, default_unit, GRAMS_PER_UNIT)}"
+def centimetres(text: Column, default_unit: Column) -> Column:
+    """Up to three sides, from '10 x 4.5 x 2 inches' or a JSON list. Bare numbers are in `default_unit`."""
+    sides = F.regexp_extract_all(F.regexp_extract(text, _SIDES, 1), F.lit(_NUMBER), 0)
+    factor = _unit_size(F.regexp_extract(text, _SIDES, 2), default_unit, CENTIMETRES_PER_UNIT)
+    return F.when(text.rlike(_SIDES) & factor.isNotNull(), F.transform(sides, lambda n: n.cast("double") * factor))
 
 
-def centimetres(text: str, default_unit: str) -> str:
-    """The sides in `text` as a list, in the order given. Bare numbers are in `default_unit`."""
-    sides = f"regexp_extract_all(regexp_extract(lower({text}), r'{_SIDES}', 1), r'{_NUMBER}', 0)"
-    factor = _factor(text, _SIDES, default_unit, CENTIMETRES_PER_UNIT)
-    return f"IF(size({sides}) > 0 AND {factor} > 0, transform({sides}, side -> double(side) * {factor}), NULL)"
+def item_count(text: Column) -> Column:
+    """The whole number in '6', '12 count' or 'pack of 3'."""
+    return F.regexp_extract(text, _COUNT, 1).try_cast("bigint")
 
 
-def item_count(text: str) -> str:
-    """The whole number in '6', '12 Count' or 'Pack of 3'."""
-    return f"try_cast(regexp_extract(lower({text}), r'{_COUNT}', 1) AS BIGINT)"
+def _unit_size(written: Column, default_unit: Column, units: Mapping[str, float]) -> Column:
+    unit = F.when(written != "", written).otherwise(default_unit)
+    return F.coalesce(*(F.when(unit.rlike(f"^({spellings})$"), size) for spellings, size in units.items()))
