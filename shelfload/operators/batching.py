@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfload.operators.lookup import look_up
 from shelfload.operators.running import number_rows, running_sums
 
 DEFAULT_BATCH_SIZE = 10_000
@@ -20,6 +21,8 @@ EMPTY = "empty"
 WRITE_FAILED = "write_failed"
 ERROR = "error"
 
+_BATCHES_PER_SPAN = 16
+
 
 def check_batch_settings(batch_size: int, max_batches: int | None = None) -> None:
     if batch_size < 1:
@@ -34,6 +37,33 @@ def assign_batches(lines: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, per:
     return number_rows(lines, per, "seq", "line_no").withColumn("batch_id", F.expr(f"line_no div {batch_size}"))
 
 
+def batch_ranges(
+    members: DataFrame, batch_size: int, per: Sequence[str] = (), measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Which lines each batch has, as ranges from `first_seq` to `last_seq` with their `line_count`.
+
+    That takes about one row per batch instead of one per line, so it is mostly small enough for wide rows
+    to be matched with it without being shuffled. Ranges are cut at the ends of fixed spans of `seq`, which
+    makes that an equi-join in which a line meets only the few batches of its span.
+    """
+    return members.groupBy(*per, _span(batch_size).alias("_span"), "batch_id").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("line_count"), *measures
+    )
+
+
+def join_ranges(
+    lines: DataFrame, ranges: DataFrame, batch_size: int, per: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join each line to the one of `batch_ranges` that holds it."""
+    spanned = lines.withColumn("_span", _span(batch_size))
+    joined = look_up(spanned, ranges, [*per, "_span"], how, also="seq BETWEEN first_seq AND last_seq")
+    return joined.drop("_span", "first_seq", "last_seq", "line_count")
+
+
+def _span(batch_size: int) -> Column:
+    return F.expr(f"seq div {batch_size * _BATCHES_PER_SPAN}")
+
+
 def batch_ledger(verdicts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per batch, from lines that have `batch_id`, `seq` and three verdicts.
 

@@ -40,8 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 break
 
         components = merges.pop()
-        while merges:
-            components = _follow(merges.pop(), components)
+        for merge in reversed(merges):
+            components = _follow(merge, scratch.store(components))
         return materialize(components)
 
 

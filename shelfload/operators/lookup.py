@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `values`, which has one row per key, to `rows`. Null keys match each other.
+def look_up(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left", also: str = "true"
+) -> DataFrame:
+    """Join to each of `rows` the one row of `values` that has its keys and meets `also`. Null keys match each other.
 
     Spark broadcasts `values` if it measures small. Otherwise adaptive execution splits the
     partition of a hot key, but only if each side of the join has a shuffle of its own, which is not
@@ -17,5 +19,5 @@ def look_up(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str =
     plain ones, which gives both sides that shuffle.
     """
     aliases = {key: f"_key_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    condition = " AND ".join([*(f"{key} <=> {alias}" for key, alias in aliases.items()), f"({also})"])
     return rows.join(values.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions.instants import utc_now
-from shelfload.operators.batching import DEFAULT_BATCH_SIZE, assign_batches, check_batch_settings
+from shelfload.operators.batching import DEFAULT_BATCH_SIZE
 from shelfload.operators.normalize import check_lines
 from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
+from shelfload.plans.policy import BatchPolicy
 from shelfload.sinks.target import OVERWRITE
 from shelfload.spec import LOAD_DAY, LONG, TRACED_PRODUCTS, Field
 from shelfload.storage import materialize
@@ -62,12 +63,11 @@ class ResumableLoad:
         loaded_at: datetime | None = None,
         table_name: str = "products",
     ) -> None:
-        check_batch_settings(batch_size)
+        self._policy = BatchPolicy(batch_size)
         self.table = workspace.table(table_name, RESUMABLE_PRODUCTS)
         self.quarantine = workspace.quarantine(f"{table_name}/quarantine")
         self.ledger = workspace.folder(f"{table_name}/ledger", _LEDGER)
         self.attempts = workspace.folder(f"{table_name}/attempts", _ATTEMPTS)
-        self._batch_size = batch_size
         self._loaded_at = loaded_at or utc_now()
         self._attempt: int | None = None
 
@@ -83,7 +83,7 @@ class ResumableLoad:
         """
         if batches_per_commit is None:
             lines_per_commit = max(_LEAST_LINES_PER_COMMIT, self._lines.count() / _MOST_COMMITS)
-            batches_per_commit = ceil(lines_per_commit / self._batch_size)
+            batches_per_commit = ceil(lines_per_commit / self._policy.batch_size)
         if batches_per_commit < 1:
             raise ValueError(f"batches_per_commit must be at least 1, not {batches_per_commit}")
         return [self.commit(batches) for batches in self._ranges(f"batch_id div {batches_per_commit}")]
@@ -111,32 +111,33 @@ class ResumableLoad:
         return LoadCounts(batches.records_read, written, rejected)
 
     @cached_property
-    def _members(self) -> DataFrame:
-        """The `batch_id` of each `seq` that is left. It is worked out once per attempt, from that column alone."""
-        numbered = assign_batches(self._lines.select("seq"), self._batch_size)
-        return materialize(numbered.select("seq", (F.col("batch_id") + self._first_batch).alias("batch_id")))
+    def _pending(self) -> DataFrame:
+        """Where each batch that is left begins and ends. It is worked out once per attempt, from `seq` alone."""
+        ranges = self._policy.ranges(self._policy.cut(self._lines.select("seq")))
+        return materialize(ranges.withColumn("batch_id", F.col("batch_id") + self._first_batch))
 
     def _lines_of(self, batches: BatchRange) -> DataFrame:
         """A range's lines with their `batch_id`. A short range lies in few splits, and is shared out for parsing."""
-        in_range = F.col("seq").between(batches.first_seq, batches.last_seq)
-        lines = self._lines.select("seq", "raw").join(self._members, "seq").where(in_range)
+        texts = self._lines.select("seq", "raw").where(F.col("seq").between(batches.first_seq, batches.last_seq))
+        wanted = F.col("batch_id").between(batches.first_batch, batches.last_batch)
+        lines = self._policy.join(texts, self._pending.where(wanted))
         cores = lines.sparkSession.sparkContext.defaultParallelism
         return lines.repartition(cores, "seq") if batches.records_read < cores * _LINES_PER_SPLIT else lines
 
     def _ranges(self, range_no: str) -> list[BatchRange]:
         """One small row per commit comes back."""
-        ends = self._members.groupBy(F.expr(range_no).alias("range_no")).agg(
-            F.min("batch_id"), F.max("batch_id"), F.min("seq"), F.max("seq"), F.count("*")
+        ends = self._pending.groupBy(F.expr(range_no).alias("range_no")).agg(
+            F.min("batch_id"), F.max("batch_id"), F.min("first_seq"), F.max("last_seq"), F.sum("line_count")
         )
         return [BatchRange(*row[1:]) for row in sorted(ends.collect())]
 
     def _begin(self) -> int:
         """Register this attempt, and drop the rows of a write that the ledger does not know."""
         previous, batch_size = self.attempts.read().agg(F.max("attempt"), F.max("batch_size")).first()
-        if batch_size not in (None, self._batch_size):
-            raise ValueError(f"the load was started with batch size {batch_size}, not {self._batch_size}")
+        if batch_size not in (None, self._policy.batch_size):
+            raise ValueError(f"the load was started with batch size {batch_size}, not {self._policy.batch_size}")
         attempt = (previous or 0) + 1
-        self.attempts.record(attempt=attempt, batch_size=self._batch_size, started_at=utc_now())
+        self.attempts.record(attempt=attempt, batch_size=self._policy.batch_size, started_at=utc_now())
         self.table.drop_partitions(
             (day, first) for day, first in self.table.partitions() if int(first) >= self._first_batch
         )

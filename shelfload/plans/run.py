@@ -17,6 +17,7 @@ from shelfload.plans.batched import RunRecords, load_in_batches
 from shelfload.plans.policy import BatchPolicy
 from shelfload.plans.run_log import RunLog
 from shelfload.sinks.target import DeclaredTarget
+from shelfload.spec import PRODUCTS, TableSpec
 from shelfload.workspace import Workspace
 
 DEFAULT_DATASET = "catalog"
@@ -69,6 +70,7 @@ def run_ingest(
     target: DeclaredTarget | None = None,
     loaded_at: datetime | None = None,
     clock: Callable[[], float] = time.monotonic,
+    spec: TableSpec = PRODUCTS,
 ) -> RunReport:
     """Append JSON lines (`seq`, `raw`) to the product table, which is created if needed.
 
@@ -88,7 +90,7 @@ def run_ingest(
     logger.info("Run %d started: %s into %s", log.run_id, policy, name)
 
     records = RunRecords.under(workspace, f"runs/{log.run_id}")
-    ledger = load_in_batches(lines, target or workspace.table(table_id), records, policy, loaded_at)
+    ledger = load_in_batches(lines, target or workspace.table(table_id, spec), records, policy, loaded_at, spec)
     elapsed = float(clock() - started)
     log.finish(ledger, elapsed)
 

@@ -15,6 +15,7 @@ from shelfload.operators.normalize import check_lines
 from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
 from shelfload.sinks.once import AppendOnce
 from shelfload.sinks.target import OVERWRITE, DeclaredTarget, ReadableTarget, try_write
+from shelfload.spec import PRODUCTS, TableSpec
 from shelfload.streaming.runner import drain
 from shelfload.workspace import Workspace
 
@@ -36,7 +37,12 @@ class IncrementalLoad:
     """
 
     def __init__(
-        self, workspace: Workspace, target: ReadableTarget, name: str = "load", clock: Callable[[], datetime] = utc_now
+        self,
+        workspace: Workspace,
+        target: ReadableTarget,
+        name: str = "load",
+        clock: Callable[[], datetime] = utc_now,
+        spec: TableSpec = PRODUCTS,
     ) -> None:
         self.target = target
         self.quarantine = workspace.quarantine(f"{name}/quarantine")
@@ -44,6 +50,7 @@ class IncrementalLoad:
         self._journal = workspace.folder(f"{name}/journal", _JOURNAL)
         self._checkpoint = workspace.path(f"{name}/checkpoint")
         self._clock = clock
+        self._spec = spec
 
     def run(self, lines: DataFrame, max_pieces: int | None = None) -> int:
         """Load what the stream has available, or that many pieces of it. Returns the number of pieces."""
@@ -90,7 +97,7 @@ class IncrementalLoad:
 
     def _deliver(self, lines: DataFrame, piece_id: int, target: DeclaredTarget, loaded_at: datetime) -> dict:
         """Offer the lines to the target, and return the status, counts and error for the journal."""
-        with parsed_once(check_lines(lines)) as parsed:
+        with parsed_once(check_lines(lines, self._spec)) as parsed:
             # Parsed in full first, so that an unreadable source stops the stream and is not taken for an outage.
             read, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
             outcome = try_write(target, accepted_rows(parsed, target.spec, loaded_at))

@@ -11,7 +11,7 @@ from shelfload.plans.load import LoadCounts, ReconciliationError, load_lines
 from shelfload.plans.policy import BatchPolicy
 from shelfload.plans.retry import replay_dead_letters
 from shelfload.plans.run import RunReport, run_ingest
-from shelfload.spec import TRACED_PRODUCTS
+from shelfload.spec import TRACED_PRODUCTS, Field, TableSpec
 from tests.compare import assert_same_rows, rows
 from tests.inputs import BROKEN, NOON, FailingTarget, feed, titled
 
@@ -48,6 +48,13 @@ def test_the_report_counts_dropped_lines_and_uses_the_clock(spark, workspace):
     assert report.success_pct == 100 and workspace.table("items").read().count() == 24
 
 
+def test_another_declaration_loads_another_feed(spark, workspace):
+    spec = TableSpec((Field("text"), Field("stars", "bigint")), cluster_by=("stars",))
+    lines = feed(spark, [{"text": "Fine", "stars": "4"}, {"stars": "many"}])
+    assert run_ingest(lines, "shop", table_id="notes", workspace=workspace, spec=spec).records_rejected == 1
+    assert rows(workspace.table("notes").read()) == [("Fine", 4)]
+
+
 def test_an_empty_run_reports_zeros(spark, workspace):
     report = run_ingest(feed(spark, []), "shop", workspace=workspace, clock=lambda: 5)
     assert report == RunReport("shop.catalog.products", 0, 0, 0, 0, 0, 0.0, 0.0) and report.success_pct is None
