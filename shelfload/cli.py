@@ -12,34 +12,43 @@ from itertools import groupby
 
 from pyspark.sql import SparkSession
 
-from shelfload.operators.batching import DEFAULT_BATCH_SIZE
+from shelfload.operators.batching import DEFAULT_BATCH_SIZE, WRITE_FAILED
 from shelfload.plans.run import DEFAULT_DATASET, DEFAULT_TABLE, RunReport, qualified_name, run_ingest
 from shelfload.queries import jobs
 from shelfload.session import build_session
 from shelfload.sinks.connector import WarehouseTable
 from shelfload.sources.json_lines import scan_sources
-from shelfload.storage import Scratch
+from shelfload.spec import TRACED_PRODUCTS
+from shelfload.storage import Scratch, full_path
+from shelfload.streaming.load import IncrementalLoad
+from shelfload.workspace import Workspace, catalog_name
 
 
 def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="shelfload", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     _add_load_options(commands.add_parser("load", help="load one source of a JSON Lines dataset"))
+    _add_follow_options(commands.add_parser("follow", help="load the JSON Lines files that are new in a folder"))
     _add_job_options(commands.add_parser("run", help="run a ready-made job over a folder of the standard tables"))
     commands.add_parser("jobs", help="list the ready-made jobs")
     return parser.parse_args(argv)
 
 
+def _add_target_ids(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_argument_group("target")
+    target.add_argument("--project-id", required=True, help="first part of the target's name")
+    target.add_argument("--dataset-id", default=DEFAULT_DATASET, help="second part (default: %(default)s)")
+    target.add_argument("--table-id", default=DEFAULT_TABLE, help="third part (default: %(default)s)")
+
+
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_argument_group("source")
     source.add_argument("--source", required=True, help="root folder of the dataset")
     source.add_argument("--config", required=True, help="configuration to load")
     source.add_argument("--split", default="full", help="split to load (default: %(default)s)")
 
-    target = parser.add_argument_group("target")
-    target.add_argument("--project-id", required=True, help="first part of the target's name")
-    target.add_argument("--dataset-id", default=DEFAULT_DATASET, help="second part (default: %(default)s)")
-    target.add_argument("--table-id", default=DEFAULT_TABLE, help="third part (default: %(default)s)")
+    _add_target_ids(parser)
+    target = parser.add_argument_group("remote warehouse")
     target.add_argument("--connector", help="write through this warehouse connector instead of the session's catalog")
     target.add_argument(
         "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="an option of the connector"
@@ -51,6 +60,13 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     batches.add_argument("--batches-per-write", type=int, help="commit this many at a time (default: all at once)")
 
 
+def _add_follow_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, help="folder that complete files are moved into")
+    parser.add_argument("--files-per-piece", type=int, default=1000, help="files per commit (default: %(default)s)")
+    parser.add_argument("--max-pieces", type=int, help="stop after this many commits")
+    _add_target_ids(parser)
+
+
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="a name from `shelfload jobs`")
     parser.add_argument("--data", required=True, help="folder of the tables that the job reads")
@@ -76,6 +92,23 @@ def load(spark: SparkSession, options: argparse.Namespace) -> RunReport:
         )
 
 
+def follow(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
+    """The `follow` command. It also offers saved pieces again, and returns the folder's totals over all calls."""
+    folder = full_path(spark, options.folder)
+    workspace = Workspace.for_dataset(spark, options.project_id, options.dataset_id)
+    table = workspace.table(options.table_id, TRACED_PRODUCTS)
+    stream = IncrementalLoad(workspace, table, f"streams/{catalog_name(options.table_id)}/{catalog_name(folder)}")
+    stream.run_files(folder, options.files_per_piece, options.max_pieces)
+    stream.replay_saved()
+    totals = stream.pieces().selectExpr(
+        "count(*) AS pieces",
+        f"count_if(status = '{WRITE_FAILED}') AS failed_pieces",
+        "coalesce(sum(records_written), 0) AS records_written",
+        "coalesce(sum(records_rejected), 0) AS records_rejected",
+    )
+    return totals.first().asDict()
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """The `run` command."""
     result = jobs()[options.job](spark, options.data)
@@ -98,7 +131,7 @@ def _summary(documented: object) -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. `load` prints its report as JSON, and exits with status 1 if any batch failed."""
+    """Run a command. `load` and `follow` print a report as JSON, and exit with status 1 if a part of them failed."""
     options = parse_options(argv)
     if options.command == "jobs":
         print(describe_jobs())
@@ -106,10 +139,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig()
     logging.getLogger("shelfload").setLevel(logging.INFO)
+    failures = 0
     with build_session() as spark:
-        if options.command == "run":
+        if options.command == "load":
+            report = load(spark, options)
+            print(json.dumps({**asdict(report), "success_pct": report.success_pct}))
+            failures = report.failed_batches
+        elif options.command == "follow":
+            totals = follow(spark, options)
+            print(json.dumps(totals))
+            failures = totals["failed_pieces"]
+        else:
             run_job(spark, options)
-            return 0
-        report = load(spark, options)
-    print(json.dumps({**asdict(report), "success_pct": report.success_pct}))
-    return 1 if report.failed_batches else 0
+    return 1 if failures else 0

@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from its root, so that two spellings of one place come out the same."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names directly inside a folder that start with `prefix`; none if it does not exist."""
     files, location = _locate(spark, folder)

@@ -15,11 +15,15 @@ from shelfload.operators.normalize import check_lines
 from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
 from shelfload.sinks.once import AppendOnce
 from shelfload.sinks.target import OVERWRITE, DeclaredTarget, ReadableTarget, try_write
+from shelfload.sources.json_lines import number_lines, stream_line_files
 from shelfload.spec import PRODUCTS, TableSpec
-from shelfload.streaming.runner import drain
+from shelfload.storage import Scratch
+from shelfload.streaming.runner import PieceHandler, drain
 from shelfload.workspace import Workspace
 
 STARTED = "started"
+# The `seq` of a line from a text file is its piece's number times this, plus its place in the piece.
+SEQS_PER_PIECE = 10**12
 
 _JOURNAL = (
     "piece_id bigint, entry_no bigint, status string, loaded_at timestamp, records_read bigint,"
@@ -44,30 +48,32 @@ class IncrementalLoad:
         clock: Callable[[], datetime] = utc_now,
         spec: TableSpec = PRODUCTS,
     ) -> None:
+        if "seq" not in target.spec.names:
+            raise ValueError("the target needs a seq column, by which a replay recognizes the rows that landed")
         self.target = target
         self.quarantine = workspace.quarantine(f"{name}/quarantine")
         self.saved_pieces = workspace.folder(f"{name}/saved_pieces", _SAVED_LINES)
         self._journal = workspace.folder(f"{name}/journal", _JOURNAL)
         self._checkpoint = workspace.path(f"{name}/checkpoint")
+        self._spark = workspace.spark
         self._clock = clock
         self._spec = spec
 
     def run(self, lines: DataFrame, max_pieces: int | None = None) -> int:
         """Load what the stream has available, or that many pieces of it. Returns the number of pieces."""
-        last = self._latest_entries().orderBy(F.desc("piece_id")).first() if self._journal.exists() else None
+        return drain(lines.select("seq", "raw"), self._handler(), self._checkpoint, max_pieces)
 
-        def handle(piece: DataFrame, piece_id: int) -> None:
-            if last is None or piece_id > last.piece_id:
-                loaded_at = self._clock()
-                self._note(piece_id, 0, loaded_at, status=STARTED)
-                self._take(piece, piece_id, self.target, loaded_at)
-            elif piece_id < last.piece_id:
-                raise RuntimeError(f"the checkpoint {self._checkpoint} is older than the load's journal")
-            elif last.status == STARTED:
-                loaded_at = from_micros(last.loaded_us)
-                self._take(piece, piece_id, AppendOnce(self.target, loaded_at), loaded_at)
+    def run_files(self, folder: str, files_per_piece: int = 1000, max_pieces: int | None = None) -> int:
+        """`run` for the JSON Lines files in a folder that have not been loaded yet."""
+        handle = self._handler()
 
-        return drain(lines.select("seq", "raw"), handle, self._checkpoint, max_pieces)
+        def number_and_handle(piece: DataFrame, piece_id: int) -> None:
+            seq = (F.col("line_no") + piece_id * SEQS_PER_PIECE).alias("seq")
+            with Scratch(piece.sparkSession) as scratch:
+                handle(number_lines(piece, scratch).select(seq, "raw"), piece_id)
+
+        files = stream_line_files(self._spark, folder, files_per_piece)
+        return drain(files, number_and_handle, self._checkpoint, max_pieces)
 
     def replay_saved(self) -> int:
         """Offer each saved piece to the target again, and return how many it now took. Safe to repeat."""
@@ -84,9 +90,30 @@ class IncrementalLoad:
         """Every entry: a piece's start, then the status, counts and error of each try."""
         return self._journal.read()
 
+    def pieces(self) -> DataFrame:
+        """Each piece's latest entry in the journal."""
+        latest = self.journal().groupBy("piece_id").agg(F.max_by(F.struct("*"), "entry_no").alias("entry"))
+        return latest.select("entry.*")
+
     def _latest_entries(self) -> DataFrame:
-        latest = F.expr("max(struct(entry_no, status, unix_micros(loaded_at) AS loaded_us)) AS entry")
-        return self.journal().groupBy("piece_id").agg(latest).select("piece_id", "entry.*")
+        return self.pieces().selectExpr("piece_id", "entry_no", "status", "unix_micros(loaded_at) AS loaded_us")
+
+    def _handler(self) -> PieceHandler:
+        """What to do with a piece, given how far the journal had got when the stream started."""
+        last = self._latest_entries().orderBy(F.desc("piece_id")).first() if self._journal.exists() else None
+
+        def handle(piece: DataFrame, piece_id: int) -> None:
+            if last is None or piece_id > last.piece_id:
+                loaded_at = self._clock()
+                self._note(piece_id, 0, loaded_at, status=STARTED)
+                self._take(piece, piece_id, self.target, loaded_at)
+            elif piece_id < last.piece_id:
+                raise RuntimeError(f"the checkpoint {self._checkpoint} is older than the load's journal")
+            elif last.status == STARTED:
+                loaded_at = from_micros(last.loaded_us)
+                self._take(piece, piece_id, AppendOnce(self.target, loaded_at), loaded_at)
+
+        return handle
 
     def _take(self, piece: DataFrame, piece_id: int, target: DeclaredTarget, loaded_at: datetime) -> None:
         """Deliver a piece of the stream, or else save it, before the journal lets the stream move past it."""

@@ -20,9 +20,6 @@ def spark(tmp_path_factory):
             # The tests' jobs are too short to gain from the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
-            # Without checksum files and long plan texts, the many small writes take less time.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.sql.ui.explainMode": "simple",
             # Far from UTC, so that a job that leans on the session's time zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.checkpoint.dir": str(folder / "shared"),

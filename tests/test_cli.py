@@ -33,6 +33,16 @@ def test_a_source_is_loaded_into_the_catalog_or_through_a_connector(spark, works
     assert jobs()["batch_log_audit"](spark, logs).isEmpty()
 
 
+def test_following_a_folder_loads_each_file_once_however_the_folder_is_spelled(spark, workspace, tmp_path):
+    def follow(folder):
+        return cli.follow(spark, cli.parse_options(["follow", "--folder", folder, "--project-id", workspace.database]))
+
+    (tmp_path / "b.jsonl").write_text(f"{{}}\n{BROKEN}\n")
+    assert follow(str(tmp_path)) == {"pieces": 1, "failed_pieces": 0, "records_written": 1, "records_rejected": 1}
+    (tmp_path / "a.jsonl").write_text("{}\n{}")
+    assert follow(f"file:{tmp_path}/") == {"pieces": 2, "failed_pieces": 0, "records_written": 3, "records_rejected": 1}
+
+
 def test_every_job_is_listed_with_its_summary(capsys):
     assert cli.main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))

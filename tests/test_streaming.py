@@ -1,5 +1,6 @@
 """Streams: stops, crashes, outages, and rows that come late or twice."""
 
+import json
 from datetime import timedelta
 from itertools import count
 
@@ -12,7 +13,7 @@ from shelfload.spec import TRACED_PRODUCTS
 from shelfload.streaming.deduplicate import thin_copies
 from shelfload.streaming.feed import forward_new_deliveries, hourly_health, newest_products
 from shelfload.streaming.live_table import LiveTable
-from shelfload.streaming.load import IncrementalLoad
+from shelfload.streaming.load import SEQS_PER_PIECE, IncrementalLoad
 from shelfload.streaming.runner import drain
 from shelfload.streaming.runs import ActivitySpells, run_statuses
 from tests.compare import rows
@@ -85,6 +86,26 @@ def test_a_piece_that_is_replayed_after_a_crash_adds_no_rows(workspace, three_pi
     assert rows(table.read().groupBy("ingestion_timestamp").count()) == [(NOON, 4), (day(1), 2)]
 
 
+def test_text_files_get_the_same_numbers_when_a_replay_cuts_them_differently(workspace, tmp_path, configure):
+    for name, start in [("b", 40), ("a", 0)]:
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(map(json.dumps, titled(40, start))))
+    table = workspace.table("products", TRACED_PRODUCTS)
+    crashing = FailingTarget(table, failing_writes=[1], after_storing=True, error=Crash)
+    with pytest.raises(StreamingQueryException):
+        IncrementalLoad(workspace, crashing).run_files(str(tmp_path))
+
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "0.jsonl").write_text('{"title": "late"}')
+    assert IncrementalLoad(workspace, table).run_files(str(tmp_path)) == 2
+    expected = [*((n, f"Product {n}") for n in range(80)), (SEQS_PER_PIECE, "late")]
+    assert sorted(rows(table.read(), "seq", "title")) == expected
+
+
+def test_a_target_without_seq_is_refused(workspace):
+    with pytest.raises(ValueError, match="seq column"):
+        IncrementalLoad(workspace, workspace.table("products"))
+
+
 @pytest.mark.parametrize("after_storing", [False, True])
 def test_a_refused_piece_is_saved_and_delivered_later(workspace, three_pieces, after_storing):
     table = workspace.table("products", TRACED_PRODUCTS)
