@@ -14,11 +14,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "shelfload-tests",
         {
-            # Four cores, and a second try for a task that fails.
-            "spark.master": "local[4,2]",
+            # All cores, and a second try for a task that fails.
+            "spark.master": "local[*,2]",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
-            # The tests' jobs are too short to gain from the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that a job that leans on the session's time zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
