@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from shelfload.functions.sql import quote_name, quote_text
 from shelfload.sinks.folder import literal_rows
@@ -17,8 +18,9 @@ from shelfload.sinks.target import APPEND, check_mode
 from shelfload.spec import Field, TableSpec
 from shelfload.storage import Scratch, path_exists
 
-# Spark's DDL refuses CLUSTER BY next to PARTITIONED BY, so the keys live in a table property.
-_CLUSTER_PROPERTY = "shelfload.cluster_by"
+# Spark's DDL refuses CLUSTER BY next to PARTITIONED BY, so the keys live in a table property. It holds their
+# places among the columns outside the partition key, since Spark masks a property with 'url' or the like in it.
+_CLUSTER_PROPERTY = "shelfload.cluster_columns"
 _LABEL_PREFIX = "label."
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COLUMN_FACTS = (
@@ -31,13 +33,10 @@ Partition = tuple[str | None, ...]
 
 def create_statement(name: str, spec: TableSpec, location: str | None = None) -> str:
     """The DDL that declares `spec` under a qualified name."""
-    columns = [
-        f"{quote_name(column.name)} {column.data_type}" + (f" DEFAULT {column.default}" if column.default else "")
-        for column in spec.fields
-    ]
     properties = {_LABEL_PREFIX + key: value for key, value in spec.labels.items()}
-    properties[_CLUSTER_PROPERTY] = json.dumps(spec.cluster_by)
-    clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)})", "USING parquet"]
+    data_columns = [column for column in spec.names if column not in spec.partition_by]
+    properties[_CLUSTER_PROPERTY] = json.dumps([data_columns.index(key) for key in spec.cluster_by])
+    clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_definition, spec.fields))})", "USING parquet"]
     if spec.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, spec.partition_by))})")
     if location:
@@ -46,6 +45,17 @@ def create_statement(name: str, spec: TableSpec, location: str | None = None) ->
     return "\n".join(clauses)
 
 
+def _definition(column: Field) -> str:
+    default = f" DEFAULT {column.default}" if column.default else ""
+    comment = f" COMMENT {quote_text(column.comment)}" if column.comment else ""
+    return f"{quote_name(column.name)} {column.data_type}{default}{comment}"
+
+
+def _stored_field(column: StructField) -> Field:
+    notes = column.metadata
+    return Field(column.name, column.dataType.simpleString(), notes.get("CURRENT_DEFAULT"), notes.get("comment"))
+
+
 def _pairs(values: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
 
@@ -77,13 +87,11 @@ class Table:
         """An existing table, with the definition that the catalog holds for it."""
         stored = _describe(spark, name)
         properties = stored.get("table_properties", {})
+        fields = tuple(map(_stored_field, spark.table(name).schema))
         spec = TableSpec(
-            fields=tuple(
-                Field(column.name, column.dataType.simpleString(), column.metadata.get("CURRENT_DEFAULT"))
-                for column in spark.table(name).schema
-            ),
+            fields=fields,
             partition_by=tuple(stored.get("partition_columns", ())),
-            cluster_by=tuple(json.loads(properties.get(_CLUSTER_PROPERTY, "[]"))),
+            cluster_by=tuple(fields[place].name for place in json.loads(properties.get(_CLUSTER_PROPERTY, "[]"))),
             description=stored.get("comment", ""),
             labels={
                 key.removeprefix(_LABEL_PREFIX): value
@@ -109,13 +117,10 @@ class Table:
         ]
         return literal_rows(self.spark, _COLUMN_FACTS, columns)
 
-    def add_columns(self, fields: Sequence[Field], labels: Mapping[str, str] | None = None) -> Table:
-        """The table with more columns, which are null in its earlier rows, and more labels."""
+    def add_columns(self, fields: Sequence[Field]) -> Table:
+        """The table with more columns, which are null in its earlier rows."""
         if fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({TableSpec(tuple(fields)).schema})")
-        if labels:
-            properties = {_LABEL_PREFIX + key: value for key, value in labels.items()}
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_pairs(properties)})")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(map(_definition, fields))})")
         return self.open(self.spark, self.name)
 
     def read(self) -> DataFrame:

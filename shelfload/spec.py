@@ -25,6 +25,7 @@ class Field:
     name: str
     data_type: str = TEXT
     default: str | None = None
+    comment: str | None = None
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ class TableSpec:
         unknown = [key for key in (*self.partition_by, *self.cluster_by) if key not in self.names]
         if unknown:
             raise ValueError(f"layout keys are not columns of the table: {unknown}")
+        if set(self.partition_by) & set(self.cluster_by):
+            raise ValueError("a partition key cannot also be a cluster key")
 
     @property
     def names(self) -> list[str]:

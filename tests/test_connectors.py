@@ -77,7 +77,7 @@ def test_a_warehouse_connector_is_told_what_to_do(spark, tmp_path):
 
 def test_lines_keep_their_order_across_files_and_blocks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    lines = ["", "[1, 2]", BROKEN, "", *(f'{{"n": {n % 50}}}' for n in range(300))]
+    lines = ["", "[1, 2]", BROKEN, "", "{\r}\r", *(f'{{"n": {n % 50}}}' for n in range(300))]
     folder = tmp_path / "config_name=007" / "split_name=full"
     folder.mkdir(parents=True)
     (folder / "c.jsonl").write_text("\n".join(lines[20:]))

@@ -41,6 +41,11 @@ def test_creating_again_keeps_the_rows_and_the_first_definition(spark, workspace
     assert rows(again.read(), "title") == [("Saw",)]
 
 
+def test_cluster_keys_survive_any_name_any_column_order_and_added_columns(workspace):
+    spec = TableSpec((Field("day"), Field("store"), Field("url")), partition_by=("day",), cluster_by=("url", "store"))
+    assert workspace.table("pages", spec).add_columns([Field("title")]).spec.cluster_by == ("url", "store")
+
+
 def test_omitted_stamps_are_filled_and_the_rows_still_clustered(spark, workspace):
     table = workspace.table("products")
     before = datetime.now(timezone.utc)

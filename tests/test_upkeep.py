@@ -125,6 +125,13 @@ def test_a_table_widens_from_load_to_load_and_keeps_keys_beyond_its_limit(spark,
     ]
 
 
+def test_keys_that_look_confidential_or_like_sql_keep_their_names(spark, workspace):
+    keys = ["", "image_url", "it's\n${x}", "token"]
+    wide = load_widening(feed(spark, [dict.fromkeys(keys, "x")]), workspace)
+    assert rows(wide.table.read(), *(wide.columns[key] for key in keys)) == [("x",) * 4]
+    assert sorted(rows(wide.profile(), "field")) == [(key,) for key in keys]
+
+
 def test_lines_go_to_their_target_the_quarantine_or_the_held_folder(spark, workspace):
     routes = spark.sql("VALUES ('a', 'shed'), ('b', 'shed'), ('c', 'attic') AS t(config_name, target_table)")
     lines = feed(spark, [{"title": "1"}, {"title": "2"}, BROKEN, BROKEN], config_name=["a", "b", "b", "unlisted"])
