@@ -13,7 +13,9 @@ from shelfload.functions.documents import is_string, members
 from shelfload.functions.sql import quote_text
 from shelfload.operators.latest import latest_stored
 from shelfload.operators.normalize import DOCUMENT, json_objects, with_document
+from shelfload.operators.typed import union_by_name
 from shelfload.spec import PRODUCT_CODE
+from shelfload.storage import Scratch
 
 # The names under which sellers give each attribute, preferred ones first. They are patterns for a key that
 # has been lower-cased, with its punctuation turned into spaces and any unit in brackets taken off.
@@ -30,7 +32,7 @@ ATTRIBUTE_NAMES = {
 }
 
 _PRODUCT = [PRODUCT_CODE, "main_cat", "details_state"]
-_NESTING_LEVELS = 2
+_LEVELS_PER_PASS = 4
 
 
 def attribute_usage(catalog: DataFrame) -> DataFrame:
@@ -49,17 +51,16 @@ def attribute_usage(catalog: DataFrame) -> DataFrame:
 def typed_attributes(catalog: DataFrame, names: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per product, with its details as typed columns in grams and centimetres.
 
-    Attributes are found under any of their names, also inside nested objects; `names` overrides
-    entries of `ATTRIBUTE_NAMES`. Nothing is thrown away: an attribute that has no column, does not convert or
-    loses to a synonym stays in `other_attributes` under its path. `details_state` is 'parsed', 'absent'
-    or 'unreadable'.
+    Attributes are found under any of their names and at any depth; `names` overrides entries of
+    `ATTRIBUTE_NAMES`. The shallowest wins, since a deeper one usually describes a part, such as a battery.
+    Nothing is thrown away: an attribute that has no column, does not convert or loses to another stays in
+    `other_attributes` under its path. `details_state` is 'parsed', 'absent' or 'unreadable'.
     """
     products = with_document(latest_stored(catalog, "main_cat", "details"), "details")
     state = F.when(F.isnull("details"), "absent").when(F.isnull(DOCUMENT), "unreadable").otherwise("parsed")
     entries = _entries(products.withColumn("details_state", state))
     matched = entries.withColumn("match", _match({**ATTRIBUTE_NAMES, **(names or {})}))
 
-    # A product's entries are still in the task that chose its row, so grouping them needs no further shuffle.
     conversions = _conversions()
     found = matched.groupBy(*_PRODUCT).agg(
         *(_best_entry(attribute, value).alias(attribute) for attribute, value in conversions.items()),
@@ -78,20 +79,27 @@ def typed_attributes(catalog: DataFrame, names: Mapping[str, Sequence[str]] | No
 
 
 def _entries(products: DataFrame) -> DataFrame:
-    """One row per leaf of a product's document, or one of nulls: its JSON Pointer, plain name, unit and text."""
-    leaves = products.selectExpr(*_PRODUCT, f"explode_outer({members(DOCUMENT)}) AS (key, value)")
-    leaves = leaves.withColumn("path", _pointer_step("key"))
-    for _ in range(_NESTING_LEVELS):
-        children = F.explode_outer(F.try_variant_get("value", "$", "map<string,variant>"))
-        leaves = leaves.select("*", children.alias("child_key", "child_value")).select(
-            *_PRODUCT,
-            F.coalesce("child_key", "key").alias("key"),
-            F.coalesce("child_value", "value").alias("value"),
-            F.concat_ws("", "path", _pointer_step("child_key")).alias("path"),
-        )
-    return leaves.select(
+    """One row per leaf of a product's document, or one of nulls: its JSON Pointer, depth, plain name, unit and text."""
+    nodes = products.selectExpr(*_PRODUCT, f"explode_outer({members(DOCUMENT)}) AS (key, value)")
+    nodes = nodes.withColumn("path", _pointer_step("key"))
+    children = F.try_variant_get("value", "$", "map<string,variant>")
+    scratch, leaves, unopened = Scratch(products.sparkSession), [], True
+    while unopened:
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = nodes.select("*", F.explode_outer(children).alias("child_key", "child_value")).select(
+                *_PRODUCT,
+                F.coalesce("child_key", "key").alias("key"),
+                F.coalesce("child_value", "value").alias("value"),
+                F.concat_ws("", "path", _pointer_step("child_key")).alias("path"),
+            )
+        marked = nodes.withColumn("is_leaf", F.coalesce(F.size(children) <= 0, F.lit(True)))
+        stored, unopened = scratch.store_measuring(marked, F.count_if(~F.col("is_leaf")))
+        leaves.append(stored.where("is_leaf"))
+        nodes = stored.where("NOT is_leaf")
+    return union_by_name(leaves).select(
         *_PRODUCT,
         "path",
+        F.regexp_count("path", F.lit("/")).alias("depth"),
         F.trim(F.regexp_replace(F.lower("key"), r"(\([^)]*\)|[^\p{L}\p{N}])++", " ")).alias("name"),
         F.regexp_extract(F.lower("key"), r"\(\s*([a-z]+)", 1).alias("unit"),
         F.col("value").cast("string").alias("text"),
@@ -130,6 +138,6 @@ def _conversions() -> dict[str, Column]:
 
 
 def _best_entry(attribute: str, value: Column) -> Column:
-    """An aggregate: among the attribute's entries that convert, the one under the most preferred name."""
+    """An aggregate: among the attribute's entries that convert, the shallowest under the most preferred name."""
     usable = (F.col("match.attribute") == attribute) & value.isNotNull()
-    return F.min(F.when(usable, F.struct("match.rank", "path", value.alias("value"))))
+    return F.min(F.when(usable, F.struct("depth", "match.rank", "path", value.alias("value"))))

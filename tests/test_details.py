@@ -32,6 +32,12 @@ CASES = [
     ({"weight": 3, "size": "XL"}, {"other_attributes": '{"/size":"XL","/weight":"3"}'}),
     ({"a/b": 1, "a": {"b": 2}}, {"other_attributes": '{"/a/b":"2","/a~1b":"1"}'}),
     ({}, {}),
+    ({"a": {"b": {"c": {"d": {"e": {"weight": "2 kg"}}}}}}, {"weight_g": 2000}),
+    (json.loads('{"a":' * 14 + '{"brand":"Deep"}' + "}" * 14), {"brand": "Deep"}),
+    (
+        {"net weight": "2 kg", "brand": "Acme", "battery": {"weight": "20 g", "brand": "Cell"}},
+        {"weight_g": 2000, "brand": "Acme", "other_attributes": '{"/battery/brand":"Cell","/battery/weight":"20 g"}'},
+    ),
 ]
 
 
