@@ -20,6 +20,7 @@ from shelfload.storage import Scratch
 _LOG_LIMIT = 700
 # Products have a column called `features` of their own.
 _FEATURES = "_term_vector"
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -29,18 +30,20 @@ class PriceModel:
     regression: LinearRegressionModel
 
     @classmethod
-    def fit(cls, priced: DataFrame, features: int = 2**17, shrinkage: float = 3.0, steps: int = 15) -> PriceModel:
+    def fit(
+        cls, priced: DataFrame, features: int = 2**17, shrinkage: float = 3.0, tolerance: float = 1e-4
+    ) -> PriceModel:
         """Learn from products with a positive `known_price`.
 
-        `shrinkage` is the number of products at which a term's effect is half believed. Each of the
-        optimizer's `steps` is a pass over the products; on the sample catalogs, more do not lower the error.
+        `shrinkage` is the number of products at which a term's effect is half believed. The optimizer
+        passes over the products until its loss improves by less than the share `tolerance`.
         """
         examples = _with_features(priced, features).select(_FEATURES, F.ln("known_price").alias("label"))
         penalty = shrinkage / priced.count()
         learner = LinearRegression(
-            featuresCol=_FEATURES, regParam=penalty, standardization=False, solver="l-bfgs", maxIter=steps
+            featuresCol=_FEATURES, regParam=penalty, standardization=False, solver="l-bfgs", tol=tolerance
         )
-        return cls(learner.fit(examples))
+        return cls(learner.setMaxIter(_NO_STEP_LIMIT).fit(examples))
 
     @classmethod
     def load(cls, path: str) -> PriceModel:

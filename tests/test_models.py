@@ -57,6 +57,17 @@ def test_prices_beat_the_median_guess(spark, data_root, scale):
     assert_same_rows(price.held_out_error(estimates), [(len(held_out), error, median_error)])
 
 
+def test_the_price_fit_stops_on_its_tolerance(spark):
+    priced = spark.range(400).selectExpr(
+        "concat_ws(' ', 'a' || id % 7, 'b' || int(sqrt(id)), 'c' || id % 90) AS title",
+        "'Toys' AS main_cat",
+        "string(id % 3) AS store",
+        "double(1 + pmod(hash(id), 50)) AS known_price",
+    )
+    rough, fine = (price.PriceModel.fit(priced, 512, 0.01, tolerance).regression.summary for tolerance in (1e-1, 1e-9))
+    assert rough.totalIterations < fine.totalIterations > 15
+
+
 def test_one_known_price_is_enough_and_the_saved_model_serves_later_loads(spark, workspace):
     prices = {"A2": " $1,200.00", "A0": "5", "A3": "0", "A4": "see offer", "A5": None}
     stored = catalog(spark, [{"parent_asin": code, "price": text} for code, text in prices.items()])
