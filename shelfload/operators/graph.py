@@ -135,6 +135,7 @@ def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
     Direction is ignored, and of equally near labels the least wins. Labels first cross to their direct
     neighbours, and then spread among the unlabelled nodes until no node hears of a better one. Each
     iteration also adds shortcuts of twice the length along chains, so a chain takes logarithmically many.
+    A node speaks only when its own label has changed, or along a shortcut that is new.
     """
     with Scratch(links.sparkSession) as scratch:
         inward = both_ways(links).distinct().join(labelled.selectExpr("node AS target"), "target", "left_anti")
@@ -148,12 +149,14 @@ def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
             best, improved = scratch.store_measuring(best.select("node", "offer.*"), F.count_if("is_new"))
             if not improved:
                 return materialize(best.drop("is_new"))
+            offers = best.withColumn("is_new", F.lit(False)).union(_offers(best.where("is_new"), routes))
             if (longer := next(shortcuts, None)) is not None:
-                routes = routes.union(longer)
-            heard = routes.join(best.withColumnRenamed("node", "source"), "source")
-            offers = best.withColumn("is_new", F.lit(False)).union(
-                heard.selectExpr("target", "hops + length", "label", "true")
-            )
+                offers, routes = offers.union(_offers(best, longer)), routes.union(longer)
+
+
+def _offers(senders: DataFrame, routes: DataFrame) -> DataFrame:
+    heard = routes.join(senders.withColumnRenamed("node", "source"), "source")
+    return heard.selectExpr("target", "hops + length", "label", "true")
 
 
 def _chain_shortcuts(steps: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:

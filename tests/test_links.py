@@ -118,6 +118,15 @@ def test_a_label_crosses_a_long_chain_in_few_steps(spark, monkeypatch):
     assert len(steps) < 30
 
 
+def test_on_a_ladder_only_changed_nodes_use_the_existing_routes(spark, monkeypatch):
+    senders, offers = [], graph._offers
+    monkeypatch.setattr(graph, "_offers", lambda nodes, routes: senders.append(nodes.count()) or offers(nodes, routes))
+    ladder = spark.range(12).selectExpr("id AS source", "explode(array(id + 2, id | 1)) AS target")
+    nearest = graph.nearest_labels(ladder.where("source != target"), spark.sql("SELECT 0L AS node, 'Toys' AS label"))
+    assert_same_rows(nearest, [(n, n // 2 + n % 2, "Toys") for n in range(1, 14)])
+    assert max(senders) == 2
+
+
 def test_splitting_a_hubs_links_into_parts_leaves_the_scores_alone(spark):
     links = graph.both_ways(spark.range(1, 40).selectExpr("IF(id < 30, 0, id - 1) AS source", "id AS target"))
     nodes = spark.range(45).toDF("node")
