@@ -184,3 +184,14 @@ _SLOW_RULES = {
     "double": lambda value: _slow_number(float, value),
     "bigint": lambda value: _slow_number(int, value),
 }
+
+
+def test_lines_beyond_the_parser_s_limits_reach_the_quarantine_whole(spark):
+    too_much = [
+        """'{"a":' || repeat('[', 1001) || repeat(']', 1001) || '}'""",
+        """'{"a":' || repeat('1', 1001) || '}'""",
+        """'{"a":"' || repeat('x', 20000001) || '"}'""",
+        """'{"' || repeat('k', 60000) || '":1}'""",
+    ]
+    lines = spark.range(4).selectExpr(f"elt(int(id) + 1, {', '.join(too_much)}) AS raw")
+    assert rows(rejected_lines(lines).selectExpr("md5(raw)", "reason")) == rows(lines.selectExpr("md5(raw)", "'not_an_object'"))
