@@ -2,23 +2,28 @@
 
 from shelfload.operators.normalize import check_lines, clean_lines, rejected_lines, stamp
 from shelfload.operators.typed import check_records, clean_records
-from shelfload.plans.batched import RunRecords, load_in_batches
+from shelfload.plans.batched import BatchedLoad, load_in_batches
 from shelfload.plans.load import LoadCounts, ReconciliationError, load_lines, load_records
 from shelfload.plans.policy import BatchPolicy
-from shelfload.plans.run import RunReport, run_ingest
+from shelfload.plans.records import RunRecords
+from shelfload.plans.retry import replay_dead_letters
+from shelfload.plans.rollback import roll_back
+from shelfload.plans.run import RunReport, records_of, run_ingest
 from shelfload.session import build_session
 from shelfload.sinks.connector import Connector, WarehouseTable
 from shelfload.sinks.table import Table
 from shelfload.sinks.target import WriteOutcome, try_write
-from shelfload.sources.json_lines import scan_sources, scan_split
+from shelfload.sources.json_lines import LineFiles, scan_sources, scan_split
 from shelfload.spec import PRODUCTS, Field, TableSpec
 from shelfload.workspace import Workspace
 
 __all__ = [
     "PRODUCTS",
     "BatchPolicy",
+    "BatchedLoad",
     "Connector",
     "Field",
+    "LineFiles",
     "LoadCounts",
     "ReconciliationError",
     "RunRecords",
@@ -36,7 +41,10 @@ __all__ = [
     "load_in_batches",
     "load_lines",
     "load_records",
+    "records_of",
     "rejected_lines",
+    "replay_dead_letters",
+    "roll_back",
     "run_ingest",
     "scan_sources",
     "scan_split",

@@ -12,22 +12,27 @@ from itertools import groupby
 
 from pyspark.sql import SparkSession
 
+from shelfload.functions.sql import catalog_name
 from shelfload.operators.batching import DEFAULT_BATCH_SIZE, WRITE_FAILED
-from shelfload.plans.run import DEFAULT_DATASET, DEFAULT_TABLE, RunReport, qualified_name, run_ingest
+from shelfload.plans.load import LoadCounts
+from shelfload.plans.retry import replay_dead_letters
+from shelfload.plans.run import DEFAULT_DATASET, DEFAULT_TABLE, RunReport, qualified_name, records_of, run_ingest
 from shelfload.queries import jobs
 from shelfload.session import build_session
 from shelfload.sinks.connector import WarehouseTable
-from shelfload.sources.json_lines import scan_sources
-from shelfload.spec import TRACED_PRODUCTS
-from shelfload.storage import Scratch, full_path
+from shelfload.sources.json_lines import LineFiles
+from shelfload.sources.loaded_files import LoadedFiles
+from shelfload.spec import PRODUCTS, TRACED_PRODUCTS
+from shelfload.storage import full_path
 from shelfload.streaming.load import IncrementalLoad
-from shelfload.workspace import Workspace, catalog_name
+from shelfload.workspace import Workspace
 
 
 def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="shelfload", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    _add_load_options(commands.add_parser("load", help="load one source of a JSON Lines dataset"))
+    _add_load_options(commands.add_parser("load", help="load one source of JSON lines or typed records"))
+    _add_replay_options(commands.add_parser("replay", help="load the saved lines of a load's failed batches"))
     _add_follow_options(commands.add_parser("follow", help="load the JSON Lines files that are new in a folder"))
     _add_job_options(commands.add_parser("run", help="run a ready-made job over a folder of the standard tables"))
     commands.add_parser("jobs", help="list the ready-made jobs")
@@ -43,11 +48,15 @@ def _add_target_ids(parser: argparse.ArgumentParser) -> None:
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_argument_group("source")
-    source.add_argument("--source", required=True, help="root folder of the dataset")
-    source.add_argument("--config", required=True, help="configuration to load")
-    source.add_argument("--split", default="full", help="split to load (default: %(default)s)")
+    source.add_argument("--source", required=True, help="root of a dataset, a plain folder, or a typed table")
+    source.add_argument("--config", help="configuration of the dataset to load")
+    source.add_argument("--split", default="full", help="its split (default: %(default)s)")
+    source.add_argument("--id-column", help="read typed records, in the order of this unique integer column")
+    source.add_argument("--format", default="parquet", help="format of the typed records (default: %(default)s)")
 
     _add_target_ids(parser)
+    _add_widening(parser)
+    parser.add_argument("--load-name", help="continue the load of this name, or start it (default: a new load)")
     target = parser.add_argument_group("remote warehouse")
     target.add_argument("--connector", help="write through this warehouse connector instead of the session's catalog")
     target.add_argument(
@@ -57,7 +66,17 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     batches = parser.add_argument_group("batches")
     batches.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="lines each (default: %(default)s)")
     batches.add_argument("--max-batches", type=int, help="stop after this many have succeeded")
-    batches.add_argument("--batches-per-write", type=int, help="commit this many at a time (default: all at once)")
+    batches.add_argument("--batches-per-write", type=int, help="commit this many at a time (default: growing commits)")
+
+
+def _add_widening(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--keep-undeclared", action="store_true", help="add a column for each undeclared field")
+
+
+def _add_replay_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--load-name", required=True, help="the name that the load printed or was given")
+    _add_target_ids(parser)
+    _add_widening(parser)
 
 
 def _add_follow_options(parser: argparse.ArgumentParser) -> None:
@@ -74,31 +93,47 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> RunReport:
-    """The `load` command. A line's number in its source is its `seq` in the run's records."""
+    """The `load` command. A line's number in its source, or a record's id, is its `seq` in the run's records."""
     ids = (options.project_id, options.dataset_id, options.table_id)
     target = None
     if options.connector:
-        target = WarehouseTable(spark, options.connector, qualified_name(*ids), options=dict(options.option))
-    with Scratch(spark) as scratch:
-        source = scan_sources(spark, options.source, options.split, options.config, scratch=scratch)
-        return run_ingest(
-            source.selectExpr("line_no AS seq", "raw"),
-            *ids,
-            options.batch_size,
-            options.max_batches,
-            batches_per_write=options.batches_per_write,
-            config=options.config,
-            target=target,
-        )
+        spec = TRACED_PRODUCTS if options.load_name else PRODUCTS
+        target = WarehouseTable(spark, options.connector, qualified_name(*ids), spec, dict(options.option))
+    if options.id_column:
+        source = spark.read.load(options.source, options.format)
+    else:
+        source = LineFiles(spark, options.source, options.split if options.config else None, options.config)
+    return run_ingest(
+        source,
+        *ids,
+        options.batch_size,
+        options.max_batches,
+        id_column=options.id_column,
+        keep_undeclared=options.keep_undeclared,
+        batches_per_write=options.batches_per_write,
+        load_name=options.load_name,
+        config=options.config,
+        target=target,
+    )
+
+
+def replay(spark: SparkSession, options: argparse.Namespace) -> LoadCounts:
+    """The `replay` command."""
+    workspace = Workspace.for_dataset(spark, options.project_id, options.dataset_id)
+    records = records_of(workspace, options.load_name)
+    if not records.commits.exists():
+        raise FileNotFoundError(f"{workspace.root} has no load named {options.load_name!r}")
+    return replay_dead_letters(records, workspace.traced_table(options.table_id), keep_undeclared=options.keep_undeclared)
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
     """The `follow` command. It also offers saved pieces again, and returns the folder's totals over all calls."""
-    folder = full_path(spark, options.folder)
+    files = LineFiles(spark, full_path(spark, options.folder))
     workspace = Workspace.for_dataset(spark, options.project_id, options.dataset_id)
-    table = workspace.table(options.table_id, TRACED_PRODUCTS)
-    stream = IncrementalLoad(workspace, table, f"streams/{catalog_name(options.table_id)}/{catalog_name(folder)}")
-    stream.run_files(folder, options.files_per_piece, options.max_pieces)
+    table = workspace.traced_table(options.table_id, per=files.source_keys)
+    name = f"streams/{catalog_name(options.table_id)}/{catalog_name(files.root)}"
+    stream = IncrementalLoad(workspace, table, name, per=files.source_keys)
+    stream.run_files(files, LoadedFiles(workspace, options.table_id), options.files_per_piece, options.max_pieces)
     stream.replay_saved()
     totals = stream.pieces().selectExpr(
         "count(*) AS pieces",
@@ -145,6 +180,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             report = load(spark, options)
             print(json.dumps({**asdict(report), "success_pct": report.success_pct}))
             failures = report.failed_batches
+        elif options.command == "replay":
+            print(json.dumps(asdict(replay(spark, options))))
         elif options.command == "follow":
             totals = follow(spark, options)
             print(json.dumps(totals))

@@ -1,4 +1,15 @@
-"""Quoting for the SQL that is generated from table declarations."""
+"""Names and quoting for the SQL that is generated from table declarations."""
+
+import hashlib
+import re
+
+
+def catalog_name(text: str) -> str:
+    """A name that any catalog accepts. Texts that need changing get a digest, so they stay distinct."""
+    if re.fullmatch(r"[a-z0-9][a-z0-9_]{0,99}", text):
+        return text
+    readable = re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_")[:80]
+    return f"{readable}_{hashlib.sha256(text.encode()).hexdigest()[:12]}".lstrip("_")
 
 
 def quote_name(name: str) -> str:

@@ -7,8 +7,9 @@ split. Without any, the whole input is one run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfload.operators.lookup import look_up
@@ -21,7 +22,7 @@ EMPTY = "empty"
 WRITE_FAILED = "write_failed"
 ERROR = "error"
 
-_BATCHES_PER_SPAN = 16
+_BATCHES_PER_SPAN = 64
 
 
 def check_batch_settings(batch_size: int, max_batches: int | None = None) -> None:
@@ -37,31 +38,62 @@ def assign_batches(lines: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, per:
     return number_rows(lines, per, "seq", "line_no").withColumn("batch_id", F.expr(f"line_no div {batch_size}"))
 
 
-def batch_ranges(
-    members: DataFrame, batch_size: int, per: Sequence[str] = (), measures: Sequence[Column] = ()
-) -> DataFrame:
-    """Which lines each batch has, as ranges from `first_seq` to `last_seq` with their `line_count`.
+@dataclass(frozen=True)
+class BatchRanges:
+    """Which lines each batch has, as `rows` that range from `first_seq` to `last_seq`.
 
     That takes about one row per batch instead of one per line, so it is mostly small enough for wide rows
-    to be matched with it without being shuffled. Ranges are cut at the ends of fixed spans of `seq`, which
+    to be matched with it without being shuffled. Ranges are cut at the ends of spans of `seq`, which
     makes that an equi-join in which a line meets only the few batches of its span.
     """
-    return members.groupBy(*per, _span(batch_size).alias("_span"), "batch_id").agg(
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("line_count"), *measures
-    )
 
+    rows: DataFrame
+    per: Sequence[str]
+    span_bits: int
+
+    def join(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """Join each line to the range that holds it."""
+        spanned = lines.withColumn("_span", _span(self.span_bits))
+        joined = look_up(spanned, self.rows, [*self.per, "_span"], how, also="seq BETWEEN first_seq AND last_seq")
+        return joined.drop("_span", "first_seq", "last_seq")
 
-def join_ranges(
-    lines: DataFrame, ranges: DataFrame, batch_size: int, per: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    """Join each line to the one of `batch_ranges` that holds it."""
-    spanned = lines.withColumn("_span", _span(batch_size))
-    joined = look_up(spanned, ranges, [*per, "_span"], how, also="seq BETWEEN first_seq AND last_seq")
-    return joined.drop("_span", "first_seq", "last_seq", "line_count")
 
+def batch_ranges(
+    members: DataFrame, batch_size: int, per: Sequence[str] = (), measures: Sequence[Column] = ()
+) -> BatchRanges:
+    """The ranges of lines that have a `batch_id`, each with the aggregates in `measures`."""
+    bits = _widest_span(members, batch_size * _BATCHES_PER_SPAN, per)
+    ranges = members.groupBy(*per, _span(bits).alias("_span"), "batch_id")
+    return BatchRanges(ranges.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), *measures), per, bits)
 
-def _span(batch_size: int) -> Column:
-    return F.expr(f"seq div {batch_size * _BATCHES_PER_SPAN}")
+
+def _widest_span(lines: DataFrame, most_lines: int, per: Sequence[str]) -> int:
+    """The most low bits of `seq` that a span can cover while no span holds more than `most_lines`."""
+    narrowest = min(most_lines.bit_length() - 1, 63)
+    counts = lines.groupBy(*per, _span(narrowest).alias("_span")).count()
+    widths = counts.selectExpr("*", f"explode(sequence({narrowest}, 63, 4)) AS bits")
+    spans = widths.groupBy(*per, "bits", F.expr(f"shiftright(_span, bits - {narrowest})")).sum("count")
+    crowded = spans.where(F.col("sum(count)") > most_lines).agg(F.min("bits")).first()[0]
+    return 63 if crowded is None else max(crowded - 4, narrowest)
+
+
+def _span(bits: int) -> Column:
+    return F.shiftright(F.col("seq").cast("bigint"), bits)
+
+
+def opening_stops(lines: DataFrame, least_lines: int, per: Sequence[str] = ()) -> DataFrame:
+    """Per run, a `stop_seq` up to which it has at least `least_lines`, or all of them.
+
+    It is read off a histogram of `seq`, so no line is numbered or shuffled. The bins widen with the distance
+    from the start, and the window sees a few hundred of them at most.
+    """
+    first = lines.agg(F.min("seq")).first()[0] or 0
+    distance = F.coalesce(F.try_subtract("seq", F.lit(first).cast("bigint")), F.lit(2**63 - 1))
+    bins = lines.groupBy(*per, F.floor(16 * F.log1p(distance)).alias("bin"))
+    counted = bins.agg(F.count("*").alias("size"), F.max("seq").alias("last_seq"))
+    before = F.sum("size").over(Window.partitionBy(*per).orderBy("bin")) - F.col("size")
+    needed = counted.withColumn("before", before).where(F.col("before") < min(least_lines, 2**63 - 1))
+    return needed.groupBy(*per).agg(F.max("last_seq").alias("stop_seq"))
 
 
 def batch_ledger(verdicts: DataFrame, per: Sequence[str] = ()) -> DataFrame:

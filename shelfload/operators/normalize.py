@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions import json_rules
-from shelfload.functions.documents import holds_one_object, member, parse_document
+from shelfload.functions.documents import holds_one_object, member, members, parse_document
 from shelfload.functions.instants import instant, utc_day, utc_now
 from shelfload.functions.sql import quote_name, quote_text
 from shelfload.spec import DOUBLE, LOAD_DAY, LOADED_AT, LONG, PRODUCTS, TEXT, TEXT_LIST, Field, TableSpec
 
 NOT_AN_OBJECT = "not_an_object"
 DOCUMENT = "_document"
+UNDECLARED = "_undeclared"
 
 _TEXTS = "_texts"
 _NUMBER_RULES = {DOUBLE: json_rules.clean_double, LONG: json_rules.clean_long}
@@ -75,9 +76,27 @@ def clean_lines(
     return select_fields(validate_lines(lines, spec).where("reason IS NULL"), wanted, keep)
 
 
-def check_lines(lines: DataFrame, spec: TableSpec = PRODUCTS, keep: Sequence[str] = ("seq",)) -> DataFrame:
-    """All lines, ready to be split between a table and a quarantine: `keep`, `raw`, `reason` and the fields."""
-    return select_fields(validate_lines(lines, spec), spec.record_fields, [*keep, "raw", "reason"])
+def check_lines(
+    lines: DataFrame, spec: TableSpec = PRODUCTS, keep: Sequence[str] = ("seq",), keep_undeclared: bool = False
+) -> DataFrame:
+    """All lines, ready to be split between a table and a quarantine: `keep`, `raw`, `reason` and the fields.
+
+    With `keep_undeclared`, the map `UNDECLARED` has the clean text of every other top-level key.
+    """
+    return finish_check(validate_lines(lines, spec), spec, keep, keep_undeclared)
+
+
+def finish_check(validated: DataFrame, spec: TableSpec, keep: Sequence[str], keep_undeclared: bool) -> DataFrame:
+    """`check_lines` for the output of `validate_lines`."""
+    if not keep_undeclared:
+        return select_fields(validated, spec.record_fields, [*keep, "raw", "reason"])
+    # Only the lines that have undeclared keys are parsed again.
+    keyed = compute_once(validated, "_keys", undeclared_keys(spec))
+    keyed = compute_once(keyed, "_values", f"IF(size(_keys) > 0, {members(DOCUMENT)}, NULL)")
+    texts = "map_filter(from_json(raw, 'map<string,string>'), (key, text) -> array_contains(_keys, key))"
+    cleaned = f"transform_values({texts}, (key, text) -> {json_rules.clean_text('text', '_values[key]')})"
+    keyed = compute_once(keyed, UNDECLARED, f"IF(size(_keys) > 0, {cleaned}, NULL)")
+    return select_fields(keyed, spec.record_fields, [*keep, "raw", "reason", UNDECLARED])
 
 
 def select_fields(validated: DataFrame, fields: Sequence[Field], before: Sequence[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from shelfload.functions import typed_rules
-from shelfload.functions.sql import quote_name, quote_text
+from shelfload.functions.sql import catalog_name, quote_name, quote_text
+from shelfload.operators.normalize import UNDECLARED
 from shelfload.spec import DOUBLE, LONG, PRODUCTS, TEXT, TEXT_LIST, Field, TableSpec
 
 _RULES = {
@@ -18,11 +19,13 @@ _RULES = {
     LONG: typed_rules.clean_long,
 }
 
+# While a record is checked, a field that is named like a working column travels under a reserved name.
+RESERVED_NAMES = {name: f"_field_{name}" for name in ("seq", "raw", "reason")}
+
 
 def spec_for_records(records: DataFrame, id_column: str, spec: TableSpec = PRODUCTS) -> TableSpec:
     """`spec` plus the source's id and, as text, each column that it does not declare."""
-    undeclared = [Field(name) for name in records.columns if name != id_column and name not in spec.names]
-    return spec.with_fields(Field(id_column, LONG), *undeclared)
+    return spec.with_fields(Field(id_column, LONG), *_undeclared_fields(records, id_column, spec).values())
 
 
 def check_records(records: DataFrame, id_column: str, spec: TableSpec = PRODUCTS) -> DataFrame:
@@ -31,29 +34,72 @@ def check_records(records: DataFrame, id_column: str, spec: TableSpec = PRODUCTS
     A rule is chosen per column, from its declared type and the type that it arrives in. Declared
     columns that the source lacks are null. `raw` is a rejected record as JSON, for a quarantine.
     """
+    fields = {column.name: column for column in (*spec.record_fields, Field(id_column, LONG))}
+    values, reason = _clean(records, fields | _undeclared_fields(records, id_column, spec))
+    return records.selectExpr(
+        f"try_cast({quote_name(id_column)} AS BIGINT) AS seq",
+        f"IF({reason} IS NULL, NULL, to_json(struct(*))) AS raw",
+        f"{reason} AS reason",
+        *(f"{value} AS {quote_name(RESERVED_NAMES.get(name.lower(), name))}" for name, value in values.items()),
+    )
+
+
+def with_own_names(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Let the fields that travelled under reserved names take the place of the working columns."""
+    travelled = {RESERVED_NAMES.get(name.lower()): name for name in spec.names}
+    restored = {reserved: name for reserved, name in travelled.items() if reserved in checked.columns}
+    return checked.drop(*restored.values()).withColumnsRenamed(restored)
+
+
+def clean_records(records: DataFrame, id_column: str, spec: TableSpec = PRODUCTS) -> DataFrame:
+    """The accepted records only, without the quarantine's columns."""
+    wide = spec_for_records(records, id_column, spec)
+    accepted = with_own_names(check_records(records, id_column, spec).where("reason IS NULL"), wide)
+    return accepted.selectExpr(*(quote_name(column.name) for column in wide.record_fields))
+
+
+def records_as_lines(records: DataFrame, id_column: str, spec: TableSpec = PRODUCTS) -> DataFrame:
+    """Typed records in the form of checked lines, with `UNDECLARED`, for a batched load. The id only gives the order.
+
+    `raw` is JSON that a replay accepts or rejects alike: a valid record's clean values, or else the record itself.
+    """
+    others = {name: Field(name) for name in _undeclared_fields(records, id_column, spec)}
+    values, reason = _clean(records, {column.name: column for column in spec.record_fields} | others)
+
+    def pairs(names: Iterable[str]) -> str:
+        return ", ".join(f"{quote_text(name)}, {values[name]}" for name in names)
+
+    clean = f"named_struct({pairs(name for name in values if name in records.columns)})"
+    return records.selectExpr(
+        f"try_cast({quote_name(id_column)} AS BIGINT) AS seq",
+        f"IF({reason} IS NULL, to_json({clean}, map('ignoreNullFields', 'false')), to_json(struct(*))) AS raw",
+        f"{reason} AS reason",
+        f"CAST(map({pairs(others)}) AS MAP<STRING, STRING>) AS {UNDECLARED}",
+        *(f"{values[column.name]} AS {quote_name(column.name)}" for column in spec.record_fields),
+    )
+
+
+def _undeclared_fields(records: DataFrame, id_column: str, spec: TableSpec) -> dict[str, Field]:
+    """The text column for each other column of the source. One that differs from a declared one only in case is renamed."""
+    taken = {name.lower() for name in spec.names}
+    others = (name for name in records.columns if name != id_column and name not in spec.names)
+    return {name: Field(f"x_{catalog_name(name)}" if name.lower() in taken else name) for name in others}
+
+
+def _clean(records: DataFrame, fields: Mapping[str, Field]) -> tuple[dict[str, str], str]:
+    """For fields by the name of their source column: SQL for each one's value, and for the reason to reject a record."""
     source_types = {column.name: column.dataType for column in records.schema}
-    values, reasons = [], []
-    for column in spec_for_records(records, id_column, spec).record_fields:
-        name, source_type = quote_name(column.name), source_types.get(column.name)
+    values, reasons = {}, []
+    for source, column in fields.items():
+        name, source_type = quote_name(source), source_types.get(source)
         if source_type is None:
-            values.append(f"CAST(NULL AS {column.data_type}) AS {name}")
+            values[column.name] = f"CAST(NULL AS {column.data_type})"
             continue
-        value = _RULES[column.data_type](name, source_type)
-        values.append(f"{value} AS {name}")
+        values[column.name] = _RULES[column.data_type](name, source_type)
         if column.data_type in (DOUBLE, LONG):
-            lost = f"({value}) IS NULL AND {typed_rules.has_value(name, source_type)}"
+            lost = f"({values[column.name]}) IS NULL AND {typed_rules.has_value(name, source_type)}"
             reasons.append(f"WHEN {lost} THEN {quote_text(f'bad_{column.name}')}")
-    position = [] if id_column == "seq" else [f"try_cast({quote_name(id_column)} AS BIGINT) AS seq"]
-    reason = f"CASE {' '.join(reasons)} END"
-    raw = f"IF({reason} IS NULL, NULL, to_json(struct(*)))"
-    return records.selectExpr(*position, f"{raw} AS raw", f"{reason} AS reason", *values)
-
-
-def clean_records(records: DataFrame, id_column: str, spec: TableSpec = PRODUCTS) -> DataFrame:
-    """The accepted records only, without the quarantine's columns."""
-    fields = spec_for_records(records, id_column, spec).record_fields
-    accepted = check_records(records, id_column, spec).where("reason IS NULL")
-    return accepted.selectExpr(*(quote_name(column.name) for column in fields))
+    return values, f"CASE {' '.join(reasons)} END" if reasons else "CAST(NULL AS STRING)"
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -27,11 +27,12 @@ def load_combined(
     `sources` maps a name to its records and their id column; these become `source_table` and `source_id`.
     A column that a source lacks is null in its rows.
     """
-    tagged = (
+    tagged = [
         records.withColumnRenamed(id_column, "source_id").withColumn("source_table", F.lit(name))
         for name, (records, id_column) in sorted(sources.items())
-    )
+    ]
     checked = union_by_name(check_records(records, "source_id", spec) for records in tagged)
-    table = workspace.table(table_name, spec_for_records(checked.drop("seq", "raw", "reason"), "source_id", spec))
+    fields = dict.fromkeys(column for records in tagged for column in spec_for_records(records, "source_id", spec).fields)
+    table = workspace.table(table_name, spec.with_fields(*(column for column in fields if column not in spec.fields)))
     load_checked(checked, table, workspace.quarantine(), loaded_at)
     return table

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.normalize import check_lines, stamp
-from shelfload.operators.typed import check_records
+from shelfload.operators.typed import check_records, with_own_names
 from shelfload.sinks.target import APPEND, DeclaredTarget, Target, check_mode
 from shelfload.spec import PRODUCTS, TableSpec
-from shelfload.storage import cached
+from shelfload.storage import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -26,14 +26,15 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What became of a load's input. Counts that do not add up cannot be constructed."""
+    """What became of a load's input; a replay finds some present. Counts that do not add up cannot be constructed."""
 
     records_read: int
     records_written: int
     records_rejected: int
+    records_present: int = 0
 
     def __post_init__(self) -> None:
-        if self.records_written + self.records_rejected != self.records_read:
+        if self.records_written + self.records_rejected + self.records_present != self.records_read:
             raise ReconciliationError(f"rows were lost or doubled: {self}")
 
 
@@ -84,9 +85,14 @@ def load_checked(
     return counts
 
 
-def parsed_once(checked: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Keep checked input for the length of a block, so that all of a load's outputs share one parse."""
-    return cached(without_accepted_text(checked))
+@contextmanager
+def parsed_once(checked: DataFrame) -> Iterator[DataFrame]:
+    """Stage checked input for the length of a block, so that all of a load's outputs share one parse.
+
+    It goes to shared storage as compressed Parquet, so the executors hold none of it.
+    """
+    with Scratch(checked.sparkSession) as scratch:
+        yield scratch.store(without_accepted_text(checked))
 
 
 def without_accepted_text(checked: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def without_accepted_text(checked: DataFrame) -> DataFrame:
 
 def accepted_rows(checked: DataFrame, spec: TableSpec, loaded_at: datetime | Column | None) -> DataFrame:
     """The valid rows, stamped, with the columns of `spec`."""
-    rows = stamp(checked.where("reason IS NULL"), loaded_at)
+    rows = stamp(with_own_names(checked.where("reason IS NULL"), spec), loaded_at)
     return rows.drop(*(name for name in rows.columns if name not in spec.names))
 
 

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from pyspark.sql import functions as F
 
-from shelfload.plans.load import LoadCounts, load_lines
-from shelfload.sinks.folder import Folder
+from shelfload.functions.instants import utc_day
+from shelfload.operators.normalize import check_lines
+from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
+from shelfload.plans.records import RunRecords
+from shelfload.plans.widening import widen
 from shelfload.sinks.once import AppendOnce
 from shelfload.sinks.table import Table
+from shelfload.spec import LOAD_ID, PRODUCTS, TableSpec
 
 
 def replay_dead_letters(
-    dead_letters: Folder, table: Table, quarantine: Folder, loaded_at: datetime | None = None
+    records: RunRecords, table: Table, spec: TableSpec = PRODUCTS, keep_undeclared: bool = False
 ) -> LoadCounts:
-    """Load the saved lines, now dropping undeclared keys, into a table that keeps `seq`.
+    """Load a run's saved lines into a traced table, by default dropping undeclared keys.
 
-    Lines that are already in the table or the quarantine are skipped, so the replay can be repeated.
+    A line keeps the stamp of the commit that it failed in. Lines that are already in the table or the
+    quarantine are skipped, so the replay can be repeated; the table's count as `records_present`.
     """
-    return load_lines(dead_letters.read(), AppendOnce(table), AppendOnce(quarantine), loaded_at)
+    origin = [LOAD_ID, *records.per]
+    checked = check_lines(records.dead_letters.read(), spec, [*origin, "seq", "loaded_at"], keep_undeclared)
+    with parsed_once(checked) as parsed:
+        read, days = parsed.agg(F.count("*"), F.collect_set(utc_day("loaded_at"))).first()
+        if keep_undeclared:
+            table, parsed = widen(table, parsed)
+        added, present = AppendOnce(table, records.per, days).add(accepted_rows(parsed, table.spec, F.col("loaded_at")))
+        rejected = AppendOnce(records.quarantine, records.per).write(rejected_rows(parsed, origin))
+    return LoadCounts(read, added, rejected, present)

@@ -5,18 +5,25 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfload.analytics.runs import batch_totals
 from shelfload.functions.instants import as_utc, utc_now
+from shelfload.functions.sql import catalog_name
 from shelfload.operators.batching import DEFAULT_BATCH_SIZE
-from shelfload.plans.batched import RunRecords, load_in_batches
+from shelfload.operators.typed import records_as_lines
+from shelfload.plans.batched import BatchedLoad
+from shelfload.plans.file_source import FileSource
 from shelfload.plans.policy import BatchPolicy
+from shelfload.plans.records import Commit, RunRecords
 from shelfload.plans.run_log import RunLog
+from shelfload.sinks.table import Table
 from shelfload.sinks.target import DeclaredTarget
+from shelfload.sources.json_lines import LineFiles
+from shelfload.sources.loaded_files import LoadedFiles
 from shelfload.spec import PRODUCTS, TableSpec
 from shelfload.workspace import Workspace
 
@@ -35,13 +42,30 @@ class RunReport:
     """`total_records` counts all lines of successful batches, and `total_batches` only successful ones."""
 
     target: str
-    total_records: int
-    total_batches: int
-    failed_batches: int
-    records_written: int
-    records_rejected: int
-    execution_time: float
-    avg_rate: float
+    total_records: int = 0
+    total_batches: int = 0
+    failed_batches: int = 0
+    records_written: int = 0
+    records_rejected: int = 0
+    execution_time: float = 0.0
+    avg_rate: float = 0.0
+    commits: int = field(default=0, compare=False)
+    load_name: str = field(default="", compare=False)
+
+    def after(self, commit: Commit) -> RunReport:
+        """This report with one more commit in it."""
+        records = self.total_records + commit.ok_records
+        return replace(
+            self,
+            total_records=records,
+            total_batches=self.total_batches + commit.ok_batches,
+            failed_batches=self.failed_batches + commit.failed_batches,
+            records_written=self.records_written + commit.records_written,
+            records_rejected=self.records_rejected + commit.records_rejected,
+            execution_time=commit.elapsed_s,
+            avg_rate=records / commit.elapsed_s if commit.elapsed_s > 0 else 0.0,
+            commits=self.commits + 1,
+        )
 
     @property
     def success_pct(self) -> float | None:
@@ -57,14 +81,18 @@ def qualified_name(project_id: str, dataset_id: str, table_id: str) -> str:
 
 
 def run_ingest(
-    lines: DataFrame,
+    source: DataFrame | LineFiles,
     project_id: str,
     dataset_id: str = DEFAULT_DATASET,
     table_id: str = DEFAULT_TABLE,
     batch_size: int = DEFAULT_BATCH_SIZE,
     max_batches: int | None = None,
     *,
+    id_column: str | None = None,
+    keep_undeclared: bool = False,
     batches_per_write: int | None = None,
+    load_name: str | None = None,
+    on_progress: Callable[[RunReport], None] | None = None,
     config: str | None = None,
     workspace: Workspace | None = None,
     target: DeclaredTarget | None = None,
@@ -72,32 +100,58 @@ def run_ingest(
     clock: Callable[[], float] = time.monotonic,
     spec: TableSpec = PRODUCTS,
 ) -> RunReport:
-    """Append JSON lines (`seq`, `raw`) to the product table, which is created if needed.
+    """Append a source to the product table, which is created if needed, committing as the run goes.
 
-    `BatchPolicy` explains the three batch settings.
+    The source is a frame of JSON lines (`seq`, `raw`), the files of one source, or typed records in the order
+    of their unique `id_column`. `BatchPolicy` explains the batch settings and `keep_undeclared`. After each
+    commit, the report so far is logged and given to `on_progress`. A run with the `load_name` of an earlier
+    one continues that load, and reports only its own part; the name is by default the run's id.
 
-    The table, the log of all runs, and this run's ledger, quarantine and failure samples go to the dataset's
-    workspace; `config` names the source in the log. `target` sends the rows elsewhere, such as to a remote
-    warehouse. Failed batches only show in the report, even if all fail. A source that cannot be read raises.
+    The table, the log of all runs, and the load's ledger, quarantine, samples and dead letters go to the
+    dataset's workspace; `config` names the source in the log. `target` sends the rows elsewhere, such as to a
+    remote warehouse. Failed batches only show in the report, even if all fail. A source that cannot be read
+    raises, and what was committed before stays.
     """
     name = qualified_name(project_id, dataset_id, table_id)
-    policy = BatchPolicy(batch_size, max_batches, batches_per_write=batches_per_write)
-    started = clock()
+    policy = BatchPolicy(
+        batch_size, max_batches, keep_failed=True, batches_per_write=batches_per_write, keep_undeclared=keep_undeclared
+    )
+    if keep_undeclared and not isinstance(target, Table | None):
+        raise ValueError("only a table in the session's catalog can gain columns")
     loaded_at = as_utc(loaded_at or utc_now())
-    workspace = workspace or Workspace.for_dataset(lines.sparkSession, project_id, dataset_id)
+    spark = source.spark if isinstance(source, LineFiles) else source.sparkSession
+    workspace = workspace or Workspace.for_dataset(spark, project_id, dataset_id)
     log = RunLog(workspace, loaded_at)
+    load_name = load_name or str(log.run_id)
+    loaded_files = LoadedFiles(workspace, table_id if target is None else name)
+    target = target or workspace.traced_table(table_id, spec)
+    load = BatchedLoad(target, records_of(workspace, load_name), policy, loaded_at, spec, clock)
     log.start(config, name, policy)
-    logger.info("Run %d started: %s into %s", log.run_id, policy, name)
-
-    records = RunRecords.under(workspace, f"runs/{log.run_id}")
-    ledger = load_in_batches(lines, target or workspace.table(table_id, spec), records, policy, loaded_at, spec)
-    elapsed = float(clock() - started)
-    log.finish(ledger, elapsed)
-
-    totals = ledger.agg(*batch_totals()).first().asDict()
-    rate = totals["total_records"] / elapsed if elapsed > 0 else 0.0
-    report = RunReport(name, **totals, execution_time=elapsed, avg_rate=rate)
-    logger.info("Run finished: %s; ledger in %s", report, records.ledger.path)
+    logger.info("Run %d of load %s started: %s into %s", log.run_id, load_name, policy, name)
+
+    if isinstance(source, LineFiles):
+        source = FileSource(source, loaded_files)
+    elif id_column:
+        source = _in_unique_order(records_as_lines(source, id_column, spec), id_column)
+    report = RunReport(name, load_name=load_name)
+    for commit, ledger in load.commits(source):
+        log.add(commit, ledger)
+        report = report.after(commit)
+        logger.info("Commit %d %s: %s", commit.commit_no, "was refused" if commit.error else "ended", report)
+        if on_progress:
+            on_progress(report)
     if report.failed_batches or report.records_rejected:
         logger.warning("%d batches failed and %d lines were rejected", report.failed_batches, report.records_rejected)
-    return report
+    return report if report.commits else replace(report, execution_time=load.elapsed())
+
+
+def records_of(workspace: Workspace, load_name: str) -> RunRecords:
+    """Where `run_ingest` keeps the ledger, quarantine, samples and dead letters of a load."""
+    return RunRecords.under(workspace, f"runs/{catalog_name(load_name)}")
+
+
+def _in_unique_order(lines: DataFrame, id_column: str) -> DataFrame:
+    size, distinct = lines.agg(F.count("*"), F.count_distinct("seq")).first()
+    if distinct < size:
+        raise ValueError(f"{id_column} is not a unique integer, so it cannot order batches; use load_records")
+    return lines

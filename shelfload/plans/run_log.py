@@ -7,13 +7,14 @@ can be pointed at a workspace's folder.
 from __future__ import annotations
 
 import secrets
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.functions.instants import instant
+from shelfload.functions.instants import MICROS_PER_SECOND, instant
 from shelfload.plans.policy import BatchPolicy
+from shelfload.plans.records import Commit
 from shelfload.sources.tables import BATCH_LOG_SCHEMA, RUNS_SCHEMA
 from shelfload.workspace import Workspace
 
@@ -24,6 +25,7 @@ class RunLog:
     def __init__(self, workspace: Workspace, started_at: datetime) -> None:
         self.run_id = secrets.randbits(63)
         self._started_at = started_at
+        self._logged, self._elapsed_s = 0, 0.0
         self._runs = workspace.folder("ingest_runs.parquet", RUNS_SCHEMA)
         self._batches = workspace.folder("batch_log.parquet", BATCH_LOG_SCHEMA)
 
@@ -38,12 +40,16 @@ class RunLog:
             started_at=self._started_at,
         )
 
-    def finish(self, ledger: DataFrame, elapsed_s: float) -> None:
-        """Log every batch of the ledger. They shared one write, so they all end at the same time."""
+    def add(self, commit: Commit, ledger: DataFrame) -> None:
+        """Log the batches of a commit that has just ended. They shared one write, so they share its time evenly."""
+        batches = commit.ok_batches + commit.failed_batches
+        place = F.col("batch_id") - (commit.last_batch - batches)
+        elapsed = self._elapsed_s + (commit.elapsed_s - self._elapsed_s) * (place / batches)
         facts = {
             "run_id": F.lit(self.run_id).cast("bigint"),
-            "batch_no": F.col("batch_id"),
-            "elapsed_s": F.lit(elapsed_s),
-            "logged_at": instant(self._started_at + timedelta(seconds=elapsed_s)),
+            "batch_no": self._logged + place - 1,
+            "elapsed_s": elapsed,
+            "logged_at": F.timestamp_micros(F.unix_micros(instant(self._started_at)) + F.floor(elapsed * MICROS_PER_SECOND)),
         }
         self._batches.write(ledger.withColumns(facts))
+        self._logged, self._elapsed_s = self._logged + batches, commit.elapsed_s

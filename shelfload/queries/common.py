@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from shelfload.sinks.table import Table
+from shelfload.sinks.target import APPEND, ReadableTarget
 from shelfload.sources.tables import read_catalog
+from shelfload.spec import TableSpec
 from shelfload.workspace import Workspace
 
 # The stamp that the ready-made loads give unless told otherwise. It is fixed so that their results repeat.
@@ -17,3 +22,49 @@ def stored_catalog(workspace: Workspace, data_dir: str) -> Table:
     table = workspace.table("products")
     table.append(read_catalog(workspace.spark, data_dir))
     return table
+
+
+@dataclass
+class PlannedOutage:
+    """A target that refuses its n-th write, for rehearsing an outage."""
+
+    target: ReadableTarget
+    refused_write: int
+    writes: int = 0
+
+    @property
+    def spec(self) -> TableSpec:
+        return self.target.spec
+
+    def read(self) -> DataFrame:
+        return self.target.read()
+
+    def write(self, rows: DataFrame, mode: str = APPEND) -> int:
+        self.writes += 1
+        if self.writes == self.refused_write:
+            raise ConnectionError("planned outage")
+        return self.target.write(rows, mode)
+
+
+class PowerCut(BaseException):
+    """Stands for the death of the process: no handler gets to treat it as a refused write."""
+
+
+@dataclass
+class PlannedPowerCut:
+    """A target that stores its n-th write and then cuts its caller off, for rehearsing a crash."""
+
+    target: ReadableTarget
+    after_write: int
+    writes: int = 0
+
+    @property
+    def spec(self) -> TableSpec:
+        return self.target.spec
+
+    def write(self, rows: DataFrame, mode: str = APPEND) -> int:
+        written = self.target.write(rows, mode)
+        self.writes += 1
+        if self.writes == self.after_write:
+            raise PowerCut
+        return written

@@ -19,8 +19,12 @@ def equivalent_sql() -> dict[str, str]:
 
 
 def sql_for(job: str) -> str:
-    """A job's statement, made self-contained by the shared views that it uses."""
-    return _with_views(_statements(_SQL_FOLDER)[job], _statements(_SQL_FOLDER / "shared"))
+    return self_contained(_statements(_SQL_FOLDER)[job])
+
+
+def self_contained(statement: str) -> str:
+    """A statement together with the shared views that it uses."""
+    return _with_views(statement, _statements(_SQL_FOLDER / "shared"))
 
 
 @cache

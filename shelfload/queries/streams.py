@@ -5,16 +5,14 @@ Each of them is stopped or meets an outage on the way, so that it also exercises
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfload.queries.common import RUN_INSTANT
-from shelfload.sinks.target import APPEND, ReadableTarget
+from shelfload.queries.common import RUN_INSTANT, PlannedOutage
 from shelfload.sources.arrivals import replay
 from shelfload.sources.tables import read_batch_log, read_runs, scan_feed
-from shelfload.spec import PRODUCT_CODE, PRODUCTS, TRACED_PRODUCTS, TableSpec
+from shelfload.spec import PRODUCT_CODE, PRODUCTS, TRACED_PRODUCTS
 from shelfload.streaming.feed import forward_new_deliveries, hourly_health, newest_products
 from shelfload.streaming.live_table import LiveTable
 from shelfload.streaming.load import IncrementalLoad
@@ -22,28 +20,6 @@ from shelfload.streaming.runs import ActivitySpells, run_statuses
 from shelfload.workspace import Workspace
 
 
-@dataclass
-class PlannedOutage:
-    """A target that refuses its n-th write, for rehearsing an outage."""
-
-    target: ReadableTarget
-    refused_write: int
-    writes: int = 0
-
-    @property
-    def spec(self) -> TableSpec:
-        return self.target.spec
-
-    def read(self) -> DataFrame:
-        return self.target.read()
-
-    def write(self, rows: DataFrame, mode: str = APPEND) -> int:
-        self.writes += 1
-        if self.writes == self.refused_write:
-            raise ConnectionError("planned outage")
-        return self.target.write(rows, mode)
-
-
 def incremental_ingest(
     spark: SparkSession, data_dir: str, pieces: int = 3, stop_after: int = 2, loaded_at: datetime = RUN_INSTANT
 ) -> DataFrame:

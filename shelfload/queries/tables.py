@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from shelfload.analytics.categories import store_loads
 from shelfload.analytics.products import latest_rows, load_counts
 from shelfload.functions.instants import instant, utc_now
-from shelfload.operators.normalize import clean_lines, stamp
 from shelfload.operators.typed import union_by_name
 from shelfload.plans.compaction import DEFAULT_ROWS_PER_FILE, compact
+from shelfload.plans.load import load_lines
+from shelfload.plans.rollback import roll_back
 from shelfload.queries.common import RUN_INSTANT, stored_catalog
 from shelfload.sinks.connector import MICROSECOND_TIMESTAMPS, Connector, WarehouseTable
+from shelfload.sinks.folder import literal_rows
 from shelfload.sinks.layout import stored_files, stored_runs
 from shelfload.sinks.target import APPEND, OVERWRITE, try_write
 from shelfload.sources.json_lines import scan_split, write_dataset
@@ -28,7 +30,7 @@ def scan_dataset(spark: SparkSession, data_dir: str, split: str = "full") -> Dat
     """Export the feed as a JSON Lines dataset, and read one split of every configuration back in order."""
     root = Workspace.fresh(spark, "dataset").path("lines")
     write_dataset(scan_feed(spark, data_dir), root)
-    return scan_split(spark, root, split, required=False)
+    return scan_split(spark, root, split)
 
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def write_create_if_needed(spark: SparkSession, data_dir: str, loaded_at: dateti
     workspace = Workspace.fresh(spark, "created")
     workspace.table("products").append(read_catalog(spark, data_dir))
     table = workspace.table("products")
-    table.append(stamp(clean_lines(read_feed(spark, data_dir), keep=()), loaded_at))
+    load_lines(read_feed(spark, data_dir), table, workspace.quarantine(), loaded_at)
     return load_counts(table.read(), [LOAD_DAY])
 
 
@@ -155,6 +157,18 @@ def compact_catalog(
     return load_counts(stored, [LOAD_DAY]).drop("last_loaded_at").join(stored_files(stored, [LOAD_DAY]), LOAD_DAY)
 
 
+def rollback_load(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 3, 20, 12), end: datetime = datetime(2025, 3, 22)
+) -> DataFrame:
+    """Store the catalog, undo the loads of a span of UTC time, and show what each day lost and has left."""
+    table = stored_catalog(Workspace.fresh(spark, "rollback"), data_dir)
+    days = table.partitions()
+    removed = roll_back(table, start, end)
+    losses = [{LOAD_DAY: day[0], "rows_removed": removed.get(day, 0)} for day in days]
+    left = load_counts(table.read(), [LOAD_DAY])
+    return literal_rows(spark, f"{LOAD_DAY} date, rows_removed bigint", losses).join(left, LOAD_DAY, "left").fillna(0)
+
+
 def store_recent_loads(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Store the catalog, then look up its busiest category and store over its last `days` days."""
     table = stored_catalog(Workspace.fresh(spark, "lookup"), data_dir)

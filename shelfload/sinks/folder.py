@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 
 from shelfload.functions.instants import as_utc
 from shelfload.sinks.target import APPEND, check_mode, write_counting
-from shelfload.storage import list_names, path_exists
+from shelfload.storage import list_names, path_exists, touch
+
+# Spark's own _SUCCESS files can be switched off, and are on many clusters.
+_COMPLETE = "_COMPLETE"
 
 
 def literal_rows(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
@@ -37,10 +40,13 @@ class Folder:
         """A subfolder that can be overwritten on its own and is read along with the rest."""
         return replace(self, path=f"{self.path}/{name}")
 
+    def mark_complete(self) -> None:
+        touch(self.spark, f"{self.path}/{_COMPLETE}")
+
     def last_complete_part(self, prefix: str) -> int | None:
-        """The greatest n for which the part `<prefix><n>` has been written in full."""
+        """The greatest n for which the part `<prefix><n>` has been marked complete."""
         numbers = sorted(int(name.removeprefix(prefix)) for name in list_names(self.spark, self.path, prefix))
-        complete = (n for n in reversed(numbers) if path_exists(self.spark, f"{self.path}/{prefix}{n}/_SUCCESS"))
+        complete = (n for n in reversed(numbers) if path_exists(self.spark, f"{self.path}/{prefix}{n}/{_COMPLETE}"))
         return next(complete, None)
 
     def empty(self) -> DataFrame:
@@ -60,4 +66,7 @@ class Folder:
 
     def record(self, **values: object) -> None:
         """Append one row as one file, which appears whole or not at all."""
-        literal_rows(self.spark, self.schema, [values]).write.save(self.path, self.file_format, APPEND)
+        self.record_all([values])
+
+    def record_all(self, rows: Sequence[Mapping[str, object]]) -> None:
+        literal_rows(self.spark, self.schema, rows).write.save(self.path, self.file_format, APPEND)

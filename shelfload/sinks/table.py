@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from shelfload.functions.sql import quote_name, quote_text
-from shelfload.sinks.folder import literal_rows
+from shelfload.sinks.folder import Folder, literal_rows
 from shelfload.sinks.layout import split_into_ranges
 from shelfload.sinks.target import APPEND, check_mode
 from shelfload.spec import Field, TableSpec
@@ -64,6 +64,12 @@ def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 
 
+def _added_columns(spark: SparkSession, location: str) -> Folder:
+    """Later columns are also noted beside a table's files, for catalogs that forget when the session ends."""
+    schema = "place int, name string, data_type string, default string, comment string"
+    return Folder(spark, f"{location.rstrip('/')}.added_columns", schema, "json")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table. Every write matches columns by name and keeps the declared layout."""
@@ -77,6 +83,9 @@ class Table:
         """Declare the table if it is absent. An existing one keeps its rows and its own definition."""
         if spark.catalog.tableExists(name):
             return cls.open(spark, name)
+        if location and (added := _added_columns(spark, location)).exists():
+            noted = (Field(*note[1:]) for note in added.read().orderBy("place").collect())
+            spec = spec.with_fields(*(column for column in noted if column.name not in spec.names))
         spark.sql(create_statement(name, spec, location))
         if location and spec.partition_by and path_exists(spark, location):
             spark.catalog.recoverPartitions(name)
@@ -119,8 +128,11 @@ class Table:
 
     def add_columns(self, fields: Sequence[Field]) -> Table:
         """The table with more columns, which are null in its earlier rows."""
-        if fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(map(_definition, fields))})")
+        if not fields:
+            return self
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(map(_definition, fields))})")
+        notes = [{**asdict(column), "place": place} for place, column in enumerate(fields, len(self.spec.fields))]
+        _added_columns(self.spark, unquote(_describe(self.spark, self.name)["location"])).record_all(notes)
         return self.open(self.spark, self.name)
 
     def read(self) -> DataFrame:
@@ -158,6 +170,22 @@ class Table:
         self.drop_partitions(set(also) - written)
         return count
 
+    def delete_where(self, condition: Column) -> dict[Partition, int]:
+        """Remove the rows that meet `condition`, and return their number in each partition that had any.
+
+        Only those partitions are rewritten, and their old files stay until the new ones are complete.
+        """
+        stored = self.read()
+        partition = F.array(*(F.col(quote_name(key)).cast("string") for key in self.spec.partition_by))
+        losses = {tuple(values): lost for values, lost in stored.where(condition).groupBy(partition).count().collect()}
+        staying = stored.where(~F.coalesce(condition, F.lit(False)))
+        if losses and self.spec.partition_by:
+            touched = partition.isin(*(F.lit(list(values)).cast("array<string>") for values in losses))
+            self.replace_partitions(staying.where(touched), also=losses)
+        elif losses:
+            self.overwrite(staying)
+        return losses
+
     def replace_files(self, arranged: DataFrame, rows_per_file: int) -> int:
         """`replace_partitions` for rows that are already in the tasks that should write them."""
         return self._insert("OVERWRITE", arranged, maxRecordsPerFile=str(rows_per_file))[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from shelfload.functions.sql import quote_name
@@ -15,6 +15,8 @@ LONG = "bigint"
 LOADED_AT = "ingestion_timestamp"
 LOAD_DAY = "ingestion_date"
 STAMPS = (LOADED_AT, LOAD_DAY)
+LOAD_ID = "load_id"
+COMMIT_NO = "commit_no"
 PRODUCT_CODE = "parent_asin"
 
 
@@ -102,5 +104,10 @@ PRODUCTS = TableSpec(
 
 PRODUCT_FIELDS = [column.name for column in PRODUCTS.record_fields]
 
-# Keeping each line's `seq` lets a replay recognize the rows that already landed.
-TRACED_PRODUCTS = PRODUCTS.with_fields(Field("seq", LONG))
+
+def trace_fields(per: Sequence[str] = ()) -> list[Field]:
+    """The columns that say which line a row came from, by which a replay recognizes the rows that already landed."""
+    return [Field(LOAD_ID), *map(Field, per), Field("seq", LONG)]
+
+
+TRACED_PRODUCTS = PRODUCTS.with_fields(*trace_fields())

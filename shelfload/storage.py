@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a mark, unless it is there."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from its root, so that two spellings of one place come out the same."""
     files, location = _locate(spark, path)
@@ -76,7 +82,7 @@ class Scratch:
         return self
 
     def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
-        if failure is None:
+        if failure in (None, GeneratorExit):
             files, location = _locate(self._spark, self._root)
             files.delete(location, True)
 

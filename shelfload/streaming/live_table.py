@@ -42,6 +42,7 @@ class LiveTable:
         if piece_id and piece_id % self._snapshot_every == 0:
             rows = self._newest(rows.unionByName(self._rows_up_to(piece_id - 1)))
         self._piece(piece_id).write(rows, OVERWRITE)
+        self._piece(piece_id).mark_complete()
 
     def _piece(self, piece_id: int) -> Folder:
         return self._pieces.part(f"piece_{piece_id}")

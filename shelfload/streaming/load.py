@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
@@ -13,17 +13,16 @@ from shelfload.functions.instants import from_micros, utc_now
 from shelfload.operators.batching import EMPTY, OK, WRITE_FAILED
 from shelfload.operators.normalize import check_lines
 from shelfload.plans.load import LoadCounts, accepted_rows, parsed_once, rejected_rows
-from shelfload.sinks.once import AppendOnce
+from shelfload.sinks.once import AppendOnce, require_trace
 from shelfload.sinks.target import OVERWRITE, DeclaredTarget, ReadableTarget, try_write
-from shelfload.sources.json_lines import number_lines, stream_line_files
-from shelfload.spec import PRODUCTS, TableSpec
+from shelfload.sources.json_lines import LineFiles
+from shelfload.sources.loaded_files import LoadedFiles, complete_files
+from shelfload.spec import LOAD_ID, PRODUCTS, TableSpec
 from shelfload.storage import Scratch
 from shelfload.streaming.runner import PieceHandler, drain
-from shelfload.workspace import Workspace
+from shelfload.workspace import QUARANTINE_SCHEMA, Workspace
 
 STARTED = "started"
-# The `seq` of a line from a text file is its piece's number times this, plus its place in the piece.
-SEQS_PER_PIECE = 10**12
 
 _JOURNAL = (
     "piece_id bigint, entry_no bigint, status string, loaded_at timestamp, records_read bigint,"
@@ -33,11 +32,12 @@ _SAVED_LINES = "seq bigint, raw string"
 
 
 class IncrementalLoad:
-    """A streaming load into a target that keeps `seq`. All of its memory is in the workspace.
+    """A streaming load into a traced target. All of its memory is in the workspace.
 
     A journal gets one entry before a piece is written and one after. If a piece comes again, a finished
     one is skipped; a begun one keeps its first stamp, and only its rows that have not landed are added.
-    A piece that the target refuses is saved whole, and the stream goes on.
+    A piece that the target refuses is saved whole, and the stream goes on. `per` names the text columns
+    that tell sources apart if each is numbered on its own.
     """
 
     def __init__(
@@ -47,33 +47,50 @@ class IncrementalLoad:
         name: str = "load",
         clock: Callable[[], datetime] = utc_now,
         spec: TableSpec = PRODUCTS,
+        per: Sequence[str] = (),
     ) -> None:
-        if "seq" not in target.spec.names:
-            raise ValueError("the target needs a seq column, by which a replay recognizes the rows that landed")
+        require_trace(target.spec.names, per)
+        keys = "".join(f"{key} string, " for key in per)
         self.target = target
-        self.quarantine = workspace.quarantine(f"{name}/quarantine")
-        self.saved_pieces = workspace.folder(f"{name}/saved_pieces", _SAVED_LINES)
+        self.load_id = f"{workspace.database}/{name}"
+        self.quarantine = workspace.folder(f"{name}/quarantine", keys + QUARANTINE_SCHEMA)
+        self.saved_pieces = workspace.folder(f"{name}/saved_pieces", keys + _SAVED_LINES)
         self._journal = workspace.folder(f"{name}/journal", _JOURNAL)
         self._checkpoint = workspace.path(f"{name}/checkpoint")
-        self._spark = workspace.spark
         self._clock = clock
         self._spec = spec
+        self._per = per
 
     def run(self, lines: DataFrame, max_pieces: int | None = None) -> int:
         """Load what the stream has available, or that many pieces of it. Returns the number of pieces."""
-        return drain(lines.select("seq", "raw"), self._handler(), self._checkpoint, max_pieces)
-
-    def run_files(self, folder: str, files_per_piece: int = 1000, max_pieces: int | None = None) -> int:
-        """`run` for the JSON Lines files in a folder that have not been loaded yet."""
+        return drain(lines.select(*self._per, "seq", "raw"), self._handler(), self._checkpoint, max_pieces)
+
+    def run_files(
+        self, files: LineFiles, loaded: LoadedFiles, files_per_piece: int = 1000, max_pieces: int | None = None
+    ) -> int:
+        """`run` for the lines of `files` that no load has put into the table, numbered on from those that one has.
+
+        The stream carries only the names of files, so those of a bulk load are not opened again. Spark announces
+        files by age. To keep a source's order, a piece also takes the waiting files whose names come earlier.
+        """
+        if tuple(files.source_keys) not in ((), tuple(self._per)):
+            raise ValueError(f"{files.root} has several sources, so the load needs per={files.source_keys}")
         handle = self._handler()
 
-        def number_and_handle(piece: DataFrame, piece_id: int) -> None:
-            seq = (F.col("line_no") + piece_id * SEQS_PER_PIECE).alias("seq")
-            with Scratch(piece.sparkSession) as scratch:
-                handle(number_lines(piece, scratch).select(seq, "raw"), piece_id)
-
-        files = stream_line_files(self._spark, folder, files_per_piece)
-        return drain(files, number_and_handle, self._checkpoint, max_pieces)
+        def read_and_handle(announced: DataFrame, piece_id: int) -> None:
+            taken = loaded.before(self.load_id, piece_id, other_loads=True)
+            chosen = complete_files(loaded.of_step(self.load_id, piece_id))
+            if not chosen:
+                last = dict(announced.groupBy("folder").agg(F.max("file")).collect())
+                due = {entry.file for entry in files.listing() if entry.file <= last.get(entry.folder, "")}
+                chosen = due - complete_files(taken)
+            if chosen:
+                with Scratch(files.spark) as scratch:
+                    numbered = files.read(sorted(chosen), scratch, taken)
+                    loaded.note(self.load_id, piece_id, numbered.files)
+                    handle(numbered.lines.withColumnRenamed("line_no", "seq"), piece_id)
+
+        return drain(files.arrivals(files_per_piece), read_and_handle, self._checkpoint, max_pieces)
 
     def replay_saved(self) -> int:
         """Offer each saved piece to the target again, and return how many it now took. Safe to repeat."""
@@ -81,7 +98,7 @@ class IncrementalLoad:
         for entry in self._latest_entries().where(F.col("status") == WRITE_FAILED).orderBy("piece_id").collect():
             lines = self.saved_pieces.part(f"piece_{entry.piece_id}").read()
             loaded_at = from_micros(entry.loaded_us)
-            result = self._deliver(lines, entry.piece_id, AppendOnce(self.target, loaded_at), loaded_at)
+            result = self._deliver(lines, entry.piece_id, self._once(loaded_at), loaded_at)
             self._note(entry.piece_id, entry.entry_no + 1, loaded_at, **result)
             delivered += result["status"] != WRITE_FAILED
         return delivered
@@ -95,6 +112,9 @@ class IncrementalLoad:
         latest = self.journal().groupBy("piece_id").agg(F.max_by(F.struct("*"), "entry_no").alias("entry"))
         return latest.select("entry.*")
 
+    def _once(self, loaded_at: datetime) -> AppendOnce:
+        return AppendOnce(self.target, self._per, [loaded_at.date()])
+
     def _latest_entries(self) -> DataFrame:
         return self.pieces().selectExpr("piece_id", "entry_no", "status", "unix_micros(loaded_at) AS loaded_us")
 
@@ -111,7 +131,7 @@ class IncrementalLoad:
                 raise RuntimeError(f"the checkpoint {self._checkpoint} is older than the load's journal")
             elif last.status == STARTED:
                 loaded_at = from_micros(last.loaded_us)
-                self._take(piece, piece_id, AppendOnce(self.target, loaded_at), loaded_at)
+                self._take(piece, piece_id, self._once(loaded_at), loaded_at)
 
         return handle
 
@@ -124,14 +144,15 @@ class IncrementalLoad:
 
     def _deliver(self, lines: DataFrame, piece_id: int, target: DeclaredTarget, loaded_at: datetime) -> dict:
         """Offer the lines to the target, and return the status, counts and error for the journal."""
-        with parsed_once(check_lines(lines, self._spec)) as parsed:
+        checked = check_lines(lines, self._spec, [*self._per, "seq"]).withColumn(LOAD_ID, F.lit(self.load_id))
+        with parsed_once(checked) as parsed:
             # Parsed in full first, so that an unreadable source stops the stream and is not taken for an outage.
             read, rejected = parsed.agg(F.count("*"), F.count("reason")).first()
             outcome = try_write(target, accepted_rows(parsed, target.spec, loaded_at))
             if not outcome.succeeded:
                 counts = {"records_read": read, "records_written": 0, "records_rejected": rejected}
                 return {"status": WRITE_FAILED, "error": outcome.error, **counts}
-            self.quarantine.part(f"piece_{piece_id}").write(rejected_rows(parsed), OVERWRITE)
+            self.quarantine.part(f"piece_{piece_id}").write(rejected_rows(parsed, self._per), OVERWRITE)
         counts = asdict(LoadCounts(read, outcome.rows_written, rejected))
         return {"status": OK if outcome.rows_written else EMPTY, **counts}
 

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfload.functions.sql import quote_name, quote_text
+from shelfload.functions.sql import catalog_name, quote_name, quote_text
+from shelfload.session import is_local
 from shelfload.sinks.folder import Folder
 from shelfload.sinks.table import Table
-from shelfload.spec import PRODUCTS, Field, TableSpec
+from shelfload.spec import PRODUCTS, Field, TableSpec, trace_fields
 from shelfload.storage import new_folder, path_exists
 
 QUARANTINE_SCHEMA = "seq bigint, raw string, reason string"
 
 
-def catalog_name(text: str) -> str:
-    """A name that any catalog accepts. Texts that need changing get a digest, so they stay distinct."""
-    if re.fullmatch(r"[a-z0-9][a-z0-9_]{0,99}", text):
-        return text
-    readable = re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_")[:80]
-    return f"{readable}_{hashlib.sha256(text.encode()).hexdigest()[:12]}".lstrip("_")
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder on shared storage, and a database of the session's catalog that lives in it."""
@@ -42,8 +35,11 @@ class Workspace:
     @classmethod
     def for_dataset(cls, spark: SparkSession, project_id: str, dataset_id: str) -> Workspace:
         """The lasting workspace of a project's dataset, in the session's warehouse folder."""
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not is_local(spark) and re.fullmatch("file:.*/spark-warehouse", warehouse):
+            raise ValueError("set spark.sql.warehouse.dir to a folder that the whole cluster shares")
         database = f"{catalog_name(project_id)}__{catalog_name(dataset_id)}"
-        return cls(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}", database)
+        return cls(spark, f"{warehouse}/{database}", database)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,6 +63,15 @@ class Workspace:
         location = files if path_exists(self.spark, files) else None
         return Table.create(self.spark, f"{database}.{quote_name(name)}", spec, location)
 
+    def traced_table(self, name: str, spec: TableSpec = PRODUCTS, per: Sequence[str] = ()) -> Table:
+        """`table`, with the columns that trace a row to its line. An existing table gains those that it lacks."""
+
+        def lacking(declared: TableSpec) -> list[Field]:
+            return [column for column in trace_fields(per) if column.name not in declared.names]
+
+        table = self.table(name, spec.with_fields(*lacking(spec)))
+        return table.add_columns(lacking(table.spec))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the whole content of a plain table, and return that table."""
         spec = TableSpec(tuple(Field(column, data_type) for column, data_type in rows.dtypes))

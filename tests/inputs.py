@@ -41,9 +41,9 @@ def catalog(spark, products):
     """Catalog rows from partial records; `at` is the load time."""
     stamped = [
         {
-            **product,
             "ingestion_timestamp": product.get("at", NOON),
             "ingestion_date": str(product.get("at", NOON).date()),
+            **product,
         }
         for product in products
     ]
@@ -68,6 +68,10 @@ def files_of(workspace, *columns, table="products"):
     }
 
 
+class Crash(BaseException):
+    """Stands for the death of the process: no handler gets to treat it as a failed write."""
+
+
 class FailingTarget:
     """Raises `error` on the given writes, counted from 1, either instead of storing the rows or after it."""
 

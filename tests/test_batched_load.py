@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfload.plans.batched import RunRecords, load_in_batches
+from shelfload.plans.batched import load_in_batches
 from shelfload.plans.load import LoadCounts, ReconciliationError, load_lines
 from shelfload.plans.policy import BatchPolicy
+from shelfload.plans.records import RunRecords
 from shelfload.plans.retry import replay_dead_letters
 from shelfload.plans.run import RunReport, run_ingest
 from shelfload.spec import TRACED_PRODUCTS, Field, TableSpec
@@ -52,7 +53,7 @@ def test_another_declaration_loads_another_feed(spark, workspace):
     spec = TableSpec((Field("text"), Field("stars", "bigint")), cluster_by=("stars",))
     lines = feed(spark, [{"text": "Fine", "stars": "4"}, {"stars": "many"}])
     assert run_ingest(lines, "shop", table_id="notes", workspace=workspace, spec=spec).records_rejected == 1
-    assert rows(workspace.table("notes").read()) == [("Fine", 4)]
+    assert rows(workspace.table("notes").read().drop("load_id")) == [("Fine", 4, 0)]
 
 
 def test_an_empty_run_reports_zeros(spark, workspace):
@@ -168,7 +169,19 @@ def test_runs_may_number_their_lines_alike(spark, workspace):
 def test_dead_letters_are_replayed_once_without_the_source(spark, workspace):
     table, records = workspace.table("products", TRACED_PRODUCTS), RunRecords.under(workspace, "run")
     load_in_batches(feed(spark, MIXED), table, records, BatchPolicy(2, strict=True, keep_failed=True))
-    for _ in range(2):
-        assert replay_dead_letters(records.dead_letters, table, records.quarantine) == LoadCounts(4, 2, 2)
+    for counts in (LoadCounts(4, 2, 2), LoadCounts(4, 0, 2, records_present=2)):
+        assert replay_dead_letters(records, table) == counts
         assert rows(table.read(), "seq") == [(0,), (1,), (4,), (5,), (6,), (8,)]
         assert rows(records.quarantine.read(), "seq") == [(2,), (3,), (7,)]
+
+
+def test_sources_that_are_numbered_alike_are_all_recovered_into_one_table(spark, workspace):
+    per = ["config_name"]
+    table, policy = workspace.traced_table("products", per=per), BatchPolicy(2, per=per, strict=True, keep_failed=True)
+    load_in_batches(feed(spark, titled(2)), table, RunRecords.under(workspace, "first", per), policy)
+    second = RunRecords.under(workspace, "second", per)
+    refused = feed(spark, [{"title": "B", "warranty": 1}] * 2)
+    load_in_batches(refused.union(feed(spark, titled(2, 2), config_name=[None, None])), table, second, policy)
+    for counts in (LoadCounts(2, 2, 0), LoadCounts(2, 0, 0, records_present=2)):
+        assert replay_dead_letters(second, table) == counts
+        assert rows(table.read(), "title") == [("B",), ("B",), *((f"Product {n}",) for n in range(4))]

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from shelfload import Workspace, cli
+from shelfload import Table, Workspace, cli
 from shelfload.queries import jobs
 from shelfload.sources.json_lines import write_dataset
 from tests.compare import rows
-from tests.inputs import BROKEN, feed, titled
+from tests.inputs import BROKEN, Crash, feed, titled
 
 
 @pytest.fixture
@@ -43,6 +43,42 @@ def test_following_a_folder_loads_each_file_once_however_the_folder_is_spelled(s
     assert follow(f"file:{tmp_path}/") == {"pieces": 2, "failed_pieces": 0, "records_written": 3, "records_rejected": 1}
 
 
+def test_following_takes_over_where_a_load_of_the_same_files_stopped(spark, workspace, load_command):
+    cli.load(spark, cli.parse_options([*load_command, "--batch-size", "10", "--max-batches", "1"]))
+    options = cli.parse_options(["follow", "--folder", workspace.path("dataset"), "--project-id", workspace.database])
+    assert cli.follow(spark, options)["records_written"] == 14
+    stored = spark.table(f"{workspace.database}__catalog.products")
+    assert sorted(rows(stored, "seq", "title")) == [(n, f"Product {n}") for n in range(24)]
+
+
+def test_a_killed_load_is_continued_by_name_and_a_refused_commit_replayed(spark, workspace, load_command, monkeypatch):
+    append, troubles = Table.append, iter([OSError, Crash, None, None])
+
+    def troubled(table, new_rows):
+        trouble = next(troubles)
+        written = 0 if trouble is OSError else append(table, new_rows)
+        if trouble:
+            raise trouble
+        return written
+
+    options = cli.parse_options([*load_command, "--batch-size", "10", "--batches-per-write", "1", "--load-name", "may"])
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "append", troubled)
+        with pytest.raises(Crash):
+            cli.load(spark, options)
+        assert cli.load(spark, options).records_written == 14
+    replayed = cli.replay(spark, cli.parse_options(["replay", "--load-name", "may", "--project-id", workspace.database]))
+    assert replayed.records_written == 10
+    assert sorted(rows(spark.table(f"{workspace.database}__catalog.products"), "seq")) == [(n,) for n in range(24)]
+
+
+def test_typed_records_are_loaded_with_their_undeclared_fields(spark, workspace):
+    spark.sql("SELECT 1 AS key, true AS in_stock").write.orc(workspace.path("export"))
+    source = ["--source", workspace.path("export"), "--format", "orc", "--id-column", "key", "--keep-undeclared"]
+    cli.load(spark, cli.parse_options(["load", *source, "--project-id", workspace.database]))
+    assert rows(spark.table(f"{workspace.database}__catalog.products"), "seq", "x_in_stock") == [(1, "True")]
+
+
 def test_every_job_is_listed_with_its_summary(capsys):
     assert cli.main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))

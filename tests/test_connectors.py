@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from shelfload import PRODUCTS, Connector, WarehouseTable, scan_split, try_write
+from shelfload.queries.tables import scan_dataset
 from shelfload.sinks.connector import MICROSECOND_TIMESTAMPS
 from shelfload.sources.json_lines import write_dataset
 from tests.compare import assert_same_rows
@@ -93,6 +94,19 @@ def test_lines_keep_their_order_across_files_and_blocks(spark, tmp_path, configu
     )
 
 
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_byte_order_mark_stays_with_its_line(spark, workspace, configure, files):
+    configure({"spark.sql.files.maxRecordsPerFile": str(12 // files)})
+    lines = ["\ufeff{}", "\ufeff", "{}", "\ufeff\ufeff{}"] * 3
+    write_dataset(feed(spark, lines), workspace.path("dataset"))
+    assert_same_rows(scan_split(spark, workspace.path("dataset")), [("tools", n, line) for n, line in enumerate(lines)])
+
+
+def test_the_scan_job_fails_on_a_split_that_the_dataset_lacks(spark, data_root):
+    with pytest.raises(FileNotFoundError):
+        scan_dataset(spark, str(data_root / "sf0.001"), split="nope")
+
+
 def test_a_missing_source_fails(spark, workspace):
     root = workspace.path("dataset")
     with pytest.raises(AnalysisException):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from shelfload.operators.batching import assign_batches, batch_ranges, join_ranges, limit_batches
+from shelfload.operators.batching import assign_batches, batch_ranges, limit_batches
 from shelfload.operators.lookup import look_up
 from shelfload.operators.median import middle_values
 from shelfload.operators.running import running_sums
@@ -35,13 +35,17 @@ def test_the_last_batch_may_be_short(spark):
     assert rows(batches.groupBy("batch_id").count()) == [(0, 10), (1, 10), (2, 5)]
 
 
-@pytest.mark.parametrize(("seq", "most_ranges"), [("id * 3 - 1000", 130), ("(id - 500) * abs(id - 500)", 1000)])
+@pytest.mark.parametrize(
+    ("seq", "most_ranges"),
+    [("id * 3 - 1000", 130), ("(id - 500) * abs(id - 500)", 130), ("id << 22", 130), ("id + (id div 999 << 60)", 130)],
+)
 def test_ranges_give_each_line_its_batch_back(spark, seq, most_ranges):
     lines = spark.range(1000).selectExpr(f"{seq} AS seq")
     members = assign_batches(lines, 10)
     ranges = batch_ranges(members, 10)
-    assert ranges.count() <= most_ranges
-    assert_same_rows(join_ranges(lines, ranges, 10), members.select("seq", "batch_id"))
+    assert ranges.rows.count() <= most_ranges
+    assert ranges.rows.groupBy("_span").count().where("count > 65").isEmpty()
+    assert_same_rows(ranges.join(lines), members.select("seq", "batch_id"))
 
 
 @pytest.mark.parametrize(("limit", "attempted"), [(1, 1), (2, 3), (3, 4), (0, 5), (9, 5)])

@@ -1,6 +1,7 @@
 """Streams: stops, crashes, outages, and rows that come late or twice."""
 
 import json
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -8,20 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfload.sources.arrivals import read_arrivals, replay
+from shelfload.sources.json_lines import LineFiles
+from shelfload.sources.loaded_files import LoadedFiles
 from shelfload.sources.tables import BATCH_LOG_SCHEMA, FEED_SCHEMA
 from shelfload.spec import TRACED_PRODUCTS
 from shelfload.streaming.deduplicate import thin_copies
 from shelfload.streaming.feed import forward_new_deliveries, hourly_health, newest_products
 from shelfload.streaming.live_table import LiveTable
-from shelfload.streaming.load import SEQS_PER_PIECE, IncrementalLoad
+from shelfload.streaming.load import IncrementalLoad
 from shelfload.streaming.runner import drain
 from shelfload.streaming.runs import ActivitySpells, run_statuses
 from tests.compare import rows
-from tests.inputs import BROKEN, NOON, FailingTarget, batch_log, day, feed, titled
-
-
-class Crash(BaseException):
-    """Stands for the death of the process: no handler gets to treat it as a failed write."""
+from tests.inputs import BROKEN, NOON, Crash, FailingTarget, batch_log, day, feed, titled
 
 
 class Arrivals:
@@ -90,19 +89,29 @@ def test_text_files_get_the_same_numbers_when_a_replay_cuts_them_differently(wor
     for name, start in [("b", 40), ("a", 0)]:
         (tmp_path / f"{name}.jsonl").write_text("\n".join(map(json.dumps, titled(40, start))))
     table = workspace.table("products", TRACED_PRODUCTS)
+    files, loaded = LineFiles(workspace.spark, str(tmp_path)), LoadedFiles(workspace, "products")
     crashing = FailingTarget(table, failing_writes=[1], after_storing=True, error=Crash)
     with pytest.raises(StreamingQueryException):
-        IncrementalLoad(workspace, crashing).run_files(str(tmp_path))
+        IncrementalLoad(workspace, crashing).run_files(files, loaded)
 
     configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
     (tmp_path / "0.jsonl").write_text('{"title": "late"}')
-    assert IncrementalLoad(workspace, table).run_files(str(tmp_path)) == 2
-    expected = [*((n, f"Product {n}") for n in range(80)), (SEQS_PER_PIECE, "late")]
+    assert IncrementalLoad(workspace, table).run_files(files, loaded) == 2
+    expected = [*((n, f"Product {n}") for n in range(80)), (80, "late")]
     assert sorted(rows(table.read(), "seq", "title")) == expected
 
 
-def test_a_target_without_seq_is_refused(workspace):
-    with pytest.raises(ValueError, match="seq column"):
+def test_files_are_numbered_in_name_order_whatever_their_age(workspace, tmp_path):
+    for age, name in enumerate("abc"):
+        (tmp_path / name).write_text(json.dumps({"title": name}))
+        os.utime(tmp_path / name, (1e9 - age, 1e9 - age))
+    load = IncrementalLoad(workspace, workspace.traced_table("products"))
+    load.run_files(LineFiles(workspace.spark, str(tmp_path)), LoadedFiles(workspace, "products"), files_per_piece=1)
+    assert rows(load.target.read(), "seq", "title") == list(enumerate("abc"))
+
+
+def test_a_target_without_a_trace_is_refused(workspace):
+    with pytest.raises(ValueError, match="load_id.*seq"):
         IncrementalLoad(workspace, workspace.table("products"))
 
 
@@ -119,7 +128,8 @@ def test_a_refused_piece_is_saved_and_delivered_later(workspace, three_pieces, a
     assert_loaded_once(load)
 
 
-def test_a_live_table_is_right_after_each_piece_and_across_snapshots(spark, workspace):
+def test_a_live_table_is_right_after_each_piece_and_across_snapshots(spark, workspace, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     pieces = [feed(spark, ["{}"] * len(configs), config_name=configs) for configs in ("ab", "a", "c", "a")]
     counts = Arrivals(workspace, FEED_SCHEMA, *pieces).stream.groupBy("config_name").count()
     table = LiveTable(counts, ["config_name"], workspace, "counts", snapshot_every=2)

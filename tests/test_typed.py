@@ -2,7 +2,8 @@
 
 import json
 
-from shelfload import check_records, clean_records
+from shelfload import check_records, clean_records, load_records
+from shelfload.operators.typed import spec_for_records
 from shelfload.plans.combining import load_combined
 from tests.compare import rows
 from tests.inputs import NOON
@@ -29,6 +30,17 @@ def test_a_rejected_record_is_kept_whole_as_json(spark):
     assert json.loads(checked[0][2]) == {"id": 1, "average_rating": [4], "rating_number": "x"}
 
 
+def test_fields_may_be_named_like_working_columns(spark, workspace):
+    records = spark.sql(
+        "VALUES (1, 'gift', 'wood', 7, 'T', '4'), (2, NULL, 'x', 8, 'U', '?') AS t(id, reason, Raw, seq, Title, rating_number)"
+    )
+    table = workspace.table("products", spec_for_records(records, "id"))
+    load_records(records, "id", table, workspace.quarantine())
+    (renamed,) = (name for name in table.spec.names if name.startswith("x_title"))
+    assert rows(table.read(), "id", "reason", "Raw", "seq", renamed, "title") == [(1, "gift", "wood", "7", "T", None)]
+    assert rows(workspace.quarantine().read(), "seq", "reason") == [(2, "bad_rating_number")]
+
+
 def test_combining_ignores_the_order_of_sources_and_columns(spark, workspace):
     new = spark.sql("SELECT 1 AS id, array('a') AS features, true AS in_stock")
     old = spark.sql("VALUES ('4.5', 'x', 9), ('?', 'y', 9) AS t(average_rating, note, key)")

@@ -1,41 +1,60 @@
 """Loads that change an existing table: resuming, refreshing, merging, backfilling, widening and routing."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
-from shelfload import PRODUCTS, Field, WriteOutcome
+from shelfload import PRODUCTS, BatchedLoad, BatchPolicy, Field, RunRecords, WriteOutcome, roll_back
+from shelfload.plans import widening
 from shelfload.plans.backfill import backfill_days
 from shelfload.plans.refresh import refresh_table
-from shelfload.plans.resume import ResumableLoad
 from shelfload.plans.routing import HELD_SCHEMA, load_routed
 from shelfload.plans.upsert import upsert_lines
 from shelfload.plans.widening import load_widening
+from shelfload.spec import TRACED_PRODUCTS
 from tests.compare import assert_same_rows, rows
-from tests.inputs import BROKEN, NOON, FailingTarget, catalog, day, feed, files_of, titled
+from tests.inputs import BROKEN, NOON, Crash, FailingTarget, catalog, day, feed, files_of, titled
 
 
 def test_a_load_resumes_on_a_later_day_without_losing_or_doubling_rows(spark, workspace):
     lines = feed(spark, [*titled(4), BROKEN, *titled(6)])
-    first = ResumableLoad(lines, workspace, 2, NOON)
-    done, cut_off, _ = first.ranges_cut_at([2, 5])
-    first.commit(done)
+    spec = TRACED_PRODUCTS.with_fields(Field("batch_id", "bigint"), Field("attempt", "int"), Field("commit_no", "bigint"))
+    table = workspace.table("products", replace(spec, partition_by=("ingestion_date", "commit_no")))
+    records = RunRecords.under(workspace, "run")
+    dying = FailingTarget(table, failing_writes=[2], after_storing=True, error=Crash)
+    first = BatchedLoad(dying, records, BatchPolicy(2, batches_per_write=2), NOON).commits(lines)
+    next(first)
     committed = files_of(workspace, "seq")
-    first.write(cut_off)
+    with pytest.raises(Crash):
+        next(first)
 
     with pytest.raises(ValueError, match="batch size"):
-        ResumableLoad(lines, workspace, 3).run()
-    second = ResumableLoad(lines, workspace, 2, day(1))
-    assert len(second.run(batches_per_commit=4)) == 2
+        BatchedLoad(table, records, BatchPolicy(3))
+    assert len(BatchedLoad(table, records, BatchPolicy(2, batches_per_write=3), day(1)).run(lines)) == 2
     expected = [(seq, seq // 2, 1 if seq < 4 else 2) for seq in range(11) if seq != 4]
-    assert_same_rows(second.table.read().select("seq", "batch_id", "attempt"), expected)
-    assert rows(second.quarantine.read(), "seq") == [(4,)]
-    assert rows(second.ledger.read(), "first_batch", "last_batch") == [(0, 1), (2, 3), (4, 5)]
+    assert_same_rows(table.read().select("seq", "batch_id", "attempt"), expected)
+    assert rows(records.quarantine.read(), "seq") == [(4,)]
 
     finished = files_of(workspace, "seq")
     assert committed.items() <= finished.items()
-    assert ResumableLoad(lines, workspace, 2).run() == []
-    assert files_of(workspace, "seq") == finished and second.attempts.read().count() == 2
+    assert BatchedLoad(table, records, BatchPolicy(2)).run(lines) == []
+    assert files_of(workspace, "seq") == finished
+    assert rows(records.commits.read().where("ended"), "attempt", "last_batch") == [(1, 1), (2, 4), (2, 5)]
+
+
+def test_a_rollback_goes_by_timestamps_and_leaves_other_days_files_alone(spark, workspace):
+    table = workspace.table("products")
+    stamps = {"before": day(-1), "start": NOON, "same day": NOON - timedelta(microseconds=1), "end": day(2)}
+    products = [{"title": title, "at": at} for title, at in stamps.items()] * 2
+    table.append(catalog(spark, [*products, {"title": "misfiled", "at": day(1), "ingestion_date": "2025-06-01"}]))
+    untouched = {path: stored for path, stored in files_of(workspace, "title").items() if stored[0][0] in ("before", "end")}
+
+    assert roll_back(table, NOON, day(2)) == {("2025-05-01",): 2, ("2025-06-01",): 1}
+    assert_same_rows(table.read().select("title"), [("before",), ("same day",), ("end",)] * 2)
+    left = files_of(workspace, "title")
+    assert roll_back(table, NOON, day(2)) == {}
+    assert untouched.items() <= left.items() == files_of(workspace, "title").items()
 
 
 def test_a_refresh_reports_whether_it_replaced_the_rows(spark, workspace):
@@ -107,15 +126,15 @@ def test_a_backfill_replaces_only_its_own_days(spark, workspace):
     assert untouched.items() <= files_of(workspace, "title").items()
 
 
-def test_a_table_widens_from_load_to_load_and_keeps_keys_beyond_its_limit(spark, workspace):
-    load_widening(feed(spark, [{"Price": True, "ship.weight": None}]), workspace, max_columns=3)
+def test_a_table_widens_from_load_to_load(spark, workspace):
+    load_widening(feed(spark, [{"Price": True, "ship.weight": None}]), workspace)
     later = [
         {"Price": 1.50, "common": {"b": 1, "a": 2}},
         {"common": "", "rare": "x"},
         {"unseen": 1, "rating_number": "?"},
     ]
-    wide = load_widening(feed(spark, later), workspace, max_columns=3)
-    assert set(wide.columns) == {"Price", "ship.weight", "common"}
+    wide = load_widening(feed(spark, later), workspace)
+    assert set(wide.columns) == {"Price", "ship.weight", "common", "rare"}
     assert rows(wide.table.read(), wide.columns["Price"]) == [("1.5",), ("True",), (None,)]
     assert rows(wide.profile()) == [
         ("Price", 2, 1, "1.5", "True"),
@@ -125,6 +144,19 @@ def test_a_table_widens_from_load_to_load_and_keeps_keys_beyond_its_limit(spark,
     ]
 
 
+def test_every_key_gets_a_column_however_many_there_are(spark, workspace):
+    wide = load_widening(feed(spark, [{f"key{n}": n for n in range(1005)}]), workspace)
+    assert len(wide.table.spec.fields) == len(PRODUCTS.fields) + 1005
+    assert rows(wide.table.read(), *(wide.columns[f"key{n}"] for n in range(1005))) == [tuple(map(str, range(1005)))]
+
+
+def test_a_table_too_wide_to_store_is_refused_before_anything_is_written(spark, workspace, monkeypatch):
+    monkeypatch.setattr(widening, "_WIDEST_TABLE", len(PRODUCTS.fields) + 2)
+    with pytest.raises(ValueError, match="columns"):
+        load_widening(feed(spark, [dict.fromkeys("abc")]), workspace)
+    assert workspace.table("products").read().columns == PRODUCTS.names and not files_of(workspace)
+
+
 def test_keys_that_look_confidential_or_like_sql_keep_their_names(spark, workspace):
     keys = ["", "image_url", "it's\n${x}", "token"]
     wide = load_widening(feed(spark, [dict.fromkeys(keys, "x")]), workspace)
