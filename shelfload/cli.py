@@ -123,7 +123,8 @@ def replay(spark: SparkSession, options: argparse.Namespace) -> LoadCounts:
     records = records_of(workspace, options.load_name)
     if not records.commits.exists():
         raise FileNotFoundError(f"{workspace.root} has no load named {options.load_name!r}")
-    return replay_dead_letters(records, workspace.traced_table(options.table_id), keep_undeclared=options.keep_undeclared)
+    table = workspace.traced_table(options.table_id)
+    return replay_dead_letters(records, table, keep_undeclared=options.keep_undeclared)
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:

@@ -63,8 +63,10 @@ def batch_ranges(
 ) -> BatchRanges:
     """The ranges of lines that have a `batch_id`, each with the aggregates in `measures`."""
     bits = _widest_span(members, batch_size * _BATCHES_PER_SPAN, per)
-    ranges = members.groupBy(*per, _span(bits).alias("_span"), "batch_id")
-    return BatchRanges(ranges.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), *measures), per, bits)
+    ranges = members.groupBy(*per, _span(bits).alias("_span"), "batch_id").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), *measures
+    )
+    return BatchRanges(ranges, per, bits)
 
 
 def _widest_span(lines: DataFrame, most_lines: int, per: Sequence[str]) -> int:

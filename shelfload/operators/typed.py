@@ -80,14 +80,14 @@ def records_as_lines(records: DataFrame, id_column: str, spec: TableSpec = PRODU
 
 
 def _undeclared_fields(records: DataFrame, id_column: str, spec: TableSpec) -> dict[str, Field]:
-    """The text column for each other column of the source. One that differs from a declared one only in case is renamed."""
+    """A text column for each other source column; renamed if it differs from a declared one only in case."""
     taken = {name.lower() for name in spec.names}
     others = (name for name in records.columns if name != id_column and name not in spec.names)
     return {name: Field(f"x_{catalog_name(name)}" if name.lower() in taken else name) for name in others}
 
 
 def _clean(records: DataFrame, fields: Mapping[str, Field]) -> tuple[dict[str, str], str]:
-    """For fields by the name of their source column: SQL for each one's value, and for the reason to reject a record."""
+    """For fields by their source column: SQL for each one's value, and for the reason to reject a record."""
     source_types = {column.name: column.dataType for column in records.schema}
     values, reasons = {}, []
     for source, column in fields.items():

@@ -32,7 +32,8 @@ def load_combined(
         for name, (records, id_column) in sorted(sources.items())
     ]
     checked = union_by_name(check_records(records, "source_id", spec) for records in tagged)
-    fields = dict.fromkeys(column for records in tagged for column in spec_for_records(records, "source_id", spec).fields)
+    specs = (spec_for_records(records, "source_id", spec) for records in tagged)
+    fields = dict.fromkeys(column for own in specs for column in own.fields)
     table = workspace.table(table_name, spec.with_fields(*(column for column in fields if column not in spec.fields)))
     load_checked(checked, table, workspace.quarantine(), loaded_at)
     return table

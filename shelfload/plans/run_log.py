@@ -45,11 +45,12 @@ class RunLog:
         batches = commit.ok_batches + commit.failed_batches
         place = F.col("batch_id") - (commit.last_batch - batches)
         elapsed = self._elapsed_s + (commit.elapsed_s - self._elapsed_s) * (place / batches)
+        micros = F.unix_micros(instant(self._started_at)) + F.floor(elapsed * MICROS_PER_SECOND)
         facts = {
             "run_id": F.lit(self.run_id).cast("bigint"),
             "batch_no": self._logged + place - 1,
             "elapsed_s": elapsed,
-            "logged_at": F.timestamp_micros(F.unix_micros(instant(self._started_at)) + F.floor(elapsed * MICROS_PER_SECOND)),
+            "logged_at": F.timestamp_micros(micros),
         }
         self._batches.write(ledger.withColumns(facts))
         self._logged, self._elapsed_s = self._logged + batches, commit.elapsed_s

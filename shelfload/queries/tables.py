@@ -158,7 +158,10 @@ def compact_catalog(
 
 
 def rollback_load(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 3, 20, 12), end: datetime = datetime(2025, 3, 22)
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 3, 20, 12),
+    end: datetime = datetime(2025, 3, 22),
 ) -> DataFrame:
     """Store the catalog, undo the loads of a span of UTC time, and show what each day lost and has left."""
     table = stored_catalog(Workspace.fresh(spark, "rollback"), data_dir)

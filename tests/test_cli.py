@@ -67,7 +67,9 @@ def test_a_killed_load_is_continued_by_name_and_a_refused_commit_replayed(spark,
         with pytest.raises(Crash):
             cli.load(spark, options)
         assert cli.load(spark, options).records_written == 14
-    replayed = cli.replay(spark, cli.parse_options(["replay", "--load-name", "may", "--project-id", workspace.database]))
+    replayed = cli.replay(
+        spark, cli.parse_options(["replay", "--load-name", "may", "--project-id", workspace.database])
+    )
     assert replayed.records_written == 10
     assert sorted(rows(spark.table(f"{workspace.database}__catalog.products"), "seq")) == [(n,) for n in range(24)]
 

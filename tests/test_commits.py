@@ -47,7 +47,8 @@ def test_by_default_a_refused_write_costs_one_commit_and_progress_is_reported(sp
     def note(report):
         seen.append((report.total_batches, report.failed_batches, report.avg_rate, table.read().count()))
 
-    settings = {"workspace": workspace, "loaded_at": NOON, "clock": iter([50, 51, 54, 60]).__next__, "on_progress": note}
+    clock = iter([50, 51, 54, 60]).__next__
+    settings = {"workspace": workspace, "loaded_at": NOON, "clock": clock, "on_progress": note}
     report = run_ingest(feed(spark, titled(8)), "shop", batch_size=2, target=FailingTarget(table, [2]), **settings)
     assert seen == [(1, 0, 2.0, 2), (1, 1, 0.5, 2), (3, 1, 0.6, 6)]
     timeline = [(0, "ok", 1.0), (1, "write_failed", 4.0), (2, "ok", 7.0), (3, "ok", 10.0)]
@@ -68,7 +69,9 @@ def test_a_refused_write_does_not_use_up_the_limit(spark, workspace):
 def test_a_killed_run_resumes_on_a_later_day_in_other_commits(spark, workspace):
     def run(**settings):
         lines = feed(spark, [*titled(4), BROKEN, *titled(4)])
-        return run_ingest(lines, "shop", **{"batch_size": 2, "load_name": "May feed", "workspace": workspace} | settings)
+        return run_ingest(
+            lines, "shop", **{"batch_size": 2, "load_name": "May feed", "workspace": workspace} | settings
+        )
 
     dying = FailingTarget(workspace.traced_table("products"), [2], after_storing=True, error=Crash)
     with pytest.raises(Crash):
@@ -131,8 +134,9 @@ def test_batches_span_files_and_an_unreadable_file_stops_only_what_needs_it(spar
 
 def typed_records(spark):
     return spark.sql(
-        """VALUES (30, 1.50BD, 4.7D, 'gift', true), (10, 2.00BD, double('NaN'), 'odd', NULL), (20, NULL, NULL, NULL, NULL),
-                  (40, 9.00BD, 1D, 'late', false) AS t(record_id, price, rating_number, reason, Title)"""
+        """VALUES (30, 1.50BD, 4.7D, 'gift', true), (10, 2.00BD, double('NaN'), 'odd', NULL),
+                  (20, NULL, NULL, NULL, NULL), (40, 9.00BD, 1D, 'late', false)
+           AS t(record_id, price, rating_number, reason, Title)"""
     )
 
 
@@ -165,7 +169,9 @@ def test_sources_share_undeclared_columns_that_outlast_the_catalog(spark, worksp
 
     later = replace(workspace, database=f"{workspace.database}_later")
     wide = WideTable(later.table("products"))
-    assert_same_rows(wide.profile(), [("Title", 2, 3, "False", "True"), ("reason", 3, 2, "1", "late"), ("seq", 0, 5, None, None)])
+    assert_same_rows(
+        wide.profile(), [("Title", 2, 3, "False", "True"), ("reason", 3, 2, "1", "late"), ("seq", 0, 5, None, None)]
+    )
     spec = workspace.table("products").spec
-    assert (spec.partition_by, spec.cluster_by, spec.labels) == (PRODUCTS.partition_by, PRODUCTS.cluster_by, PRODUCTS.labels)
+    assert replace(spec, fields=PRODUCTS.fields) == PRODUCTS
     assert set(PRODUCTS.fields) <= set(spec.fields)

@@ -194,4 +194,5 @@ def test_lines_beyond_the_parser_s_limits_reach_the_quarantine_whole(spark):
         """'{"' || repeat('k', 60000) || '":1}'""",
     ]
     lines = spark.range(4).selectExpr(f"elt(int(id) + 1, {', '.join(too_much)}) AS raw")
-    assert rows(rejected_lines(lines).selectExpr("md5(raw)", "reason")) == rows(lines.selectExpr("md5(raw)", "'not_an_object'"))
+    rejected = rejected_lines(lines).selectExpr("md5(raw)", "reason")
+    assert rows(rejected) == rows(lines.selectExpr("md5(raw)", "'not_an_object'"))

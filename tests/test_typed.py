@@ -32,7 +32,8 @@ def test_a_rejected_record_is_kept_whole_as_json(spark):
 
 def test_fields_may_be_named_like_working_columns(spark, workspace):
     records = spark.sql(
-        "VALUES (1, 'gift', 'wood', 7, 'T', '4'), (2, NULL, 'x', 8, 'U', '?') AS t(id, reason, Raw, seq, Title, rating_number)"
+        "VALUES (1, 'gift', 'wood', 7, 'T', '4'), (2, NULL, 'x', 8, 'U', '?')"
+        " AS t(id, reason, Raw, seq, Title, rating_number)"
     )
     table = workspace.table("products", spec_for_records(records, "id"))
     load_records(records, "id", table, workspace.quarantine())

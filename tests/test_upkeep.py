@@ -19,7 +19,9 @@ from tests.inputs import BROKEN, NOON, Crash, FailingTarget, catalog, day, feed,
 
 def test_a_load_resumes_on_a_later_day_without_losing_or_doubling_rows(spark, workspace):
     lines = feed(spark, [*titled(4), BROKEN, *titled(6)])
-    spec = TRACED_PRODUCTS.with_fields(Field("batch_id", "bigint"), Field("attempt", "int"), Field("commit_no", "bigint"))
+    spec = TRACED_PRODUCTS.with_fields(
+        Field("batch_id", "bigint"), Field("attempt", "int"), Field("commit_no", "bigint")
+    )
     table = workspace.table("products", replace(spec, partition_by=("ingestion_date", "commit_no")))
     records = RunRecords.under(workspace, "run")
     dying = FailingTarget(table, failing_writes=[2], after_storing=True, error=Crash)
@@ -48,7 +50,9 @@ def test_a_rollback_goes_by_timestamps_and_leaves_other_days_files_alone(spark,
     stamps = {"before": day(-1), "start": NOON, "same day": NOON - timedelta(microseconds=1), "end": day(2)}
     products = [{"title": title, "at": at} for title, at in stamps.items()] * 2
     table.append(catalog(spark, [*products, {"title": "misfiled", "at": day(1), "ingestion_date": "2025-06-01"}]))
-    untouched = {path: stored for path, stored in files_of(workspace, "title").items() if stored[0][0] in ("before", "end")}
+    untouched = {
+        path: stored for path, stored in files_of(workspace, "title").items() if stored[0][0] in ("before", "end")
+    }
 
     assert roll_back(table, NOON, day(2)) == {("2025-05-01",): 2, ("2025-06-01",): 1}
     assert_same_rows(table.read().select("title"), [("before",), ("same day",), ("end",)] * 2)
