@@ -126,7 +126,7 @@ class TreeCodec:
         """Plain BPE on one window: merge the neighbours of least rank, leftmost first, until none have a rank."""
         rank_of, size = self._ranks.get, len(data)
         ends, previous = list(range(1, size + 2)), list(range(-1, size))
-        merges = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        merges = [(rank, n, n + 1, n + 2) for n in range(size - 1) if (rank := rank_of(data[n : n + 2])) is not None]
         heapq.heapify(merges)
         while merges:
             _, start, seam, end = heapq.heappop(merges)

@@ -52,13 +52,14 @@ def group_similar_vectors(
         distinct, size = steps.store_measuring(equal)
         axes = min(max(math.ceil(math.log2(max(size, 1) / tile_rows)), 1), block_dims, 8)
         grid = _Grid(min_cosine, block_dims, axes)
-        placed = steps.store(distinct.mapInArrow(partial(_place, grid), f"{distinct.schema.toDDL()}, visits array<{_VISIT}>"))
+        schema = f"{distinct.schema.toDDL()}, visits array<{_VISIT}>"
+        placed = steps.store(distinct.mapInArrow(partial(_place, grid), schema))
 
         tiles = _tiles(placed, tile_rows, steps).groupBy("block", "cell", "resident_part", "probe_part")
         found = steps.store(tiles.applyInArrow(lambda tile: _join_tile(grid, tile), "node long, root long, links long"))
         components = least_reachable(found.selectExpr("node AS source", "root AS target").distinct())
         linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
-        members = look_up(rows, distinct, ["embedding"]).drop("embedding").withColumn("node", F.coalesce("node", "vec_id"))
+        members = look_up(rows, distinct, ["embedding"]).withColumn("node", F.coalesce("node", "vec_id"))
         grouped = look_up(members, linked, ["node"]).selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -123,7 +124,8 @@ def _visits(grid: _Grid, vectors: np.ndarray) -> pa.Array:
     cells = (home.astype(np.int64) @ strides + origin)[:, :, None] + (towards * strides) @ crossings
     wanted = (gaps**2 @ crossings <= budget) & (cells >= cells[:, :, :1])
     _, block, crossing = np.nonzero(wanted)
-    visits = pa.StructArray.from_arrays([block.astype(np.int32), cells[wanted], crossing == 0], ["block", "cell", "at_home"])
+    fields = [block.astype(np.int32), cells[wanted], crossing == 0]
+    visits = pa.StructArray.from_arrays(fields, ["block", "cell", "at_home"])
     return list_array(visits, offsets_of(wanted.sum(axis=(1, 2))))
 
 

@@ -132,7 +132,8 @@ def _entities(texts: DataFrame, context_terms: int) -> DataFrame:
     nearest = (F.slice(terms, 1, context_terms) for terms in (F.reverse(_terms("before")), _terms("after")))
     matches = _matches(texts.where(F.col("text").rlike("[0-9@]")), ENTITY_PATTERNS, F.concat(*nearest).alias("context"))
     digit = "int(substring(digits, -n, 1))"
-    luhn = f"aggregate(sequence(1, length(digits)), 0, (sum, n) -> sum + IF(n % 2 = 1, {digit}, {digit} * 2 % 10 + int({digit} > 4)))"
+    doubled = f"{digit} * 2 % 10 + int({digit} > 4)"
+    luhn = f"aggregate(sequence(1, length(digits)), 0, (sum, n) -> sum + IF(n % 2 = 1, {digit}, {doubled}))"
     valid = f"""CASE kind
         WHEN 'ip' THEN forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))
         WHEN 'card' THEN IF(length(digits) BETWEEN 14 AND 19, {luhn} % 10 = 0, false)

@@ -183,7 +183,12 @@ def log_count_ratios(texts: list[np.ndarray], signs: np.ndarray, size: int) -> n
 
 
 def dual_coordinate_descent(
-    features: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, size: int, cost: float, tolerance: float = 0.05
+    features: list[np.ndarray],
+    values: list[np.ndarray],
+    signs: np.ndarray,
+    size: int,
+    cost: float,
+    tolerance: float = 0.05,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of a hinge-loss SVM on sparse rows, by the method of Hsieh and others (2008).
 

@@ -21,6 +21,7 @@ from shelfload.llm.corpus import Steps, texts_of
 # UTF-8 never uses this byte. It marks the pre-token that opens a text, where a tokenizer may add a space.
 _OPENING = b"\xff"
 _PRE_TOKENS_PER_CALL = 2048
+_FREQUENCIES = "pre_token binary, frequency long"
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, common_pre_tokens: int = 1 << 18) -> DataFrame:
@@ -36,9 +37,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common_pre_tokens: i
     texts = texts_of(documents)
     model = spark.sparkContext.broadcast((Path(tokenizer_path).suffix, Path(tokenizer_path).read_bytes()))
     with Steps(spark) as steps:
-        met = texts.mapInArrow(_tally, "pre_token binary, frequency long")
+        met = texts.mapInArrow(_tally, _FREQUENCIES)
         distinct = met.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
-        pieces = steps.store(distinct.mapInArrow(partial(_count_pieces, model), distinct.schema.toDDL() + ", pieces long"))
+        pieces = steps.store(distinct.mapInArrow(partial(_count_pieces, model), f"{_FREQUENCIES}, pieces long"))
 
         short = pieces.where("frequency > 1 AND length(pre_token) <= 64")
         common = spark.sparkContext.broadcast(_most_frequent(short, common_pre_tokens))

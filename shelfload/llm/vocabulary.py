@@ -71,6 +71,6 @@ class BlockEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids start."""
         parts = split_before_spaces(texts)
-        encoded = pa.array(list(map(self._packed_ids, parts.distinct.to_numpy(zero_copy_only=False))), pa.large_binary())
-        data, offsets = flat_bytes(encoded.take(parts.codes))
+        encoded = list(map(self._packed_ids, parts.distinct.to_numpy(zero_copy_only=False)))
+        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(parts.codes))
         return data.view(np.int32), offsets[parts.offsets] // 4

@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tra", "öl", "bé", "xi", "Qu"]
 ODD_TEXTS = [
     None,
     "",
@@ -14,8 +15,8 @@ ODD_TEXTS = [
     "one",
     "  Two  Words ",
     "it's we'll I'M don't  'tis 12345 6.78\r\n\r\n  end  ",
-    "no break   wide　space \x85 next\x1c sep ▁ mark▁ ▁▁ x",
-    "Éçole ßtraße İstanbul ΣΊΣΥΦΟΣ 漢字 かな 한글 नमस्ते 🙂🙃 é ﻿mark",
+    "no\u00a0break \u2003 wide\u3000space \x85 next\x1c sep ▁ mark▁ ▁▁ x",
+    "Éçole ßtraße İstanbul ΣΊΣΥΦΟΣ 漢字 かな 한글 नमस्ते 🙂🙃 é \ufeffmark",
     "nul\x00inside <s> </s> <unk> <|endoftext|> a<|endoftext|>b",
     "a" * 3000,
     " " * 700 + "x" + "\n" * 300,
@@ -33,7 +34,7 @@ def prose(seed, words=120):
     def word():
         if draw.random() < 0.3:
             return draw.choice(["the", "of", "and", "The", "é"])
-        return "".join(draw.choices(["ka", "lo", "mi", "ne", "su", "tra", "öl", "bé", "xi", "Qu"], k=draw.randint(2, 5)))
+        return "".join(draw.choices(SYLLABLES, k=draw.randint(2, 5)))
 
     return "".join(word() + draw.choice([" "] * 12 + [", ", ".\n"]) for _ in range(words)).strip()
 

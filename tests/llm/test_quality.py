@@ -44,7 +44,8 @@ def test_figures_equal_plain_python(spark, data_root):
 def test_a_host_s_record_decides_about_its_documents(spark):
     clean, noisy, short = prose(1), prose(2).replace(" ", " # "), "too short"
     hosts = {f"good{n}": [clean] * 18 + [noisy, short] for n in range(12)}
-    hosts |= {"mixed": [clean, noisy] * 20, "spam": [clean] + [noisy] * 39, "tiny": [noisy], None: [noisy] * 30 + [short]}
+    hosts |= {"mixed": [clean, noisy] * 20, "spam": [clean] + [noisy] * 39}
+    hosts |= {"tiny": [noisy], None: [noisy] * 30 + [short]}
     pairs = [(host, text) for host, texts in hosts.items() for text in texts]
     judged = by_id(judge_documents(frame(spark, [text for _, text in pairs], [host for host, _ in pairs])))
 
@@ -88,9 +89,10 @@ def test_held_out_accuracy(spark, data_root):
     scores = by_id(queries.quality_scores(spark, str(data_root / "sf0.01")))
     assert all(row["held_out"] == (zlib.crc32(str(n).encode()) % 5 == 0) for n, row in scores.items())
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in scores.values())
-    labels = [row for row in pq.read_table(data_root / "sf0.01/labels.parquet").to_pylist() if scores[row["doc_id"]]["held_out"]]
+    labels = pq.read_table(data_root / "sf0.01/labels.parquet").to_pylist()
     for quality in (0, 1):
-        assert np.mean([scores[row["doc_id"]]["predicted"] == quality for row in labels if row["quality"] == quality]) >= 0.85
+        of_class = [scores[row["doc_id"]] for row in labels if row["quality"] == quality]
+        assert np.mean([row["predicted"] == quality for row in of_class if row["held_out"]]) >= 0.85
 
 
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path):

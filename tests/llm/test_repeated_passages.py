@@ -47,7 +47,9 @@ def test_the_index_equals_that_of_sorted_suffixes(strings):
     assert [ranks[n, at] for _, n, at in suffixes] == list(range(len(suffixes)))
 
 
-@pytest.mark.parametrize("size, hot_reads, block_bytes", [(50, 10_000, 1 << 20), (50, 3, 2000), (6, 50, 2000), (130, 9, 9000)])
+@pytest.mark.parametrize(
+    "size, hot_reads, block_bytes", [(50, 10_000, 1 << 20), (50, 3, 2000), (6, 50, 2000), (130, 9, 9000)]
+)
 def test_removal_equals_brute_force(spark, size, hot_reads, block_bytes):
     draw, passage = random.Random(size), prose(0, 200)
     excerpts = [passage[(start := draw.randrange(900)) : start + draw.randrange(30, 300)] for _ in range(60)]

@@ -21,7 +21,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, column, frame, prose, sample_tex
 
 RANKS, BYTE_BPE, PIECES = map(tokenizer_file, ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 TEXTS = [*ODD_TEXTS, prose(1), prose(1), prose(2, 30_000)]
-AWKWARD = st.text(st.sampled_from([*"aab ethn's  \n\t0.=", " ", " ", "é", "漢", "🙂", "\x1c"]), max_size=80)
+AWKWARD = st.text(st.sampled_from([*"aab ethn's  \n\t0.=", "\u00a0", "\u2003", "é", "漢", "🙂", "\x1c"]), max_size=80)
 
 
 def library_encoding(path):
