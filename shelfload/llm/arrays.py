@@ -34,11 +34,13 @@ class Distinct(NamedTuple):
     at: np.ndarray
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of whole rows with about `block_bytes` of `text`, which bounds a task's memory."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of whole rows with about `block_bytes` in `column`, which bounds a task's memory."""
     for batch in batches:
         if batch.num_rows:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1)
+            ends = np.cumsum(pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1)
             marks = np.linspace(0, ends[-1], -(-ends[-1] // block_bytes) + 1)
             for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, "right"))):
                 yield batch.slice(start, stop - start)

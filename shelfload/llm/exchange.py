@@ -20,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.llm.arrays import hash_order, offsets_of, run_starts, text_blocks
+from shelfload.llm.arrays import binary_array, flat_bytes, hash_order, offsets_of, run_starts, text_blocks
 from shelfload.llm.corpus import Steps
 
 Arrays = Sequence[np.ndarray]
 
-_MESSAGE = "block long, shard long, payload binary"
+_MESSAGE = "block long, shard long, layout string, payload binary"
+_PACKED = "packed"
+_WORTH_PACKING_BYTES = 2048
+_ANSWER_BYTES_AT_ONCE = 1 << 20
 
 
 class Blocks:
@@ -46,7 +49,7 @@ class Blocks:
         self._stored, self._count = steps.store_measuring(texts.mapInArrow(cut, "block long, payload binary"))
 
     def ask(self, question: Callable[..., Arrays], answer: Callable[..., Arrays], *earlier: DataFrame) -> DataFrame:
-        """One round of lookups, whose stored answers can be handed to later rounds and to `finish`.
+        """One lookup by all blocks. Its stored answers can be handed to later lookups and to `finish`.
 
         `question` gets a block's arrays and its `earlier` answers, and returns sorted 64-bit hashes with any
         further columns. `answer` gets these columns for one range of keys, in block order, and returns
@@ -113,10 +116,9 @@ def grand_totals(sums: DataFrame, columns: int) -> list[int]:
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(names), 1), np.int64)
-        for batch in batches:
-            for payload in batch["payload"]:
-                answer = unpack(payload.as_py())
-                totals[:, 0] += [column.sum(where=answer[0]) for column in answer[: len(names)]]
+        for some in text_blocks(batches, _ANSWER_BYTES_AT_ONCE, "payload"):
+            answer, _ = _gather(pa.Table.from_batches([some]))
+            totals[:, 0] += [column.sum(where=answer[0]) for column in answer[: len(names)]]
         yield pa.record_batch(list(totals), names)
 
     partials = sums.mapInArrow(partial, ", ".join(f"{name} long" for name in names))
@@ -127,7 +129,7 @@ def pack(arrays: Arrays) -> bytes:
     """Compress integer arrays. Each is narrowed and laid out byte plane by byte plane, which suits sorted keys."""
     layout, planes = [], []
     for array in arrays:
-        narrow = array.dtype if array.min(initial=0) < 0 else np.min_scalar_type(array.max(initial=0))
+        narrow = _narrowest(array)
         layout.append((array.dtype.str, narrow.str, array.shape))
         planes.append(np.ascontiguousarray(array, narrow).view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes())
     return json.dumps(layout).encode() + b"\n" + pa.compress(b"".join(planes), "zstd", asbytes=True)
@@ -144,11 +146,46 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     ]
 
 
-def _messages(blocks: Iterable[int], shards: Iterable[int], columns: Arrays, offsets: Iterable[int]) -> pa.Table:
-    payloads = [pack([column[start:stop] for column in columns]) for start, stop in pairwise(offsets)]
-    return pa.table({"block": blocks, "shard": shards, "payload": payloads})
+def _narrowest(array: np.ndarray) -> np.dtype:
+    return array.dtype if array.min(initial=0) < 0 else np.min_scalar_type(array.max(initial=0))
+
+
+def _messages(blocks: Iterable[int], shards: Iterable[int], columns: Arrays, offsets: Sequence[int]) -> pa.Table:
+    """One row for each stretch of the columns.
+
+    The more blocks a corpus has, the fewer entries each has for a range. Short stretches are not worth
+    packing one by one, so they are cut from a single array of records, whose `layout` goes with them.
+    """
+    fields = [(column.dtype.str, _narrowest(column).str, column.shape[1:]) for column in columns]
+    records = np.empty(offsets[-1], _record_type(fields))
+    if records.nbytes >= _WORTH_PACKING_BYTES * (len(offsets) - 1):
+        layout, payloads = _PACKED, [pack([column[a:b] for column in columns]) for a, b in pairwise(offsets)]
+    else:
+        for name, column in zip(records.dtype.names, columns):
+            records[name] = column
+        layout = json.dumps(fields)
+        payloads = binary_array(records.view(np.uint8), np.multiply(offsets, records.itemsize))
+    return pa.table({"block": blocks, "shard": shards, "layout": pa.repeat(layout, len(payloads)), "payload": payloads})
+
+
+def _record_type(fields: Iterable[Sequence]) -> np.dtype:
+    return np.dtype([("", narrow, tuple(shape)) for _, narrow, shape in fields])
 
 
 def _gather(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    parts = [unpack(payload.as_py()) for payload in messages["payload"]]
-    return [np.concatenate(column) for column in zip(*parts)], offsets_of([len(part[0]) for part in parts])
+    """The columns of all rows in turn, and the offsets at which each row's entries start."""
+    sizes, origins, parts = np.zeros(len(messages), np.int64), [], []
+    for layout in messages["layout"].unique().to_pylist():
+        rows = np.flatnonzero(pc.equal(messages["layout"], layout))
+        payloads = messages["payload"].take(rows).combine_chunks()
+        if layout == _PACKED:
+            parts += (unpacked := [unpack(payload.as_py()) for payload in payloads])
+            sizes[rows] = [len(part[0]) for part in unpacked]
+        else:
+            fields, (data, offsets) = json.loads(layout), flat_bytes(payloads)
+            records = data.view(_record_type(fields))
+            parts.append([records[name].astype(wide) for name, (wide, _, _) in zip(records.dtype.names, fields)])
+            sizes[rows] = np.diff(offsets) // records.itemsize
+        origins.append(np.repeat(rows, sizes[rows]))
+    order = np.argsort(np.concatenate(origins), kind="stable") if len(origins) > 1 else slice(None)
+    return [np.concatenate(column)[order] for column in zip(*parts)], offsets_of(sizes)

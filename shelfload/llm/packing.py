@@ -88,8 +88,8 @@ def _tokenize(
 
 
 def _cut(length: int, stored_as: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batch.rename_columns({"ids": "text"}) for batch in batches):
-        data, offsets = flat_bytes(block["text"])
+    for block in text_blocks(batches, column="ids"):
+        data, offsets = flat_bytes(block["ids"])
         doc_tokens = np.diff(offsets) // stored_as.itemsize
         first = block["position"].to_numpy()
         pieces = offsets_of((first + doc_tokens - 1) // length - first // length + 1)
