@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfload.functions.sql import quote_name
 from shelfload.operators.graph import component_summary, connected_components
 from shelfload.session import session_defaults
 from shelfload.storage import Scratch
@@ -55,13 +56,16 @@ def texts_of(documents: DataFrame, *also: str) -> DataFrame:
 
 
 def with_new_texts(documents: DataFrame, changed: DataFrame) -> DataFrame:
-    """Give the documents in `changed` (`doc_id`, `text`) their new text, and keep `n_chars` in step with it."""
-    old, new = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row")), changed.select("doc_id", "text")
-    updated = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in documents.columns:
-        updated = updated.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    row = F.when(F.col("text").isNotNull(), updated).otherwise(F.col("row"))
-    return old.join(new, "doc_id", "left").select(F.inline(F.array(row)))
+    """Give the documents in `changed` (`doc_id`, `text`) their new text, and keep `n_chars` in step with it.
+
+    The old texts of these are not read again, and while they are few, the other documents are not shuffled.
+    """
+    new = Steps(documents.sparkSession).store(changed.select("doc_id", "text"))
+    old = one_row_per_id(documents)
+    columns = {name: old[quote_name(name)] for name in old.columns} | {"text": new["text"]}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(new["text"]).cast(old.schema["n_chars"].dataType)
+    return without(documents, new).union(old.join(new, old["doc_id"] == new["doc_id"]).select(*columns.values()))
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
