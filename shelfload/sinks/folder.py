@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfload.functions.instants import as_utc
 from shelfload.sinks.target import APPEND, check_mode, write_counting
-from shelfload.storage import list_names, path_exists, touch
+from shelfload.storage import list_names, own_staging, path_exists, touch
 
 # Spark's own _SUCCESS files can be switched off, and are on many clusters.
 _COMPLETE = "_COMPLETE"
@@ -62,11 +62,14 @@ class Folder:
         """Store the folder's columns of `rows`."""
         check_mode(mode)
         columns = StructType.fromDDL(self.schema).fieldNames()
-        return write_counting(rows.select(*columns), lambda frame: frame.write.save(self.path, self.file_format, mode))
+        return write_counting(rows.select(*columns), lambda frame: self._save(frame, mode))
 
     def record(self, **values: object) -> None:
         """Append one row as one file, which appears whole or not at all."""
         self.record_all([values])
 
     def record_all(self, rows: Sequence[Mapping[str, object]]) -> None:
-        literal_rows(self.spark, self.schema, rows).write.save(self.path, self.file_format, APPEND)
+        self._save(literal_rows(self.spark, self.schema, rows), APPEND)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        rows.write.save(self.path, self.file_format, mode, **own_staging())

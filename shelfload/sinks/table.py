@@ -16,7 +16,7 @@ from shelfload.sinks.folder import Folder, literal_rows
 from shelfload.sinks.layout import split_into_ranges
 from shelfload.sinks.target import APPEND, check_mode
 from shelfload.spec import Field, TableSpec
-from shelfload.storage import Scratch, path_exists
+from shelfload.storage import Scratch, own_staging, path_exists
 
 # Spark's DDL refuses CLUSTER BY next to PARTITIONED BY, so the keys live in a table property. It holds their
 # places among the columns outside the partition key, since Spark masks a property with 'url' or the like in it.
@@ -233,7 +233,7 @@ class Table:
         )
         if keys := self._layout_keys(arranged):
             rows = rows.sortWithinPartitions(*map(quote_name, keys))
-        settings = _pairs({"partitionOverwriteMode": "dynamic", **options})
+        settings = _pairs({"partitionOverwriteMode": "dynamic", **own_staging(), **options})
         rows.sparkSession.sql(f"INSERT {verb} {self.name} WITH ({settings}) BY NAME SELECT * FROM {{rows}}", rows=rows)
         seen = observation.get
         return seen["rows"], set(map(tuple, seen["partitions"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -40,6 +41,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def own_staging() -> dict[str, str]:
+    """Write options that give a job a staging folder of its own.
+
+    By default all jobs on a path share one, and an append would publish what a killed one left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, as a mark, unless it is there."""
     files, location = _locate(spark, path)
