@@ -76,19 +76,23 @@ class IncrementalLoad:
         if tuple(files.source_keys) not in ((), tuple(self._per)):
             raise ValueError(f"{files.root} has several sources, so the load needs per={files.source_keys}")
         handle = self._handler()
-
-        def read_and_handle(announced: DataFrame, piece_id: int) -> None:
-            taken = loaded.before(self.load_id, piece_id, other_loads=True)
-            chosen = complete_files(loaded.of_step(self.load_id, piece_id))
+        done = complete_files(loaded.read())
+        waiting = [entry for entry in files.listing() if entry.file not in done]
+
+        def read_and_handle(piece: DataFrame, piece_id: int) -> None:
+            announced = sorted(piece.collect())
+            last = dict(announced)
+            due = {entry.file for entry in (*waiting, *announced) if entry.file <= last.get(entry.folder, "")}
+            # A piece that comes again must get the same files, and with them the same numbers.
+            chosen = complete_files(loaded.of_step(self.load_id, piece_id)) or due - done
             if not chosen:
-                last = dict(announced.groupBy("folder").agg(F.max("file")).collect())
-                due = {entry.file for entry in files.listing() if entry.file <= last.get(entry.folder, "")}
-                chosen = due - complete_files(taken)
-            if chosen:
-                with Scratch(files.spark) as scratch:
-                    numbered = files.read(sorted(chosen), scratch, taken)
-                    loaded.note(self.load_id, piece_id, numbered.files)
-                    handle(numbered.lines.withColumnRenamed("line_no", "seq"), piece_id)
+                return
+            taken = loaded.read().where((F.col(LOAD_ID) != self.load_id) | (F.col("step") < piece_id))
+            with Scratch(files.spark) as scratch:
+                numbered = files.read(sorted(chosen), scratch, taken)
+                loaded.note(self.load_id, piece_id, numbered.files)
+                handle(numbered.lines.withColumnRenamed("line_no", "seq"), piece_id)
+            done.update(chosen)
 
         return drain(files.arrivals(files_per_piece), read_and_handle, self._checkpoint, max_pieces)
 
