@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from shelfload.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, text_blocks
 from shelfload.llm.corpus import texts_of
@@ -75,7 +76,8 @@ class TreeCodec:
             self._tokens[rank] = token
         self._table = pa.array(self._tokens, pa.large_binary())
         self._sizes = pc.binary_length(self._table).to_numpy()
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self._node = remembering(self._reduce, _REMEMBERED_NODES)
         self._window = remembering(self._merge, _REMEMBERED_NODES)
 
@@ -112,6 +114,12 @@ class TreeCodec:
         starts = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         return binary_array(self.decode(ids), offsets_of(self._sizes[ids])[starts])
 
+    def _split(self, text: str) -> list[str]:
+        """The faster `regex` knows new letters that tokenizers take for unassigned, so it gets only familiar text."""
+        if text.isascii() or "".join(text.split()).isprintable():
+            return self._pattern.findall(text)
+        return [match for match, _ in self._splitter.pre_tokenize_str(text)]
+
     def _reduce(self, data: bytes) -> Ids:
         if len(data) == 1:
             return (self._ranks[data],)

@@ -58,6 +58,11 @@ def test_long_runs(codec, library, text):
     assert list(codec.encode(text)) == library.encode_ordinary(text)
 
 
+def test_letters_newer_than_the_library_split_as_it_splits_them(codec, library):
+    for letter in "\u088f\ua7ce\U00011de0":
+        assert list(codec.encode(f"a{letter}'s")) == library.encode_ordinary(f"a{letter}'s")
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_documents_encode_and_decode_back(spark, name):
     path = tokenizer_file(name)
