@@ -107,6 +107,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(_documents(spark, data_dir))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        quality_scores,
+        language_model_scores,
+        text_near_duplicates,
+        embedding_near_duplicates,
+        repeated_passages,
+        personal_data_spans,
+        bpe_round_trip,
+        token_counts,
+        packed_pieces,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

@@ -3,10 +3,12 @@
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfload.llm.byte_bpe import encode_documents
+from shelfload.llm.corpus import Steps
 from shelfload.llm.embedding_dedup import group_similar_vectors
 from shelfload.llm.host_rules import judge_documents
 from shelfload.llm.language_model import score_documents
@@ -65,6 +67,19 @@ def test_operator(spark, name):
     assert empty.column_names == messy.column_names == tidy.column_names
 
 
+@pytest.mark.parametrize("name", ["packing", "language_model", "repeated_passages"])
+def test_tasks_that_die_after_their_work_change_nothing(spark, monkeypatch, name):
+    def pass_then_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    documents, store = frame(spark, [prose(n % 7) for n in range(20)]), Steps.store
+    expected = OPERATORS[name](documents).toArrow()
+    monkeypatch.setattr(Steps, "store", lambda steps, rows: store(steps, rows.mapInArrow(pass_then_die, rows.schema)))
+    assert_same_rows(OPERATORS[name](documents), expected)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_stage(spark, name, stage):
     tidy, messy, blank, empty = results_on_odd_tables(spark, lambda documents: stage(spark, documents, ""))

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfload.llm import __main__ as command_line
 from shelfload.llm.corpus import Steps
 from shelfload.llm.vocabulary import tokenizer_file
 from tests.llm.corpora import frame, prose
@@ -40,6 +41,13 @@ def test_every_stage_s_decision_reaches_the_packed_tokens(spark, tmp_path):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    frame(spark, ["Hello world"]).write.parquet(str(tmp_path / "documents.parquet"))
+    command_line.main(["token_counts", "--data", str(tmp_path), "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).collect() == [(0, 11, 2, False)]
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.quality_rules, corpus_pipeline.personal_data])
 def test_rule_stages_use_only_spark_expressions(spark, data_root, monkeypatch, capsys, stage):
     store = Steps.store
