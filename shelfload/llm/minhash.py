@@ -1,27 +1,31 @@
 """Near-duplicate texts, by one-permutation MinHash, banded buckets and star-shaped candidates.
 
-A bucket never yields all of its pairs. Its members are compared with one centre, on their full shingle
-sets, and the confirmed links are merged into components. That settles a bucket of copies of any size.
-Two members can match each other and not the centre, though. So a bucket that still spans several
-components gets further centres, which are compared only with members of other components, until none is
-left. Before that, documents that share too few shingles with other components to match them are let go,
-which empties the buckets that form around boilerplate. No link within a bucket is lost on the way.
+A bucket never yields its pairs. Each member gets one edge, to the bucket's least document, and the edges
+of one centre form its star. A task confirms them on the full shingle sets, which settles a group of copies
+of any size. Two members can match each other and not the centre, though, so while a star spans several
+components, the task takes further centres from it.
+
+A large star is cut into parts. What these cannot see is settled afterwards: the members outside the star's
+largest component visit all its parts, unless they share too few shingles with other components to match
+any, as those around mere boilerplate do. So no link within a bucket is lost. Shingles are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import count
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.llm.arrays import (
+    BLOCK_BYTES,
     distinct_hashes,
     extend_hash,
     hash_strings,
@@ -29,15 +33,14 @@ from shelfload.llm.arrays import (
     offsets_of,
     owners,
     places,
+    run_starts,
     split_words,
     text_blocks,
 )
-from shelfload.llm.corpus import Steps, least_reachable, texts_of, without
+from shelfload.llm.corpus import Steps, broadcast_if_few, least_reachable, texts_of, without
+from shelfload.llm.exchange import Arrays, Blocks
 from shelfload.operators.lookup import look_up
 
-# Up to this many, Spark picks the first rows of a group on the map side, before any shuffle.
-_MOST_CENTRES_AT_ONCE = 1000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,26 +55,41 @@ class Similarity:
     bands: int = 40
     band_rows: int = 5
 
+    def matches[T](self, common: T, size: T, other_size: T) -> T:
+        """Whether sets of these sizes with so much in common are linked, for arrays and columns alike."""
+        return 100 * common >= self.percent * (size + other_size - common)
+
 
-def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), part_shingles: int = 500_000
+) -> DataFrame:
     """Per `doc_id`: `n_shingles`, `component_id` (the least id that its links reach) and whether it is `kept`.
 
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words for a shingle has
-    its whole sequence as one. A null, empty or blank text has none and links with nothing.
+    its whole sequence as one. A null, empty or blank text has none and links with nothing. A task compares
+    about `part_shingles` at a time, which bounds its memory.
     """
     spark = documents.sparkSession
     texts = texts_of(documents)
     with Steps(spark) as steps:
+        confirm = partial(_confirmed_links, similarity=similarity, part_shingles=part_shingles, steps=steps)
         schema = "doc_id long, n_shingles long, buckets array<long>"
         signed = steps.store(texts.mapInArrow(partial(_sign, similarity), schema))
-        entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-        shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"))
-        members = steps.store(entries.join(steps.store_for_join(shared.where("size > 1").drop("size")), "bucket"))
-        texts = steps.store(_only(texts, members, steps))
-
-        others = members.where("doc_id != centre")
-        links = _confirmed(others.select("doc_id", "centre").distinct(), texts, similarity)
-        components = _settle(others.drop("centre"), steps.store(least_reachable(links)), texts, similarity, steps)
+        stars = steps.store(_stars(signed))
+        roles = stars.selectExpr("*", "doc_id = centre AS visits", "doc_id != centre AS hosts")
+        components = steps.store(least_reachable(confirm(roles.withColumn("component_id", F.col("doc_id")), texts)))
+
+        large = stars.groupBy("centre").sum("n_shingles").where(F.col("sum(n_shingles)") > part_shingles)
+        members = _in_components(look_up(stars, large, ["centre"], "left_semi"), components)
+        members, strays = steps.store_measuring(_with_strays(members), F.count_if("visits"))
+        if strays:
+            labels = steps.store_for_join(members.select("doc_id", "component_id").distinct())
+            texts = steps.store(texts.join(labels, "doc_id"))
+            able = steps.store(_able_to_link(members, texts, similarity, steps))
+            links, found = steps.store_measuring(confirm(able, texts.drop("component_id")))
+            if found:
+                components = least_reachable(links.union(components))
+
         grouped = _in_components(signed.drop("buckets"), components)
         return Steps(spark).store(grouped.withColumn("kept", F.expr("doc_id = component_id")))
 
@@ -81,27 +99,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without(documents, group_near_duplicates(documents, similarity).where("NOT kept"))
 
 
-def _settle(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """Merge components until no two members of a bucket can still link them. A used centre leaves its bucket."""
-    members, remaining = steps.store_measuring(_in_open_buckets(_in_components(members, components)))
-    if remaining:
-        members, remaining = steps.store_measuring(_in_open_buckets(_able_to_link(members, texts, similarity, steps)))
-    at_once = 4
-    while remaining:
-        centres = steps.store(_next_centres(members, at_once))
-        stars = members.join(centres.toDF("bucket", "centre", "centre_component"), "bucket")
-        candidates = stars.where("component_id != centre_component").select("doc_id", "centre").distinct()
-        links, found = steps.store_measuring(_confirmed(candidates, texts, similarity))
-        if found:
-            components = steps.store(least_reachable(links.union(components)))
-        unused = members.drop("component_id").join(centres, ["bucket", "doc_id"], "left_anti")
-        members, remaining = steps.store_measuring(_in_open_buckets(_in_components(unused, components)))
-        at_once = min(4 * at_once, _MOST_CENTRES_AT_ONCE)
-    return components
-
-
-def _only(texts: DataFrame, members: DataFrame, steps: Steps) -> DataFrame:
-    return texts.join(steps.store_for_join(members.select("doc_id").distinct()), "doc_id", "left_semi")
+def _stars(signed: DataFrame) -> DataFrame:
+    """Each document with the `centre` of each bucket that it shares, itself included."""
+    entries = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"))
+    members = look_up(entries, buckets.where("size > 1").drop("size"), ["bucket"], "inner")
+    return members.select("centre", "doc_id", "n_shingles").distinct()
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -109,70 +112,115 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    return _across_components(members, "bucket")
-
-
-def _across_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs in more than one component."""
-    spread = rows.groupBy(key).agg(F.expr("min(component_id) != max(component_id) AS mixed"))
-    return look_up(rows, spread.where("mixed").select(key), [key], "left_semi")
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The members of stars with several components. Whoever is not in the largest `visits` the star's parts."""
+    sizes = members.groupBy("centre", "component_id").agg(
+        F.count("*").alias("size"), F.min("n_shingles").alias("least")
+    )
+    stars = sizes.groupBy("centre").agg(
+        F.expr("max(struct(size, component_id)).component_id AS largest"),
+        F.min("least").alias("fewest_shingles"),
+        F.count("*").alias("components"),
+    )
+    mixed = look_up(members, stars.where("components > 1"), ["centre"], "inner")
+    return mixed.selectExpr(*members.columns, "fewest_shingles", "component_id != largest AS visits", "true AS hosts")
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """The members that share enough shingles with other components to match the smallest text in their bucket.
+    """The members that share enough shingles with other components to match even the shortest text of their star."""
 
-    Sets of sizes a and b match only if they have percent / (100 + percent) * (a + b) shingles in common,
-    and percent / 100 * a.
-    """
-    documents = texts.join(steps.store_for_join(members.select("doc_id", "component_id").distinct()), "doc_id")
-    schema = "doc_id long, component_id long, shingles array<long>"
-    sets = steps.store(documents.mapInArrow(partial(_list_shingles, similarity.shingle_words), schema))
-    shingles = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    overlaps = steps.store_for_join(_across_components(shingles, "shingle").groupBy("doc_id").count())
-    enough = members.join(overlaps, "doc_id").where(f"100 * count >= {similarity.percent} * n_shingles")
-    sized = look_up(enough, enough.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), ["bucket"])
-    able = sized.where(f"{100 + similarity.percent} * count >= {similarity.percent} * (n_shingles + smallest)")
-    return steps.store(able.select(members.columns))
-
-
-def _next_centres(members: DataFrame, at_once: int) -> DataFrame:
-    """Centres come from a bucket's smallest components first. Its largest needs none: all others visit it."""
-    sizes = members.groupBy("bucket", "component_id").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component_id)).component_id AS largest"))
-    smaller = look_up(sizes, largest, ["bucket"], "left_semi", also="component_id != largest")
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("count", "doc_id"))
-    ranked = look_up(members, smaller, ["bucket", "component_id"], "inner").withColumn("turn", turn)
-    return ranked.where(f"turn <= {at_once}").select("bucket", "doc_id", "component_id")
-
-
-def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates (`doc_id`, `centre`) that match, as links.
-
-    The members' texts are attached first, so that a busy centre's rows show their true weight, and adaptive
-    execution splits them among tasks.
+    def shingles(block: pa.RecordBatch) -> Arrays:
+        hashes, offsets = shingle_hashes(block["text"], similarity.shingle_words)
+        keys, _, at = distinct_hashes(hashes)
+        return block["doc_id"].to_numpy(), block["component_id"].to_numpy(), offsets, keys, at
+
+    def question(block: Arrays) -> Arrays:
+        _, components, offsets, keys, at = block
+        return keys, *_holders(at, components[owners(offsets)], len(keys))
+
+    def answer(keys: np.ndarray, components: np.ndarray, mixed_in_block: np.ndarray) -> Arrays:
+        distinct, _, at = distinct_hashes(keys)
+        _, mixed = _holders(at, components, len(distinct))
+        mixed[at[mixed_in_block]] = True
+        return [mixed[at]]
+
+    def tally(block: Arrays, answers: Arrays) -> pa.Table:
+        doc_ids, _, offsets, _, at = block
+        return pa.table({"doc_id": doc_ids, "shared": np.diff(offsets_of(answers[0][at])[offsets])})
+
+    blocks = Blocks(steps, texts, shingles, BLOCK_BYTES)
+    shared = steps.store_for_join(blocks.finish(tally, "doc_id long, shared long", blocks.ask(question, answer)))
+    best_partner = F.greatest("fewest_shingles", "shared")
+    return members.join(shared, "doc_id").where(similarity.matches(F.col("shared"), F.col("n_shingles"), best_partner))
+
+
+def _holders(shingles: np.ndarray, components: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of `size` shingles: a component that holds it, and whether another one does too."""
+    holder, mixed = np.zeros(size, np.int64), np.zeros(size, bool)
+    holder[shingles] = components
+    mixed[shingles[components != holder[shingles]]] = True
+    return holder, mixed
+
+
+def _confirmed_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, part_shingles: int, steps: Steps
+) -> DataFrame:
+    """Links between components. In each star, every part of the visitors meets every part of the hosts."""
+    parts = members.groupBy("centre").agg(
+        F.expr(f"ceil(sum(IF(visits, n_shingles, 0)) / {part_shingles}) AS visitor_parts"),
+        F.expr(f"ceil(sum(IF(hosts, n_shingles, 0)) / {part_shingles}) AS host_parts"),
+    )
+    sized = look_up(members, parts.where("visitor_parts > 0"), ["centre"], "inner")
+    visiting = "transform(sequence(1, host_parts), n -> xxhash64(centre, pmod(hash(doc_id), visitor_parts) + 1, n))"
+    hosting = "transform(sequence(1, visitor_parts), n -> xxhash64(centre, n, pmod(hash(doc_id), host_parts) + 1))"
+    meetings = f"explode(array_union(IF(visits, {visiting}, array()), IF(hosts, {hosting}, array()))) AS meeting"
+    seats = sized.selectExpr("doc_id", "component_id", "n_shingles", meetings)
+    seats, (size, shingles) = steps.store_measuring(seats, F.struct(F.count("*"), F.zeroifnull(F.sum("n_shingles"))))
+
+    # Most meetings have two or three members, so many are bundled for one call.
+    bundle = F.pmod("meeting", F.lit(shingles // part_shingles + 1))
+    bundles = texts.join(broadcast_if_few(seats, size), "doc_id").groupBy(bundle)
+    return bundles.applyInArrow(lambda rows: _link_bundle(similarity, rows), "source long, target long")
+
+
+def _link_bundle(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("meeting", "ascending"), ("doc_id", "ascending")])
+    texts = rows["text"].combine_chunks().dictionary_encode()
+    hashes, offsets = shingle_hashes(texts.dictionary, similarity.shingle_words)
+    sets = [hashes[offsets[code] : offsets[code + 1]] for code in texts.indices.to_numpy()]
+    before = rows["component_id"].to_numpy()
+    meetings = pairwise([*np.flatnonzero(run_starts(rows["meeting"].to_numpy())), len(rows)])
+    after = np.concatenate([merge_matching(similarity, sets[a:b], before[a:b]) for a, b in meetings])
+    return pa.table({"source": before, "target": after}).filter(before != after)
+
+
+def merge_matching(similarity: Similarity, sets: list[np.ndarray], components: np.ndarray) -> np.ndarray:
+    """The least component that each set reaches through matching sets.
+
+    One centre after another, from the smallest components, is compared with all sets that are still open.
+    A set closes when it has been the centre, or shares too little with the open sets of other components.
     """
-    pairs = candidates.join(texts, "doc_id").join(texts.toDF("centre", "centre_text"), "centre")
-    as_bytes = pairs.selectExpr("doc_id AS source", "centre AS target", "binary(text)", "binary(centre_text)")
-    return as_bytes.mapInArrow(partial(_compare, similarity), "source long, target long")
-
-
-def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @lru_cache(2)
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(similarity.shingle_words)))) or {tuple(words)}
-
-    def match(text: bytes, centre: bytes) -> bool:
-        if text == centre:
-            return True
-        theirs, own = shingles(centre), shingles(text)
-        common = len(own & theirs)
-        return 100 * common >= similarity.percent * (len(own) + len(theirs) - common)
-
-    for batch in batches:
-        matching = [match(text.as_py(), centre.as_py()) for text, centre in zip(batch[2], batch[3])]
-        yield batch.select(["source", "target"]).filter(pa.array(matching, pa.bool_()))
+    keys, _, shingles = distinct_hashes(np.concatenate(sets))
+    sizes = np.array([len(own) for own in sets])
+    holders, components = np.repeat(np.arange(len(sets)), sizes), components.copy()
+    is_open, at_once = np.ones(len(sets), bool), 1
+    while True:
+        waiting = np.flatnonzero(is_open)
+        _, group, members = np.unique(components[waiting], return_inverse=True, return_counts=True)
+        if len(members) < 2:
+            return components
+        for centre in waiting[np.argsort(members[group], kind="stable")[:at_once]]:
+            in_centre = np.zeros(len(keys), bool)
+            in_centre[np.searchsorted(keys, sets[centre])] = True
+            common = np.bincount(holders[in_centre[shingles]], minlength=len(sets))
+            linked = np.append(components[similarity.matches(common, sizes[centre], sizes)], components[centre])
+            components[np.isin(components, linked)], is_open[centre] = linked.min(), False
+
+        shingles, holders = shingles[is_open[holders]], holders[is_open[holders]]
+        mixed = _holders(shingles, components[holders], len(keys))[1][shingles]
+        shingles, holders, at_once = shingles[mixed], holders[mixed], 2 * at_once
+        shared = np.bincount(holders, minlength=len(sets))
+        is_open &= similarity.matches(shared, sizes, np.maximum(shared, sizes[waiting].min()))
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +229,8 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     lengths = np.diff(words.offsets)
     # Zeros follow each text, to fill up the one shingle of a short one.
     padded = np.zeros(len(words.codes) + shingle_words * len(texts), np.uint64)
-    padded[np.arange(len(words.codes)) + shingle_words * owners(words.offsets)] = hash_strings(words.distinct)[words.codes]
+    spaced = np.arange(len(words.codes)) + shingle_words * owners(words.offsets)
+    padded[spaced] = hash_strings(words.distinct)[words.codes]
     hashes = padded
     for skip in range(1, shingle_words):
         hashes = extend_hash(hashes[:-1], padded[skip:])
@@ -227,9 +276,3 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         sizes = np.diff(offsets)
         buckets = list_array(buckets.ravel().view(np.int64), offsets_of(similarity.bands * (sizes > 0)))
         yield pa.record_batch({"doc_id": block["doc_id"], "n_shingles": sizes, "buckets": buckets})
-
-
-def _list_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        hashes, offsets = shingle_hashes(block["text"], shingle_words)
-        yield block.select(["doc_id", "component_id"]).append_column("shingles", list_array(hashes.view(np.int64), offsets))
