@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,9 @@ def group_near_duplicates(
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words for a shingle has
     its whole sequence as one. A null, empty or blank text has none and links with nothing. A task compares
     about `part_shingles` at a time, which bounds its memory.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = documents.sparkSession
     texts = texts_of(documents)
@@ -255,15 +258,15 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray
     filled = np.zeros(len(least), bool)
     filled[cells] = True
 
-    empty, numbers = np.flatnonzero(~filled), np.arange(1, bins + 1, dtype=np.uint64)
-    for attempt in count(1):
-        if not len(empty):
-            return least.reshape(-1, bins)
-        moves = (extend_hash(extend_hash(numbers, np.uint64(attempt)), numbers) % bins).view(np.int64) - np.arange(bins)
-        donors = empty + moves[empty % bins]
-        found = filled[donors]
-        least[empty[found]] = least[donors[found]]
-        empty = empty[~found]
+    # A donor's offer to a bin holds its turn in that bin's sequence, then its number. A bin tries itself first.
+    numbers = np.arange(1, bins + 1, dtype=np.uint64)
+    turns = np.argsort(extend_hash(extend_hash(numbers[:, None], numbers), numbers), axis=0) + 1
+    np.fill_diagonal(turns, 0)
+    offers = (turns * bins + np.arange(bins)[:, None]).astype(np.min_scalar_type(bins * (bins + 1)))
+    rows = least.reshape(-1, bins)
+    for row, donors in zip(rows, filled.reshape(-1, bins)):
+        row[:] = row[offers[donors].min(axis=0) % bins]
+    return rows
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
