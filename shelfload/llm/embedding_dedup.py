@@ -27,20 +27,25 @@ from shelfload.operators.lookup import look_up
 # Far more than the rounding error of a block's distance in single precision, so no candidate is lost to it.
 _SLACK = 1e-5
 _VALUES_AT_ONCE = 1 << 20
+_VALUES_PER_TILE = 1 << 19
 _PROBES_PER_RESIDENT = 4
 _VISIT = "struct<block: int, cell: long, at_home: boolean>"
 
 
 def group_similar_vectors(
-    vectors: DataFrame, min_cosine: float = 0.9, block_dims: int = 8, tile_rows: int = 8192
+    vectors: DataFrame, min_cosine: float = 0.9, block_dims: int = 8, tile_rows: int | None = None
 ) -> DataFrame:
     """Per `vec_id`: `n_links`, `component_id` (the least id that its links reach) and whether it is `kept`.
 
     Vectors in `embedding` are linked if their cosine, in double precision, is at least `min_cosine`; every
     such pair is found. A vector that is null, empty or zero, or holds a null or non-finite component, links
     with nothing, and neither do vectors of different lengths. Equal vectors are joined once, with their
-    number as a weight. Crowded grid cells are cut into tiles of about `tile_rows` residents, and a tile
-    returns link counts and a spanning forest instead of pairs. Neither size changes the result.
+    number as a weight. Crowded grid cells are cut into tiles of about `tile_rows` residents, by default
+    a few megabytes of them. A tile returns link counts and a spanning forest instead of pairs. Neither size
+    changes the result; a `block_dims` of about an eighth of the vectors' length works best.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
+    table gives no rows.
     """
     if not -1 < min_cosine <= 1 or block_dims < 1 or block_dims & (block_dims - 1):
         raise ValueError("min_cosine must be above -1 and at most 1, and block_dims a power of two")
@@ -49,7 +54,8 @@ def group_similar_vectors(
     usable = rows.where("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
     with Steps(spark) as steps:
         equal = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        distinct, size = steps.store_measuring(equal)
+        distinct, (size, dims) = steps.store_measuring(equal, F.struct(F.count("*"), F.max(F.size("embedding"))))
+        tile_rows = tile_rows or max(_VALUES_PER_TILE // max(dims or 0, 64), 1)
         axes = min(max(math.ceil(math.log2(max(size, 1) / tile_rows)), 1), block_dims, 8)
         grid = _Grid(min_cosine, block_dims, axes)
         schema = f"{distinct.schema.toDDL()}, visits array<{_VISIT}>"
