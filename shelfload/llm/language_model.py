@@ -20,7 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.llm.arrays import BLOCK_BYTES, Distinct, distinct_hashes, extend_hash, hash_strings, owners, split_words
+from shelfload.llm.arrays import (
+    BLOCK_BYTES,
+    Distinct,
+    binary_array,
+    distinct_hashes,
+    extend_hash,
+    flat_bytes,
+    hash_strings,
+    offsets_of,
+    owners,
+    split_words,
+)
 from shelfload.llm.corpus import Steps, texts_of
 from shelfload.llm.exchange import Arrays, Blocks, add_up, grand_totals
 
@@ -29,7 +40,9 @@ _MARKS = [b" begin", b" end"]
 _ROOT = 0
 _LANE_TOKENS = 128
 _BASE_PSEUDO_COUNT = 0.1
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_documents(
@@ -81,7 +94,9 @@ class _Tokens:
     """A block's texts as one stream of `labels`, each text between its two marks."""
 
     def __init__(self, block: Arrays) -> None:
-        self.doc_ids, self.held_out, self.offsets, self.vocabulary, self.labels = block
+        self.doc_ids, self.held_out, self.offsets, codes, spellings, lengths = block
+        self.vocabulary, _, labels = distinct_hashes(hash_strings(binary_array(spellings, offsets_of(lengths))))
+        self.labels = labels[codes]
         self.begins = self.offsets[:-1]
         # A history never reaches into the text before: there, the begin mark repeats.
         self.previous = np.arange(-1, len(self.labels) - 1)
@@ -103,14 +118,19 @@ class _Tokens:
 
 
 def _tokenize(block: pa.RecordBatch) -> Arrays:
+    """A block compresses best with its words spelled out, and numbered by falling frequency."""
     words = split_words(pc.ascii_lower(block["text"]))
-    vocabulary = distinct_hashes(hash_strings(pa.concat_arrays([words.distinct, pa.array(_MARKS)])))
+    vocabulary = pa.concat_arrays([words.distinct, pa.array(_MARKS)])
     offsets = words.offsets + 2 * np.arange(len(words.offsets))
-    labels = np.empty(offsets[-1], np.int32)
-    labels[offsets[:-1]], labels[offsets[1:] - 1] = vocabulary.at[-2:]
-    labels[np.arange(len(words.codes)) + 2 * owners(words.offsets) + 1] = vocabulary.at[words.codes]
+    codes = np.empty(offsets[-1], np.int32)
+    codes[offsets[:-1]], codes[offsets[1:] - 1] = len(vocabulary) - 2, len(vocabulary) - 1
+    codes[np.arange(len(words.codes)) + 2 * owners(words.offsets) + 1] = words.codes
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    ranks = np.empty(len(vocabulary), np.int32)
+    ranks[by_frequency] = np.arange(len(vocabulary))
     held_out = block["held_out"].to_numpy(zero_copy_only=False)
-    return block["doc_id"].to_numpy(), held_out, offsets, vocabulary.keys, labels
+    spellings, bounds = flat_bytes(vocabulary.take(by_frequency))
+    return block["doc_id"].to_numpy(), held_out, offsets, ranks[codes], spellings, np.diff(bounds)
 
 
 def _count_grams(length: int, block: Arrays, longer_counts: Arrays | None = None) -> Arrays:
@@ -136,6 +156,7 @@ def _count_grams(length: int, block: Arrays, longer_counts: Arrays | None = None
 class BackoffAutomaton:
     """Arcs sorted by `state << 32 | label`, and one failure arc per state. The root has an arc for every label."""
 
+    first_arc: np.ndarray
     arcs: np.ndarray
     arc_weight: np.ndarray
     arc_target: np.ndarray
@@ -143,13 +164,16 @@ class BackoffAutomaton:
     failure_target: np.ndarray
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one label in each of many states, failing over until there is an arc: the next states and the weights."""
+        """Read a label in each of many states, failing over until it has an arc. Gives next states and weights."""
         states, weights = states.copy(), np.zeros(len(states))
         pending = np.arange(len(states))
         while len(pending):
             here = states[pending]
             wanted = here << 32 | labels[pending]
-            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            arc = self.first_arc[here]
+            several = self.first_arc[here + 1] > arc + 1
+            arc[several] = np.searchsorted(self.arcs, wanted[several])
+            arc = np.minimum(arc, len(self.arcs) - 1)
             found = self.arcs[arc] == wanted
             weights[pending] += np.where(found, self.arc_weight[arc], self.failure_weight[here])
             states[pending] = np.where(found, self.arc_target[arc], self.failure_target[here])
@@ -193,12 +217,15 @@ def _compile(tokens: _Tokens, counts: list[_Counts], totals: _Totals, discount:
             target = np.where(exists, firsts[shorter] + np.arange(len(ends)), _ROOT)
             failure_targets.append(suffix)
         if not shorter:
-            target[tokens.labels[:1]], exists = state(len(grams) - 1, tokens.begins[:1]), slice(None)
-        arcs.append(((source << 32 | tokens.labels[ends])[exists], np.log10(probability[exists]), target[exists]))
+            target[tokens.labels[:1]], exists[:] = state(len(grams) - 1, tokens.begins[:1]), True
+        codes = source << 32 | tokens.labels[ends]
+        order = np.flatnonzero(exists)[np.argsort(codes[exists])]
+        arcs.append((codes[order], np.log10(probability[order]), target[order].astype(np.int32)))
 
     codes, weights, targets = map(np.concatenate, zip(*arcs))
-    order = np.argsort(codes)
-    return BackoffAutomaton(codes[order], weights[order], targets[order], np.log10(spare), np.concatenate(failure_targets))
+    arcs.clear()
+    first_arc = offsets_of(np.bincount(codes >> 32, minlength=len(spare))).astype(np.int32)
+    return BackoffAutomaton(first_arc, codes, weights, targets, np.log10(spare), np.concatenate(failure_targets))
 
 
 def _score_block(totals: _Totals, discount: float, block: Arrays, *answers: Arrays) -> pa.Table:
