@@ -46,7 +46,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
         whole = rows.select(key, value, F.struct("*").alias("row"))
         rows = whole.groupBy(key).agg(F.max_by("row", F.struct(value, F.to_json("row"))).alias("row")).select("row.*")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if total <= _FEW_ROWS_PER_CORE * cores else rows
+    return rows.repartition(cores, key).sortWithinPartitions(key) if total <= _FEW_ROWS_PER_CORE * cores else rows
 
 
 def texts_of(documents: DataFrame, *also: str) -> DataFrame:

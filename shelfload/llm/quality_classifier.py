@@ -55,7 +55,8 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Per `doc_id`, the probability `score` of label 1, from its whole text and nothing else.
 
-        A null or empty text has no indicators, and gets the score of the bias alone.
+        A null or empty text has no indicators, and gets the score of the bias alone. Copies score alike. Rows
+        without an id are left out, rows that share one count once, and an empty table gives no rows.
         """
         fitted = documents.sparkSession.sparkContext.broadcast((self.weights, self.bias))
 

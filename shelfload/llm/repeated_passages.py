@@ -43,16 +43,17 @@ from shelfload.llm.collection_bwt import build_index, suffix_ranks
 from shelfload.llm.corpus import Steps, texts_of, with_new_texts
 from shelfload.llm.exchange import Arrays, Blocks, add_up
 
+_HOT_READS = 10_000
 _READS_PER_COLLECTION = 2048
 _BYTES_PER_SWEEP = 1 << 15
-_FIGURES = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 50,
     whole_characters: bool = False,
-    hot_reads: int = 10_000,
+    hot_reads: int = _HOT_READS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts in a document with a smaller id.
@@ -62,20 +63,28 @@ def remove_repeats(
     document stays. So of several copies the first stays whole, and null, empty and short texts lose
     nothing. With `whole_characters`, spans are widened so that what is kept is valid UTF-8. An anchor is
     very frequent if it has more than `hot_reads` reads; neither that nor `block_bytes` changes the result.
+
+    Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
+    table gives no rows.
     """
-    if min_bytes < 1:
-        raise ValueError("a passage must have at least one byte")
-    shape = _Shape(min_bytes, hot_reads)
-    blocks = Blocks(Steps(documents.sparkSession), texts_of(documents), _as_bytes, block_bytes)
-    census = blocks.ask(partial(_count_anchors, shape), partial(_classify_anchors, shape))
-    repeats = blocks.ask(partial(_send_reads, shape), partial(_find_repeats, shape), census)
-    return blocks.finish(partial(_cut_out, shape, whole_characters), f"{_FIGURES}, kept binary", census, repeats)
+    steps = Steps(documents.sparkSession)
+    return _remove(documents, _Shape(min_bytes, hot_reads), whole_characters, block_bytes, steps)
 
 
 def drop_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     """All documents, with their texts cut by `remove_repeats`. One that only repeats others is left empty."""
-    cut = remove_repeats(documents, min_bytes, whole_characters=True).where("size(spans) > 0")
-    return with_new_texts(documents, cut.selectExpr("doc_id", "string(kept) AS text"))
+    with Steps(documents.sparkSession) as steps:
+        cut = _remove(documents, _Shape(min_bytes, _HOT_READS), True, BLOCK_BYTES, steps).where("size(spans) > 0")
+        return with_new_texts(documents, cut.selectExpr("doc_id", "string(kept) AS text"))
+
+
+def _remove(documents: DataFrame, shape: _Shape, whole_characters: bool, block_bytes: int, steps: Steps) -> DataFrame:
+    if shape.window < 1:
+        raise ValueError("a passage must have at least one byte")
+    blocks = Blocks(steps, texts_of(documents), _as_bytes, block_bytes)
+    census = blocks.ask(partial(_count_anchors, shape), partial(_classify_anchors, shape))
+    repeats = blocks.ask(partial(_send_reads, shape), partial(_find_repeats, shape), census)
+    return blocks.finish(partial(_cut_out, shape, whole_characters), _RESULT, census, repeats)
 
 
 @dataclass(frozen=True)
