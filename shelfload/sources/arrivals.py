@@ -24,7 +24,7 @@ def replay(table: DataFrame, folder: str, pieces: int = 3) -> DataFrame:
     spark = table.sparkSession
     rows_per_file = max(1, table.count() // (pieces * spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    files = spark.read.format("binaryFile").load(folder).count()
     # An even share, unless rounding it up would leave no file for the last piece.
     files_per_piece = min(ceil(files / pieces), (files - 1) // (pieces - 1))
     return read_arrivals(spark, folder, table.schema, max(1, files_per_piece))
