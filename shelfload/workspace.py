@@ -12,7 +12,7 @@ from shelfload.functions.sql import catalog_name, quote_name, quote_text
 from shelfload.session import is_local
 from shelfload.sinks.folder import Folder
 from shelfload.sinks.table import Table
-from shelfload.spec import PRODUCTS, Field, TableSpec, trace_fields
+from shelfload.spec import LONG, PRODUCTS, Field, TableSpec, trace_fields
 from shelfload.storage import new_folder, path_exists
 
 QUARANTINE_SCHEMA = "seq bigint, raw string, reason string"
@@ -70,6 +70,8 @@ class Workspace:
             return [column for column in trace_fields(per) if column.name not in declared.names]
 
         table = self.table(name, spec.with_fields(*lacking(spec)))
+        if "seq" in table.spec.names and "seq" not in table.spec.names_of(LONG):
+            raise ValueError(f"{table.name} has a field of its own named seq, so its rows cannot be traced")
         return table.add_columns(lacking(table.spec))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:

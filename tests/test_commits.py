@@ -88,6 +88,15 @@ def test_a_killed_run_resumes_on_a_later_day_in_other_commits(spark, workspace):
     assert run().commits == 0 and landed.items() <= finished.items() == files_of(workspace, "seq").items()
 
 
+def test_rows_that_landed_before_a_crash_are_not_replayed_after_a_refusal_on_a_later_day(spark, workspace):
+    table, records = workspace.traced_table("products"), RunRecords.under(workspace, "run")
+    lines, dying = feed(spark, titled(2)), FailingTarget(table, [1], after_storing=True, error=Crash)
+    with pytest.raises(Crash):
+        BatchedLoad(dying, records, BatchPolicy(), NOON).run(lines)
+    BatchedLoad(FailingTarget(table, [1]), records, BatchPolicy(), day(1)).run(lines)
+    assert replay_dead_letters(records, table) == LoadCounts(2, 0, 0, records_present=2)
+
+
 def test_a_write_in_doubt_is_not_repeated_on_a_target_without_a_trace(spark, workspace):
     table, records, lines = workspace.table("products"), RunRecords.under(workspace, "run"), feed(spark, titled(2))
     with pytest.raises(Crash):
