@@ -25,10 +25,15 @@ ENTITY_PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Two numbers with only a space between them make one match above, which fails its check. These find each by itself.
+RUN_ON_PATTERNS = {
+    "run_on_card": r"[0-9](?<![0-9]{2})[0-9]{13,18}+(?![0-9])",
+    "run_on_phone": r"\+[0-9](?:[\x20().-]{0,2}[0-9]){9,14}?(?![0-9])",
+}
 TERM = r"\p{L}[\p{L}\p{M}]*+"
 
 # The order of spans that start together. A revealing term is removed, and a suggestive one generalised.
-KINDS = (*ENTITY_PATTERNS, "revealing", "suggestive")
+KINDS = (*ENTITY_PATTERNS, *RUN_ON_PATTERNS, "revealing", "suggestive")
 
 
 @dataclass(frozen=True)
@@ -49,10 +54,11 @@ class DisclosurePolicy:
 def find_personal_data(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Per `doc_id`, its `spans` (`kind`, `start`, exclusive `end`, `replacement`) in code points, by start and kind.
 
-    Entities are the leftmost non-overlapping matches of each kind, less those that fail its check. Spans of
-    different kinds may overlap. A term that gives an entity away is marked throughout each document in
-    which it stands beside that entity, so a document without entities, like a null or empty one, has no
-    spans. Copies of a text count as separate documents.
+    Entities are the leftmost non-overlapping matches of each kind, less those that fail its check. A card or
+    phone number that fails only because another number adjoins it gets a `run_on_` span. Spans of different
+    kinds may overlap. A term that gives an entity away is marked throughout each document in which it stands
+    beside that entity, so a document without entities, like a null or empty one, has no spans. Copies of a
+    text count as separate documents.
 
     Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
     table gives no rows.
@@ -89,7 +95,7 @@ def _spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     spark = texts.sparkSession
     with Steps(spark) as steps:
         entities = steps.store(_entities(texts, policy.context_terms))
-        risky = steps.store(_risky_terms(texts, entities, policy, steps))
+        risky = steps.store(_risky_terms(texts, entities.where(F.col("kind").isin(*ENTITY_PATTERNS)), policy, steps))
         affected = texts.join(steps.store_for_join(risky.select("doc_id").distinct()), "doc_id", "left_semi")
         terms = _matches(affected, {"term": TERM}).withColumn("term", _term_key(F.lower("value")))
         kind = F.when(F.col("disclosure") >= policy.remove_from, "revealing").otherwise("suggestive")
@@ -101,7 +107,7 @@ def _spans(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         covered = ranked.withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
         replacement = F.expr(
             "CASE kind WHEN 'revealing' THEN '' WHEN 'suggestive' THEN IF(value = lower(value), '[WORD]', '[NAME]')"
-            " ELSE '[' || upper(kind) || ']' END AS replacement"
+            " ELSE '[' || upper(replace(kind, 'run_on_')) || ']' END AS replacement"
         )
         span = F.struct("start", "rank", "end", "kind", "covered", replacement)
         visible = covered.where(f"rank <= {len(ENTITY_PATTERNS)} OR end > covered")
@@ -133,11 +139,12 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], *surroundings: Colum
 def _entities(texts: DataFrame, context_terms: int) -> DataFrame:
     """The valid matches, each with a key for the `entity` that it spells and the terms in its `context`."""
     nearest = (F.slice(terms, 1, context_terms) for terms in (F.reverse(_terms("before")), _terms("after")))
-    matches = _matches(texts.where(F.col("text").rlike("[0-9@]")), ENTITY_PATTERNS, F.concat(*nearest).alias("context"))
+    candidates = texts.where(F.col("text").rlike("[0-9@]"))
+    matches = _matches(candidates, ENTITY_PATTERNS | RUN_ON_PATTERNS, F.concat(*nearest).alias("context"))
     digit = "int(substring(digits, -n, 1))"
     doubled = f"{digit} * 2 % 10 + int({digit} > 4)"
     luhn = f"aggregate(sequence(1, length(digits)), 0, (sum, n) -> sum + IF(n % 2 = 1, {digit}, {doubled}))"
-    valid = f"""CASE kind
+    valid = f"""CASE replace(kind, 'run_on_')
         WHEN 'ip' THEN forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))
         WHEN 'card' THEN IF(length(digits) BETWEEN 14 AND 19, {luhn} % 10 = 0, false)
         WHEN 'phone' THEN length(digits) BETWEEN 10 AND 15

@@ -46,7 +46,13 @@ def test_entities_equal_the_plain_patterns(spark):
     parts = ["a@b.cd", "10.0.255.1", "1.2.3.256", "0000000000001.2.3.4", "4111 1111 1111 1111", "4111111111111112"]
     parts += ["+1 (555) 010-9999", "+49.30.123.45.678", *"@.-+_ ()7x", "🙂", "é", "\n"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(draw.choices(parts, k=draw.randrange(1, 12))) for _ in range(1500))]
-    assert spans_of(spark, texts, min_documents=10**6) == [entities_of(text) for text in texts]
+    found = [[span for span in spans if span[0] in RULES] for spans in spans_of(spark, texts)]
+    assert found == [entities_of(text) for text in texts]
+
+
+def test_numbers_that_run_into_each_other_are_still_removed(spark):
+    texts = ["+1 (555) 010-9999 4111111111111111 10.0.0.17", "years 1990 1991 1992 1993 1994 or 4111111111111112 12345"]
+    assert column(sanitise(frame(spark, texts)), "text") == {0: "[PHONE] [CARD] [IP]", 1: texts[1]}
 
 
 def test_very_long_runs_and_very_many_entities(spark):
