@@ -16,6 +16,7 @@ from shelfload.functions.instants import MICROS_PER_SECOND, instant
 from shelfload.plans.policy import BatchPolicy
 from shelfload.plans.records import Commit
 from shelfload.sources.tables import BATCH_LOG_SCHEMA, RUNS_SCHEMA
+from shelfload.storage import make_folder
 from shelfload.workspace import Workspace
 
 
@@ -31,6 +32,7 @@ class RunLog:
 
     def start(self, config_name: str | None, target_table: str, policy: BatchPolicy) -> None:
         """Record the settings before any work, so that a run which dies shows as one without batches."""
+        make_folder(self._batches.spark, self._batches.path)
         self._runs.record(
             run_id=self.run_id,
             config_name=config_name,

@@ -49,6 +49,11 @@ def own_staging() -> dict[str, str]:
     return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, as a mark, unless it is there."""
     files, location = _locate(spark, path)
