@@ -158,11 +158,10 @@ def _risky_terms(texts: DataFrame, entities: DataFrame, policy: DisclosurePolicy
     """Per `doc_id` and `term` at or above the lower threshold, its greatest `disclosure` of an entity beside it."""
     each = entities.select("doc_id", "entity", F.explode("context").alias("term"))
     beside = steps.store(each.withColumn("term", _term_key(F.col("term"))).distinct())
-    pairs = steps.store(_documents_per(beside, "entity", "term", name="both").where(f"both >= {policy.min_documents}"))
+    pairs = _documents_per(beside, "entity", "term", name="both").where(f"both >= {policy.min_documents}")
 
     everywhere = texts.select(F.explode(F.array_distinct(_terms("text")))).select(_term_key(F.col("col")).alias("term"))
-    wanted = everywhere.join(steps.store_for_join(pairs.select("term").distinct()), "term", "left_semi")
-    per_term = _documents_per(wanted, "term", name="with_term")
+    per_term = _documents_per(everywhere, "term", name="with_term")
     per_entity = _documents_per(entities.select("doc_id", "entity").distinct(), "entity", name="with_entity")
     counted = look_up(look_up(pairs, per_term, ["term"]), per_entity, ["entity"])
 
