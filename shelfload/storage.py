@@ -6,7 +6,7 @@ import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import count
 from typing import Any
 
@@ -73,6 +73,13 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [name for name in names if name.startswith(prefix)]
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file's first bytes, as they are stored, are `prefix`."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return all(stream.read() == byte for byte in prefix)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, so that any storage that Spark can write to works."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,5 +1,6 @@
 """The entry point's commits: progress, refused writes, crashes, files that cannot be read, and typed sources."""
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import timedelta
@@ -17,9 +18,10 @@ from shelfload import (
     replay_dead_letters,
     run_ingest,
 )
-from shelfload.plans import policy
+from shelfload.plans import file_source, policy
 from shelfload.plans.file_source import UnreadableFile
 from shelfload.plans.widening import WideTable
+from shelfload.sources import json_lines
 from shelfload.sources.tables import read_batch_log
 from tests.compare import assert_same_rows, rows
 from tests.inputs import BROKEN, NOON, Crash, FailingTarget, catalog, day, feed, files_of, titled
@@ -141,6 +143,64 @@ def test_batches_span_files_and_an_unreadable_file_stops_only_what_needs_it(spar
     assert_same_rows(workspace.table("products").read().select("seq", "title"), [(n, f"Product {n}") for n in range(9)])
 
 
+@pytest.fixture
+def lines_copied(monkeypatch):
+    """The number of lines that each read of files stores. No file counts as small."""
+    sizes, store = [], json_lines._stored
+
+    def counting(text, scratch):
+        stored = store(text, scratch)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(json_lines, "_stored", counting)
+    monkeypatch.setattr(file_source, "_SMALL_FILE_BYTES", 0)
+    return sizes
+
+
+def test_trials_read_only_the_opening_of_a_file_and_a_full_run_goes_on_from_there(
+    spark, workspace, tmp_path, configure, lines_copied
+):
+    def run(**settings):
+        files = LineFiles(spark, str(tmp_path))
+        return run_ingest(files, "shop", batch_size=2, load_name="feed", workspace=workspace, **settings)
+
+    configure({"spark.sql.files.maxPartitionBytes": "256"})
+    lines = ["\ufeff{}", *[BROKEN] * 9, *map(json.dumps, titled(190, 10))]
+    (tmp_path / "a [1]+%.jsonl").write_text("\n".join(lines), encoding="utf-8")
+
+    assert run(max_batches=1).failed_batches == 5
+    assert stored_seqs(workspace) == [10, 11] and lines_copied == [8, 40]
+    run(max_batches=1)
+    assert stored_seqs(workspace) == [10, 11, 12, 13] and lines_copied[2:] == [20]
+    run()
+    loaded = workspace.table("products").read().select("seq", "title")
+    assert_same_rows(loaded, [(n, f"Product {n}") for n in range(10, 200)])
+    assert_same_rows(records_of(workspace, "feed").quarantine.read().select("seq", "raw"), enumerate(lines[:10]))
+
+
+def test_a_trial_stops_before_the_damaged_end_of_its_file(spark, workspace, tmp_path, lines_copied):
+    def run(max_batches):
+        files = LineFiles(spark, str(tmp_path))
+        return run_ingest(files, "shop", batch_size=10, max_batches=max_batches, workspace=workspace)
+
+    # Made up for the test: a download that broke off near its end.
+    whole = gzip.compress("\n".join(map(json.dumps, titled(100_000))).encode())
+    (tmp_path / "a.jsonl.gz").write_bytes(whole[:-1000])
+
+    assert run(2).total_batches == 2 and lines_copied == [80]
+    with pytest.raises(UnreadableFile, match="a.jsonl.gz"):
+        run(10_000)
+    assert stored_seqs(workspace) == list(range(20))
+
+
+@pytest.mark.parametrize("blocks, size", [([0, 0, 10, 20], 4), ([0, 20, 10], 1), ([10, 0], 0), ([], 0)])
+def test_an_opening_ends_where_blocks_were_read_out_of_order(spark, blocks, size):
+    read = [(block, 10, row_id) for row_id, block in enumerate(blocks)]
+    lines = spark.createDataFrame(read, "block long, file_block_length long, row_id long")
+    assert json_lines._opening_size(lines) == size
+
+
 def typed_records(spark):
     return spark.sql(
         """VALUES (30, 1.50BD, 4.7D, 'gift', true), (10, 2.00BD, double('NaN'), 'odd', NULL),
