@@ -12,8 +12,9 @@ from shelfload.operators.graph import component_summary, connected_components
 from shelfload.session import session_defaults
 from shelfload.storage import Scratch
 
-# Narrow rows of fixed width, so a few tens of megabytes at most.
+# Narrow rows, and all their strings together, so a few tens of megabytes at most.
 BROADCAST_ROWS = 500_000
+BROADCAST_STRING_BYTES = 16 << 20
 _FEW_ROWS_PER_CORE = 2_500
 
 
@@ -25,8 +26,11 @@ class Steps(Scratch):
             return super().store(frame, partition_by)
 
     def store_for_join(self, frame: DataFrame) -> DataFrame:
-        """Store narrow rows, and mark them for broadcast if they turn out to be few."""
-        return broadcast_if_few(*self.store_measuring(frame))
+        """Store rows of a few numbers and strings, and mark them for broadcast if they turn out to be few and short."""
+        strings = F.concat_ws("", *(quote_name(name) for name, kind in frame.dtypes if kind.startswith("string")))
+        measure = F.struct(F.count("*"), F.zeroifnull(F.sum(F.octet_length(strings))))
+        stored, (rows, string_bytes) = self.store_measuring(frame, measure)
+        return broadcast_if_few(stored, rows) if string_bytes <= BROADCAST_STRING_BYTES else stored.hint("merge")
 
 
 def broadcast_if_few(frame: DataFrame, rows: int | None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.llm.corpus import Steps, texts_of, without
@@ -12,6 +12,8 @@ from shelfload.llm.corpus import Steps, texts_of, without
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 8
+# A web address up to its host: the scheme, any credentials, then a name or an IPv6 address in brackets.
+_ADDRESS = r"^[a-z][a-z0-9+.-]*+://(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:]*+)"
 
 # The prior counts as at least and at most so many documents, whatever the spread between hosts suggests.
 _PRIOR_STRENGTH = (2.0, 1000.0)
@@ -33,15 +35,16 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules(),
     """Per document: the figures of `measure_texts`, `base_failed`, `rule_failed`, its host's verdict and `kept`.
 
     A document that fails a base rule is never kept. For the others the host decides: a `trusted` host
-    keeps them all, a `suspect` one only those that pass every rule, and a `blocked` one none. A document
-    with a null host has no host verdict and is judged by the base rules. Null and empty texts have no
-    words, and so fail. Copies of a text each count against their host.
+    keeps them all, a `suspect` one only those that pass every rule, and a `blocked` one none. The column
+    `host` may hold names or whole addresses, which are grouped by `domain_of`. A document with a null or
+    empty host has no host verdict and is judged by the base rules. Null and empty texts have no words, and
+    so fail; long ones are measured whole. Copies of a text each count against their host.
 
     Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
     table gives no rows.
     """
     steps = Steps(documents.sparkSession)
-    texts = texts_of(documents.select("doc_id", "text", F.col(host).alias("host")), "host")
+    texts = texts_of(documents.select("doc_id", "text", domain_of(F.col(host)).alias("host")), "host")
     base = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_word_percent} * n_words"
     strict = (
         f"100 * n_symbols > {rules.max_symbols_per_100_words} * n_words"
@@ -61,6 +64,16 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules(),
     return without(documents, judge_documents(documents, rules, host).where("NOT kept"))
 
 
+def domain_of(origin: Column) -> Column:
+    """The host of a web address, or a plain name: in lower case, without `www.` or a final dot, and null if empty.
+
+    Other subdomains stay apart, since on a hosting service each belongs to another publisher.
+    """
+    name = F.lower(F.trim(origin.cast("string")))
+    host = F.when(name.rlike(_ADDRESS), F.regexp_extract(name, _ADDRESS, 1)).otherwise(name)
+    return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
+
+
 def host_verdicts(checked: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `host`: its `documents`, its `failures`, their shrunk rate `host_rate`, and `host_verdict`.
 

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfload.llm import queries
-from shelfload.llm.host_rules import host_verdicts, judge_documents
+from shelfload.llm import corpus, queries
+from shelfload.llm.host_rules import domain_of, host_verdicts, judge_documents
 from shelfload.llm.quality_classifier import dual_coordinate_descent, fit_quality_model, log_count_ratios
 from tests.llm.corpora import ODD_TEXTS, by_id, column, frame, prose, sample_texts, words_of
 
@@ -56,6 +57,41 @@ def test_a_host_s_record_decides_about_its_documents(spark):
     assert kept == {("good0", clean), ("good0", noisy), ("mixed", clean), (None, noisy)}
 
 
+def test_addresses_and_names_give_their_domain(spark):
+    # Made up for the test, the credentials too.
+    domains = {
+        "HTTPS://WWW.Shop.Example./a?b=c@d": "shop.example",
+        "ftp://user:pass@word@blog.shop.example:21": "blog.shop.example",
+        "http://[::1]:8080/": "[::1]",
+        " www.shop.example ": "shop.example",
+        "Crawl/2024": "crawl/2024",
+        "file:///notes.txt": None,
+        "": None,
+        None: None,
+    }
+    origins = frame(spark, [""] * len(domains), list(domains))
+    assert column(origins.withColumn("domain", domain_of(F.col("source"))), "domain", "source") == domains
+
+
+def test_pages_with_different_addresses_share_their_domain_s_record(spark):
+    pages = {f"https://good{n % 6}.example/{n}": prose(n) for n in range(60)}
+    pages |= {f"http://{'www.' * (n % 2)}Spam.example/{n}": "buy now" for n in range(30)}
+    pages["https://spam.example/about"] = prose(99)
+    judged = by_id(judge_documents(frame(spark, list(pages.values()), list(pages))))
+    assert {(row["host"], row["host_verdict"], row["kept"]) for row in judged.values()} == {
+        ("spam.example", "blocked", False),
+        *((f"good{n}.example", "trusted", True) for n in range(6)),
+    }
+
+
+@pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (1000, False)])
+def test_few_verdicts_are_broadcast_only_if_their_names_are_short(spark, monkeypatch, name_length, is_broadcast):
+    monkeypatch.setattr(corpus, "BROADCAST_STRING_BYTES", 1000)
+    judged = judge_documents(frame(spark, [prose(1), "short"], ["a" * name_length, "b" * name_length]))
+    assert column(judged, "kept") == {0: True, 1: False}
+    assert ("BroadcastHashJoin" in judged._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_rates_shrink_by_the_moments_of_all_hosts(spark):
     # Rates of 0.2, 0.4 and 0.6 vary by 1/6 of the most they could. Chance explains 1/10, so the prior weighs 12.5.
     rows = [(str(failures), n < failures) for failures in (2, 4, 6) for n in range(10)]
