@@ -8,6 +8,7 @@ links are spread over many tasks, either by adaptive execution or by a key of th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from shelfload.operators.lookup import look_up
 from shelfload.storage import Scratch, cached, materialize
 
+_FRAMES_PER_UNION = 64
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link and its reverse."""
@@ -136,6 +139,9 @@ def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
     neighbours, and then spread among the unlabelled nodes until no node hears of a better one. Each
     iteration also adds shortcuts of twice the length along chains, so a chain takes logarithmically many.
     A node speaks only when its own label has changed, or along a shortcut that is new.
+
+    After n iterations, all nodes within n hops are settled and stay silent. Those too far behind to hear
+    from any other node are set aside, so an iteration rewrites the frontier and not all that it has passed.
     """
     with Scratch(links.sparkSession) as scratch:
         inward = both_ways(links).distinct().join(labelled.selectExpr("node AS target"), "target", "left_anti")
@@ -144,14 +150,23 @@ def nearest_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
         shortcuts = _chain_shortcuts(routes, scratch)
 
         offers = arcs.where("label IS NOT NULL").selectExpr("target AS node", "1 AS hops", "label", "true AS is_new")
-        while True:
+        settled, longest_route = [], 1
+        for iteration in count(1):
             best = offers.groupBy("node").agg(F.expr("min(struct(hops, label, is_new)) AS offer"))
             best, improved = scratch.store_measuring(best.select("node", "offer.*"), F.count_if("is_new"))
             if not improved:
-                return materialize(best.drop("is_new"))
-            offers = best.withColumn("is_new", F.lit(False)).union(_offers(best.where("is_new"), routes))
+                return materialize(reduce(DataFrame.union, settled, best).drop("is_new"))
+            offers = _offers(best.where("is_new"), routes)
+            # While routes still double, they outgrow the iterations, so no node is set aside too early.
             if (longer := next(shortcuts, None)) is not None:
                 offers, routes = offers.union(_offers(best, longer)), routes.union(longer)
+                longest_route *= 2
+            if (horizon := iteration - longest_route) > 1:
+                settled.append(best.where(F.col("hops") < horizon))
+                best = best.where(F.col("hops") >= horizon)
+            if len(settled) == _FRAMES_PER_UNION:
+                settled = [scratch.store(reduce(DataFrame.union, settled))]
+            offers = best.withColumn("is_new", F.lit(False)).union(offers)
 
 
 def _offers(senders: DataFrame, routes: DataFrame) -> DataFrame:

@@ -127,6 +127,22 @@ def test_on_a_ladder_only_changed_nodes_use_the_existing_routes(spark, monkeypat
     assert max(senders) == 2
 
 
+def test_on_a_ladder_only_the_last_rungs_are_rewritten(spark, monkeypatch):
+    sizes, store = [], Scratch.store_measuring
+
+    def counting(scratch, *arguments):
+        stored, measure = store(scratch, *arguments)
+        sizes.append(stored.count() if "hops" in stored.columns else 0)
+        return stored, measure
+
+    monkeypatch.setattr(Scratch, "store_measuring", counting)
+    monkeypatch.setattr(graph, "_FRAMES_PER_UNION", 3)
+    ladder = spark.range(20).selectExpr("id AS source", "explode(array(id + 2, id | 1)) AS target")
+    nearest = graph.nearest_labels(ladder.where("source != target"), spark.sql("SELECT 0L AS node, 'Toys' AS label"))
+    assert_same_rows(nearest, [(n, n // 2 + n % 2, "Toys") for n in range(1, 22)])
+    assert max(sizes) == 8
+
+
 def test_splitting_a_hubs_links_into_parts_leaves_the_scores_alone(spark):
     links = graph.both_ways(spark.range(1, 40).selectExpr("IF(id < 30, 0, id - 1) AS source", "id AS target"))
     nodes = spark.range(45).toDF("node")
