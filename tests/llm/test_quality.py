@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfload.llm import corpus, queries
+from shelfload.llm import corpus, equivalent_sql, queries
 from shelfload.llm.host_rules import domain_of, host_verdicts, judge_documents
 from shelfload.llm.quality_classifier import dual_coordinate_descent, fit_quality_model, log_count_ratios
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, by_id, column, frame, prose, sample_texts, words_of
 
 
@@ -99,6 +100,18 @@ def test_rates_shrink_by_the_moments_of_all_hosts(spark):
     assert rates == pytest.approx({"2": 7 / 22.5, "4": 0.4, "6": 11 / 22.5})
 
 
+def test_verdicts_equal_their_sql_where_hosts_differ(spark, data_root, tmp_path):
+    texts = [*ODD_TEXTS, *sample_texts(data_root).values()]
+    sources = [None, "", *(f"https://www.site{n % 5}.example/{n}" for n in range(len(texts) - 2))]
+    for source, junk in {"mixed": 18, "Spam": 36}.items():
+        texts += [prose(n).replace(" ", " # ") if n < junk else prose(n) for n in range(40)]
+        sources += [source] * 40
+    pq.write_table(frame(spark, texts, sources).toArrow(), tmp_path / "documents.parquet")
+    verdicts = queries.quality_verdicts(spark, str(tmp_path)).toArrow()
+    assert set(verdicts["host_verdict"].to_pylist()) == {None, "trusted", "suspect", "blocked"}
+    assert_same_rows(verdicts, run_sql(equivalent_sql.QUALITY_VERDICTS, tmp_path))
+
+
 def labels_of(spark, labels):
     return spark.createDataFrame(list(labels), "doc_id long, label int")
 

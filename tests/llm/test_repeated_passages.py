@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfload.llm import queries
+from shelfload.llm import equivalent_sql, queries
 from shelfload.llm.collection_bwt import build_index, suffix_ranks
 from shelfload.llm.repeated_passages import drop_repeated_passages, remove_repeats
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, sample_texts
 
 
@@ -85,3 +86,8 @@ def test_report_on_the_sample(spark, data_root):
         size, kept = row["n_bytes"], row["kept"]
         expected = [number, size, size - len(kept), len(row["spans"]), hashlib.sha256(kept).hexdigest()]
         assert list(report[number].values()) == expected
+
+
+def test_the_report_equals_its_sql(spark, data_root):
+    folder = data_root / "sf0.001"
+    assert_same_rows(queries.repeated_passages(spark, str(folder)), run_sql(equivalent_sql.REPEATED_PASSAGES, folder))
