@@ -4,7 +4,8 @@ Unit vectors have a cosine of at least t exactly when their squared distance is
 coordinates are split into equal blocks, such a pair is within the proportional share of that budget in at
 least one block. A random rotation first spreads each vector evenly over the blocks. Every block is then
 range-joined on a grid, and its candidates are verified on the whole vectors. A pair that several blocks
-find counts only in the one where it is closest, so the union needs no shuffle of pairs.
+find counts only in the first of them, so the union needs no shuffle of pairs. Within a large group of near
+copies, pairs are not even listed: they are verified and counted by matrix products.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ _SLACK = 1e-5
 _VALUES_AT_ONCE = 1 << 20
 _VALUES_PER_TILE = 1 << 19
 _PROBES_PER_RESIDENT = 4
+# From this share of candidates among all pairs, matrix products are cheaper than fetching each pair's vectors.
+_DENSE_SHARE = 1 / 16
 _VISIT = "struct<block: int, cell: long, at_home: boolean>"
 
 
@@ -120,7 +123,7 @@ def _place(grid: _Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _visits(grid: _Grid, vectors: np.ndarray) -> pa.Array:
     """For each vector and block, its own cell and those within its radius that have a greater number."""
     points = grid.rotate(vectors)[:, :, : grid.axes]
-    budget = grid.budget(points.shape[1])
+    budget = grid.budget(points.shape[1]) + _SLACK
     width = 2 * math.sqrt(budget)
     home, within = np.divmod(points, width)
     gaps, towards = np.minimum(within, width - within), np.where(2 * within < width, -1, 1)
@@ -150,45 +153,99 @@ def _tiles(placed: DataFrame, tile_rows: int, steps: Steps) -> DataFrame:
     return sized.selectExpr("block", "cell", "node", "copies", "embedding", "at_home", roles)
 
 
-def _join_tile(grid: _Grid, tile: pa.Table) -> pa.Table:
+def _join_tile(grid: _Grid, rows: pa.Table) -> pa.Table:
     """For each linked row of a tile: its weighted `links` there, and the `root` of its tree of links."""
-    block, vectors = tile["block"][0].as_py(), _matrix(tile["embedding"])
-    node, copies, at_home, resides = (tile[name].to_numpy() for name in ("node", "copies", "at_home", "resides"))
-    rotated, norms = grid.rotate(vectors), np.sqrt((vectors * vectors).sum(axis=1))
-    links, roots = np.zeros(len(node), np.int64), np.arange(len(node))
-    at_once = max(_VALUES_AT_ONCE // vectors.shape[1], 1)
-    for probe, resident in _range_join(rotated[:, block], resides, grid.budget(rotated.shape[1]), at_once):
-        once = ~at_home[probe] | (node[probe] < node[resident])
+    tile = _Tile(grid, rows)
+    for probes in _slices(tile.probes, len(tile.residents)):
+        candidates = tile.excess(probes, tile.block) <= _SLACK
+        if _is_dense(candidates):
+            candidates = tile.settle_in_bulk(probes, candidates)
+        for pairs in _slices(np.flatnonzero(candidates), tile.dims):
+            row, column = np.divmod(pairs, len(tile.residents))
+            tile.settle_pairs(probes[row], tile.residents[column])
+    return pa.table({"node": tile.node, "root": tile.node[tile.roots], "links": tile.links}).filter(tile.links > 0)
+
+
+class _Tile:
+    """The probes and residents that meet in one part of a block's cell, with the links settled so far."""
+
+    def __init__(self, grid: _Grid, rows: pa.Table) -> None:
+        self.node, self._copies, self._at_home, resides = (
+            rows[name].to_numpy() for name in ("node", "copies", "at_home", "resides")
+        )
+        self.probes, self.residents = np.flatnonzero(~resides), np.flatnonzero(resides)
+        self.links, self.roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        self._vectors = _matrix(rows["embedding"])
+        self.block, self.dims = rows["block"][0].as_py(), self._vectors.shape[1]
+        self._rotated, self._norms = grid.rotate(self._vectors), np.sqrt(np.square(self._vectors).sum(axis=1))
+        self._min_cosine, self._budget = grid.min_cosine, grid.budget(self._rotated.shape[1])
+        self._factors: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def excess(self, probes: np.ndarray, block: int) -> np.ndarray:
+        """For each probe and resident, their squared distance in a block less the budget, to within the slack."""
+        if block not in self._factors:
+            # |p - r|^2 - budget is the product of (p, |p|^2 - budget, 1) and (-2r, 1, |r|^2).
+            points = self._rotated[:, block]
+            squares = np.square(points).sum(axis=1, keepdims=True)
+            left = np.hstack([points, squares - self._budget, np.ones_like(squares)], dtype=np.float32)
+            right = np.hstack([-2 * points, np.ones_like(squares), squares], dtype=np.float32)
+            self._factors[block] = left, np.ascontiguousarray(right[self.residents].T)
+        left, right = self._factors[block]
+        return left[probes] @ right
+
+    def settle_pairs(self, probe: np.ndarray, resident: np.ndarray) -> None:
+        """Verify candidates one by one, and count those for which this is the first block within the budget."""
+        once = self._counts_once(probe, resident)
         probe, resident = probe[once], resident[once]
-        similar = np.vecdot(vectors[probe], vectors[resident]) / (norms[probe] * norms[resident]) >= grid.min_cosine
+        products = np.vecdot(self._vectors[probe], self._vectors[resident])
+        similar = products / (self._norms[probe] * self._norms[resident]) >= self._min_cosine
         probe, resident = probe[similar], resident[similar]
-        closest = np.square(rotated[probe] - rotated[resident]).sum(axis=2).argmin(axis=1) == block
-        probe, resident = probe[closest], resident[closest]
-        np.add.at(links, probe, copies[resident])
-        np.add.at(links, resident, copies[probe])
-        roots = _unite(roots, probe, resident)
-    return pa.table({"node": node, "root": node[roots], "links": links}).filter(links > 0)
-
-
-def _range_join(
-    points: np.ndarray, resides: np.ndarray, budget: float, at_once: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of (probe, resident) rows whose squared distance is within the budget."""
-    probes, residents = np.flatnonzero(~resides), np.flatnonzero(resides)
-    if not len(residents):
-        return
-    # |p - r|^2 <= budget is (p, 1) . (r, -|r|^2 / 2) >= (|p|^2 - budget) / 2.
-    halves = (points * points).sum(axis=1, keepdims=True) / 2
-    left = np.hstack([points, np.ones_like(halves)]).astype(np.float32)
-    right = np.ascontiguousarray(np.hstack([points, -halves])[residents].T, np.float32)
-    needed = (halves - budget / 2).astype(np.float32)
-    step = max(_VALUES_AT_ONCE // len(residents), 1)
-    for start in range(0, len(probes), step):
-        some = probes[start : start + step]
-        near = np.flatnonzero(left[some] @ right >= needed[some])
-        for first in range(0, len(near), at_once):
-            row, column = np.divmod(near[first : first + at_once], len(residents))
-            yield some[row], residents[column]
+        near = np.square(self._rotated[probe] - self._rotated[resident]).sum(axis=2) <= self._budget
+        own = near.argmax(axis=1) == self.block
+        probe, resident = probe[own], resident[own]
+        np.add.at(self.links, probe, self._copies[resident])
+        np.add.at(self.links, resident, self._copies[probe])
+        self.roots = _unite(self.roots, probe, resident)
+
+    def settle_in_bulk(self, probes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """`settle_pairs` for a matrix of candidates. Returns those left: a few, or the ones that rounding could tip."""
+        candidates = candidates & self._counts_once(probes[:, None], self.residents)
+        certain = self.excess(probes, self.block) < -_SLACK
+        for earlier in range(self.block):
+            excess = self.excess(probes, earlier)
+            candidates &= excess >= -_SLACK
+            certain &= excess > _SLACK
+            if not _is_dense(candidates):
+                return candidates
+        cosines = self._units(probes) @ self._units(self.residents).T
+        candidates &= cosines >= self._min_cosine - _SLACK
+        certain &= candidates & (cosines > self._min_cosine + _SLACK)
+
+        self.links[probes] += certain @ self._copies[self.residents]
+        self.links[self.residents] += (certain * self._copies[probes, None]).sum(axis=0)
+        # One link per probe joins most trees, so that few of the other links are left to list.
+        linked = certain.any(axis=1)
+        self.roots = _unite(self.roots, probes[linked], self.residents[certain.argmax(axis=1)[linked]])
+        row, column = np.nonzero(certain & (self.roots[probes, None] != self.roots[self.residents]))
+        self.roots = _unite(self.roots, probes[row], self.residents[column])
+        return candidates & ~certain
+
+    def _counts_once(self, probe: np.ndarray, resident: np.ndarray) -> np.ndarray:
+        """Two vectors of one cell meet both ways round, and only one of these counts."""
+        return ~self._at_home[probe] | (self.node[probe] < self.node[resident])
+
+    def _units(self, rows: np.ndarray) -> np.ndarray:
+        return self._vectors[rows] / self._norms[rows, None]
+
+
+def _is_dense(candidates: np.ndarray) -> bool:
+    return np.count_nonzero(candidates) > _DENSE_SHARE * candidates.size
+
+
+def _slices(items: np.ndarray, values_each: int) -> Iterator[np.ndarray]:
+    """The items in runs that stand for a bounded number of values."""
+    step = max(_VALUES_AT_ONCE // max(values_each, 1), 1)
+    return (items[start : start + step] for start in range(0, len(items), step))
 
 
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
