@@ -44,6 +44,12 @@ def text_blocks(
             marks = np.linspace(0, ends[-1], -(-ends[-1] // block_bytes) + 1)
             for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, "right"))):
                 yield batch.slice(start, stop - start)
+                release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Give back what Arrow has freed. Its pool would keep that from numpy, and workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,8 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.llm.arrays import binary_array, flat_bytes, hash_order, offsets_of, run_starts, text_blocks
-from shelfload.llm.corpus import Steps
+from shelfload.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    hash_order,
+    offsets_of,
+    release_freed_memory,
+    run_starts,
+    text_blocks,
+)
+from shelfload.llm.corpus import Steps, block_sized_batches
 
 Arrays = Sequence[np.ndarray]
 
@@ -46,7 +54,8 @@ class Blocks:
                 yield pa.record_batch({"block": block["doc_id"][:1], "payload": [pack(prepare(block))]})
 
         self._steps = steps
-        self._stored, self._count = steps.store_measuring(texts.mapInArrow(cut, "block long, payload binary"))
+        with block_sized_batches(texts.sparkSession, block_bytes):
+            self._stored, self._count = steps.store_measuring(texts.mapInArrow(cut, "block long, payload binary"))
 
     def ask(self, question: Callable[..., Arrays], answer: Callable[..., Arrays], *earlier: DataFrame) -> DataFrame:
         """One lookup by all blocks. Its stored answers can be handed to later lookups and to `finish`.
@@ -68,7 +77,9 @@ class Blocks:
         def serve(messages: pa.Table) -> pa.Table:
             messages = messages.sort_by("block")
             columns, offsets = _gather(messages)
-            return _messages(messages["block"], messages["shard"], answer(*columns), offsets)
+            answers = answer(*columns)
+            release_freed_memory()
+            return _messages(messages["block"], messages["shard"], answers, offsets)
 
         questions = self._each_block(send, _MESSAGE, earlier)
         return self._steps.store(questions.groupBy("shard").applyInArrow(serve, _MESSAGE))
@@ -84,10 +95,13 @@ class Blocks:
             for batch in batches:
                 for block, payload in zip(batch["block"], batch["payload"]):
                     yield from work(block.as_py(), unpack(payload.as_py())).to_batches()
+                    release_freed_memory()
 
         def with_answers(block: pa.Table, messages: pa.Table) -> pa.Table:
             known = [_gather(messages.filter(pc.equal(messages["lookup"], n)).sort_by("shard"))[0] for n in lookups]
-            return work(block["block"][0].as_py(), unpack(block["payload"][0].as_py()), *known)
+            rows = work(block["block"][0].as_py(), unpack(block["payload"][0].as_py()), *known)
+            release_freed_memory()
+            return rows
 
         if not answers:
             return self._stored.mapInArrow(alone, schema)
