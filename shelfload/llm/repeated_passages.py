@@ -108,10 +108,12 @@ def _as_bytes(block: pa.RecordBatch) -> Arrays:
 
 def _hash_substrings(data: np.ndarray, length: int, starts: np.ndarray | slice) -> np.ndarray:
     """Hashes of the substrings of `length` bytes at `starts`, which are read eight bytes at a time."""
-    words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1).copy()
-    if length < 8:
-        words &= np.uint64((1 << 8 * length) - 1)
-    hashes = words[max(length - 8, 0) :][starts] * GOLDEN
+    words = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    if isinstance(starts, slice):
+        # An aligned copy is eight times the size of the data, so it only pays for a short, dense sweep.
+        words = words.copy()
+    hashes = words[max(length - 8, 0) :][starts] & np.uint64((1 << 8 * min(length, 8)) - 1)
+    hashes *= GOLDEN
     for offset in range(0, length - 8, 8):
         hashes ^= hashes >> 32
         hashes += words[offset:][starts]
@@ -119,25 +121,37 @@ def _hash_substrings(data: np.ndarray, length: int, starts: np.ndarray | slice)
     return hashes
 
 
-def _anchored_reads(shape: _Shape, data: np.ndarray, offsets: np.ndarray) -> Arrays:
-    """For each read of a block: its anchor, the number of its text, its first byte and its number of windows."""
+def _anchor_runs(shape: _Shape, data: np.ndarray, offsets: np.ndarray) -> Arrays:
+    """For each run of windows with one anchor: that anchor, the number of its text, its first byte and its length.
+
+    Only a run's anchor outlasts its sweep. One for every window would take eight times the size of the block.
+    """
     choices, size = shape.window - shape.anchor + 1, max(len(data) - shape.window + 1, 0)
-    least = np.empty(size, np.uint64)
+    # A run of one anchor also ends where a text starts, and where its windows would leave the text.
+    limits = np.maximum(offsets[1:] - shape.window + 1, offsets[:-1])
+    is_edge = np.zeros(size + 1, bool)
+    is_edge[np.minimum(offsets, size)] = is_edge[np.minimum(limits, size)] = True
+    anchors, last = [np.empty(0, np.uint64)], np.uint64(0)
     for start in range(0, size, _BYTES_PER_SWEEP):
         piece = data[start : start + _BYTES_PER_SWEEP + shape.window - 1]
         hashes, covered = _hash_substrings(piece, shape.anchor, slice(len(piece) - shape.anchor + 1)), 1
         while step := min(covered, choices - covered):
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-        least[start : start + len(hashes)] = hashes
+        opens = is_edge[start : start + len(hashes)]
+        opens |= hashes != np.append(last, hashes[:-1])
+        anchors.append(scramble(hashes[opens]))
+        last = hashes[-1]
 
-    # A run of one anchor also ends where a text starts, and where its windows would leave the text.
-    limits = np.maximum(offsets[1:] - shape.window + 1, offsets[:-1])
-    is_edge = np.append(run_starts(least), True)
-    is_edge[np.minimum(offsets, size)] = is_edge[np.minimum(limits, size)] = True
     edges = np.flatnonzero(is_edge)
     text = np.searchsorted(offsets, edges[:-1], "right") - 1
-    run, starts, windows = _split(edges[:-1], np.diff(edges) * (edges[:-1] < limits[text]), shape.windows_per_read)
-    return scramble(least[starts]), text[run], starts, windows
+    return np.concatenate(anchors), text, edges[:-1], np.diff(edges) * (edges[:-1] < limits[text])
+
+
+def _anchored_reads(shape: _Shape, data: np.ndarray, offsets: np.ndarray) -> Arrays:
+    """For each read of a block: its anchor, the number of its text, its first byte and its number of windows."""
+    anchors, text, starts, windows = _anchor_runs(shape, data, offsets)
+    run, starts, windows = _split(starts, windows, shape.windows_per_read)
+    return anchors[run], text[run], starts, windows
 
 
 def _split(starts: np.ndarray, lengths: np.ndarray, at_most: np.ndarray | int) -> Arrays:

@@ -1,14 +1,17 @@
 """What a step holds outside the heap is bounded in bytes, however wide its rows are."""
 
 import random
+import tracemalloc
 from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfload.llm.arrays import BLOCK_BYTES, flat_bytes, text_blocks
 from shelfload.llm.corpus import Steps
 from shelfload.llm.exchange import Blocks
+from shelfload.llm.repeated_passages import _anchored_reads, _hash_substrings, _Shape
 
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 ROWS, ROW_BYTES = 2500, 8000
@@ -65,3 +68,28 @@ def test_freed_memory_is_given_back_after_each_block(monkeypatch):
     blocks = text_blocks([pa.record_batch({"text": ["x" * 9] * 3})], block_bytes=10)
     assert [pool.release_unused.call_count for _ in blocks] == [0, 1, 2]
     assert pool.release_unused.call_count == 3
+
+
+@pytest.fixture
+def block():
+    return np.frombuffer(random.Random(0).randbytes(BLOCK_BYTES), np.uint8)
+
+
+def with_peak_bytes(work, *arguments):
+    tracemalloc.start()
+    try:
+        return work(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_anchoring_holds_less_than_a_hash_per_byte(block):
+    (*_, windows), peak = with_peak_bytes(_anchored_reads, _Shape(50, 10_000), block, np.array([0, BLOCK_BYTES]))
+    assert windows.sum() == BLOCK_BYTES - 49
+    assert peak < 8 * BLOCK_BYTES
+
+
+def test_hashing_a_few_windows_holds_less_than_a_hash_per_byte(block):
+    hashes, peak = with_peak_bytes(_hash_substrings, block, 50, np.arange(100))
+    assert hashes.tolist() == _hash_substrings(block[:149], 50, slice(100)).tolist()
+    assert peak < 2 * BLOCK_BYTES
