@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfload import BatchPolicy, LineFiles, records_of, run_ingest
+from shelfload.operators.batching import assign_batches, batch_ranges
 from shelfload.plans import policy
 from shelfload.plans.file_source import UnreadableFile
 from shelfload.sources import json_lines
 from tests.compare import assert_same_rows, rows
-from tests.inputs import BROKEN, titled
+from tests.inputs import BROKEN, feed, titled
 
 
 def tallied(frame, column, tally):
@@ -86,3 +87,41 @@ def test_the_error_leads_straight_to_the_unreadable_file(spark, workspace, tmp_p
         run_ingest(LineFiles(spark, str(tmp_path)), "shop", batch_size=2, workspace=workspace)
     assert opened == [10, 3, 1]
     assert rows(workspace.table("products").read(), "seq") == [(seq,) for seq in range(6)]
+
+
+def test_batches_of_rejects_are_saved_without_reading_the_source_again(spark, workspace):
+    tally = spark.sparkContext.accumulator(0)
+    # Made up for the test: a batch of broken lines.
+    lines = tallied(feed(spark, [*titled(2), BROKEN, "", *titled(2)]), "raw", tally)
+    run_ingest(lines, "shop", batch_size=2, load_name="feed", workspace=workspace)
+    # Once to count the lines, and once to parse them.
+    assert tally.value == 2 * 6
+    assert rows(records_of(workspace, "feed").dead_letters.read(), "seq", "raw") == [(2, BROKEN), (3, "")]
+
+
+# Made up for the test: null, blank and broken lines, and lines whose seq is null or repeated.
+@pytest.mark.parametrize(
+    "lines, written, saved",
+    [
+        ([(None, "{}"), (0, "{}"), (1, None), (2, None), (3, ""), (4, "{}"), (4, "{}")], 4, [(2, None), (3, "")]),
+        ([(0, BROKEN), (1, BROKEN), (1, "{}"), (2, "{}")], 2, [(0, BROKEN), (1, BROKEN), (1, "{}")]),
+        ([], 0, []),
+    ],
+)
+def test_dead_letters_hold_every_line_in_the_range_of_a_failed_batch(spark, workspace, lines, written, saved):
+    source = feed(spark, [""] * len(lines), seq=[seq for seq, _ in lines], raw=[raw for _, raw in lines])
+    assert run_ingest(source, "shop", batch_size=2, load_name="feed", workspace=workspace).records_written == written
+    records = records_of(workspace, "feed")
+    for folder in (records.dead_letters, records.samples):
+        assert_same_rows(folder.read().select("seq", "raw"), saved)
+
+
+def test_known_bounds_and_a_ledger_spare_the_reads_that_plan_batches_and_ranges(spark):
+    tally = spark.sparkContext.accumulator(0)
+    lines = spark.range(-300, 300).selectExpr("id * id * id AS seq", "(id + 300) div 2 AS expected")
+    members = assign_batches(tallied(lines, "expected", tally), 2, bounds=(-(300**3), 299**3))
+    ledger = lines.groupBy("expected").agg(F.min("seq").alias("first_seq"), F.count("*").alias("records_read"))
+    ranges = batch_ranges(members, 2, ledger=ledger)
+    assert tally.value == 0
+    assert_same_rows(ranges.join(lines).select("seq", "batch_id"), lines)
+    assert ranges.rows.groupBy("_span").count().agg(F.max("count")).first()[0] <= 65
