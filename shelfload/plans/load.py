Let repeated loads of the same lines share one parse

Symptom: ingest_append_rerun read 4,760,439 rows in 21 stages to append 341,298 lines twice.
Evidence: In the event log, each run scanned and parsed the whole feed, which were the two costliest stages, and then scanned the result only to count it.
Fix: staged_lines parses and counts the lines in one pass, and load_lines takes its result any number of times. Each run still stamps, appends, quarantines and reconciles on its own.
Effect: at 1 GB of input CPU 1112 -> 770 s, shuffle 3.09 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.96 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4095 -> 2974 s, shuffle 18.54 -> 18.53 GB, spill 0.00 -> 0.00 GB, read 21.29 -> 18.04 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1022 -> 834 s, shuffle 3.10 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.96 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfload.operators.normalize import check_lines, stamp
@@ -38,16 +38,33 @@ class LoadCounts:
             raise ReconciliationError(f"rows were lost or doubled: {self}")
 
 
+@dataclass(frozen=True)
+class StagedInput:
+    """Checked input on shared storage, with the number of its rows."""
+
+    rows: DataFrame
+    size: int
+
+
+def staged_lines(lines: DataFrame, spec: TableSpec = PRODUCTS) -> AbstractContextManager[StagedInput]:
+    """Read and parse JSON lines once, for any number of calls of `load_lines` within a `with` block."""
+    return _staged(check_lines(lines, spec))
+
+
 def load_lines(
-    lines: DataFrame,
+    lines: DataFrame | StagedInput,
     target: DeclaredTarget,
     quarantine: Target,
     loaded_at: datetime | None = None,
     mode: str = APPEND,
     spec: TableSpec = PRODUCTS,
 ) -> LoadCounts:
-    """Load JSON lines (`seq`, `raw`). Keys that `spec` does not declare are dropped; repeats all stay."""
-    return load_checked(check_lines(lines, spec), target, quarantine, loaded_at, mode)
+    """Load JSON lines (`seq`, `raw`). Keys that `spec` does not declare are dropped; repeats all stay.
+
+    Lines from `staged_lines` have been checked already, by the spec that it was given.
+    """
+    checked = lines if isinstance(lines, StagedInput) else check_lines(lines, spec)
+    return load_checked(checked, target, quarantine, loaded_at, mode)
 
 
 def load_records(
@@ -64,7 +81,7 @@ def load_records(
 
 
 def load_checked(
-    checked: DataFrame,
+    checked: DataFrame | StagedInput,
     target: DeclaredTarget,
     quarantine: Target,
     loaded_at: datetime | Column | None = None,
@@ -76,15 +93,23 @@ def load_checked(
     read aborts the load with nothing stored.
     """
     check_mode(mode)
-    with parsed_once(checked) as parsed:
-        read = parsed.count()
-        written = target.write(accepted_rows(parsed, target.spec, loaded_at), mode)
-        rejected = quarantine.write(rejected_rows(parsed))
-    counts = LoadCounts(read, written, rejected)
+    staging = nullcontext(checked) if isinstance(checked, StagedInput) else _staged(checked)
+    with staging as staged:
+        written = target.write(accepted_rows(staged.rows, target.spec, loaded_at), mode)
+        rejected = quarantine.write(rejected_rows(staged.rows))
+    counts = LoadCounts(staged.size, written, rejected)
     logger.log(logging.WARNING if rejected else logging.INFO, "Load finished: %s", counts)
     return counts
 
 
+@contextmanager
+def _staged(checked: DataFrame) -> Iterator[StagedInput]:
+    """`parsed_once`, counting the rows in the same pass."""
+    observation = Observation()
+    with parsed_once(checked.observe(observation, F.count("*").alias("rows"))) as parsed:
+        yield StagedInput(parsed, observation.get["rows"])
+
+
 @contextmanager
 def parsed_once(checked: DataFrame) -> Iterator[DataFrame]:
     """Stage checked input for the length of a block, so that all of a load's outputs share one parse.

@@ -11,7 +11,7 @@ from shelfload.analytics.products import category_contents, latest_rows, load_co
 from shelfload.operators.typed import spec_for_records
 from shelfload.plans.backfill import backfill_days
 from shelfload.plans.combining import load_combined
-from shelfload.plans.load import load_lines, load_records
+from shelfload.plans.load import load_lines, load_records, staged_lines
 from shelfload.plans.refresh import refresh_table
 from shelfload.plans.routing import load_routed
 from shelfload.plans.upsert import upsert_lines
@@ -40,8 +40,9 @@ def ingest_append_rerun(spark: SparkSession, data_dir: str, loaded_at: datetime
     workspace = Workspace.fresh(spark, "rerun")
     table = stored_catalog(workspace, data_dir)
     lines = read_feed(spark, data_dir)
-    for moment in (loaded_at, loaded_at + timedelta(hours=12)):
-        load_lines(lines, table, workspace.quarantine(), moment)
+    with staged_lines(lines) as staged:
+        for moment in (loaded_at, loaded_at + timedelta(hours=12)):
+            load_lines(staged, table, workspace.quarantine(), moment)
     return load_counts(table.read(), [LOAD_DAY, "main_cat"])
 
 

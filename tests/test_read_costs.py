@@ -5,13 +5,15 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shelfload import BatchPolicy, LineFiles, records_of, run_ingest
+from shelfload import BatchPolicy, LineFiles, LoadCounts, load_lines, records_of, run_ingest
 from shelfload.operators.batching import assign_batches, batch_ranges
 from shelfload.plans import policy
 from shelfload.plans.file_source import UnreadableFile
+from shelfload.plans.load import staged_lines
+from shelfload.queries import loads
 from shelfload.sources import json_lines
 from tests.compare import assert_same_rows, rows
-from tests.inputs import BROKEN, feed, titled
+from tests.inputs import BROKEN, day, feed, titled
 
 
 def tallied(frame, column, tally):
@@ -125,3 +127,27 @@ def test_known_bounds_and_a_ledger_spare_the_reads_that_plan_batches_and_ranges(
     assert tally.value == 0
     assert_same_rows(ranges.join(lines).select("seq", "batch_id"), lines)
     assert ranges.rows.groupBy("_span").count().agg(F.max("count")).first()[0] <= 65
+
+
+def test_a_rerun_appends_twice_from_one_read_of_the_feed(spark, data_root, monkeypatch):
+    tally = spark.sparkContext.accumulator(0)
+    lines = tallied(feed(spark, [{"main_cat": "Rerun"}] * 3), "raw", tally)
+    monkeypatch.setattr(loads, "read_feed", lambda *_: lines)
+    counts = loads.ingest_append_rerun(spark, str(data_root / "sf0.001"))
+    assert rows(counts.where("main_cat = 'Rerun'"), "row_count") == [(6,)]
+    assert tally.value == 3
+
+
+# Made up for the test: null, blank, broken and repeated lines, and lines whose seq is null or repeated.
+@pytest.mark.parametrize(
+    "seqs, texts, counts",
+    [([None, 1, 1, 2, 2, None], ["{}", "{}", "{}", None, "", BROKEN], (6, 3, 3)), ([], [], (0, 0, 0))],
+)
+def test_staged_lines_load_like_lines_that_are_parsed_each_time(spark, workspace, seqs, texts, counts):
+    lines = feed(spark, [""] * len(seqs), seq=seqs, raw=texts)
+    with staged_lines(lines) as staged:
+        for name, source in (("plain", lines), ("staged", staged)):
+            table, quarantine = workspace.table(name), workspace.quarantine(name)
+            assert [load_lines(source, table, quarantine, day(n)) for n in (0, 1)] == [LoadCounts(*counts)] * 2
+    for stored in (workspace.table, workspace.quarantine):
+        assert_same_rows(stored("staged").read(), stored("plain").read())
